@@ -1,0 +1,55 @@
+"""Folder operations through the session's Hadoop file systems, so any path Spark reads works."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+
+class Folder:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._hadoop_path(self.path)
+        self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._root)
+
+    def holds(self, name: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(self.child(name)))
+
+    def write(self, name: str, writer: DataFrameWriter) -> None:
+        """Write a new subfolder, which ``is_finished`` once all of it is there."""
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(self.child(name))
+
+    def is_finished(self, name: str) -> bool:
+        return self.holds(f"{name}/_SUCCESS")
+
+    def write_once(self, writer: Callable[[], DataFrameWriter]) -> str:
+        """The name of the folder's one finished attempt, which is written now if there is none."""
+        attempts = self.names()
+        finished = next(filter(self.is_finished, attempts), None)
+        if finished is None:
+            finished = f"attempt-{len(attempts) + 1}"
+            self.write(finished, writer())
+        return finished
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if the folder does not exist."""
+        if not self._file_system.exists(self._root):
+            return []
+        return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._root))
+
+    def bytes_in(self, name: str) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        source, target = self.child(name), self.child(new_name)
+        self._file_system.mkdirs(self._hadoop_path(target).getParent())
+        if not self._file_system.rename(self._hadoop_path(source), self._hadoop_path(target)):
+            raise OSError(f"could not move {source} to {target}")
