@@ -1,0 +1,75 @@
+"""Having a language model score reviews and name their products."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from plaudit import schemas
+from plaudit.models import prompts
+from plaudit.models.inference import REPLY, Model, infer
+from plaudit.operators import scoring
+from plaudit.plans.shapes import latest_per_key
+from plaudit.schemas import LONG
+from plaudit.settings import Batching
+from plaudit.sources.store import Store
+from plaudit.sources.tables import TableSpec
+
+MAX_CODES_IN_SCHEMA = 10_000
+REQUESTS_PER_BUCKET = 50
+
+SCORING_CALLS = TableSpec(
+    "scoring_calls",
+    schemas.extended(schemas.record(call_id=LONG, review_ids=ArrayType(LONG)), REPLY),
+)
+
+
+def ask_for_scores(requests: DataFrame, catalogue: DataFrame, model: Model) -> DataFrame:
+    """Send scoring requests to the model.
+
+    A catalogue of reasonable size goes into the reply schema, so that the model picks from it. Any
+    array is accepted as a reply: entries are checked one by one later, and a single bad one must
+    not cost the whole batch.
+    """
+    codes = sorted(code for (code,) in catalogue.select("product").take(MAX_CODES_IN_SCHEMA + 1))
+    schema = prompts.scoring_reply(codes if len(codes) <= MAX_CODES_IN_SCHEMA else None)
+    return infer(requests, model, schema, accept={"type": "array"})
+
+
+def score_reviews(
+    store: Store,
+    reviews: DataFrame,
+    catalogue: DataFrame,
+    model: Model,
+    label: str,
+    batching: Batching = Batching(),
+    template: str = prompts.SCORING_PROMPT,
+) -> DataFrame:
+    """One row per review: the model's ``product`` and ``sentiment_score``, and a ``status``.
+
+    Product and score are null unless the status is ``accepted``. The replies are kept in the
+    store under the label, so neither reading the result nor running again calls the model.
+    """
+    buckets = math.ceil(reviews.count() / (batching.reviews_per_request * REQUESTS_PER_BUCKET))
+    bucketed = reviews.withColumn("bucket", F.pmod(F.xxhash64("review_id"), F.lit(max(1, buckets))))
+    requests = scoring.build_requests(bucketed, batching, template, ["bucket"], "review_id")
+    asked = ask_for_scores(requests.select("call_id", "review_ids", "prompt"), catalogue, model)
+    calls = scoring.unwrap(store[SCORING_CALLS].append(asked, label))
+
+    judged = scoring.judge_entries(scoring.entries(calls, ["call_id"]), catalogue)
+    accepted = F.col("status") == scoring.ACCEPTED
+    ranked = judged.withColumn("preference", F.struct(accepted.alias("accepted"), "entry_no"))
+    best = latest_per_key(ranked, ["call_id", "review_id"], "preference")
+
+    unanswered = F.when(F.isnull("elements"), "no_reply").otherwise("omitted").alias("unanswered")
+    sent = calls.select("call_id", "review_ids", unanswered)
+    sent = sent.select("call_id", "unanswered", F.explode("review_ids").alias("review_id"))
+    return sent.join(best, ["call_id", "review_id"], "left").select(
+        "review_id",
+        F.when(accepted, F.col("product")).alias("product"),
+        F.when(accepted, F.col("sentiment_score")).alias("sentiment_score"),
+        F.coalesce("status", "unanswered").alias("status"),
+    )
