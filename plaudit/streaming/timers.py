@@ -1,0 +1,95 @@
+"""The drop detector on Spark's keyed state, with a wall-clock idle timer per product.
+
+This is the low-latency form of the detector. Keyed state gives one task all of a product's rows in
+a micro-batch, so limit the size of micro-batches at the source. To catch up on a large backlog, use
+``plaudit.jobs.alerting``, which splits busy products.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from datetime import datetime
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
+
+from plaudit import schemas
+from plaudit.drops.blocks import Block
+from plaudit.drops.detector import RAW_ALERT, finish_alerts, raw_alerts
+from plaudit.drops.scan import Scan, State, Stretch
+from plaudit.functions.numbers import cents, points
+from plaudit.jobs.alerting import ALERT_LOG, store_alerts, without_summaries
+from plaudit.schemas import LONG
+from plaudit.settings import DropRule
+from plaudit.sources.store import Store
+from plaudit.streaming import runner
+
+_NUMBERS = ["seq", "reviewed_micros", "points", "cents"]
+_SAVED = schemas.record(state=ArrayType(LONG), window=ArrayType(LONG))
+_POLL_SECONDS = 0.1
+
+
+def start_timed_detector(
+    store: Store, log: DataFrame, rule: DropRule = DropRule(), interval_seconds: float = 0.5
+) -> StreamingQuery:
+    """Append alerts to the store's log and upsert its alert table, without summaries.
+
+    Spark fires timers between micro-batches, so keep the interval well below the idle time.
+    """
+    numbers = log.select(
+        "product",
+        "seq",
+        F.unix_micros("reviewed_at").alias("reviewed_micros"),
+        points().alias("points"),
+        cents().alias("cents"),
+    )
+    raw = numbers.groupBy("product").applyInPandasWithState(
+        partial(_advance, rule), RAW_ALERT, _SAVED, "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
+
+    def record(alerts: DataFrame, label: str) -> None:
+        events = store[ALERT_LOG].append(without_summaries(alerts), label)
+        store_alerts(store, events, label, order="alert_seq")
+
+    return runner.start(finish_alerts(raw, rule), store, "timed_detector", record, interval_seconds)
+
+
+def await_batch_from(query: StreamingQuery, moment: datetime) -> None:
+    """Wait until a micro-batch that started at or after the moment has finished.
+
+    A query with timers never runs out of work, so ``processAllAvailable`` would not return.
+    """
+    while not query.awaitTermination(_POLL_SECONDS):
+        progress = query.lastProgress
+        if progress and datetime.fromisoformat(progress["timestamp"]) >= moment:
+            return
+
+
+def _advance(
+    rule: DropRule, key: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState
+) -> Iterator[pd.DataFrame]:
+    state, window = saved.get if saved.exists else (State(), [])
+    window = np.array(window, dtype=np.int64).reshape(-1, len(_NUMBERS))
+    if saved.hasTimedOut:
+        rows = window
+    else:
+        arrived = np.concatenate([chunk[_NUMBERS].to_numpy(np.int64) for chunk in chunks])
+        rows = np.concatenate((window, arrived[arrived[:, 0].argsort()]))
+
+    seq, reviewed_micros, row_points, row_cents = rows.T
+    silent = (np.arange(len(rows)) == len(rows) - 1) & saved.hasTimedOut
+    stretch = Stretch(rule, row_points, row_cents, silent, len(window), len(rows))
+    scan = Scan(stretch, State(*state), rule.threshold_pct)
+
+    saved.update((list(scan.exit), rows[-rule.window_size :].ravel().tolist()))
+    if scan.exit.cooldown and not saved.hasTimedOut:
+        saved.setTimeoutDuration(max(1, rule.idle_micros // 1000))
+    if scan.alerts:
+        block = Block(key[0], 0, seq, reviewed_micros, stretch)
+        yield pd.DataFrame({"product": block.product, **raw_alerts(block, scan)})
