@@ -17,8 +17,8 @@ from plaudit import schemas
 from plaudit.drops.scan import State, Stretch
 from plaudit.drops.settle import PACKED_BLOCK, STATE, pack
 from plaudit.functions.numbers import cents, floor_div, points
-from plaudit.plans.ordered import in_order, largest_group, running_count
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.ordered import in_order, probe_keys, running_count
+from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import DOUBLE, LONG, STRING
 from plaudit.settings import DropRule
 
@@ -64,10 +64,9 @@ class Blocks:
         configured = int(log.sparkSession.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
         block_rows = max(configured, rule.window_size + 1)
 
-        rows = _numbers(log)
-        self.splits_products = largest_group(rows, ["product"]) > block_rows
+        rows, self.splits_products = probe_keys(_numbers(log), ["product"], block_rows)
         if self.splits_products:
-            rows = checkpointed(_with_blocks(rows, block_rows, rule.window_size))
+            rows = materialised(_with_blocks(rows, block_rows, rule.window_size))
         else:
             rows = _in_first_block(rows, _OWN)
         if earlier is not None:

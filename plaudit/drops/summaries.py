@@ -86,9 +86,9 @@ class RecordedSummaries:
         alerts = checkpointed(alerts)
         asked = self.replies.withColumnRenamed("request_no", "alert_seq")
         asked = asked.join(alerts, ALERT_KEY, "left_semi")
-        reply = strict_json.parse_object(strict_json.reply_text(F.col("envelope")))
+        reply = strict_json.parse_object(strict_json.reply_text(F.col("envelope")), ["summary"])
         readable = computed_once(asked, reply=reply).where(F.isnotnull("reply"))
-        answer = F.coalesce(strict_json.field(F.col("reply"), "summary", "string"), F.lit(""))
+        answer = F.coalesce(strict_json.typed(F.col("reply.summary"), "string"), F.lit(""))
         answers = readable.select(*ALERT_KEY, "reply_id", answer.alias("answer"))
         answers = first_per_key(answers, ALERT_KEY, "reply_id").drop("reply_id")
 

@@ -1,54 +1,74 @@
-"""Type-strict JSON access on Spark's VARIANT type.
+"""Type-strict JSON access for untrusted messages and model replies.
 
-Messages and model replies are untrusted. ``from_json`` would turn the number 7 into the string
-"7" and ignore text after the closing brace; these expressions refuse both and never throw.
+Left to itself, ``from_json`` turns the number 7 into the string "7" and ignores text after the
+closing brace. Here values are read as VARIANT, which keeps their JSON type, and a document counts
+only if it makes up the whole text. Nothing throws: what cannot be read is null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _JSON_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
-def _parse_whole(text: Column) -> Column:
-    """The one JSON value that makes up the whole text, or null.
-
-    The parser stops after the first value. So the text is parsed as the first element of an array
-    whose second must be the text's own hash; anything after the value would displace that seal.
-    """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    sealed = F.filter(F.array(wrapped), lambda it: F.try_variant_get(it, "$[1]", "string") == seal)
-    return F.try_variant_get(F.get(sealed, 0), "$[0]", "variant")
-
-
-def parse_object(text: Column) -> Column:
-    """The text as a VARIANT if it is exactly one JSON object with distinct keys, else null."""
-    return F.when(text.rlike(r"^\s*\{"), _parse_whole(text))
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """A struct with the named fields as VARIANT if the text is one JSON object, else null."""
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    return _parse_whole(text, f"struct<{fields}>", f'{{"{names[0]}":', "}", names[0])
 
 
 def parse_array(text: Column) -> Column:
-    """The text as an array of VARIANT if it is exactly one JSON array, else null."""
-    return F.try_variant_get(_parse_whole(text), "$", "array<variant>")
+    """An array of VARIANT if the text is one JSON array, else null."""
+    return _parse_whole(text, "array<variant>", "[", "]", 0)
 
 
-def _json_type(value: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
+def typed(value: Column, sql_type: str) -> Column:
+    """A VARIANT as an SQL value; null if it has another JSON type or is too large for the SQL type."""
+    return F.when(F.schema_of_variant(value) == _JSON_TYPES[sql_type], value.try_cast(sql_type))
 
 
-def field(value: Column, path: str, sql_type: str) -> Column:
-    """A field of the value; null if absent, of another JSON type or too large for the SQL type."""
-    has_type = _json_type(value, path) == _JSON_TYPES[sql_type]
-    return F.when(has_type, F.try_variant_get(value, f"$.{path}", sql_type))
+def is_given(value: Column) -> Column:
+    """Whether a VARIANT is present and not JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def has_field(value: Column, path: str) -> Column:
-    """Whether the value has the field with anything but JSON null in it."""
-    return F.coalesce(_json_type(value, path) != "VOID", F.lit(False))
+def field(value: Column, name: str, sql_type: str) -> Column:
+    """A ``typed`` field of a VARIANT; null if the VARIANT is no object."""
+    return typed(F.try_variant_get(value, f"$.{name}", "variant"), sql_type)
 
 
 def reply_text(envelope: Column) -> Column:
     """The text of the first content block of a model's reply envelope."""
-    return field(parse_object(envelope), "content[0].text", "string")
+    text = F.try_variant_get(parse_object(envelope, ["content"])["content"], "$[0].text", "variant")
+    return _let(text, lambda it: typed(it, "string"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_whole(text: Column, sql_type: str, opening: str, closing: str, slot: str | int) -> Column:
+    """Parse the text as the first of two values, of which the second holds the text's own hash.
+
+    The parser stops at the end of a value, but anything after the text's would displace that seal.
+    """
+    seal = F.xxhash64(text)
+    pair = F.concat(F.lit('{"pair":['), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]}}"))
+    parsed = F.from_json(pair, f"pair array<{sql_type}>, corrupt string", _STANDARD_JSON)
+
+    def first_if_sealed(result: Column) -> Column:
+        first, second = F.get(result["pair"], 0), F.get(result["pair"], 1)
+        found = second[slot] if isinstance(slot, str) else F.get(second, slot)
+        return F.when(result["corrupt"].isNull() & (found.try_cast("bigint") == seal), first)
+
+    return _let(parsed, first_if_sealed)

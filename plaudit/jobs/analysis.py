@@ -13,7 +13,7 @@ from plaudit.models.scoring import ask_for_scores
 from plaudit.operators import scoring
 from plaudit.plans.ordered import in_order, running_count
 from plaudit.plans.shapes import concurrently, spread
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP
 from plaudit.settings import Batching
 from plaudit.sources.store import REVIEW_ANALYSIS, Store
@@ -88,9 +88,9 @@ def apply_replies(
         candidates = sent.unionByName(_within_span(sent_earlier, answered))
 
     entries = scoring.entries(unwrapped, ["call_id", "window_start", "replied_at"])
-    numbered = in_order(checkpointed(entries), [], ["call_id", "entry_no"], seq=running_count())
+    numbered = in_order(materialised(entries), [], ["call_id", "entry_no"], seq=running_count())
     continued = numbered.withColumn("seq", F.col("seq") + _last_seq(store, before=label))
-    answers = checkpointed(scoring.match_answers(continued, candidates, catalogue))
+    answers = materialised(scoring.match_answers(continued, candidates, catalogue))
 
     is_accepted = F.col("status") == scoring.ACCEPTED
     accepted = answers.where(is_accepted).withColumnRenamed("replied_at", "scored_at")

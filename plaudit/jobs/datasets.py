@@ -10,7 +10,7 @@ from plaudit.models import prompts
 from plaudit.models.inference import REPLY, Model, infer
 from plaudit.operators import datasets
 from plaudit.plans.shapes import concurrently
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import INT, LONG, STRING
 from plaudit.sources.store import Store
 from plaudit.sources.tables import TableSpec
@@ -44,11 +44,11 @@ def assemble_dataset(
         store.spark,
         [
             lambda: store[WRITING_PROMPTS].replace(datasets.writing_prompts(ranges, plans, catalogue)),
-            lambda: checkpointed(datasets.first_readable_replies(replies)),
+            lambda: materialised(datasets.first_readable_replies(replies)),
         ],
     )
     texts = datasets.written_texts(readable.join(ordered, "plan_id", "left_semi"))
-    texts = checkpointed(datasets.with_text_faults(texts, catalogue))
+    texts = materialised(datasets.with_text_faults(texts, catalogue))
     usable = texts.where(F.isnull("reason"))
 
     replied = replies.select("plan_id", F.lit("unreadable_reply").alias("reason")).distinct()

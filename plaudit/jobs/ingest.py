@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plaudit import schemas
 from plaudit.operators import messages
 from plaudit.plans.shapes import concurrently
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 from plaudit.schemas import STRING
 from plaudit.sources.store import REVIEW_ANALYSIS, REVIEWS, Store
 from plaudit.sources.tables import TableSpec
@@ -25,7 +25,7 @@ def screen_messages(store: Store, raw: DataFrame, catalogue: DataFrame, label: s
     """Decode the messages once, quarantine the invalid ones and return the reviews."""
     decoded = messages.decode(raw, catalogue)
     payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
-    decoded = checkpointed(decoded.withColumn("payload", payload_if_rejected))
+    decoded = materialised(decoded.withColumn("payload", payload_if_rejected))
     store[REJECTED_MESSAGES].append(messages.rejected(decoded), label)
     return messages.valid(decoded)
 
@@ -36,11 +36,10 @@ def store_reviews(store: Store, reviews: DataFrame, label: str) -> DataFrame:
 
 
 def merge_report(store: Store, label: str) -> DataFrame:
-    """The reviews that a load wrote, as they now stand, each ``inserted`` or ``updated``."""
+    """The reviews that a load wrote, as stored, each ``inserted`` or ``updated``."""
     table = store[REVIEWS]
-    merged = table.read().join(table.read_load(label), "review_id", "left_semi")
     known = table.read(before=label).select("review_id", F.lit("updated").alias("action"))
-    return merged.join(known, "review_id", "left").fillna("inserted", "action")
+    return table.read_load(label).join(known, "review_id", "left").fillna("inserted", "action")
 
 
 def store_scorings(store: Store, scorings: DataFrame, label: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plaudit import schemas
 from plaudit.functions.text import phrase_at, words
 from plaudit.plans.shapes import broadcast_if_small
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 from plaudit.schemas import DOUBLE, STRING
 
 LONGEST_PHRASE = 4
@@ -31,7 +31,7 @@ def train_attributor(reviews: DataFrame, path: str) -> None:
     Only phrases that open with a word tied to some product are counted, which leaves out nearly
     all of a review's phrases before anything is shuffled.
     """
-    texts = checkpointed(reviews.select("review_id", "product", words("body").alias("words")))
+    texts = materialised(reviews.select("review_id", "product", words("body").alias("words")))
     found = _phrases(texts, _name_words(texts), ["review_id", "product"]).dropna().distinct()
     rules = _top_product(found, ["first_word", "phrase"])
     reliability = F.col("agreeing") / (F.col("reviews") + DOUBT)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import words
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 
 FEATURES_PER_WORD = 4
 MIN_FEATURES, MAX_FEATURES = 2**12, 2**18
@@ -34,7 +34,7 @@ def find_topics(
     of any weight: if it is blank, or uses only words that every review uses.
     """
     kept = [name for name in reviews.columns if name != "body"]
-    texts = checkpointed(reviews.select(*kept, F.array_distinct(words("body")).alias("words")))
+    texts = materialised(reviews.select(*kept, F.array_distinct(words("body")).alias("words")))
     total = texts.count()
     usage = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("used"))
     vocabulary, universal = usage.agg(F.count("*"), F.count_if(F.col("used") == total)).first()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.numbers import cents, points, round2
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 
 NEUTRAL_FROM, POSITIVE_FROM = 40, 60
 
@@ -55,7 +55,7 @@ def ranking_reconciliation(log: DataFrame) -> DataFrame:
     A logged row is current, or *moved* if the review's last scoring names another product, or
     else *superseded*.
     """
-    mentions = checkpointed(
+    mentions = materialised(
         log.groupBy("review_id", "product").agg(
             F.count("*").alias("rows"),
             F.sum(points()).alias("points"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.text import phrase_at, words
 from plaudit.functions.times import millis_between, utc_date
 from plaudit.plans.shapes import computed_once
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 
 SCORE_QUANTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
 DELAY_QUANTILES = {"p50_ms": 0.50, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -68,7 +68,7 @@ def frequent_phrases(reviews: DataFrame, length: int = 3, min_share: float = 0.0
         "words", F.explode(F.sequence(F.lit(0), F.size("words") - length)).alias("start")
     )
     phrases = starts.groupBy(phrase_at("words", F.col("start"), length).alias("phrase"))
-    counts = checkpointed(phrases.agg(F.count("*").alias("occurrences")))
+    counts = materialised(phrases.agg(F.count("*").alias("occurrences")))
     total = counts.agg(F.sum("occurrences")).scalar()
     return counts.where(F.col("occurrences") / total >= min_share)
 

@@ -48,14 +48,15 @@ def decode(messages: DataFrame, catalogue: DataFrame) -> DataFrame:
     The reason is the first that applies of ``malformed`` (no JSON object, or a field of the wrong
     type or range), ``missing_field``, ``unknown_product`` and ``unknown_sentiment``.
     """
-    json = F.col("_json")
-    parsed = computed_once(spread(messages), _json=strict_json.parse_object(F.col("payload")))
-    fields = computed_once(
-        parsed, **{column: strict_json.field(json, name, kind) for column, name, kind in WIRE_FIELDS}
+    json, names = F.col("_json"), [name for _, name, _ in WIRE_FIELDS]
+    parsed = computed_once(
+        spread(messages), _json=strict_json.parse_object(F.col("payload"), names)
     )
+    typed = {column: strict_json.typed(json[name], kind) for column, name, kind in WIRE_FIELDS}
+    fields = computed_once(parsed, **typed)
 
     mistyped = [
-        F.isnull(column) & strict_json.has_field(json, name) for column, name, _ in WIRE_FIELDS
+        F.isnull(column) & strict_json.is_given(json[name]) for column, name, _ in WIRE_FIELDS
     ]
     missing = [F.isnull(column) for column, _, _ in WIRE_FIELDS if column not in WIRE_DEFAULTS]
     possible_time = F.col("reviewed_at").between(0, LAST_MILLI_OF_YEAR_9999)

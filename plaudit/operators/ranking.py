@@ -16,7 +16,7 @@ from plaudit.functions.numbers import cents, points, round2
 from plaudit.functions.times import utc_date
 from plaudit.plans.ordered import in_order, running_sum
 from plaudit.plans.shapes import broadcast_if_small, latest_per_key
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import checkpointed, materialised
 
 TOTALS = ("total_reviews", "sum_score", "sum_cents", "sum_points")
 FIGURES = ("total_reviews", "sum_score", "sum_weight", "average_score", "smart_weighted_score")
@@ -66,7 +66,7 @@ def ranking_history(log: DataFrame) -> DataFrame:
 def restated_history(analysis: DataFrame) -> DataFrame:
     """The history as it would be had each review arrived once, in the order of writing."""
     rows = analysis.withColumns(contributions())
-    rows = rows.select("review_id", "product", "reviewed_at", *TOTALS)
+    rows = materialised(rows.select("review_id", "product", "reviewed_at", *TOTALS))
     history = _accumulate(rows, ["reviewed_at", "review_id"])
     return history.select("review_id", "product", *FIGURES, "reviewed_at")
 

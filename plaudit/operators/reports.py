@@ -16,7 +16,7 @@ from plaudit import schemas
 from plaudit.functions.numbers import band, cents, points, round1, round1_quotient
 from plaudit.operators import trends
 from plaudit.plans.shapes import broadcast_if_small, latest_per_key
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 
 Products = Collection[str] | str | None
 
@@ -162,7 +162,7 @@ def raw_scores(analysis: DataFrame, products: Products = None) -> DataFrame:
 def rolling_average(analysis: DataFrame, products: Products = None) -> DataFrame:
     """Each product's scores, smoothed by a moving mean, in the order of writing."""
     scores = only(analysis, products).select("review_id", "reviewed_at", "product", "sentiment_score")
-    smoothed = trends.with_rolling_average(checkpointed(scores))
+    smoothed = trends.with_rolling_average(materialised(scores))
     return smoothed.drop("sentiment_score").orderBy(*trends.WRITING_ORDER)
 
 
@@ -223,7 +223,7 @@ def top_reviews_of_log(
 def top_reviews_per_product(log: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """All ``REVIEW_LISTS`` for every product. Texts are fetched for the winners only."""
     current = latest_per_key(log, ["review_id"], "seq")
-    numbers = checkpointed(current.select("seq", "review_id", "product", "sentiment_score", "weight"))
+    numbers = materialised(current.select("seq", "review_id", "product", "sentiment_score", "weight"))
     lists = [
         trends.first_rows(numbers, kind.order(), length).select(
             "seq",

@@ -15,9 +15,9 @@ from plaudit.functions.numbers import floor_div, round2
 from plaudit.functions.text import fill_template
 from plaudit.models.prompts import SCORING_PROMPT
 from plaudit.operators.messages import flag_catalogued
-from plaudit.plans.ordered import has_busy_key, in_order, running_count
+from plaudit.plans.ordered import in_order, probe_keys, running_count
 from plaudit.plans.shapes import computed_once, first_per_key
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 from plaudit.settings import Batching, Credibility
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 100
@@ -124,9 +124,10 @@ def match_answers(reply_entries: DataFrame, sent: DataFrame, catalogue: DataFram
     stands even where the review was submitted under another one.
     """
     reviews = first_sent(sent)
-    if has_busy_key(reply_entries, REVIEW_IN_WINDOW):
+    reply_entries, has_busy_key = probe_keys(reply_entries, REVIEW_IN_WINDOW)
+    if has_busy_key:
         # Spark splits a skewed join only if neither side comes straight from an aggregation.
-        reviews = checkpointed(reviews)
+        reviews = materialised(reviews)
     joined = judge_entries(reply_entries, catalogue).join(reviews, REVIEW_IN_WINDOW, "left")
     return joined.select(
         *reply_entries.columns,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.times import millis_between, utc_date
 from plaudit.plans.ordered import Moving, in_order, running_max
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 
 ROLLING_REVIEWS = 15
 WRITING_ORDER = ("reviewed_at", "review_id")
@@ -46,7 +46,7 @@ def scores_between(
     scores = analysis.select("review_id", "product", "reviewed_at", "sentiment_score")
     shown = F.col("reviewed_at").between(start, end)
     lead_in = last_rows(scores.where(F.col("reviewed_at") < start), WRITING_ORDER, size - 1)
-    needed = checkpointed(scores.where(shown).unionByName(lead_in))
+    needed = materialised(scores.where(shown).unionByName(lead_in))
     return with_rolling_average(needed, size=size).where(shown)
 
 

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 
 SLICE_ROWS_CONF = "spark.plaudit.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 150_000
 SLICES_PER_SHUFFLE_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
@@ -59,28 +59,32 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    if not keys:
-        return rows.count()
-    largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).select("count").first()
-    return largest[0] if largest else 0
+def probe_keys(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> tuple[DataFrame, bool]:
+    """The rows to go on with, and whether some key has more of them than one task should get.
 
-
-def has_busy_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task should be given."""
-    return largest_group(rows, keys) > _slice_rows(rows)
+    Many rows are materialised before their keys are counted, so that their source, whose texts
+    usually dwarf them, is read in full only once.
+    """
+    limit = limit or _slice_rows(rows)
+    if rows.select().offset(limit).isEmpty():
+        return rows, False
+    rows = materialised(rows)
+    return rows, not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
 
 
 def in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running | Moving
 ) -> DataFrame:
     """Add running and moving aggregates per key. ``order`` must not tie within a key."""
-    if not has_busy_key(rows, keys):
+    rows, has_busy_key = probe_keys(rows, keys)
+    if not has_busy_key:
         return _with_windows(rows, keys, order, columns)
 
     running = {name: spec for name, spec in columns.items() if isinstance(spec, Running)}
     reach = max((spec.size - 1 for spec in columns.values() if isinstance(spec, Moving)), default=0)
-    sliced = _with_slices(checkpointed(rows), [*keys, *order])
+    sliced = _with_slices(rows, [*keys, *order])
 
     padded = sliced.withColumn(_BORROWED, F.lit(False))
     if reach:

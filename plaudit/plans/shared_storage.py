@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plaudit.sources.files import Folder, ScratchFolder
+
+_SCRATCH_PROPERTY = "plaudit.scratchFolder"
+_materialised_frames: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -21,15 +29,46 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="plaudit-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in shared storage that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into shared storage, and cut their lineage."""
+    """Compute the rows once, into shared storage, and cut their lineage. Meant for reduced data."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialised(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, for data of the input's size that is read repeatedly.
+
+    Readers then skip the columns they do not need, and the optimiser knows the true size. The files
+    last until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    if rows in _materialised_frames:
+        return rows
+    spark = rows.sparkSession
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    folder = Folder(spark, scope) if scope else ScratchFolder(spark, shared_folder(spark))
+    name = uuid.uuid4().hex
+    folder.write(name, rows.write.format("parquet"))
+    stored = spark.read.schema(rows.schema).parquet(folder.child(name))
+    _materialised_frames.add(stored)
+    return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is ``materialised`` inside the block at its end, so that a stream leaves no trail."""
+    context, scratch = spark.sparkContext, ScratchFolder(spark, shared_folder(spark))
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, scratch.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        scratch.remove()

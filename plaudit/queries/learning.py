@@ -14,7 +14,7 @@ from plaudit import schemas
 from plaudit.learning import attribution, sentiment, topics
 from plaudit.operators import audits
 from plaudit.plans.shapes import spread
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 from plaudit.queries.rankings import load_analysis
 from plaudit.schemas import INT, LONG, STRING
 from plaudit.sources.archive import load
@@ -38,7 +38,7 @@ def learned_sentiment_label(spark: SparkSession, folder: str, output: str | None
 
 def learned_sentiment_score(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train a cheap scorer that imitates the hosted model, and score every analysed review."""
-    reviews = checkpointed(_with_held_out(load_analysis(spark, folder), "sentiment_score"))
+    reviews = materialised(_with_held_out(load_analysis(spark, folder), "sentiment_score"))
     path = _new_model_path(spark, output, "scorer")
     sentiment.train_scorer(_training_rows(reviews), path)
     return sentiment.predict_scores(reviews, path).drop("body")

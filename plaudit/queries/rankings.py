@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from plaudit.functions.times import utc_date
 from plaudit.jobs.history import extend_ranking_through
 from plaudit.operators import ranking
-from plaudit.plans.shared_storage import checkpointed
 from plaudit.sources.archive import load_scored_log
 from plaudit.sources.store import PRODUCT_RANKING, Store
 from plaudit.streaming.replay import DEFAULT_PIECES, piece_ends
@@ -25,7 +24,7 @@ def running_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def restated_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking history with every review counted once, at the time it was written."""
-    return ranking.restated_history(checkpointed(load_analysis(spark, folder).drop("body")))
+    return ranking.restated_history(load_analysis(spark, folder))
 
 
 def latest_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from plaudit.models.inference import REPLY, Model, infer
 from plaudit.models.scoring import score_reviews
 from plaudit.operators import dictionary, messages, scoring
 from plaudit.plans.shapes import computed_once, spread
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import materialised
 from plaudit.queries.messages import valid_reviews
 from plaudit.settings import Batching
 from plaudit.sources.archive import load
@@ -33,7 +33,7 @@ def scoring_payload(
 ) -> DataFrame:
     """Build size-limited scoring requests that show the model only ids and texts."""
     batched = messages.in_windows(valid_reviews(spark, folder), batching)
-    shown = checkpointed(batched.select("window_start", "msg_offset", "review_id", "body"))
+    shown = materialised(batched.select("window_start", "msg_offset", "review_id", "body"))
     requests = scoring.build_requests(shown, batching, template).drop("call_id")
     return requests.withColumn("request_no", F.col("request_no").cast("int"))
 
@@ -52,7 +52,7 @@ def enrich_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Match each answer to its review in the same batch, add text, time and weight, and judge it."""
     sent = scoring.sent_reviews(messages.in_windows(valid_reviews(spark, folder)))
     entries = scoring.entries(scoring.unwrap(load(spark, folder, "scoring_replies")))
-    answers = scoring.match_answers(checkpointed(entries), sent, load(spark, folder, "products"))
+    answers = scoring.match_answers(materialised(entries), sent, load(spark, folder, "products"))
     return answers.drop("window_start")
 
 
@@ -76,8 +76,8 @@ def model_inference(
     replies = Store(spark, output)[LENGTH_REPLIES].append(
         infer(texts, model, prompts.LENGTH_REPLY), "archived-reviews"
     )
-    answer = strict_json.parse_object(strict_json.reply_text(F.col("envelope")))
-    length = F.when(F.isnull("error"), strict_json.field(F.col("answer"), "length", "int"))
+    answer = strict_json.parse_object(strict_json.reply_text(F.col("envelope")), ["length"])
+    length = F.when(F.isnull("error"), strict_json.typed(F.col("answer.length"), "int"))
     answered = computed_once(replies, answer=answer)
     return answered.select("review_id", "attempts", length.alias("reply_length"), "error")
 

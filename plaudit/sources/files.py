@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -53,3 +54,16 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path(target).getParent())
         if not self._file_system.rename(self._hadoop_path(source), self._hadoop_path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+
+class ScratchFolder(Folder):
+    """A new folder with a random name: the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self.create()
+        self._file_system.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._root, True)
+        self._file_system.cancelDeleteOnExit(self._root)

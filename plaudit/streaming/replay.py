@@ -30,10 +30,14 @@ def piece_ends(rows: DataFrame, order: str, pieces: int) -> list[int]:
     return [] if last is None else [*(min(end, last) for end in ends[:-1]), last]
 
 
-def piece_number(order: str, ends: Sequence[int]) -> Column:
-    """The first piece whose end the row does not pass."""
-    passed = F.filter(F.lit(list(ends)).cast("array<bigint>"), lambda end: F.col(order) > end)
-    return F.size(passed)
+def piece_number(order: str, ends: Sequence[int], first: int = 0) -> Column:
+    """The first piece whose end the row does not pass, by binary search."""
+    if len(ends) <= 1:
+        return F.lit(first)
+    half = len(ends) // 2
+    lower = piece_number(order, ends[:half], first)
+    upper = piece_number(order, ends[half:], first + half)
+    return F.when(F.col(order) <= ends[half - 1], lower).otherwise(upper)
 
 
 class Feed:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from plaudit.plans.shared_storage import scratch_scope
 from plaudit.sources.store import Store
 
 Job = Callable[[DataFrame, str], object]
@@ -32,7 +33,8 @@ def start(
         batch.persist()
         try:
             if batch.count():
-                job(batch, f"{query_id}-{batch_id}")
+                with scratch_scope(store.spark):
+                    job(batch, f"{query_id}-{batch_id}")
         finally:
             batch.unpersist()
 

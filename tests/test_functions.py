@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,17 +54,28 @@ def test_placeholders_inside_values_are_left_alone(evaluate):
     assert text.fill_text(template, A="{B}$1", B="\\{A}") == expected
 
 
-def test_json_must_be_exactly_one_value(evaluate):
+def test_json_must_be_exactly_one_standard_value(evaluate):
+    def readable(parse, documents):
+        return evaluate(*(parse(F.lit(document)).isNotNull() for document in documents))
+
     # Made-up corrupt documents.
-    tails = ["x", "{}", ",1", "]", '],"1"', ',"0"]']
-    corrupt = ["", "{'a':1}", '{"a":NaN}', '{"a":1,"a":2}', "[1]", *('{"a":1}' + tail for tail in tails)]
-    assert not any(evaluate(*(strict_json.parse_object(F.lit(doc)).isNotNull() for doc in corrupt)))
-    assert evaluate(strict_json.parse_object(F.lit(' \n{"a" : 1}\t')).isNotNull()) == [True]
+    tails = ["x", "{}", ",1", "]", "]}", ',{"a":0}]}', ",[0]]}", '],"pair":[{}']
+    values = ["NaN", "'x'", "01", '"\\x"', '"raw\ttab"', "1,"]
+    objects = ["", "null", "[{}]", '"{}"', *('{"a":1}' + tail for tail in tails)]
+    objects += [f'{{"{name}":{value}}}' for name in ("a", "unread") for value in values]
+    arrays = ["", "null", "{}", '""', *("[1]" + tail for tail in tails)]
+    arrays += [f"[{value}]" for value in values]
+
+    parse_object = partial(strict_json.parse_object, names=["a"])
+    assert not any(readable(parse_object, objects) + readable(strict_json.parse_array, arrays))
+    assert all(readable(parse_object, [' \n{"a" : 1}\t', "{}", '{"corrupt":1,"pair":2}']))
+    assert all(readable(strict_json.parse_array, [" [] ", "[null,7,[],{}]"]))
 
 
 def test_json_fields_are_never_coerced(evaluate):
-    document = strict_json.parse_object(F.lit('{"n":7,"s":"7","f":7.0,"big":2147483648,"nil":null}'))
     names = ["n", "s", "f", "big", "nil", "absent"]
-    assert evaluate(*(strict_json.field(document, name, "int") for name in names)) == [7] + [None] * 5
-    assert evaluate(*(strict_json.field(document, name, "string") for name in "ns")) == [None, "7"]
-    assert evaluate(*(strict_json.has_field(document, name) for name in names[-3:])) == [True, False, False]
+    text = F.lit('{"n":6,"n":7,"s":"7","f":7.0,"big":2147483648,"nil":null}')
+    fields = [strict_json.parse_object(text, names)[name] for name in names]
+    assert evaluate(*(strict_json.typed(field, "int") for field in fields)) == [7] + [None] * 5
+    assert evaluate(*(strict_json.typed(field, "string") for field in fields[:2])) == [None, "7"]
+    assert evaluate(*map(strict_json.is_given, fields[-3:])) == [True, False, False]
