@@ -1,47 +1,61 @@
-"""The scored log cut into blocks, so that no task holds more than a block of any product."""
+"""The scored log cut into blocks, so that no task holds more than a block of any product.
+
+Every scan task first packs its reviews into arrays per product, called *runs*, so that the shuffle
+carries a few long rows instead of many short ones. Only if some product has more reviews than fit
+a block are the reviews sorted across the cluster, in even ranges, and dealt out to numbered blocks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from plaudit import schemas
 from plaudit.drops.scan import State, Stretch
 from plaudit.drops.settle import PACKED_BLOCK, STATE, pack
 from plaudit.functions.numbers import cents, floor_div, points
-from plaudit.plans.ordered import in_order, probe_keys, running_count
-from plaudit.plans.shared_storage import checkpointed, materialised
+from plaudit.plans.ordered import in_order, running_sum
+from plaudit.plans.shapes import broadcast_if_small, looks_small
+from plaudit.plans.shared_storage import checkpointed
 from plaudit.schemas import DOUBLE, LONG, STRING
 from plaudit.settings import DropRule
 
 BLOCK_ROWS_CONF = "spark.plaudit.detectorBlockRows"
-DEFAULT_BLOCK_ROWS = 250_000
+DEFAULT_BLOCK_ROWS = 500_000
 
+# All that the detector reads of a review.
+REVIEW = schemas.record(
+    seq=LONG, reviewed_micros=LONG, arrived_micros=LONG, points=LONG, cents=LONG
+).toNullable()
 ENTRY = schemas.record(product=STRING, block=LONG, threshold=DOUBLE, state=STATE)
 
-_BEFORE, _OWN, _AFTER = -1, 0, 1
+_RUN = schemas.record(product=STRING, reviews=ArrayType(REVIEW))
+_PARTS = _BEFORE, _OWN, _AFTER = range(3)
 
 
 class Block(NamedTuple):
-    """A block inside a task. Its arrays include a window of rows before it and one after it."""
+    """A block inside a task. Its ``reviews`` include a window before it and one after it."""
 
-    product: str
     number: int
-    seq: np.ndarray
-    reviewed_micros: np.ndarray
+    reviews: pa.StructArray
     stretch: Stretch
 
+    def column(self, name: str) -> np.ndarray:
+        return self.reviews.field(name).to_numpy()
+
     @property
     def is_last(self) -> bool:
-        return self.stretch.stop == len(self.seq)
+        return self.stretch.stop == len(self.reviews)
 
     @property
     def is_whole_product(self) -> bool:
@@ -53,98 +67,168 @@ Visitor = Callable[[Block, Entries], Iterable[Mapping[str, Any]]]
 
 
 class Blocks:
-    """A log in blocks of consecutive rows per product.
+    """A log in blocks of consecutive reviews per product.
 
-    An optional boolean column ``silent`` marks the rows after which an idle check is due.
-    ``earlier`` holds each product's last rows from before this log, to fill its first windows.
+    ``windows`` holds each product's last reviews from before this log, as the array ``window``.
+    With ``now_micros``, gaps in ``scored_at`` and the time from the last review until now count
+    as silences if they are long enough.
     """
 
-    def __init__(self, log: DataFrame, rule: DropRule, earlier: DataFrame | None = None) -> None:
-        self.rule = rule
+    def __init__(
+        self,
+        log: DataFrame,
+        rule: DropRule,
+        windows: DataFrame | None = None,
+        now_micros: int | None = None,
+    ) -> None:
+        self.rule, self._now_micros = rule, now_micros
         configured = int(log.sparkSession.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
         block_rows = max(configured, rule.window_size + 1)
 
-        rows, self.splits_products = probe_keys(_numbers(log), ["product"], block_rows)
+        runs = _as_runs(review_numbers(log).sortWithinPartitions(F.xxhash64("product")))
+        self.splits_products = False
+        if not looks_small(log, block_rows):
+            runs = checkpointed(runs)
+            sizes = runs.groupBy("product").agg(F.sum(F.size("reviews")).alias("reviews"))
+            self.splits_products = not sizes.where(F.col("reviews") > block_rows).isEmpty()
+
         if self.splits_products:
-            rows = materialised(_with_blocks(rows, block_rows, rule.window_size))
+            self._parts = _dealt_to_blocks(_sorted_runs(runs), block_rows, rule.window_size)
         else:
-            rows = _in_first_block(rows, _OWN)
-        if earlier is not None:
-            rows = rows.unionByName(_in_first_block(_numbers(earlier), _BEFORE))
-        self._rows = rows
+            self._parts = _in_first_block(runs, _OWN)
+        if windows is not None:
+            earlier = windows.select("product", F.col("window").alias("reviews"))
+            self._parts = self._parts.unionByName(_in_first_block(earlier, _BEFORE))
 
     def visit(
         self, visitor: Visitor, schema: StructType, entries: DataFrame | None = None
     ) -> DataFrame:
         """Call the visitor for every block with the block's ``ENTRY`` rows, if it has any.
 
-        The visitor yields tables as dictionaries of columns; ``product`` is filled in for it.
+        The visitor yields tables as dictionaries of columns. ``product`` is filled in for it, and
+        other columns that it leaves out are null.
         """
-        rule, arrow_schema = self.rule, to_arrow_schema(schema)
+        rule, now_micros, arrow_schema = self.rule, self._now_micros, to_arrow_schema(schema)
 
-        def visit_block(key: tuple, rows: pa.Table, block_entries: pa.Table) -> pa.Table:
-            block = _block_of(key[0].as_py(), key[1].as_py(), rows, rule)
+        def visit_block(key: tuple, parts: pa.Table, block_entries: pa.Table) -> pa.Table:
+            product, number = key
+            block = _assemble(number.as_py(), parts, rule, now_micros)
             tables = [arrow_schema.empty_table()]
             if block.number == 0 or block.stretch.start < block.stretch.stop:
                 states = [(e["threshold"], State(**e["state"])) for e in block_entries.to_pylist()]
                 for columns in visitor(block, states):
-                    product = pa.repeat(key[0], len(next(iter(columns.values()))))
-                    tables.append(pa.table({"product": product, **columns}, arrow_schema))
+                    count = len(next(iter(columns.values())))
+                    nulls = dict.fromkeys(arrow_schema.names, [None] * count)
+                    filled = {**nulls, "product": pa.repeat(product, count), **columns}
+                    tables.append(pa.table(filled, arrow_schema))
             return pa.concat_tables(tables)
 
         if entries is None:
-            entries = schemas.empty(self._rows.sparkSession, ENTRY)
-        paired = self._rows.groupBy("product", "block").cogroup(entries.groupBy("product", "block"))
-        return paired.applyInArrow(visit_block, schema)
+            entries = schemas.empty(self._parts.sparkSession, ENTRY)
+        blocks = self._parts.groupBy("product", "block")
+        return blocks.cogroup(entries.groupBy("product", "block")).applyInArrow(visit_block, schema)
 
     @cached_property
     def packed(self) -> DataFrame:
         """The blocks of the products that have several, in the form that ``settle`` reads."""
         return checkpointed(self.visit(_packed_columns, PACKED_BLOCK))
 
+    @cached_property
     def split_products(self) -> DataFrame:
         """The products with several blocks, with their ``last_block`` and number of ``reviews``."""
-        return self.packed.groupBy("product").agg(
-            F.max("block").alias("last_block"), F.sum("reviews").alias("reviews")
-        )
+        figures = F.max("block").alias("last_block"), F.sum("reviews").alias("reviews")
+        return checkpointed(self.packed.groupBy("product").agg(*figures))
 
 
-def _numbers(log: DataFrame) -> DataFrame:
+def review_numbers(log: DataFrame) -> DataFrame:
+    """The log reduced to ``product`` and the ``REVIEW`` columns."""
     return log.select(
         "product",
         "seq",
         F.unix_micros("reviewed_at").alias("reviewed_micros"),
+        F.unix_micros("scored_at").alias("arrived_micros"),
         points().alias("points"),
         cents().alias("cents"),
-        F.col("silent") if "silent" in log.columns else F.lit(False).alias("silent"),
     )
 
 
-def _in_first_block(rows: DataFrame, part: int) -> DataFrame:
-    return rows.withColumns({"block": F.lit(0).cast("long"), "part": F.lit(part)})
+def _as_runs(numbers: DataFrame) -> DataFrame:
+    """Pack neighbouring reviews of a product into one row, of at most one Arrow batch."""
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            products = pc.run_end_encode(batch["product"])
+            offsets = np.insert(products.run_ends.to_numpy(), 0, 0)
+            reviews = batch.drop_columns("product").to_struct_array()
+            runs = pa.ListArray.from_arrays(offsets, reviews)
+            yield pa.record_batch({"product": products.values, "reviews": runs})
+
+    return numbers.mapInArrow(pack_batches, _RUN)
+
 
+def _in_first_block(runs: DataFrame, part: int) -> DataFrame:
+    return runs.withColumns({"block": F.lit(0).cast("long"), "part": F.lit(part)})
+
+
+def _sorted_runs(runs: DataFrame) -> DataFrame:
+    """Runs of consecutive reviews, each with the number of its product's reviews up to its ``end``.
+
+    Range partitioning spreads a busy product over as many tasks as it needs.
+    """
+    numbers = runs.select("product", F.inline("reviews")).repartitionByRange("product", "seq")
+    runs = checkpointed(_as_runs(numbers.sortWithinPartitions("product", "seq")))
+    runs = runs.withColumn("first_seq", F.col("reviews")[0]["seq"])
+    sizes = runs.select("product", "first_seq", F.size("reviews").alias("end"))
+    ends = in_order(sizes, ["product"], ["first_seq"], end=running_sum(F.col("end")))
+    return runs.join(broadcast_if_small(ends), ["product", "first_seq"])
+
+
+def _dealt_to_blocks(runs: DataFrame, block_rows: int, window_size: int) -> DataFrame:
+    """Cut each run into what the blocks around it own, or need as context before or after them."""
+    run_start, run_end = F.col("end") - F.size("reviews"), F.col("end")
+    nearby = F.sequence(
+        F.greatest(floor_div(run_start, block_rows) - 1, F.lit(0)),
+        floor_div(run_end, block_rows) + 1,
+    )
+    edges = [
+        F.col("block") * block_rows + offset
+        for offset in (1 - window_size, 0, block_rows, block_rows + window_size + 1)
+    ]
+    overlaps = [
+        F.struct(
+            F.lit(part).alias("part"),
+            (F.greatest(start, run_start) - run_start).cast("int").alias("skipped"),
+            (F.least(end, run_end) - F.greatest(start, run_start)).cast("int").alias("taken"),
+        )
+        for part, (start, end) in zip(_PARTS, pairwise(edges))
+    ]
+    taken = F.slice("reviews", F.col("skipped") + 1, F.col("taken"))
+    return (
+        runs.withColumn("block", F.explode(nearby))
+        .select("product", "reviews", "block", F.inline(F.array(*overlaps)))
+        .where(F.col("taken") > 0)
+        .select("product", taken.alias("reviews"), "block", "part")
+    )
 
-def _with_blocks(rows: DataFrame, block_rows: int, window_size: int) -> DataFrame:
-    """Put each row into its own block and, near an edge, into the neighbouring block as context."""
-    index = F.col("position") - 1
-    first = F.greatest(floor_div(index - (window_size + 1), block_rows), F.lit(0))
-    last = floor_div(index + window_size - 1, block_rows)
-    numbered = in_order(rows, ["product"], ["seq"], position=running_count())
-    copies = numbered.withColumn("block", F.explode(F.sequence(first, last)))
-    part = (floor_div(index, block_rows) - F.col("block")).cast("int")
-    flagged = copies.withColumns({"part": part, "silent": F.col("silent") & (part == _OWN)})
-    return flagged.drop("position")
 
+def _assemble(number: int, parts: pa.Table, rule: DropRule, now_micros: int | None) -> Block:
+    runs = parts["reviews"].combine_chunks()
+    part = np.repeat(parts["part"].to_numpy(), runs.value_lengths().to_numpy())
+    reviews = runs.flatten()
+    reviews = reviews.take(np.lexsort((reviews.field("seq").to_numpy(), part)))
+    start, stop = int((part < _OWN).sum()), int((part < _AFTER).sum())
 
-def _block_of(product: str, number: int, rows: pa.Table, rule: DropRule) -> Block:
-    names = ("part", "seq", "reviewed_micros", "points", "cents", "silent")
-    ordered = rows.select(names).sort_by([("part", "ascending"), ("seq", "ascending")])
-    part, seq, reviewed_micros, *numbers = (ordered[name].to_numpy() for name in names)
-    start, stop = part.searchsorted([_OWN, _AFTER]).tolist()
-    return Block(product, number, seq, reviewed_micros, Stretch(rule, *numbers, start, stop))
+    silent = np.zeros(len(reviews), dtype=bool)
+    if now_micros is not None:
+        gaps = np.diff(reviews.field("arrived_micros").to_numpy(), append=now_micros)
+        # A silence just before any block but the first has had its check in the block before.
+        first = start if number else 0
+        silent[first:] = gaps[first:] >= rule.idle_micros
+    row_points, row_cents = (reviews.field(name).to_numpy() for name in ("points", "cents"))
+    return Block(number, reviews, Stretch(rule, row_points, row_cents, silent, start, stop))
 
 
-def _packed_columns(block: Block, _: Entries) -> Iterable[dict[str, list]]:
+def _packed_columns(block: Block, _: Entries) -> Iterator[dict[str, list]]:
     if not block.is_whole_product:
         stretch = block.stretch
         reviews = stretch.stop - stretch.start

@@ -1,4 +1,4 @@
-"""The drop detector over a scored log: its alerts, its decisions and its final states."""
+"""The drop detector over a scored log: its alerts, its decisions and where it ends."""
 
 from __future__ import annotations
 
@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from plaudit import schemas
-from plaudit.drops.blocks import ENTRY, Block, Blocks, Entries
+from plaudit.drops.blocks import ENTRY, REVIEW, Block, Blocks, Entries
 from plaudit.drops.scan import Scan, State, drop_percentage
 from plaudit.drops.settle import STATE, settle
 from plaudit.functions.numbers import round2
-from plaudit.plans.ordered import Moving, in_order
 from plaudit.schemas import BOOLEAN, DOUBLE, LONG, STRING
 from plaudit.settings import DropRule
 
@@ -33,6 +32,10 @@ ALERT_COLUMNS = (
 DECISIONS = ("warmup", "filling", "absorbed", "alert", "cooldown")
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 
+# In epoch microseconds: later than any review can arrive.
+END_OF_TIME = 2**62
+
+OPENING = schemas.record(product=STRING, state=STATE, window=ArrayType(REVIEW))
 RAW_ALERT = schemas.record(
     product=STRING,
     alert_seq=LONG,
@@ -59,7 +62,9 @@ _DECISION = schemas.record(
     drop_percentage=DOUBLE,
     optional={"baseline", "drop_percentage"},
 )
-_FINAL_STATE = schemas.record(product=STRING, threshold=DOUBLE, state=STATE)
+_PROGRESS = schemas.extended(
+    RAW_ALERT, schemas.record(window_seqs=ArrayType(LONG), state=STATE, window=ArrayType(REVIEW))
+).toNullable()
 
 Columns = dict[str, Any]
 
@@ -78,38 +83,13 @@ def fresh_state() -> Column:
     return F.struct(*(F.lit(0).cast("long").alias(name) for name in State._fields))
 
 
-def with_silences(log: DataFrame, rule: DropRule = DropRule()) -> DataFrame:
-    """Mark as ``silent`` each row after which its product got nothing for the idle time.
-
-    The end of the log counts as a silence. The result keeps only what the detector reads.
-    """
-    rows = log.select(
-        "product",
-        "seq",
-        "sentiment_score",
-        "weight",
-        "reviewed_at",
-        F.unix_micros("scored_at").alias("arrival"),
-        F.bitwise_not("seq").alias("backwards"),
-    )
-    paired = in_order(
-        rows,
-        ["product"],
-        ["backwards"],
-        next_arrival=Moving(F.first("arrival"), 2),
-        pair_size=Moving(F.count("*"), 2),
-    )
-    quiet = F.col("next_arrival") - F.col("arrival") >= rule.idle_micros
-    flagged = paired.withColumn("silent", quiet | (F.col("pair_size") == 1))
-    return flagged.drop("arrival", "backwards", "next_arrival", "pair_size")
-
-
 class Detection:
     """One run of the detector over a log, per product in ``seq`` order.
 
-    Pass the log through ``with_silences`` to add idle checks. ``thresholds`` runs several
-    independent detectors at once. To continue an earlier run, pass its ``final_states`` as
-    ``openings`` and each product's last ``window_size`` rows as ``earlier``.
+    ``thresholds`` runs several independent detectors at once. To continue an earlier run, pass the
+    closing rows of its ``progress`` as ``openings``. ``now_micros`` turns on idle checks wherever
+    ``scored_at`` shows that a product has been quiet; with ``END_OF_TIME`` every product's last
+    review is followed by one.
     """
 
     def __init__(
@@ -118,45 +98,52 @@ class Detection:
         rule: DropRule = DropRule(),
         thresholds: Sequence[float] | None = None,
         openings: DataFrame | None = None,
-        earlier: DataFrame | None = None,
+        now_micros: int | None = None,
     ) -> None:
         self.rule = rule
         self._thresholds = [float(value) for value in thresholds or [rule.threshold_pct]]
-        self._blocks = Blocks(log, rule, earlier)
-        if openings is None:
-            openings = schemas.empty(log.sparkSession, _FINAL_STATE)
-        self._entries = self._entry_states(openings)
+        self._blocks = Blocks(log, rule, openings, now_micros)
+        self._entries = None
+        if openings is not None or self._blocks.splits_products:
+            self._entries = self._entry_states(openings or schemas.empty(log.sparkSession, OPENING))
 
     def alerts(self) -> DataFrame:
         """One row per alert: the ``ALERT_COLUMNS``, ``raised_by`` and the alert's surroundings.
 
         ``window_seqs`` are the rows that were compared, ``cooldown_drops`` what checks of the next
-        ``window_size`` rows would have found, and ``rechecked_at`` is the time of the row after them.
+        ``window_size`` rows would have found, and ``rechecked_at`` the time of the row after them.
         """
         raw = self._scan(_alerts_in_context, schemas.extended(RAW_ALERT, _ALERT_CONTEXT))
         rechecked = raw.withColumn("rechecked_at", F.timestamp_micros("recheck_micros"))
         return finish_alerts(rechecked.drop("recheck_micros"), self.rule)
 
     def decisions(self) -> DataFrame:
-        """One row per review, for a run without idle checks: one of ``DECISIONS``, the drop that
-        its check found, and the baseline afterwards."""
+        """One row per review: one of ``DECISIONS``, the drop that it showed and the new baseline.
+
+        Meant for a run without idle checks.
+        """
         return self._scan(_decisions, _DECISION)
 
-    def final_states(self) -> DataFrame:
-        return self._scan(_final_state, _FINAL_STATE)
+    def progress(self) -> DataFrame:
+        """All that a load changes, from one scan: its alerts, and a closing row per product.
+
+        A closing row has ``alert_seq`` 0 and the ``state`` and ``window`` to go on from. Both kinds
+        of row have ``window_seqs``.
+        """
+        return finish_alerts(self._scan(_alerts_and_closing, _PROGRESS), self.rule)
 
     def _entry_states(self, openings: DataFrame) -> DataFrame:
         """The state before each block; the first block of a new product needs none."""
-        entries = openings.withColumn("block", F.lit(0).cast("long")).select(*ENTRY.names)
+        threshold = F.explode(F.lit(self._thresholds)).alias("threshold")
+        states = openings.select("product", "state")
+        entries = states.select("product", F.lit(0).cast("long").alias("block"), threshold, "state")
         if not self._blocks.splits_products:
             return entries
-        split = self._blocks.split_products()
-        runs = (
-            split.withColumn("threshold", F.explode(F.lit(self._thresholds)))
-            .join(openings, ["product", "threshold"], "left")
-            .withColumn("state", F.coalesce("state", fresh_state()))
+        split = self._blocks.split_products
+        trials = split.join(states, "product", "left").select(
+            "product", threshold, "last_block", F.coalesce("state", fresh_state()).alias("state")
         )
-        settled = settle(self._blocks.packed, runs, self.rule).select(*ENTRY.names)
+        settled = settle(self._blocks.packed, trials, self.rule).select(*ENTRY.names)
         return settled.unionByName(entries.join(split, "product", "left_anti"))
 
     def _scan(
@@ -171,15 +158,15 @@ class Detection:
         return self._blocks.visit(scan_block, schema, self._entries)
 
 
-def raw_alerts(block: Block, scan: Scan) -> Columns:
+def raw_alerts(scan: Scan, seq: np.ndarray, reviewed_micros: np.ndarray) -> Columns:
     """The ``RAW_ALERT`` columns of a scan, apart from the product."""
     rows = [alert.row for alert in scan.alerts]
     return {
         "alert_seq": scan.entry.alerts + 1 + np.arange(len(rows)),
-        "seq": block.seq[rows],
-        "reviewed_micros": block.reviewed_micros[rows],
+        "seq": seq[rows],
+        "reviewed_micros": reviewed_micros[rows],
         "baseline": [alert.baseline for alert in scan.alerts],
-        "current": block.stretch.window_means[rows],
+        "current": scan.stretch.window_means[rows],
         "idle": [alert.idle for alert in scan.alerts],
     }
 
@@ -203,30 +190,48 @@ def finish_alerts(raw: DataFrame, rule: DropRule) -> DataFrame:
     return raw.withColumns(finished).drop("baseline", "current", "idle", "reviewed_micros")
 
 
+def _alerts_with_windows(block: Block, scan: Scan) -> Columns:
+    seq, rows = block.column("seq"), np.array([alert.row for alert in scan.alerts])
+    window = rows[:, None] + np.arange(1 - block.stretch.rule.window_size, 1)
+    alerts = raw_alerts(scan, seq, block.column("reviewed_micros"))
+    return {**alerts, "window_seqs": _lists(seq[window], window >= 0)}
+
+
 def _alerts_in_context(block: Block, scan: Scan) -> Iterator[Columns]:
     if not scan.alerts:
         return
-    stretch, size = block.stretch, block.stretch.rule.window_size
+    stretch, size, last_row = block.stretch, block.stretch.rule.window_size, len(block.reviews) - 1
     rows = np.array([alert.row for alert in scan.alerts])
     baselines = np.array([alert.baseline for alert in scan.alerts])
-    last_row = len(block.seq) - 1
 
-    window = rows[:, None] + np.arange(1 - size, 1)
-    skipped = window + size
+    skipped, recheck = rows[:, None] + np.arange(1, size + 1), rows + size + 1
     drops = drop_percentage(baselines[:, None], stretch.window_means[np.minimum(skipped, last_row)])
-    recheck = rows + size + 1
+    recheck_micros = block.column("reviewed_micros")[np.minimum(recheck, last_row)]
     yield {
-        **raw_alerts(block, scan),
+        **_alerts_with_windows(block, scan),
         "threshold": np.full(len(rows), scan.threshold),
         "review_no": scan.entry.reviews + 1 + rows - stretch.start,
-        "window_seqs": _lists(block.seq[window], window >= 0),
         "cooldown_drops": _lists(drops, skipped <= last_row),
-        "recheck_micros": pa.array(
-            block.reviewed_micros[np.minimum(recheck, last_row)], mask=recheck > last_row
-        ),
+        "recheck_micros": pa.array(recheck_micros, mask=recheck > last_row),
     }
 
 
+def _alerts_and_closing(block: Block, scan: Scan) -> Iterator[Columns]:
+    if scan.alerts:
+        yield _alerts_with_windows(block, scan)
+    if block.is_last:
+        window = block.reviews[-block.stretch.rule.window_size :].to_pylist()
+        if block.stretch.ends_in_silence:
+            # A silence forces one check at most, however long it goes on.
+            window[-1]["arrived_micros"] = END_OF_TIME
+        yield {
+            "alert_seq": [0],
+            "window_seqs": [[review["seq"] for review in window]],
+            "state": [scan.exit._asdict()],
+            "window": [window],
+        }
+
+
 def _decisions(block: Block, scan: Scan) -> Iterator[Columns]:
     stretch, rule = block.stretch, block.stretch.rule
     own = slice(stretch.start, stretch.stop)
@@ -238,7 +243,7 @@ def _decisions(block: Block, scan: Scan) -> Iterator[Columns]:
     cases = [review_no <= rule.baseline_size, review_no < rule.first_check, absorbed, alerted]
     checked = (review_no >= rule.first_check) & (absorbed | alerted)
     yield {
-        "seq": block.seq[own],
+        "seq": block.column("seq")[own],
         "decision": pa.array(DECISIONS).take(np.select(cases, range(len(cases)), len(cases))),
         "baseline_reviews": scan.entry.baseline_reviews + np.cumsum(absorbed),
         "baseline": _nan_as_null(scan.baselines()[1:][own]),
@@ -246,11 +251,6 @@ def _decisions(block: Block, scan: Scan) -> Iterator[Columns]:
     }
 
 
-def _final_state(block: Block, scan: Scan) -> Iterator[Columns]:
-    if block.is_last:
-        yield {"threshold": [scan.threshold], "state": [scan.exit._asdict()]}
-
-
 def _nan_as_null(values: np.ndarray) -> pa.Array:
     return pa.array(values, from_pandas=True)
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from plaudit.functions.numbers import cents, points
 from plaudit.operators.trends import first_rows
 from plaudit.plans.ordered import Moving, in_order, running_count
-from plaudit.plans.shared_storage import checkpointed
 from plaudit.settings import DropRule
 
 
 def warmup_baselines(log: DataFrame, rule: DropRule = DropRule()) -> DataFrame:
     """Each product's starting baseline, and whether it has enough reviews to be watched."""
     numbers = log.select("product", "seq", points().alias("points"), cents().alias("cents"))
-    baselines = first_rows(numbers, [F.asc("seq")], rule.baseline_size).groupBy("product").agg(
+    warmup = first_rows(numbers, [F.asc("seq")], rule.baseline_size)
+    baselines = warmup.groupBy("product").agg(
         F.count("*").cast("int").alias("baseline_reviews"),
         (F.sum("cents") / 100.0).alias("baseline_weight"),
         F.try_divide(F.sum("points"), F.sum("cents")).alias("baseline"),
@@ -74,6 +74,6 @@ def episodes(alerts: DataFrame, rule: DropRule = DropRule()) -> DataFrame:
         F.max("drop_percentage").alias("worst_drop"),
         F.max_by("rechecked_at", "seq").alias("recovered_at"),
     )
-    incidents = checkpointed(incidents.drop("passed_checks"))
+    incidents = incidents.drop("passed_checks")
     numbered = in_order(incidents, ["product"], ["first_seq"], episode_no=running_count())
     return numbered.select("product", "episode_no", *incidents.columns[1:])

@@ -2,7 +2,7 @@
 
 A check compares the weighted mean of the latest window with the baseline. If it finds no drop, the
 checked review joins the baseline; otherwise it raises an alert and a cooldown skips the next
-window of reviews. The baseline thus depends on earlier alerts, which no window function can express.
+window of reviews. The baseline thus depends on earlier alerts, which no window function expresses.
 Only that decision is a loop; window means and everything reported are computed on whole arrays.
 """
 
@@ -63,6 +63,10 @@ class Stretch:
         self.silences = np.flatnonzero(silent[:stop]).tolist()
         self.window_means = quotient(self._window_sums(points), self._window_sums(cents))
 
+    @property
+    def ends_in_silence(self) -> bool:
+        return self.silences[-1:] == [self.stop - 1]
+
     def _window_sums(self, values: np.ndarray) -> np.ndarray:
         totals = np.cumsum(np.pad(values, (self.rule.window_size, 0)))
         return totals[self.rule.window_size :] - totals[: len(values)]
@@ -101,7 +105,9 @@ def _alerting_hundredths(threshold: float) -> float:
     return float(next(count for count in range(below, below + 4) if count / 100 >= threshold))
 
 
-def _decide(stretch: Stretch, entry: State, threshold: float) -> tuple[list[Alert], np.ndarray, int]:
+def _decide(
+    stretch: Stretch, entry: State, threshold: float
+) -> tuple[list[Alert], np.ndarray, int]:
     """The alerts, the rows that joined the baseline, and the next row that would be checked."""
     rule, start, stop = stretch.rule, stretch.start, stretch.stop
     row_points, row_cents = stretch.points.tolist(), stretch.cents.tolist()

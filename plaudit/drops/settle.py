@@ -60,22 +60,24 @@ def pack(stretch: Stretch) -> bytes:
     """A stretch as one value, so that passes read it again without another shuffle."""
     silent = np.zeros(stretch.stop, dtype=np.int64)
     silent[stretch.silences] = 1
-    return np.stack((stretch.points[: stretch.stop], stretch.cents[: stretch.stop], silent)).tobytes()
+    points, cents = stretch.points[: stretch.stop], stretch.cents[: stretch.stop]
+    return np.stack((points, cents, silent)).tobytes()
 
 
-def settle(packed: DataFrame, runs: DataFrame, rule: DropRule) -> DataFrame:
-    """The entry ``state`` of each run at every ``block`` from 0 to its ``last_block``.
+def settle(packed: DataFrame, trials: DataFrame, rule: DropRule) -> DataFrame:
+    """The entry ``state`` of each trial at every ``block`` from 0 to its ``last_block``.
 
-    A run is a row of ``product, threshold, last_block`` and the ``state`` before block 0.
+    A trial is a row of ``product, threshold, last_block`` and the ``state`` before block 0.
     """
-    guesses = checkpointed(runs.withColumn("block", F.lit(0).cast("long")).select(*_GUESS.names))
+    guesses = checkpointed(trials.withColumn("block", F.lit(0).cast("long")).select(*_GUESS.names))
     settled = [guesses.limit(0)]
     while count := guesses.count():
         small_side = F.broadcast(guesses) if count <= BROADCAST_ROWS else guesses
         scanned = packed.join(small_side, ["product", "block"]).mapInArrow(
             lambda batches: _scan_blocks(batches, rule), _SCANNED
         )
-        revised = checkpointed(scanned.groupBy("product", "threshold").applyInArrow(_revise, _REVISED))
+        per_trial = scanned.groupBy("product", "threshold")
+        revised = checkpointed(per_trial.applyInArrow(_revise, _REVISED))
         settled.append(revised.where("settled").drop("settled"))
         guesses = revised.where(~F.col("settled")).drop("settled")
     return checkpointed(reduce(DataFrame.unionByName, settled))
@@ -126,7 +128,8 @@ def _scan_blocks(batches: Iterator[pa.RecordBatch], rule: DropRule) -> Iterator[
         rows = batch.to_pylist()
         for row in rows:
             points, cents, silent = np.frombuffer(row["numbers"], dtype=np.int64).reshape(3, -1)
-            stretch = Stretch(rule, points, cents, silent, len(points) - row["reviews"], len(points))
+            stop = len(points)
+            stretch = Stretch(rule, points, cents, silent, stop - row["reviews"], stop)
             outcome = outcome_of(Scan(stretch, State(**row["state"]), row["threshold"]))
             row.update(exit=outcome.exit._asdict(), exit_cooldowns=outcome.exit_cooldowns)
         yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_SCANNED))
@@ -135,10 +138,10 @@ def _scan_blocks(batches: Iterator[pa.RecordBatch], rule: DropRule) -> Iterator[
 def _revise(scanned: pa.Table) -> pa.Table:
     rows = scanned.sort_by("block").to_pylist()
     outcomes = [Outcome(State(**r["state"]), State(**r["exit"]), r["exit_cooldowns"]) for r in rows]
-    run = rows[0]
-    entries, settled = chain(outcomes, run["block"], run["last_block"])
+    first = rows[0]
+    entries, settled = chain(outcomes, first["block"], first["last_block"])
     revised = [
-        {**run, "block": run["block"] + at, "state": entry._asdict(), "settled": at < settled}
+        {**first, "block": first["block"] + at, "state": entry._asdict(), "settled": at < settled}
         for at, entry in enumerate(entries)
     ]
     return pa.Table.from_pylist(revised, to_arrow_schema(_REVISED))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit import schemas
@@ -23,8 +23,8 @@ from plaudit.functions.text import fill_template, fill_text, words
 from plaudit.models import prompts
 from plaudit.models.inference import Caller, Model, converse
 from plaudit.plans.ordered import in_order, running_max
-from plaudit.plans.shapes import computed_once, first_per_key
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shapes import broadcast_if_small, computed_once, first_per_key
+from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import LONG, STRING
 
 # Stand-in texts: for a summary that could not be had, and in a request with nothing to build on.
@@ -46,14 +46,15 @@ class Summariser(Protocol):
 def evidence(alerts: DataFrame, log: DataFrame) -> DataFrame:
     """One row per alert and review in its window, with that review's ``seq`` and ``body``."""
     members = alerts.select(*ALERT_KEY, F.explode("window_seqs").alias("seq"))
-    return members.join(log.select("seq", "body"), "seq")
+    return log.select("seq", "body").join(broadcast_if_small(members), "seq")
 
 
 def with_bodies(alerts: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``bodies``, the texts of each alert's window in order; the detector never carries them."""
+    """Add ``bodies``, the texts of each alert's window in order, which the detector never sees."""
     alerts = checkpointed(alerts)
     texts = F.sort_array(F.collect_list(F.struct("seq", "body")))["body"]
-    return alerts.join(evidence(alerts, log).groupBy(*ALERT_KEY).agg(texts.alias("bodies")), ALERT_KEY)
+    bodies = evidence(alerts, log).groupBy(*ALERT_KEY).agg(texts.alias("bodies"))
+    return materialised(alerts.join(bodies, ALERT_KEY))
 
 
 def complaint_terms(
@@ -83,16 +84,17 @@ class RecordedSummaries:
     template: str = prompts.SUMMARY_PROMPT
 
     def __call__(self, alerts: DataFrame, last_summaries: DataFrame | None = None) -> DataFrame:
-        alerts = checkpointed(alerts)
         asked = self.replies.withColumnRenamed("request_no", "alert_seq")
         asked = asked.join(alerts, ALERT_KEY, "left_semi")
         reply = strict_json.parse_object(strict_json.reply_text(F.col("envelope")), ["summary"])
         readable = computed_once(asked, reply=reply).where(F.isnotnull("reply"))
         answer = F.coalesce(strict_json.typed(F.col("reply.summary"), "string"), F.lit(""))
         answers = readable.select(*ALERT_KEY, "reply_id", answer.alias("answer"))
-        answers = first_per_key(answers, ALERT_KEY, "reply_id").drop("reply_id")
 
-        exchanges = _with_previous(alerts.select(*ALERT_KEY), checkpointed(answers), last_summaries)
+        exchanges = _with_previous(alerts, first_per_key(answers, ALERT_KEY, "reply_id"))
+        if last_summaries is not None:
+            carried = exchanges.join(last_summaries, "product", "left")
+            exchanges = carried.withColumn("previous", F.coalesce("previous", "last_summary"))
         return _summarised(alerts, exchanges, self.template)
 
 
@@ -110,47 +112,52 @@ class ModelSummaries:
 
     def __call__(self, alerts: DataFrame, last_summaries: DataFrame | None = None) -> DataFrame:
         spark = alerts.sparkSession
-        alerts = checkpointed(alerts)
         firsts = alerts.groupBy("product").agg(F.min("alert_seq").alias("first"))
-        wave = floor_div(F.col("alert_seq") - F.col("first"), self.alerts_per_wave)
-        waves = alerts.join(firsts, "product").groupBy("product", wave.alias("wave"))
-        members = F.sort_array(F.collect_list(F.struct("alert_seq", "bodies")))
-        waves = checkpointed(waves.agg(members.alias("alerts")))
+        wave = floor_div(F.col("alert_seq") - F.col("first"), self.alerts_per_wave).alias("wave")
+        alert = F.struct("alert_seq", "bodies").alias("alert")
+        queue = alerts.join(broadcast_if_small(firsts), "product").select("product", wave, alert)
+        # Sorted, so that each wave's scan can skip the rows of the others.
+        queue = materialised(queue.sortWithinPartitions("wave"))
 
         carried = last_summaries or schemas.empty(spark, _LAST_SUMMARY)
+        carried = carried.withColumn("alert_seq", F.lit(0))
         done = [schemas.empty(spark, _EXCHANGE)]
-        summarise = partial(_summarise_in_turn, self.template)
-        for number in range(waves.select("wave").distinct().count()):
-            due = waves.where(F.col("wave") == number).join(carried, "product", "left")
-            due = due.repartition(spark.sparkContext.defaultParallelism, "product")
-            done.append(
-                checkpointed(converse(due, self.model, prompts.SUMMARY_REPLY, summarise, _EXCHANGE))
-            )
-            newest = F.max_by(F.coalesce("answer", "previous"), "alert_seq")
-            carried = done[-1].groupBy("product").agg(newest.alias("last_summary"))
+        for number in range(queue.select("wave").distinct().count()):
+            done.append(self._ask_wave(queue.where(F.col("wave") == number), carried))
+            last_summary = F.coalesce("answer", "previous").alias("last_summary")
+            carried = done[-1].select(*ALERT_KEY, last_summary)
         return _summarised(alerts, reduce(DataFrame.unionByName, done), self.template)
 
+    def _ask_wave(self, due: DataFrame, carried: DataFrame) -> DataFrame:
+        # The rows are tiny next to the calls they cause, so adaptive execution must not pool them.
+        tasks = due.sparkSession.sparkContext.defaultParallelism
+        both = due.unionByName(carried, allowMissingColumns=True).repartition(tasks, "product")
+        waves = both.groupBy("product").agg(
+            F.sort_array(F.collect_list("alert")).alias("alerts"),
+            F.max_by("last_summary", "alert_seq").alias("last_summary"),
+        )
+        dialogue = partial(_summarise_in_turn, self.template)
+        return checkpointed(converse(waves, self.model, prompts.SUMMARY_REPLY, dialogue, _EXCHANGE))
 
-def _with_previous(
-    alerts: DataFrame, answers: DataFrame, last_summaries: DataFrame | None
-) -> DataFrame:
-    """Add each alert's ``answer`` and, as ``previous``, the newest answer before it."""
-    handed_on = answers.select(
-        "product", (F.col("alert_seq") + 1).alias("alert_seq"), F.struct("alert_seq", "answer").alias("older")
-    )
-    chained = in_order(
-        checkpointed(alerts.join(answers, ALERT_KEY, "left").join(handed_on, ALERT_KEY, "left")),
-        ["product"],
-        ["alert_seq"],
-        older=running_max(F.col("older")),
+
+def _with_previous(alerts: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each alert's ``answer`` and, as ``previous``, the newest answer before it.
+
+    Requests and answers are put into one sequence. A request has no ``reply_id``, so it comes just
+    before its own answer and sees only the earlier ones.
+    """
+    turns = alerts.select(*ALERT_KEY).unionByName(answers, allowMissingColumns=True)
+    is_request = F.isnull("reply_id")
+    newest = running_max(F.when(~is_request, F.struct("alert_seq", "answer")))
+    chained = in_order(turns, ["product"], ["alert_seq", "reply_id"], newest=newest)
+    return chained.groupBy(*ALERT_KEY).agg(
+        F.max(F.when(is_request, F.col("newest.answer"))).alias("previous"),
+        F.max("answer").alias("answer"),
     )
-    carried = last_summaries or schemas.empty(alerts.sparkSession, _LAST_SUMMARY)
-    previous = F.coalesce("older.answer", "last_summary").alias("previous")
-    return chained.join(carried, "product", "left").select(*ALERT_KEY, previous, "answer")
 
 
 def _summarised(alerts: DataFrame, exchanges: DataFrame, template: str) -> DataFrame:
-    previous: Column = F.coalesce(F.nullif("previous", F.lit("")), F.lit(NO_PREVIOUS_SUMMARY))
+    previous = F.coalesce(F.nullif("previous", F.lit("")), F.lit(NO_PREVIOUS_SUMMARY))
     return alerts.join(exchanges, ALERT_KEY).select(
         *alerts.columns,
         previous.alias("previous_summary"),
@@ -167,6 +174,7 @@ async def _summarise_in_turn(template: str, caller: Caller, wave: dict[str, Any]
         prompt = fill_text(template, BODIES=bodies, LAST_SUMMARY=previous or NO_PREVIOUS_SUMMARY)
         reply = await caller.ask(prompt)
         answer = None if reply.error else reply.value["summary"]
-        exchanges.append({**alert, "product": wave["product"], "previous": previous, "answer": answer})
+        key = {"product": wave["product"], "alert_seq": alert["alert_seq"]}
+        exchanges.append({**key, "previous": previous, "answer": answer})
         previous = previous if answer is None else answer
     return exchanges

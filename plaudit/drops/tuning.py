@@ -58,7 +58,7 @@ def calibrate_thresholds(
 def _bisect_block(
     reviews_per_alert: int, steps: int, block: Block, _: Entries
 ) -> Iterator[dict[str, list]]:
-    reviews = len(block.seq)
+    reviews = len(block.reviews)
     if not block.is_whole_product or reviews < block.stretch.rule.first_check:
         return
     budget = math.ceil(reviews / reviews_per_alert)
@@ -72,7 +72,7 @@ def _bisect_block(
 
 
 def _bisect_split_products(blocks: Blocks, reviews_per_alert: int, steps: int) -> DataFrame:
-    searches = blocks.split_products().withColumns(
+    searches = blocks.split_products.withColumns(
         {
             "budget": F.ceil(F.col("reviews") / reviews_per_alert),
             "low": F.lit(LOWEST_THRESHOLD),
@@ -94,6 +94,6 @@ def _bisect_split_products(blocks: Blocks, reviews_per_alert: int, steps: int) -
 
 def _with_alert_counts(blocks: Blocks, trials: DataFrame) -> DataFrame:
     """A product's alerts are counted in the state with which it would enter one more block."""
-    runs = trials.withColumns({"last_block": F.col("last_block") + 1, "state": fresh_state()})
-    ends = settle(blocks.packed, runs, blocks.rule).where(F.col("block") == F.col("last_block"))
+    longer = trials.withColumns({"last_block": F.col("last_block") + 1, "state": fresh_state()})
+    ends = settle(blocks.packed, longer, blocks.rule).where(F.col("block") == F.col("last_block"))
     return trials.join(ends.select("product", "state.alerts"), "product")

@@ -7,21 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from plaudit import schemas
-from plaudit.drops.detector import Detection
-from plaudit.drops.settle import STATE
+from plaudit.drops.detector import OPENING, Detection
 from plaudit.drops.summaries import Summariser, with_bodies
-from plaudit.operators import reports, trends
-from plaudit.plans.shapes import concurrently
-from plaudit.plans.shared_storage import checkpointed
-from plaudit.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP
+from plaudit.operators import reports
+from plaudit.plans.shapes import concurrently, reusable
+from plaudit.plans.shared_storage import checkpointed, materialised
+from plaudit.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP
 from plaudit.settings import DropRule
 from plaudit.sources.store import PRODUCT_ALERTS, Store
 from plaudit.sources.tables import TableSpec
 
-_WINDOW_ROW = schemas.record(
-    seq=LONG, sentiment_score=INT, weight=DOUBLE, reviewed_at=TIMESTAMP, body=STRING
-)
-
 ALERT_LOG = TableSpec(
     "alert_events",
     schemas.record(
@@ -34,21 +29,16 @@ ALERT_LOG = TableSpec(
         severity=STRING,
         alerted_at=TIMESTAMP,
         raised_by=STRING,
+        prompt=STRING,
         summary=STRING,
         summarised=BOOLEAN,
+        optional={"prompt"},
     ),
 )
+# What the next summary needs of a product: the texts in its window and the summary to build on.
+_SUMMARY_STATE = schemas.record(bodies=ArrayType(STRING), last_summary=STRING).toNullable()
 DETECTOR_STATES = TableSpec(
-    "detector_states",
-    schemas.record(
-        product=STRING,
-        state=STATE,
-        window=ArrayType(_WINDOW_ROW),
-        last_summary=STRING,
-        timer_micros=LONG,
-        optional={"last_summary", "timer_micros"},
-    ),
-    key="product",
+    "detector_states", schemas.extended(OPENING, _SUMMARY_STATE), key="product"
 )
 
 
@@ -63,49 +53,36 @@ def watch_for_drops(
     """Continue every product's detector with the load's rows, which follow all earlier ones in seq.
 
     Given the load's time, each review sets its product's idle timer, and timers that have run out
-    since the last load force their checks first. Only products with news are read and written.
+    since the last load force their checks first. Only products with news are scanned and saved.
     """
-    saved = _states_with_news(store[DETECTOR_STATES].read(before=label), log, now_micros)
-    earlier = saved.select("*", F.posexplode("window").alias("index", "row")).select(
-        "product", "row.*", (F.col("timed_out") & (F.col("index") == F.size("window") - 1)).alias("silent")
-    )
-    openings = saved.select("product", F.lit(float(rule.threshold_pct)).alias("threshold"), "state")
-    detection = Detection(log, rule, openings=openings, earlier=earlier)
-    known = earlier.drop("silent").unionByName(log.select("product", *_WINDOW_ROW.names))
-
-    def log_alerts() -> DataFrame:
-        if summariser is None:
-            return store[ALERT_LOG].append(without_summaries(detection.alerts()), label)
-        alerts = with_bodies(detection.alerts(), known)
-        return store[ALERT_LOG].append(summariser(alerts, saved.select("product", "last_summary")), label)
-
-    def advance_states() -> DataFrame:
-        windows = trends.last_rows(known, ["seq"], rule.window_size).groupBy("product")
-        windows = windows.agg(F.sort_array(F.collect_list(F.struct(*_WINDOW_ROW.names))).alias("window"))
-        return checkpointed(detection.final_states().join(windows, "product"))
-
-    if label in store[ALERT_LOG].labels():
-        events, states = store[ALERT_LOG].read_load(label), advance_states()
+    if now_micros is not None:
+        log = log.withColumn("scored_at", F.timestamp_micros(F.lit(now_micros)))
+    log = reusable(log if summariser else log.drop("body"))
+    saved = _states_with_news(store[DETECTOR_STATES].read(before=label), log, rule, now_micros)
+    progress = checkpointed(Detection(log, rule, openings=saved, now_micros=now_micros).progress())
+    if summariser is None:
+        events, states = _log_alerts(store, progress, label)
     else:
-        events, states = concurrently(store.spark, [log_alerts, advance_states])
-    deadline = None if now_micros is None else now_micros + rule.idle_micros
+        progress = with_bodies(progress, _saved_texts(saved).unionByName(log.select("seq", "body")))
+        events, states = _log_summarised_alerts(store, progress, label, summariser, saved)
     concurrently(
         store.spark,
         [
             lambda: store_alerts(store, events, label, order="alert_seq"),
-            lambda: store[DETECTOR_STATES].upsert(_to_save(states, saved, events, deadline), label),
+            lambda: store[DETECTOR_STATES].upsert(states, label),
         ],
     )
 
 
-def has_timed_out_product(store: Store, label: str, now_micros: int) -> bool:
+def has_timed_out_product(store: Store, label: str, rule: DropRule, now_micros: int) -> bool:
     """Whether a load without reviews would have any idle check to run."""
     states = store[DETECTOR_STATES].read(before=label)
-    return not states.where(_timed_out(now_micros)).isEmpty()
+    return not states.where(_timed_out(rule, now_micros)).isEmpty()
 
 
 def without_summaries(alerts: DataFrame) -> DataFrame:
-    return alerts.withColumns({"summary": F.lit(""), "summarised": F.lit(False)})
+    blanks = {"prompt": F.lit(None), "summary": F.lit(""), "summarised": F.lit(False)}
+    return alerts.withColumns(blanks)
 
 
 def store_alerts(store: Store, events: DataFrame, label: str, order: str = "event_seq") -> None:
@@ -113,26 +90,48 @@ def store_alerts(store: Store, events: DataFrame, label: str, order: str = "even
     store[PRODUCT_ALERTS].upsert(reports.current_alerts(events, order), label)
 
 
-def _timed_out(now_micros: int | None) -> Column:
+def _timed_out(rule: DropRule, now_micros: int | None) -> Column:
     """A timer matters only while a cooldown is running."""
-    expired = F.col("timer_micros") <= F.lit(now_micros).cast("long")
-    return (expired & (F.col("state.cooldown") > 0)).eqNullSafe(True)
+    quiet_for = F.lit(now_micros).cast("long") - F.element_at("window", -1)["arrived_micros"]
+    return (quiet_for >= rule.idle_micros) & (F.col("state.cooldown") > 0)
 
 
-def _states_with_news(states: DataFrame, log: DataFrame, now_micros: int | None) -> DataFrame:
+def _states_with_news(
+    states: DataFrame, log: DataFrame, rule: DropRule, now_micros: int | None
+) -> DataFrame:
     heard = log.select("product").distinct().withColumn("heard", F.lit(True))
-    flagged = states.join(heard, "product", "left").withColumn("timed_out", _timed_out(now_micros))
-    return checkpointed(flagged.where(F.col("heard") | F.col("timed_out")).fillna(False, "heard"))
-
-
-def _to_save(states: DataFrame, saved: DataFrame, events: DataFrame, deadline: int | None) -> DataFrame:
-    """Add the summary to build on and the timer, which only a review sets again."""
-    summaries = events.where("summarised").groupBy("product")
-    summaries = summaries.agg(F.max_by("summary", "alert_seq").alias("summary"))
-    before = saved.select("product", "last_summary", "heard")
-    return (
-        states.join(before, "product", "left")
-        .join(summaries, "product", "left")
-        .withColumn("last_summary", F.coalesce("summary", "last_summary"))
-        .withColumn("timer_micros", F.when(F.coalesce("heard", F.lit(True)), F.lit(deadline)))
-    )
+    has_news = F.col("heard") | _timed_out(rule, now_micros)
+    return materialised(states.join(heard, "product", "left").where(has_news).drop("heard"))
+
+
+def _saved_texts(saved: DataFrame) -> DataFrame:
+    members = saved.select("bodies", F.posexplode("window.seq").alias("index", "seq"))
+    return members.select("seq", F.get("bodies", F.col("index")).alias("body"))
+
+
+def _alerts_and_states(progress: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return progress.where(F.col("alert_seq") > 0), progress.where(F.col("alert_seq") == 0)
+
+
+def _log_alerts(store: Store, progress: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Append the alerts; return them as stored, and the states to save."""
+    alerts, states = _alerts_and_states(progress)
+    events = store[ALERT_LOG].append(without_summaries(alerts), label)
+    return events, states.withColumns(dict.fromkeys(_SUMMARY_STATE.names, F.lit(None)))
+
+
+def _log_summarised_alerts(
+    store: Store, progress: DataFrame, label: str, summariser: Summariser, saved: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``_log_alerts``. A repeated load keeps the summaries that it has already stored."""
+    alerts, states = _alerts_and_states(progress)
+    earlier = saved.select("product", "last_summary")
+    if label in store[ALERT_LOG].labels():
+        events = store[ALERT_LOG].read_load(label)
+    else:
+        events = store[ALERT_LOG].append(summariser(alerts, earlier), label)
+
+    succeeded = events.where("summarised").groupBy("product")
+    newest = succeeded.agg(F.max_by("summary", "alert_seq").alias("summary"))
+    states = states.join(earlier, "product", "left").join(newest, "product", "left")
+    return events, states.withColumn("last_summary", F.coalesce("summary", "last_summary"))

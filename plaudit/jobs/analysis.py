@@ -11,18 +11,24 @@ from plaudit.jobs.ingest import REASON
 from plaudit.models.inference import Model
 from plaudit.models.scoring import ask_for_scores
 from plaudit.operators import scoring
-from plaudit.plans.ordered import in_order, running_count
-from plaudit.plans.shapes import concurrently, spread
+from plaudit.plans.ordered import in_order, running_sum
+from plaudit.plans.shapes import broadcast_if_small, concurrently, spread
 from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP
 from plaudit.settings import Batching
 from plaudit.sources.store import REVIEW_ANALYSIS, Store
 from plaudit.sources.tables import TableSpec
 
-_QUEUED = schemas.record(msg_offset=LONG, window_start=TIMESTAMP, review_id=LONG, body=STRING)
-
 SENT_REVIEWS = TableSpec(
-    "sent_reviews", schemas.extended(_QUEUED, schemas.record(weight=DOUBLE, reviewed_at=TIMESTAMP))
+    "sent_reviews",
+    schemas.record(
+        msg_offset=LONG,
+        window_start=TIMESTAMP,
+        review_id=LONG,
+        body=STRING,
+        weight=DOUBLE,
+        reviewed_at=TIMESTAMP,
+    ),
 )
 SCORING_REQUESTS = TableSpec(
     "scoring_requests",
@@ -34,7 +40,9 @@ SCORING_REPLIES = TableSpec(
         schemas.SCORING_REPLIES, schemas.record(attempts=INT, error=STRING, optional={"error"})
     ),
 )
-UNREADABLE_REPLIES = TableSpec("unreadable_replies", schemas.extended(schemas.SCORING_REPLIES, REASON))
+UNREADABLE_REPLIES = TableSpec(
+    "unreadable_replies", schemas.extended(schemas.SCORING_REPLIES, REASON)
+)
 REJECTED_ENTRIES = TableSpec(
     "rejected_entries",
     schemas.record(
@@ -49,7 +57,7 @@ REJECTED_ENTRIES = TableSpec(
 )
 SCORED_LOG = TableSpec("scored_reviews", schemas.SCORED_REVIEWS)
 RETRY_QUEUE = TableSpec(
-    "retry_queue", schemas.extended(_QUEUED, REASON.toNullable()), key="msg_offset"
+    "retry_queue", schemas.extended(SENT_REVIEWS.schema, REASON.toNullable()), key="msg_offset"
 )
 
 
@@ -63,7 +71,8 @@ def call_model(
     store: Store, requests: DataFrame, catalogue: DataFrame, model: Model, label: str
 ) -> DataFrame:
     """The model's replies, stored before anything uses them: a repeated load makes no new calls."""
-    replies = ask_for_scores(spread(requests.drop("review_ids")), catalogue, model)
+    prompts = spread(requests.drop("review_ids"), bytes_per_task=1)
+    replies = ask_for_scores(prompts, catalogue, model)
     return store[SCORING_REPLIES].append(replies.withColumn("replied_at", F.now()), label)
 
 
@@ -87,10 +96,8 @@ def apply_replies(
     if sent_earlier is not None:
         candidates = sent.unionByName(_within_span(sent_earlier, answered))
 
-    entries = scoring.entries(unwrapped, ["call_id", "window_start", "replied_at"])
-    numbered = in_order(materialised(entries), [], ["call_id", "entry_no"], seq=running_count())
-    continued = numbered.withColumn("seq", F.col("seq") + _last_seq(store, before=label))
-    answers = materialised(scoring.match_answers(continued, candidates, catalogue))
+    entries = _numbered_entries(unwrapped, _last_seq(store, before=label))
+    answers = materialised(scoring.match_answers(entries, candidates, catalogue))
 
     is_accepted = F.col("status") == scoring.ACCEPTED
     accepted = answers.where(is_accepted).withColumnRenamed("replied_at", "scored_at")
@@ -113,13 +120,24 @@ def retry_queue(store: Store, before: str | None = None) -> DataFrame:
     return store[RETRY_QUEUE].read(before).where(F.isnotnull("reason"))
 
 
+def _numbered_entries(unwrapped: DataFrame, last_seq: int) -> DataFrame:
+    """The replies' entries, numbered on from ``last_seq``. Only a count per call is sorted."""
+    count = F.coalesce(F.array_size("elements"), F.lit(0))
+    counts = unwrapped.select("call_id", count.alias("count"))
+    totals = in_order(counts, [], ["call_id"], total=running_sum(F.col("count")))
+    earlier = totals.select("call_id", (last_seq + F.col("total") - F.col("count")).alias("seq"))
+    calls = unwrapped.join(broadcast_if_small(earlier), "call_id")
+    entries = scoring.entries(calls, ["call_id", "window_start", "replied_at", "seq"])
+    return entries.withColumn("seq", F.col("seq") + F.col("entry_no"))
+
+
 def _update_retry_queue(
     store: Store, sent: DataFrame, answers: DataFrame, answered: DataFrame, label: str
 ) -> None:
-    """Queue new losses and revisit the queued reviews of answered windows; a null reason dequeues."""
+    """Queue new losses and revisit those queued for answered windows; a null reason dequeues."""
     revisited = retry_queue(store, before=label).join(answered, "window_start", "left_semi")
     candidates = revisited.withColumnRenamed("reason", "earlier").unionByName(
-        sent.select(*_QUEUED.names), allowMissingColumns=True
+        sent, allowMissingColumns=True
     )
     judged = scoring.outcomes(candidates, answers, answered)
     changed = judged.where(~F.col("scored") | F.isnotnull("earlier"))

@@ -18,8 +18,9 @@ from plaudit.jobs import alerting, analysis, history, ingest
 from plaudit.models.inference import Model
 from plaudit.operators import messages, scoring
 from plaudit.plans.shapes import concurrently
+from plaudit.plans.shared_storage import materialised
 from plaudit.settings import Batching, Credibility, DropRule
-from plaudit.sources.store import Store
+from plaudit.sources.store import REVIEWS, Store
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Consumer:
         replies: DataFrame | None = None,
         now_micros: int | None = None,
     ) -> None:
-        """Bring all four tables up to date with a load. Its time, if given, drives the idle checks."""
+        """Bring all four tables up to date with a load. Its time, if given, drives idle checks."""
         store = self.store
         reviews = ingest.screen_messages(store, raw, self.catalogue, label)
         scored, _ = concurrently(
@@ -55,18 +56,11 @@ class Consumer:
                 lambda: ingest.store_reviews(store, reviews, label),
             ],
         )
-        concurrently(
-            store.spark,
-            [
-                lambda: history.extend_ranking(store, scored, label),
-                lambda: self._watch(scored, label, now_micros),
-            ],
-        )
-        store.mirror(label)
+        self._rank_and_watch(scored, label, now_micros)
 
     def pass_time(self, label: str, now_micros: int) -> None:
         """Run the idle checks that have come due, for a load in which nothing arrived."""
-        if alerting.has_timed_out_product(self.store, label, now_micros):
+        if alerting.has_timed_out_product(self.store, label, self.rule, now_micros):
             self._watch(schemas.empty(self.store.spark, schemas.SCORED_REVIEWS), label, now_micros)
             self.store.mirror(label)
 
@@ -74,18 +68,16 @@ class Consumer:
         """Score decoded reviews once, update the analysis table and return the new scored rows."""
         if (self.model is None) == (replies is None):
             raise ValueError("give the consumer either a model or recorded replies")
-        store, catalogue = self.store, self.catalogue
+        store = self.store
         sent = scoring.sent_reviews(messages.in_windows(reviews, self.batching), self.credibility)
         if replies is None:
-            requests = analysis.record_requests(store, sent, label, self.batching)
-            replies = analysis.call_model(store, requests, catalogue, self.model, label)
-            return analysis.apply_replies(store, replies, sent, catalogue, label)
+            return self._apply(self._ask_model(sent, label), sent, label)
 
         sent_earlier = store[analysis.SENT_REVIEWS].read(before=label)
         scored, *_ = concurrently(
             store.spark,
             [
-                lambda: analysis.apply_replies(store, replies, sent, catalogue, label, sent_earlier),
+                lambda: self._apply(replies, sent, label, sent_earlier),
                 lambda: analysis.record_requests(store, sent, label, self.batching),
                 lambda: store[analysis.SENT_REVIEWS].append(sent, label),
             ],
@@ -93,9 +85,46 @@ class Consumer:
         return scored
 
     def backfill(self, raw: DataFrame, replies: DataFrame | None = None) -> None:
-        """Build the tables from a whole archive in one load. A stream can then carry on from them."""
+        """Build the tables from a whole archive in one load. A stream can carry on from them."""
         self.store.set_up()
         self.process(raw, "backfill", replies)
 
+    def retry(self, label: str) -> DataFrame:
+        """Send the retry queue to the model as a load of its own; return what is scored now.
+
+        A review that has been edited since it was queued is not sent, so that its old text cannot
+        replace the analysis of the new one.
+        """
+        if self.model is None:
+            raise ValueError("scoring the retry queue needs a model")
+        queue = analysis.retry_queue(self.store, before=label)
+        unedited = ["review_id", "body", "reviewed_at"]
+        due = materialised(queue.join(self.store[REVIEWS].read(), unedited, "left_semi"))
+        due = due.select(*analysis.SENT_REVIEWS.schema.names)
+        scored = self._apply(self._ask_model(due, label), due.limit(0), label, sent_earlier=due)
+        self._rank_and_watch(scored, label, now_micros=None)
+        return scored
+
+    def _ask_model(self, sent: DataFrame, label: str) -> DataFrame:
+        requests = analysis.record_requests(self.store, sent, label, self.batching)
+        return analysis.call_model(self.store, requests, self.catalogue, self.model, label)
+
+    def _apply(
+        self, replies: DataFrame, sent: DataFrame, label: str, sent_earlier: DataFrame | None = None
+    ) -> DataFrame:
+        return analysis.apply_replies(
+            self.store, replies, sent, self.catalogue, label, sent_earlier
+        )
+
+    def _rank_and_watch(self, scored: DataFrame, label: str, now_micros: int | None) -> None:
+        concurrently(
+            self.store.spark,
+            [
+                lambda: history.extend_ranking(self.store, scored, label),
+                lambda: self._watch(scored, label, now_micros),
+            ],
+        )
+        self.store.mirror(label)
+
     def _watch(self, scored: DataFrame, label: str, now_micros: int | None) -> None:
         alerting.watch_for_drops(self.store, scored, label, self.rule, self.summariser, now_micros)

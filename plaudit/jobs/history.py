@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit import schemas
+from plaudit.jobs.schedule import due_loads
 from plaudit.operators import ranking, trends
+from plaudit.plans.shapes import reusable
 from plaudit.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP
 from plaudit.sources.store import PRODUCT_RANKING, Store
 from plaudit.sources.tables import TableSpec
 
 RANKING_TOTALS = TableSpec(
-    "ranking_totals",
-    schemas.record(product=STRING, **dict.fromkeys(ranking.TOTALS, LONG), last_seq=LONG),
+    "ranking_totals", schemas.record(product=STRING, **dict.fromkeys(ranking.TOTALS, LONG))
 )
 ROLLING_AVERAGES = TableSpec(
     "rolling_averages",
@@ -40,50 +41,49 @@ LATENESS_TALLIES = TableSpec(
 )
 NEWEST_REVIEWS = TableSpec("newest_reviews", schemas.record(product=STRING, reviewed_at=TIMESTAMP))
 
-_SCHEDULED = "through-seq-"
+_SCORE_COLUMNS = ("seq", "product", "sentiment_score", "reviewed_at")
+_IS_NEW = "_is_new"
 
 
 def extend_ranking(store: Store, log: DataFrame, label: str) -> None:
     """Append one ranking snapshot per scored review, then save each product's totals."""
-    opening = store[RANKING_TOTALS].read(before=label)
-    store[PRODUCT_RANKING].append(ranking.running_totals(log, opening), label)
-
-    added = log.withColumns({**ranking.contributions(), "last_seq": F.col("seq")})
-    totals = opening.unionByName(added.select(*opening.columns)).groupBy("product").agg(
-        *(F.sum(name).alias(name) for name in ranking.TOTALS), F.max("last_seq").alias("last_seq")
-    )
+    ledger = _after(store[RANKING_TOTALS].read(before=label), ranking.ledger(log))
+    store[PRODUCT_RANKING].append(_new(ranking.snapshots(ledger)), label)
+    totals = ledger.groupBy("product").agg(*(F.sum(name).alias(name) for name in ranking.TOTALS))
     store[RANKING_TOTALS].replace(totals, label)
 
 
 def extend_ranking_through(store: Store, whole_log: DataFrame, last_seq: int) -> None:
-    """A scheduled run: rank the rows up to ``last_seq`` that no earlier run has ranked.
-
-    An earlier run that died between its snapshots and its totals is completed first.
-    """
-    saved = set(store[RANKING_TOTALS].labels())
-    unfinished = [label for label in store[PRODUCT_RANKING].labels() if label not in saved]
-    for label in [*unfinished, f"{_SCHEDULED}{last_seq}"]:
-        if label.startswith(_SCHEDULED) and label not in saved:
-            done = store[RANKING_TOTALS].read(before=label).agg(F.max("last_seq")).first()[0]
-            rows = whole_log.where(F.col("seq") <= int(label.removeprefix(_SCHEDULED)))
-            extend_ranking(store, rows if done is None else rows.where(F.col("seq") > done), label)
+    """A scheduled run: rank the rows up to ``last_seq`` that no earlier run has ranked."""
+    for log, label in due_loads(whole_log, last_seq, store[PRODUCT_RANKING], store[RANKING_TOTALS]):
+        extend_ranking(store, log, label)
 
 
 def extend_rolling_averages(
     store: Store, log: DataFrame, label: str, size: int = trends.ROLLING_REVIEWS
 ) -> None:
     """Append each review's moving mean in arrival order, then save each product's last scores."""
-    scores = log.select("seq", "product", "sentiment_score", "reviewed_at").unionByName(
-        store[LATEST_SCORES].read(before=label), allowMissingColumns=True
-    )
-    averages = trends.with_rolling_average(scores, ["seq"], size)
-    store[ROLLING_AVERAGES].append(averages.where(F.isnotnull("reviewed_at")), label)
+    scores = _after(store[LATEST_SCORES].read(before=label), log.select(*_SCORE_COLUMNS))
+    store[ROLLING_AVERAGES].append(_new(trends.with_rolling_average(scores, ["seq"], size)), label)
     store[LATEST_SCORES].replace(trends.last_rows(scores, ["seq"], size - 1), label)
 
 
 def extend_lateness(store: Store, log: DataFrame, label: str) -> None:
     """Append the load's lateness tallies, then save each product's newest review time."""
-    newest = store[NEWEST_REVIEWS].read(before=label)
-    store[LATENESS_TALLIES].append(trends.tally_lateness(log, newest), label)
-    times = newest.unionByName(log.select(*newest.columns)).groupBy("product")
-    store[NEWEST_REVIEWS].replace(times.agg(F.max("reviewed_at").alias("reviewed_at")), label)
+    scores = _after(store[NEWEST_REVIEWS].read(before=label), log.select(*_SCORE_COLUMNS))
+    store[LATENESS_TALLIES].append(trends.tally_lateness(_new(trends.with_newest(scores))), label)
+    newest = scores.groupBy("product").agg(F.max("reviewed_at").alias("reviewed_at"))
+    store[NEWEST_REVIEWS].replace(newest, label)
+
+
+def _after(saved: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put the saved state among the rows, which spares a join on the product.
+
+    Saved rows sort first, because they have either an earlier ``seq`` or none.
+    """
+    flagged = rows.withColumn(_IS_NEW, F.lit(True))
+    return reusable(flagged.unionByName(saved, allowMissingColumns=True))
+
+
+def _new(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_IS_NEW))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit import schemas
+from plaudit.jobs.schedule import due_loads
 from plaudit.operators import messages
-from plaudit.plans.shapes import concurrently
 from plaudit.plans.shared_storage import materialised
 from plaudit.schemas import STRING
 from plaudit.sources.store import REVIEW_ANALYSIS, REVIEWS, Store
@@ -15,7 +18,9 @@ from plaudit.sources.tables import TableSpec
 
 REASON = schemas.record(reason=STRING)
 
-REJECTED_MESSAGES = TableSpec("rejected_messages", schemas.extended(schemas.REVIEW_MESSAGES, REASON))
+REJECTED_MESSAGES = TableSpec(
+    "rejected_messages", schemas.extended(schemas.REVIEW_MESSAGES, REASON)
+)
 INCOMPLETE_SCORINGS = TableSpec(
     "incomplete_scorings", schemas.extended(schemas.SCORED_REVIEWS.toNullable(), REASON)
 )
@@ -43,13 +48,15 @@ def merge_report(store: Store, label: str) -> DataFrame:
 
 
 def store_scorings(store: Store, scorings: DataFrame, label: str) -> None:
-    """Upsert scorings into the analysis table. One with a null is quarantined and replaces nothing."""
-    absent = [F.when(F.isnull(name), f"missing_{name}") for name in scorings.columns]
-    incomplete = scorings.withColumn("reason", F.coalesce(*absent)).where(F.isnotnull("reason"))
-    concurrently(
-        store.spark,
-        [
-            lambda: store[INCOMPLETE_SCORINGS].append(incomplete, label),
-            lambda: store[REVIEW_ANALYSIS].upsert(scorings.dropna(), label, order="seq"),
-        ],
-    )
+    """Upsert scorings into the analysis table. One with a null is quarantined instead."""
+    store[REVIEW_ANALYSIS].upsert(scorings.dropna(), label, order="seq")
+    incomplete = scorings.where(reduce(operator.or_, map(F.isnull, scorings.columns)))
+    reason = F.coalesce(*(F.when(F.isnull(name), f"missing_{name}") for name in scorings.columns))
+    store[INCOMPLETE_SCORINGS].append(incomplete.withColumn("reason", reason), label)
+
+
+def store_scorings_through(store: Store, all_scorings: DataFrame, last_seq: int) -> None:
+    """A scheduled run: store the scorings up to ``last_seq`` that no earlier run has stored."""
+    tables = store[REVIEW_ANALYSIS], store[INCOMPLETE_SCORINGS]
+    for scorings, label in due_loads(all_scorings, last_seq, *tables):
+        store_scorings(store, scorings, label)

@@ -14,12 +14,9 @@ from plaudit.operators import ranking
 from plaudit.sources.store import Store
 
 
-def stored_per_product(store: Store) -> DataFrame:
-    return per_product(Tables.of(store))
-
-
-def per_product(tables: Tables) -> DataFrame:
+def per_product(store: Store) -> DataFrame:
     """Each product's row counts in the result tables, its latest score and its current alert."""
+    tables = Tables.of(store)
     rows, last_score = F.count("*"), F.max_by("smart_weighted_score", "seq")
     parts = [
         tables.reviews.groupBy("product").agg(rows.alias("stored_reviews")),

@@ -21,7 +21,8 @@ from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,7 +53,7 @@ class Request(NamedTuple):
 
 
 class Reply(NamedTuple):
-    """After an ``error``, ``envelope`` is the last reply that came, however bad, and ``value`` None."""
+    """After an ``error``, ``envelope`` is the last reply, however bad, and ``value`` is None."""
 
     attempts: int
     envelope: str | None
@@ -95,6 +96,12 @@ def infer(
     return prompts.mapInArrow(call_model, schemas.extended(kept, REPLY))
 
 
+def answer_field(name: str) -> Column:
+    """A field of the answer in a row of ``REPLY`` columns, as text; null after an error."""
+    answer = F.get_json_object("envelope", "$.content[0].text")
+    return F.when(F.isnull("error"), F.get_json_object(answer, f"$.{name}"))
+
+
 def converse(
     rows: DataFrame,
     model: Model,
@@ -121,7 +128,8 @@ class Caller:
         self._client, self._limits = model.connect(), model.limits
         self._reply_schema = reply_schema
         self._accept = reply_schema if accept is None else accept
-        self._is_async = any(map(inspect.iscoroutinefunction, (self._client, self._client.__call__)))
+        entry_points = self._client, self._client.__call__
+        self._is_async = any(map(inspect.iscoroutinefunction, entry_points))
         self._loop = asyncio.new_event_loop()
         # Threads start on demand. One that hangs past its time limit must not take another's place.
         self._threads = ThreadPoolExecutor(max_workers=sys.maxsize)
@@ -156,7 +164,8 @@ class Caller:
                 prompt, self._reply_schema, limits.max_tokens, limits.timeout_seconds, attempt
             )
             try:
-                envelope = _storable(await asyncio.wait_for(self._send(request), limits.timeout_seconds))
+                async with asyncio.timeout(limits.timeout_seconds):
+                    envelope = _storable(await self._send(request))
                 value = json.loads(json.loads(envelope)["content"][0]["text"])
                 validate(value, self._accept)
             except Exception as failure:

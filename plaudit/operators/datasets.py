@@ -17,13 +17,14 @@ from plaudit.functions.text import fill_template
 from plaudit.models import prompts
 from plaudit.operators.messages import flag_catalogued
 from plaudit.operators.scoring import unwrap
-from plaudit.plans.ordered import in_order, running_count
+from plaudit.plans.ordered import in_order, running_sum
 from plaudit.plans.shapes import first_per_key
 
 DROP_STAGE = "SENTIMENT_DROP"
 REVIEWS_PER_JITTER_STEP = 20
 RANGE_KEY = ["plan_id", "mix_no", "sentiment"]
 
+_TEXT_FIELDS = ("product", "sentiment", "body")
 _REQUESTS_PER_PAGE = 1_000
 
 
@@ -93,7 +94,10 @@ def split_ranges(ranges: DataFrame, ids_per_request: int) -> DataFrame:
 
 
 def writing_prompts(
-    ranges: DataFrame, plans: DataFrame, catalogue: DataFrame, template: str = prompts.WRITING_PROMPT
+    ranges: DataFrame,
+    plans: DataFrame,
+    catalogue: DataFrame,
+    template: str = prompts.WRITING_PROMPT,
 ) -> DataFrame:
     """One prompt per plan, or per request if the ranges have been split, listing its id ranges.
 
@@ -131,39 +135,43 @@ def written_texts(replies: DataFrame) -> DataFrame:
     """One row per element of the replies; a field that is absent or mistyped is null."""
     keys = [name for name in ("plan_id", "request_no") if name in replies.columns]
     element = F.col("element")
-    return unwrap(replies).select(*keys, F.posexplode("elements").alias("index", "element")).select(
+    elements = unwrap(replies).select(*keys, F.posexplode("elements").alias("index", "element"))
+    return elements.select(
         *keys,
         (F.col("index") + 1).alias("entry_no"),
         strict_json.field(element, "id", "bigint").alias("text_id"),
-        *(strict_json.field(element, name, "string").alias(name) for name in ("product", "sentiment", "body")),
+        *(strict_json.field(element, name, "string").alias(name) for name in _TEXT_FIELDS),
     )
 
 
 def with_text_faults(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the ``reason`` why a written text cannot go into a dataset; null if it can."""
+    labelled = F.col("sentiment").isin(*schemas.SENTIMENTS).eqNullSafe(True)
     reason = (
         F.when(F.isnull("body"), "missing_body")
         .when(~F.col("catalogued"), "unknown_product")
-        .when(~F.col("sentiment").isin(*schemas.SENTIMENTS) | F.isnull("sentiment"), "unknown_sentiment")
+        .when(~labelled, "unknown_sentiment")
     )
     return flag_catalogued(texts, catalogue).withColumn("reason", reason).drop("catalogued")
 
 
 def shuffle_and_number(texts: DataFrame, seed: int) -> DataFrame:
     """Number all texts from 1 as ``review_id``: plan by plan, and within a plan in seeded order."""
-    drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "plan_id", "entry_no"))
-    numbered = in_order(drawn, [], ["plan_id", "draw", "entry_no"], review_id=running_count())
-    return numbered.select("plan_id", "entry_no", "review_id", "product", "sentiment", "body")
+    sizes = texts.groupBy("plan_id").count()
+    totals = in_order(sizes, [], ["plan_id"], total=running_sum(F.col("count")))
+    earlier = totals.select("plan_id", (F.col("total") - F.col("count")).alias("earlier"))
+    draw = F.xxhash64(F.lit(seed), "plan_id", "entry_no")
+    place = F.row_number().over(Window.partitionBy("plan_id").orderBy(draw, "entry_no"))
+    numbered = texts.join(earlier, "plan_id").withColumn("review_id", F.col("earlier") + place)
+    return numbered.select("plan_id", "entry_no", "review_id", *_TEXT_FIELDS)
 
 
 def fill_orders(requests: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per ordered id, with the first text that has its product and label, or a null body."""
+    """One row per ordered id, with the first text of its product and label, or a null body."""
     ordered = requests.withColumn("text_id", F.explode(F.sequence("first_id", "last_id")))
     as_ordered = ["plan_id", "request_no", "text_id", "product", "sentiment"]
     delivered = first_per_key(texts.dropna(), as_ordered, "entry_no")
-    return ordered.join(delivered, as_ordered, "left").select(
-        "plan_id", "text_id", "product", "sentiment", "body"
-    )
+    return ordered.join(delivered, as_ordered, "left").select("plan_id", "text_id", *_TEXT_FIELDS)
 
 
 def audit_deliveries(ranges: DataFrame, texts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Scoring and product attribution from hand-kept word lists, with no model involved.
 
-Both jobs join a review's words to a list and aggregate straight away. Spark broadcasts the list
+Both jobs join a review's words to a list and aggregate straight away. The list is broadcast
 when it is small enough, and the shuffle then carries one narrow row per review.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.text import phrase_at, words
 from plaudit.operators.scoring import clamped_score
-from plaudit.plans.shapes import spread
+from plaudit.plans.shapes import as_lookup, spread
 
 NEUTRAL_SCORE = 50
 SCORE_PER_POLARITY = 10
@@ -28,7 +28,7 @@ def score_with_lexicon(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
         "review_id", F.explode_outer(words("body")).alias("word")
     )
     tallies = (
-        body_words.join(polarities, "word", "left")
+        body_words.join(as_lookup(polarities), "word", "left")
         .groupBy("review_id")
         .agg(F.count("polarity").alias("hits"), F.sum("polarity").alias("polarity"))
     )
@@ -53,10 +53,10 @@ def attribute_by_name(reviews: DataFrame, catalogue: DataFrame) -> DataFrame:
         "review_id", "words", F.posexplode_outer("words").alias("start", "first_word")
     )
     ahead = positions.withColumn("words", F.slice("words", F.col("start") + 1, longest))
-    candidates = ahead.join(openings, "first_word", "left").select(
+    candidates = ahead.join(as_lookup(openings), "first_word", "left").select(
         "review_id", "start", "length", phrase_at("words", F.lit(0), F.col("length")).alias("name")
     )
-    matches = candidates.join(names.select("name", "product"), "name", "left")
+    matches = candidates.join(as_lookup(names.select("name", "product")), "name", "left")
     # The first word's row stays in any case, so that a review without a match keeps a row.
     kept = matches.where(F.isnotnull("product") | (F.coalesce("start", F.lit(0)) == 0))
     preference = F.struct("start", (-F.col("length")).alias("shortness"), "product", "name")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plaudit import schemas
 from plaudit.functions import strict_json
 from plaudit.functions.times import window_start
-from plaudit.plans.shapes import computed_once, spread
+from plaudit.plans.shapes import as_lookup, computed_once, spread
 from plaudit.settings import Batching
 
 # The wire format, in field order: column, JSON field and type. The time is in epoch milliseconds.
@@ -38,7 +38,7 @@ def encode(reviews: DataFrame) -> DataFrame:
 def flag_catalogued(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add ``catalogued``: whether the row's product is exactly a code of the catalogue."""
     codes = catalogue.select("product", F.lit(True).alias("catalogued"))
-    flagged = rows.join(codes, "product", "left")
+    flagged = rows.join(as_lookup(codes), "product", "left")
     return flagged.select(*rows.columns, F.col("catalogued").isNotNull().alias("catalogued"))
 
 

@@ -16,7 +16,7 @@ from plaudit.functions.numbers import cents, points, round2
 from plaudit.functions.times import utc_date
 from plaudit.plans.ordered import in_order, running_sum
 from plaudit.plans.shapes import broadcast_if_small, latest_per_key
-from plaudit.plans.shared_storage import checkpointed, materialised
+from plaudit.plans.shared_storage import checkpointed
 
 TOTALS = ("total_reviews", "sum_score", "sum_cents", "sum_points")
 FIGURES = ("total_reviews", "sum_score", "sum_weight", "average_score", "smart_weighted_score")
@@ -49,25 +49,27 @@ def with_figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(log: DataFrame, opening: DataFrame | None = None) -> DataFrame:
-    """Each product's ``TOTALS`` and ``FIGURES`` after every row, on top of its opening totals."""
-    rows = log.withColumns(contributions()).select("seq", "product", "reviewed_at", *TOTALS)
-    if opening is not None:
-        # An opening row has no seq, so it sorts first and needs no join to the product's rows.
-        rows = rows.unionByName(opening.select("product", *TOTALS), allowMissingColumns=True)
-    return _accumulate(rows, ["seq"]).where(F.isnotnull("seq"))
+def ledger(log: DataFrame) -> DataFrame:
+    """The log reduced to what each row adds to its product's ``TOTALS``."""
+    return log.withColumns(contributions()).select("seq", "product", "reviewed_at", *TOTALS)
+
+
+def snapshots(additions: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Turn what each row adds into its product's ``TOTALS`` and ``FIGURES`` after that row."""
+    sums = {name: running_sum(F.col(name)) for name in TOTALS}
+    return with_figures(in_order(additions, ["product"], order, **sums))
 
 
 def ranking_history(log: DataFrame) -> DataFrame:
     """One snapshot of its product's figures per row of the log."""
-    return running_totals(log).select(*schemas.PRODUCT_RANKING.names)
+    return snapshots(ledger(log)).select(*schemas.PRODUCT_RANKING.names)
 
 
 def restated_history(analysis: DataFrame) -> DataFrame:
     """The history as it would be had each review arrived once, in the order of writing."""
-    rows = analysis.withColumns(contributions())
-    rows = materialised(rows.select("review_id", "product", "reviewed_at", *TOTALS))
-    history = _accumulate(rows, ["reviewed_at", "review_id"])
+    order = ["reviewed_at", "review_id"]
+    additions = analysis.withColumns(contributions()).select("product", *order, *TOTALS)
+    history = snapshots(additions, order)
     return history.select("review_id", "product", *FIGURES, "reviewed_at")
 
 
@@ -96,8 +98,7 @@ def newest_snapshots_of_log(log: DataFrame) -> DataFrame:
         .groupBy("product", "newest", F.greatest("seq", "first_tie").alias("seq"))
         .agg(F.max("reviewed_at").alias("reviewed_at"), *summed_contributions())
     )
-    history = _accumulate(checkpointed(steps), ["seq"])
-    wanted = history.where(F.col("reviewed_at") == F.col("newest"))
+    wanted = snapshots(steps).where(F.col("reviewed_at") == F.col("newest"))
     return wanted.select(*schemas.PRODUCT_RANKING.names)
 
 
@@ -142,8 +143,3 @@ def daily_leaderboard(log: DataFrame) -> DataFrame:
     return moved.join(days, "day").select(
         "board_date", "product", "reviews", "score", "place", "previous_place"
     )
-
-
-def _accumulate(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    sums = {name: running_sum(F.col(name)) for name in TOTALS}
-    return with_figures(in_order(rows, ["product"], order, **sums))

@@ -52,7 +52,8 @@ REVIEW_LISTS = (BEST, WORST, HEAVIEST, LIGHTEST)
 def only(rows: DataFrame, products: Products) -> DataFrame:
     if products is None:
         return rows
-    return rows.where(F.col("product").isin([products] if isinstance(products, str) else [*products]))
+    codes = [products] if isinstance(products, str) else list(products)
+    return rows.where(F.col("product").isin(codes))
 
 
 def product_health(newest_snapshots: DataFrame) -> DataFrame:
@@ -155,14 +156,14 @@ def drop_ranking(alerts: DataFrame) -> DataFrame:
 
 def raw_scores(analysis: DataFrame, products: Products = None) -> DataFrame:
     """Every review's score and time, by id."""
-    scores = only(analysis, products)
-    return scores.select("review_id", "reviewed_at", "sentiment_score", "product").orderBy("review_id")
+    columns = "review_id", "reviewed_at", "sentiment_score", "product"
+    return only(analysis, products).select(*columns).orderBy("review_id")
 
 
 def rolling_average(analysis: DataFrame, products: Products = None) -> DataFrame:
     """Each product's scores, smoothed by a moving mean, in the order of writing."""
-    scores = only(analysis, products).select("review_id", "reviewed_at", "product", "sentiment_score")
-    smoothed = trends.with_rolling_average(materialised(scores))
+    columns = "review_id", "reviewed_at", "product", "sentiment_score"
+    smoothed = trends.with_rolling_average(only(analysis, products).select(*columns))
     return smoothed.drop("sentiment_score").orderBy(*trends.WRITING_ORDER)
 
 
@@ -216,16 +217,16 @@ def top_reviews_of_log(
     reaches the scan.
     """
     current = only(latest_per_key(log, ["review_id"], "seq"), products)
-    winners = current.orderBy(*kind.order()).select("seq").take(length)
-    return top_reviews(log.where(F.col("seq").isin([seq for (seq,) in winners])), kind, None, length)
+    winners = [seq for (seq,) in current.orderBy(*kind.order()).select("seq").take(length)]
+    return top_reviews(log.where(F.col("seq").isin(winners)), kind, length=length)
 
 
 def top_reviews_per_product(log: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """All ``REVIEW_LISTS`` for every product. Texts are fetched for the winners only."""
-    current = latest_per_key(log, ["review_id"], "seq")
-    numbers = materialised(current.select("seq", "review_id", "product", "sentiment_score", "weight"))
+    numbers = log.select("seq", "review_id", "product", "sentiment_score", "weight")
+    current = materialised(latest_per_key(numbers, ["review_id"], "seq"))
     lists = [
-        trends.first_rows(numbers, kind.order(), length).select(
+        trends.first_rows(current, kind.order(), length).select(
             "seq",
             F.lit(kind.name).alias("list_name"),
             "place",

@@ -15,9 +15,8 @@ from plaudit.functions.numbers import floor_div, round2
 from plaudit.functions.text import fill_template
 from plaudit.models.prompts import SCORING_PROMPT
 from plaudit.operators.messages import flag_catalogued
-from plaudit.plans.ordered import in_order, probe_keys, running_count
-from plaudit.plans.shapes import computed_once, first_per_key
-from plaudit.plans.shared_storage import materialised
+from plaudit.plans.ordered import in_order, running_count
+from plaudit.plans.shapes import computed_once, first_per_key, spread
 from plaudit.settings import Batching, Credibility
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 100
@@ -32,11 +31,12 @@ def clamped_score(score: Column) -> Column:
 
 
 def credibility_weight(credibility: Credibility = Credibility()) -> Column:
-    """A review's weight, to two decimals, from ``verified_purchase`` and ``reviewer_reputation``."""
+    """A review's weight from ``verified_purchase`` and ``reviewer_reputation``, to 2 decimals."""
     factor = F.when(F.col("verified_purchase"), float(credibility.verified_factor)).otherwise(
         float(credibility.unverified_factor)
     )
-    return round2(factor * (1.0 + F.col("reviewer_reputation") * float(credibility.reputation_step)))
+    standing = 1.0 + F.col("reviewer_reputation") * float(credibility.reputation_step)
+    return round2(factor * standing)
 
 
 def build_requests(
@@ -57,7 +57,8 @@ def build_requests(
     request_no = floor_div(F.col("position") - 1, batching.reviews_per_request) + 1
     member = F.struct("position", F.struct(F.col("review_id").alias("id"), "body").alias("review"))
     requests = numbered.groupBy(*batch_by, request_no.alias("request_no")).agg(
-        F.min(order).alias("call_id"), F.sort_array(F.collect_list(member))["review"].alias("reviews")
+        F.min(order).alias("call_id"),
+        F.sort_array(F.collect_list(member))["review"].alias("reviews"),
     )
     return requests.select(
         "call_id",
@@ -70,7 +71,7 @@ def build_requests(
 
 def unwrap(replies: DataFrame) -> DataFrame:
     """Add ``elements``, the JSON array inside each envelope; null if the reply is unreadable."""
-    texts = computed_once(replies, _text=strict_json.reply_text(F.col("envelope")))
+    texts = computed_once(spread(replies), _text=strict_json.reply_text(F.col("envelope")))
     return computed_once(texts, elements=strict_json.parse_array(F.col("_text"))).drop("_text")
 
 
@@ -84,7 +85,9 @@ def unreadable(unwrapped: DataFrame) -> DataFrame:
     return unwrapped.where(F.isnull("elements")).drop("elements").withColumn("reason", reason)
 
 
-def entries(unwrapped: DataFrame, carried: Sequence[str] = ("call_id", "window_start")) -> DataFrame:
+def entries(
+    unwrapped: DataFrame, carried: Sequence[str] = ("call_id", "window_start")
+) -> DataFrame:
     """One row per element of a readable reply; a field that is absent or mistyped is null."""
     element = F.col("element")
     return unwrapped.select(*carried, F.posexplode("elements").alias("index", "element")).select(
@@ -123,12 +126,12 @@ def match_answers(reply_entries: DataFrame, sent: DataFrame, catalogue: DataFram
     An id that is not in the reply's own batch has the status ``unknown_id``. The model's product
     stands even where the review was submitted under another one.
     """
-    reviews = first_sent(sent)
-    reply_entries, has_busy_key = probe_keys(reply_entries, REVIEW_IN_WINDOW)
-    if has_busy_key:
-        # Spark splits a skewed join only if neither side comes straight from an aggregation.
-        reviews = materialised(reviews)
-    joined = judge_entries(reply_entries, catalogue).join(reviews, REVIEW_IN_WINDOW, "left")
+    # Spark splits a skewed join only if both sides are shuffled just for it. On the key that they
+    # were grouped by, the reviews would not be, so the join uses another form of that key.
+    window = F.unix_micros("window_start")
+    reviews = first_sent(sent).withColumn("window", window).drop("window_start")
+    judged = judge_entries(reply_entries, catalogue).withColumn("window", window)
+    joined = judged.join(reviews, ["window", "review_id"], "left")
     return joined.select(
         *reply_entries.columns,
         "body",
@@ -168,5 +171,4 @@ def outcomes(sent: DataFrame, answers: DataFrame, answered: DataFrame) -> DataFr
 
 def unscored(sent: DataFrame, answers: DataFrame, answered: DataFrame) -> DataFrame:
     """The sent reviews without an accepted answer, as a queue for scoring again."""
-    lost = outcomes(sent, answers, answered).where(~F.col("scored"))
-    return lost.select("msg_offset", *REVIEW_IN_WINDOW, "body", "reason")
+    return outcomes(sent, answers, answered).where(~F.col("scored")).drop("scored")

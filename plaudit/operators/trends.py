@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.times import millis_between, utc_date
 from plaudit.plans.ordered import Moving, in_order, running_max
-from plaudit.plans.shared_storage import materialised
 
 ROLLING_REVIEWS = 15
 WRITING_ORDER = ("reviewed_at", "review_id")
@@ -46,29 +45,26 @@ def scores_between(
     scores = analysis.select("review_id", "product", "reviewed_at", "sentiment_score")
     shown = F.col("reviewed_at").between(start, end)
     lead_in = last_rows(scores.where(F.col("reviewed_at") < start), WRITING_ORDER, size - 1)
-    needed = materialised(scores.where(shown).unionByName(lead_in))
+    needed = scores.where(shown).unionByName(lead_in)
     return with_rolling_average(needed, size=size).where(shown)
 
 
-def tally_lateness(log: DataFrame, newest: DataFrame | None = None) -> DataFrame:
-    """Count reviews and late reviews per product and UTC day of writing.
+def with_newest(log: DataFrame) -> DataFrame:
+    """Add ``newest``, the greatest ``reviewed_at`` that the row's product has had so far."""
+    return in_order(log, ["product"], ["seq"], newest=running_max(F.col("reviewed_at")))
 
-    A review is late if one written after it arrived before it. ``newest`` gives each product's
-    greatest ``reviewed_at`` of earlier loads; tallies of several loads can simply be appended.
+
+def tally_lateness(log: DataFrame) -> DataFrame:
+    """Count reviews and late reviews per product and UTC day of writing, from ``with_newest``.
+
+    A review is late if one written after it arrived before it. Tallies of several loads can simply
+    be appended.
     """
-    rows = log.select("seq", "product", "sentiment_score", "reviewed_at")
-    if newest is not None:
-        rows = rows.unionByName(newest.select("product", "reviewed_at"), allowMissingColumns=True)
-    seen = in_order(rows, ["product"], ["seq"], newest=running_max(F.col("reviewed_at")))
-    return (
-        seen.where(F.isnotnull("seq"))
-        .groupBy("product", utc_date("reviewed_at").alias("review_date"))
-        .agg(
-            F.count("*").alias("reviews"),
-            F.sum("sentiment_score").alias("sum_score"),
-            F.count_if(F.col("reviewed_at") < F.col("newest")).alias("late_reviews"),
-            F.max(millis_between("reviewed_at", "newest")).alias("max_lateness_ms"),
-        )
+    return log.groupBy("product", utc_date("reviewed_at").alias("review_date")).agg(
+        F.count("*").alias("reviews"),
+        F.sum("sentiment_score").alias("sum_score"),
+        F.count_if(F.col("reviewed_at") < F.col("newest")).alias("late_reviews"),
+        F.max(millis_between("reviewed_at", "newest")).alias("max_lateness_ms"),
     )
 
 

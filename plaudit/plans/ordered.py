@@ -1,31 +1,33 @@
 """Running and moving aggregates per key that do not put a busy key into one task.
 
-``Window.partitionBy(key)`` sorts all rows of a key in a single task. When a key is large, the
-rows are cut instead into slices of consecutive ``(key, order)`` values. Each slice gets its own
-window, together with the little that it must know about the slices before it: their totals for a
-running aggregate, their last few rows for a moving one. The cut points come from a sample and
-affect only the balance, never the result.
+``Window.partitionBy(key)`` sorts all rows of a key in a single task. A busy key is cut instead into
+slices of consecutive rows. Each slice gets its own window, together with the little that it must
+know about the slices before it: their totals for a running aggregate, their last few rows for a
+moving one. The cut points come from a sample and affect only the balance, never the result.
 """
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from plaudit import schemas
+from plaudit.plans.shapes import looks_small, slice_rows
 from plaudit.plans.shared_storage import materialised
 
-SLICE_ROWS_CONF = "spark.plaudit.sliceRows"
-DEFAULT_SLICE_ROWS = 150_000
-SLICES_PER_SHUFFLE_PARTITION = 4
+# Slices are hashed to tasks, which evens out better with several small ones per task.
+SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 
-_SLICE, _BORROWED = "_slice", "_borrowed"
+_KEY, _SLICE, _BORROWED = "_key", "_slice", "_borrowed"
+_LOWEST_LONG = -(2**63)
+
+Position = tuple[int, ...]
 
 
 @dataclass(frozen=True)
@@ -59,51 +61,43 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def probe_keys(
-    rows: DataFrame, keys: Sequence[str], limit: int | None = None
-) -> tuple[DataFrame, bool]:
-    """The rows to go on with, and whether some key has more of them than one task should get.
-
-    Many rows are materialised before their keys are counted, so that their source, whose texts
-    usually dwarf them, is read in full only once.
-    """
-    limit = limit or _slice_rows(rows)
-    if rows.select().offset(limit).isEmpty():
-        return rows, False
-    rows = materialised(rows)
-    return rows, not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
-
-
 def in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running | Moving
 ) -> DataFrame:
-    """Add running and moving aggregates per key. ``order`` must not tie within a key."""
-    rows, has_busy_key = probe_keys(rows, keys)
-    if not has_busy_key:
+    """Add running and moving aggregates per key.
+
+    The ``order`` columns are integers or timestamps, nulls first, and must not tie within a key.
+    Many rows are materialised first, so that their source, whose texts usually dwarf them, is read
+    only once.
+    """
+    if looks_small(rows):
+        return _with_windows(rows, keys, order, columns)
+    rows = materialised(rows)
+    hashed = rows.withColumn(_KEY, F.xxhash64(F.lit(0), *keys))
+    position = [F.col(_KEY), *(_as_long(rows, name) for name in order)]
+    cuts = _cut_points(hashed, position)
+    if not cuts:
         return _with_windows(rows, keys, order, columns)
 
+    sliced = _with_slices(hashed, position, cuts)
+    busy = sliced.where(F.col(_KEY).isin(sorted({cut[0] for cut in cuts}))).drop(_KEY)
     running = {name: spec for name, spec in columns.items() if isinstance(spec, Running)}
     reach = max((spec.size - 1 for spec in columns.values() if isinstance(spec, Moving)), default=0)
-    sliced = _with_slices(rows, [*keys, *order])
 
-    padded = sliced.withColumn(_BORROWED, F.lit(False))
+    padded = sliced.drop(_KEY).withColumn(_BORROWED, F.lit(False))
     if reach:
-        padded = padded.unionByName(_borrowed_rows(sliced, keys, order, reach))
+        padded = padded.unionByName(_borrowed_rows(busy, keys, order, reach))
     own = ~F.col(_BORROWED)
     own_running = {
         name: Running(F.when(own, spec.value), spec.aggregate, spec.merge)
         for name, spec in running.items()
     }
-    result = _with_windows(padded, [*keys, _SLICE], order, columns | own_running).where(own)
+    result = _with_windows(padded, [_SLICE, *keys], order, columns | own_running).where(own)
     if running:
-        result = _add_earlier_slices(result, sliced, keys, running)
+        result = _add_earlier_slices(result, busy, keys, running)
     return result.drop(_SLICE, _BORROWED)
 
 
-def _slice_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_CONF, str(DEFAULT_SLICE_ROWS)))
-
-
 def _with_windows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running | Moving]
 ) -> DataFrame:
@@ -118,71 +112,83 @@ def _with_windows(
     return rows.withColumns({name: windowed(spec) for name, spec in columns.items()})
 
 
-def _with_slices(rows: DataFrame, position: Sequence[str]) -> DataFrame:
-    """Number the rows' slices, which grow with ``position``, by binary search in the cut points.
+def _as_long(rows: DataFrame, name: str) -> Column:
+    is_time = rows.schema[name].dataType == schemas.TIMESTAMP
+    return F.coalesce(F.unix_micros(name) if is_time else F.col(name), F.lit(_LOWEST_LONG))
+
+
+def _cut_points(rows: DataFrame, position: Sequence[Column]) -> list[Position]:
+    """The sorted positions at which busy keys start a new slice; none if no key is busy.
 
     The number of slices, and with it the sample, is bounded by the number of shuffle partitions.
     """
-    total = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(total / _slice_rows(rows), partitions * SLICES_PER_SHUFFLE_PARTITION)
-    depth = max(1, math.ceil(math.log2(wanted)))
-
-    point = F.struct(*position)
-    sampled = rows.select(*position).sample(min(1.0, SAMPLES_PER_SLICE * 2**depth / total), seed=0)
-    ordered = sampled.repartition(1).sortWithinPartitions(*position)
-    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    sample = [text for (text,) in ordered.select(F.to_json(point, micros)).collect()]
-
-    cut_type = ArrayType(rows.select(*position).schema)
+    spark, total = rows.sparkSession, rows.count()
+    task_rows = max(slice_rows(spark), total / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if total <= task_rows:
+        return []
+    fraction = min(1.0, SLICES_PER_TASK * SAMPLES_PER_SLICE / task_rows)
+    sample = sorted(map(tuple, rows.select(*position).sample(fraction, seed=0).collect()))
+    step = max(1, round(fraction * task_rows / SLICES_PER_TASK))
+
+    per_key = (list(points) for _, points in groupby(sample, operator.itemgetter(0)))
+    busy = (points for points in per_key if len(points) > fraction * task_rows)
+    return [cut for points in busy for cut in points[step::step]]
+
+
+def _with_slices(rows: DataFrame, position: Sequence[Column], cuts: list[Position]) -> DataFrame:
+    """Number each row's slice by the cuts that it has reached, found by binary search."""
     sliced = rows.withColumn(_SLICE, F.lit(0))
-    for level in range(depth):
-        ranges = 2**level
-        middles = [sample[len(sample) * (2 * at + 1) // (2 * ranges)] for at in range(ranges)]
-        cuts = F.from_json(F.lit(f"[{','.join(middles)}]"), cut_type, micros)
-        upper_half = point >= F.get(cuts, F.col(_SLICE))
-        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) * 2 + upper_half.cast("int"))
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = cuts[2**level - 1 :: 2 ** (level + 1)]
+        middle = [F.get(_long_array(values), F.col(_SLICE)) for values in zip(*middles)]
+        upper_half = F.when(_reaches(position, middle), 1).otherwise(0)
+        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) * 2 + upper_half)
     return sliced
 
 
+def _long_array(values: Sequence[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
+def _reaches(position: Sequence[Column], cut: Sequence[Column]) -> Column:
+    """``position >= cut``, compared column by column."""
+    if len(position) == 1:
+        return position[0] >= cut[0]
+    rest = _reaches(position[1:], cut[1:])
+    return F.when(position[0] == cut[0], rest).otherwise(position[0] > cut[0])
+
+
 def _borrowed_rows(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
+    busy: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
 ) -> DataFrame:
     """Copies of the ``reach`` rows before each slice, labelled as part of that slice."""
-    from_end = Window.partitionBy(*keys, _SLICE).orderBy(*map(F.desc, order))
-    tails = sliced.withColumn("_from_end", F.row_number().over(from_end))
+    from_end = Window.partitionBy(_SLICE, *keys).orderBy(*map(F.desc, order))
+    tails = busy.withColumn("_from_end", F.row_number().over(from_end))
     tails = tails.where(F.col("_from_end") <= reach)
     following = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1, reach)
     reached = tails.withColumn("_reached", F.collect_set(_SLICE).over(following))
     copies = reached.withColumn(_SLICE, F.explode(F.array_remove("_reached", F.col(_SLICE))))
-    return copies.select(*sliced.columns, F.lit(True).alias(_BORROWED))
+    return copies.select(*busy.columns, F.lit(True).alias(_BORROWED))
 
 
 def _add_earlier_slices(
-    result: DataFrame, sliced: DataFrame, keys: Sequence[str], running: dict[str, Running]
+    result: DataFrame, busy: DataFrame, keys: Sequence[str], running: dict[str, Running]
 ) -> DataFrame:
     """Merge into each slice's running aggregates those of the key's earlier slices.
 
-    Only the first key of a slice can have earlier slices, so at most one row per slice is
-    broadcast, however large the data.
+    The broadcast has one row per slice of a busy key, at most two per cut, however large the data.
     """
-    totals = sliced.groupBy(*keys, _SLICE).agg(
+    totals = busy.groupBy(*keys, _SLICE).agg(
         *(spec.aggregate(spec.value).alias(name) for name, spec in running.items())
     )
     before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.select(
-        F.struct(*keys, _SLICE).alias("_part"),
-        F.count("*").over(before).alias("_slices_before"),
-        F.struct(
-            *(spec.aggregate(F.col(name)).over(before).alias(name) for name, spec in running.items())
-        ).alias("_before"),
-    )
-    earlier = earlier.where(F.col("_slices_before") > 0).drop("_slices_before")
+    sums = [spec.aggregate(F.col(name)).over(before).alias(name) for name, spec in running.items()]
+    earlier = totals.select(F.struct(*keys, _SLICE).alias("_of"), F.struct(*sums).alias("_before"))
 
-    same_part = [F.col(name).eqNullSafe(F.col("_part")[name]) for name in (*keys, _SLICE)]
+    same_slice = [F.col(name).eqNullSafe(F.col("_of")[name]) for name in (*keys, _SLICE)]
     merged = {
         name: F.coalesce(spec.merge(F.col("_before")[name], F.col(name)), F.col(name))
         for name, spec in running.items()
     }
-    joined = result.join(F.broadcast(earlier), same_part, "left")
-    return joined.withColumns(merged).drop("_part", "_before")
+    joined = result.join(F.broadcast(earlier), same_slice, "left")
+    return joined.withColumns(merged).drop("_of", "_before")

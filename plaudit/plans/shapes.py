@@ -10,44 +10,85 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import checkpointed, materialised
 
 Result = TypeVar("Result")
 
+# How many rows of one key a task may get before the key is split.
+SLICE_ROWS_CONF = "spark.plaudit.sliceRows"
+DEFAULT_SLICE_ROWS = 150_000
+
 BROADCAST_ROWS = 1_000_000
+LOOKUP_BYTES = 16 << 20
 CONCURRENT_ACTIONS = 8
 
+_STORED_BYTES_PER_ROW = 32
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later filters and projections must not recompute.
 
-    Spark pushes a filter through a projection by copying the projected expressions into it. It
-    does not do so through a generator, and a generator over one element keeps the rows as they are.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+def slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_CONF, str(DEFAULT_SLICE_ROWS)))
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are read from, without running a job; huge if it is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
+
+
+def looks_small(rows: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether the rows' sources are so small that counting or splitting them cannot pay."""
+    max_rows = max_rows or slice_rows(rows.sparkSession)
+    return source_bytes(rows) <= max_rows * _STORED_BYTES_PER_ROW
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that will be read more than once: stored, unless computing them again is cheaper."""
+    return rows if looks_small(rows) else materialised(rows)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the per-row work ahead.
+def spread(scan: DataFrame, bytes_per_task: int = _BYTES_WORTH_A_TASK) -> DataFrame:
+    """Share out a scan that has too few splits for the heavy per-row work ahead.
 
-    A large input has more splits than cores and is left alone.
+    A large input has a split for every core and is left alone.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    size = 0 if scan.isStreaming else source_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+    splits = 1 + size // _SMALLEST_SPLIT_BYTES
+    return scan.repartition(tasks) if tasks >= 2 * splits else scan
 
 
 def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count rows without texts, and mark them for broadcast only if they are few.
 
     Adaptive execution would find out too, but only after shuffling the large side of the join.
+    Rows from small sources are left to Spark's own size check.
     """
+    if looks_small(narrow_rows):
+        return narrow_rows
     rows = checkpointed(narrow_rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Mark a stored list, such as the catalogue, for broadcast if its files are small enough.
+
+    A join to a larger one is shuffled, and adaptive execution splits its busy keys.
+    """
+    return F.broadcast(table) if source_bytes(table) <= LOOKUP_BYTES else table
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters and projections must not recompute.
+
+    Spark pushes a filter through a projection by copying the projected expressions into it. It
+    does not do so through a generator, and a generator over one element keeps the rows as they are.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: str, keep_first: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plaudit.sources.files import Folder, ScratchFolder
 
 _SCRATCH_PROPERTY = "plaudit.scratchFolder"
-_materialised_frames: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
+# Frames that are already in shared storage, and so are never stored a second time.
+_stored_frames: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,15 +34,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in shared storage that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new folder in shared storage that lasts until the application ends."""
+    return ScratchFolder(spark, shared_folder(spark))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into shared storage, and cut their lineage. Meant for reduced data."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once, into shared storage, and cut their lineage."""
+    if rows not in _stored_frames:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _stored_frames.add(rows)
+    return rows
 
 
 def materialised(rows: DataFrame) -> DataFrame:
@@ -49,22 +54,20 @@ def materialised(rows: DataFrame) -> DataFrame:
     Readers then skip the columns they do not need, and the optimiser knows the true size. The files
     last until the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    if rows in _materialised_frames:
-        return rows
-    spark = rows.sparkSession
-    scope = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
-    folder = Folder(spark, scope) if scope else ScratchFolder(spark, shared_folder(spark))
-    name = uuid.uuid4().hex
-    folder.write(name, rows.write.format("parquet"))
-    stored = spark.read.schema(rows.schema).parquet(folder.child(name))
-    _materialised_frames.add(stored)
-    return stored
+    if rows not in _stored_frames:
+        spark, name = rows.sparkSession, uuid.uuid4().hex
+        scope = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+        folder = Folder(spark, scope) if scope else scratch_folder(spark)
+        folder.write(name, rows.write.format("parquet"))
+        rows = spark.read.schema(rows.schema).parquet(folder.child(name))
+        _stored_frames.add(rows)
+    return rows
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is ``materialised`` inside the block at its end, so that a stream leaves no trail."""
-    context, scratch = spark.sparkContext, ScratchFolder(spark, shared_folder(spark))
+    """Remove at the end what is ``materialised`` inside the block, so a stream leaves no trail."""
+    context, scratch = spark.sparkContext, scratch_folder(spark)
     outer = context.getLocalProperty(_SCRATCH_PROPERTY)
     context.setLocalProperty(_SCRATCH_PROPERTY, scratch.path)
     try:

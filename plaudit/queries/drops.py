@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.drops import explain, summaries, tuning
-from plaudit.drops.detector import ALERT_COLUMNS, Detection, severity, with_silences
+from plaudit.drops.detector import ALERT_COLUMNS, END_OF_TIME, Detection, severity
 from plaudit.models import offline, prompts
 from plaudit.models.inference import Model
 from plaudit.settings import DropRule
@@ -20,8 +20,8 @@ def drop_alerts(spark: SparkSession, folder: str, rule: DropRule = DropRule()) -
 
 def idle_recheck(spark: SparkSession, folder: str, rule: DropRule = DropRule()) -> DataFrame:
     """Replay the detector with idle checks wherever the log shows that a product fell quiet."""
-    log = with_silences(load_scored_log(spark, folder), rule)
-    return Detection(log, rule).alerts().select(*ALERT_COLUMNS, "raised_by")
+    detection = Detection(load_scored_log(spark, folder), rule, now_micros=END_OF_TIME)
+    return detection.alerts().select(*ALERT_COLUMNS, "raised_by")
 
 
 def adaptive_baseline(spark: SparkSession, folder: str, rule: DropRule = DropRule()) -> DataFrame:

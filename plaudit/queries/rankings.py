@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.times import utc_date
 from plaudit.jobs.history import extend_ranking_through
+from plaudit.jobs.schedule import range_ends
 from plaudit.operators import ranking
-from plaudit.sources.archive import load_scored_log
+from plaudit.sources.archive import load, load_scored_log
 from plaudit.sources.store import PRODUCT_RANKING, Store
-from plaudit.streaming.replay import DEFAULT_PIECES, piece_ends
 
 
 def load_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,14 +38,14 @@ def daily_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_ranking(
-    spark: SparkSession, folder: str, output: str | None = None, runs: int = DEFAULT_PIECES
+    spark: SparkSession, folder: str, output: str | None = None, runs: int = 3
 ) -> DataFrame:
     """Extend the stored ranking history in scheduled runs, and show each day's closing snapshot."""
     store, log = Store(spark, output), load_scored_log(spark, folder)
-    for last_seq in piece_ends(log, "seq", runs):
+    for last_seq in range_ends(load(spark, folder, "scored_reviews"), "seq", runs):
         extend_ranking_through(store, log, last_seq)
-    days = store[PRODUCT_RANKING].read().groupBy("product", utc_date("reviewed_at").alias("review_date"))
-    return days.agg(
+    history = store[PRODUCT_RANKING].read()
+    return history.groupBy("product", utc_date("reviewed_at").alias("review_date")).agg(
         F.count("*").alias("snapshots"),
         F.max_by("total_reviews", "seq").alias("total_reviews"),
         F.max_by("smart_weighted_score", "seq").alias("smart_weighted_score"),

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit import schemas
-from plaudit.functions import strict_json
 from plaudit.jobs import analysis
 from plaudit.models import offline, prompts
-from plaudit.models.inference import REPLY, Model, infer
+from plaudit.models.inference import REPLY, Model, answer_field, infer
 from plaudit.models.scoring import score_reviews
 from plaudit.operators import dictionary, messages, scoring
-from plaudit.plans.shapes import computed_once, spread
-from plaudit.plans.shared_storage import materialised
+from plaudit.plans.shapes import spread
+from plaudit.plans.shared_storage import checkpointed
 from plaudit.queries.messages import valid_reviews
 from plaudit.settings import Batching
 from plaudit.sources.archive import load
@@ -33,14 +32,13 @@ def scoring_payload(
 ) -> DataFrame:
     """Build size-limited scoring requests that show the model only ids and texts."""
     batched = messages.in_windows(valid_reviews(spark, folder), batching)
-    shown = materialised(batched.select("window_start", "msg_offset", "review_id", "body"))
-    requests = scoring.build_requests(shown, batching, template).drop("call_id")
+    requests = scoring.build_requests(batched, batching, template).drop("call_id")
     return requests.withColumn("request_no", F.col("request_no").cast("int"))
 
 
 def parse_replies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Unpack the model's replies into one row per answer, quarantining the unreadable ones."""
-    unwrapped = scoring.unwrap(load(spark, folder, "scoring_replies"))
+    unwrapped = checkpointed(scoring.unwrap(load(spark, folder, "scoring_replies")))
     quarantine = Store(spark, output)[analysis.UNREADABLE_REPLIES]
     quarantine.append(scoring.unreadable(unwrapped), "archived-replies")
     return scoring.entries(unwrapped).select(
@@ -52,7 +50,7 @@ def enrich_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Match each answer to its review in the same batch, add text, time and weight, and judge it."""
     sent = scoring.sent_reviews(messages.in_windows(valid_reviews(spark, folder)))
     entries = scoring.entries(scoring.unwrap(load(spark, folder, "scoring_replies")))
-    answers = scoring.match_answers(materialised(entries), sent, load(spark, folder, "products"))
+    answers = scoring.match_answers(entries, sent, load(spark, folder, "products"))
     return answers.drop("window_start")
 
 
@@ -62,7 +60,7 @@ def unscored_reviews(spark: SparkSession, folder: str, output: str | None = None
     unwrapped = scoring.unwrap(load(spark, folder, "scoring_replies"))
     judged = scoring.judge_entries(scoring.entries(unwrapped), load(spark, folder, "products"))
     lost = scoring.unscored(sent, judged, scoring.answered_windows(unwrapped))
-    return Store(spark, output)[analysis.RETRY_QUEUE].replace(lost)
+    return Store(spark, output)[analysis.RETRY_QUEUE].replace(lost).drop("weight", "reviewed_at")
 
 
 def model_inference(
@@ -72,14 +70,11 @@ def model_inference(
 
     The default model is an unreliable stand-in that answers with the prompt's length.
     """
-    texts = spread(load(spark, folder, "reviews").select("review_id", F.col("body").alias("prompt")))
-    replies = Store(spark, output)[LENGTH_REPLIES].append(
-        infer(texts, model, prompts.LENGTH_REPLY), "archived-reviews"
-    )
-    answer = strict_json.parse_object(strict_json.reply_text(F.col("envelope")), ["length"])
-    length = F.when(F.isnull("error"), strict_json.typed(F.col("answer.length"), "int"))
-    answered = computed_once(replies, answer=answer)
-    return answered.select("review_id", "attempts", length.alias("reply_length"), "error")
+    texts = load(spark, folder, "reviews").select("review_id", F.col("body").alias("prompt"))
+    replies = infer(spread(texts), model, prompts.LENGTH_REPLY)
+    stored = Store(spark, output)[LENGTH_REPLIES].append(replies, "archived-reviews")
+    length = answer_field("length").try_cast("int")
+    return stored.select("review_id", "attempts", length.alias("reply_length"), "error")
 
 
 def hosted_model_scoring(

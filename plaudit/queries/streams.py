@@ -1,7 +1,8 @@
 """The streaming jobs, run on a replay of the archive.
 
 The replay comes in ``pieces``, and the query is stopped and resumed from its checkpoint between
-them. Each function returns what the job has stored at the end.
+them. Each function returns what the job has stored at the end. Where a function takes
+``settings``, they are the ``batching``, ``credibility`` and ``rule`` of the ``Consumer``.
 """
 
 from __future__ import annotations
@@ -10,70 +11,94 @@ import math
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.drops.detector import ALERT_COLUMNS
-from plaudit.drops.summaries import RecordedSummaries
+from plaudit.drops.summaries import ModelSummaries, RecordedSummaries
 from plaudit.jobs import alerting, history, overview
 from plaudit.jobs.consumer import Consumer
+from plaudit.models import offline
+from plaudit.models.inference import Model
 from plaudit.operators import messages, trends
 from plaudit.queries.messages import store_with_reviews
 from plaudit.settings import DropRule
-from plaudit.sources.archive import load
+from plaudit.sources.archive import load, load_scored_log
 from plaudit.sources.store import PRODUCT_ALERTS, PRODUCT_RANKING, REVIEW_ANALYSIS, REVIEWS, Store
-from plaudit.streaming import counters, runner, timers
+from plaudit.streaming import counters, scored, timers
 from plaudit.streaming.consumer import start_analysis, start_consumer, start_ingest
-from plaudit.streaming.replay import DEFAULT_PIECES, Feed, consumer_feeds, play
+from plaudit.streaming.replay import Feed, consumer_feeds, play
 
-MAX_ROWS_PER_TIMED_BATCH = 2_000_000
+PIECES = 2
+MAX_ROWS_PER_TIMED_BATCH = 1_000_000
 
-_ARRIVAL_ORDER = {"review_messages": "msg_offset", "scored_reviews": "seq", "alert_events": "event_seq"}
+Start = Callable[[Store, DataFrame], StreamingQuery]
 
 
 def end_to_end_stream(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = 2, **settings: object
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    pieces: int = PIECES,
+    **settings: Any,
 ) -> DataFrame:
-    """Run the whole consumer on the message stream, and sum up its four tables per product.
-
-    ``settings`` are the ``batching``, ``credibility`` and ``rule`` of the ``Consumer``.
-    """
+    """Run the whole consumer on messages and recorded replies; sum up its tables per product."""
     consumer = _recorded_consumer(spark, folder, output, **settings)
     _play_to_consumer(consumer, folder, pieces, start_consumer)
-    return overview.stored_per_product(consumer.store)
+    return overview.per_product(consumer.store)
 
 
 def end_to_end_backfill(
-    spark: SparkSession, folder: str, output: str | None = None, **settings: object
+    spark: SparkSession, folder: str, output: str | None = None, **settings: Any
 ) -> DataFrame:
     """Build the same four tables in one batch run, and rank products by credible opinion."""
     consumer = _recorded_consumer(spark, folder, output, **settings)
-    consumer.backfill(load(spark, folder, "review_messages"), load(spark, folder, "scoring_replies"))
+    consumer.backfill(*_messages_and_replies(spark, folder))
     return overview.standings(consumer.store)
 
 
+def live_model_stream(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    pieces: int = PIECES,
+    scoring_model: Model = offline.SCORING_MODEL,
+    summary_model: Model = offline.SUMMARY_MODEL,
+    **settings: Any,
+) -> DataFrame:
+    """Run the whole consumer with calls to models, by default stand-ins, for its replies."""
+    store, catalogue = Store(spark, output), load(spark, folder, "products")
+    consumer = Consumer(store, catalogue, scoring_model, ModelSummaries(summary_model), **settings)
+    _play_messages(store, folder, pieces, lambda _, raw: start_consumer(consumer, raw))
+    return overview.per_product(store)
+
+
 def stream_analysis(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = 2, **settings: object
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    pieces: int = PIECES,
+    **settings: Any,
 ) -> DataFrame:
     """Batch incoming reviews, match the model's replies and keep the analysis table up to date."""
-    consumer = Consumer(Store(spark, output), load(spark, folder, "products"), **settings)
+    consumer = _recorded_consumer(spark, folder, output, **settings)
     _play_to_consumer(consumer, folder, pieces, start_analysis)
     return consumer.store[REVIEW_ANALYSIS].read()
 
 
 def stream_ingest(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = DEFAULT_PIECES
+    spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Keep the review table up to date from the message stream; the last arrival per id wins."""
     store, catalogue = store_with_reviews(spark, folder, output), load(spark, folder, "products")
-    _play(store, folder, "review_messages", pieces, partial(start_ingest, catalogue=catalogue))
+    _play_messages(store, folder, pieces, partial(start_ingest, catalogue=catalogue))
     return store[REVIEWS].read()
 
 
 def tumbling_batches(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = DEFAULT_PIECES
+    spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Cut the message stream into scoring batches and show how large each one is."""
     store = Store(spark, output)
@@ -82,7 +107,7 @@ def tumbling_batches(
 
 
 def stream_sentiment_breakdown(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = DEFAULT_PIECES
+    spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Keep live label counts per product, in which an edited review moves and counts once."""
     store = Store(spark, output)
@@ -91,42 +116,38 @@ def stream_sentiment_breakdown(
 
 
 def stream_ranking(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = DEFAULT_PIECES
+    spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Keep running plain and weighted scores per product, appending one snapshot per review."""
     store = Store(spark, output)
-    _play_scored_log(store, folder, pieces, "ranking", history.extend_ranking)
+    _play_scores(store, folder, pieces, scored.start_ranking)
     return store[PRODUCT_RANKING].read()
 
 
 def stream_leaderboard(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = DEFAULT_PIECES
+    spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Keep a live table of every product's totals and place, without a snapshot per review."""
     store = Store(spark, output)
-
-    def start(store: Store, scorings: DataFrame) -> StreamingQuery:
-        return counters.start_leaderboard(store, scorings.dropna())
-
-    _play(store, folder, "scored_reviews", pieces, start)
+    _play_scores(store, folder, pieces, counters.start_leaderboard)
     return counters.leaderboard(store)
 
 
 def stream_rolling_average(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = DEFAULT_PIECES
+    spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Emit each product's moving mean of fifteen scores as reviews arrive."""
     store = Store(spark, output)
-    _play_scored_log(store, folder, pieces, "rolling_averages", history.extend_rolling_averages)
+    _play_scores(store, folder, pieces, scored.start_rolling_averages)
     return store[history.ROLLING_AVERAGES].read()
 
 
 def late_reviews(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = DEFAULT_PIECES
+    spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Count reviews into the day they were written, however late, and measure their lateness."""
     store = Store(spark, output)
-    _play_scored_log(store, folder, pieces, "lateness", history.extend_lateness)
+    _play_scores(store, folder, pieces, scored.start_lateness)
     return trends.daily_lateness(store[history.LATENESS_TALLIES].read())
 
 
@@ -134,12 +155,12 @@ def stream_drop_alerts(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    pieces: int = DEFAULT_PIECES,
+    pieces: int = PIECES,
     rule: DropRule = DropRule(),
 ) -> DataFrame:
     """Log every drop alert exactly once, carrying baseline, window and cooldown across restarts."""
     store = Store(spark, output)
-    _play_scored_log(store, folder, pieces, "detector", partial(alerting.watch_for_drops, rule=rule))
+    _play_scores(store, folder, pieces, partial(scored.start_detector, rule=rule))
     return store[alerting.ALERT_LOG].read().select(*ALERT_COLUMNS)
 
 
@@ -147,27 +168,23 @@ def drop_detection_job(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    pieces: int = DEFAULT_PIECES,
+    pieces: int = PIECES,
     rule: DropRule = DropRule(),
 ) -> DataFrame:
     """Watch the scored stream for drops, summarise each and keep the newest alert per product."""
-    store = Store(spark, output)
+    store, scorings = Store(spark, output), load(spark, folder, "scored_reviews")
     summariser = RecordedSummaries(load(spark, folder, "summary_replies"))
-    watch = partial(alerting.watch_for_drops, rule=rule, summariser=summariser)
-    _play_scored_log(store, folder, pieces, "detector", watch)
+    start = partial(scored.start_detector, rule=rule, summariser=summariser)
+    _play(store, "scored_reviews", scorings, "seq", pieces, start)
     return store[PRODUCT_ALERTS].read()
 
 
 def upsert_alerts(
-    spark: SparkSession, folder: str, output: str | None = None, pieces: int = DEFAULT_PIECES
+    spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Keep the newest alert per product from the alert stream, and when it was first detected."""
-    store = Store(spark, output)
-
-    def start(store: Store, events: DataFrame) -> StreamingQuery:
-        return runner.start(events, store, "alerts", partial(alerting.store_alerts, store))
-
-    _play(store, folder, "alert_events", pieces, start)
+    store, events = Store(spark, output), load(spark, folder, "alert_events")
+    _play(store, "alert_events", events, "event_seq", pieces, scored.start_alert_table)
     return store[PRODUCT_ALERTS].read()
 
 
@@ -178,63 +195,65 @@ def live_idle_timers(
 
     Which idle checks happen depends on how fast the replay runs, as it does on live traffic.
     """
-    store, scorings = Store(spark, output), load(spark, folder, "scored_reviews")
-    pieces = max(DEFAULT_PIECES, math.ceil(scorings.count() / MAX_ROWS_PER_TIMED_BATCH))
-    feed = Feed.in_order(store, "scored_reviews", scorings, "seq", pieces)
-    query = timers.start_timed_detector(store, feed.stream.dropna(), rule)
+    store, scores = Store(spark, output), _scores(spark, folder)
+    pieces = max(PIECES, math.ceil(scores.count() / MAX_ROWS_PER_TIMED_BATCH))
+    feed = Feed.in_order(store, "scores", scores, "seq", pieces)
+    feed.release(0)
+    query = timers.start_timed_detector(store, feed.stream, rule)
     try:
-        for piece in range(pieces):
+        timers.await_batch(query)
+        for piece in range(1, pieces):
             feed.release(piece)
-            timers.await_batch_from(query, datetime.now(UTC))
-        timers.await_batch_from(query, datetime.now(UTC) + timedelta(seconds=rule.idle_seconds))
+            timers.await_batch(query, datetime.now(UTC))
+        timers.await_batch(query, datetime.now(UTC) + timedelta(seconds=rule.idle_seconds))
     finally:
         query.stop()
     return store[alerting.ALERT_LOG].read().select(*ALERT_COLUMNS, "raised_by")
 
 
 def _recorded_consumer(
-    spark: SparkSession, folder: str, output: str | None, **settings: object
+    spark: SparkSession, folder: str, output: str | None, **settings: Any
 ) -> Consumer:
     summariser = RecordedSummaries(load(spark, folder, "summary_replies"))
     catalogue = load(spark, folder, "products")
     return Consumer(Store(spark, output), catalogue, summariser=summariser, **settings)
 
 
-def _play_to_consumer(
-    consumer: Consumer, folder: str, pieces: int, start: Callable[..., StreamingQuery]
-) -> None:
-    store = consumer.store
-    raw, replies = (load(store.spark, folder, name) for name in ("review_messages", "scoring_replies"))
-    feeds = consumer_feeds(store, raw, replies, pieces, consumer.batching)
-    play(feeds, pieces, lambda: start(consumer, *(feed.stream for feed in feeds)))
+def _messages_and_replies(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, folder, "review_messages"), load(spark, folder, "scoring_replies")
 
 
-def _play(
-    store: Store,
-    folder: str,
-    table: str,
-    pieces: int,
-    start: Callable[[Store, DataFrame], StreamingQuery],
-) -> None:
-    feed = Feed.in_order(store, table, load(store.spark, folder, table), _ARRIVAL_ORDER[table], pieces)
+def _scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The scored log without its texts, which need not be copied for a job that reads none."""
+    return load_scored_log(spark, folder).drop("body")
+
+
+def _play(store: Store, name: str, rows: DataFrame, order: str, pieces: int, start: Start) -> None:
+    feed = Feed.in_order(store, name, rows, order, pieces)
     play([feed], pieces, lambda: start(store, feed.stream))
 
 
-def _play_reviews(
-    store: Store, folder: str, pieces: int, start: Callable[[Store, DataFrame], StreamingQuery]
-) -> None:
+def _play_scores(store: Store, folder: str, pieces: int, start: Start) -> None:
+    _play(store, "scores", _scores(store.spark, folder), "seq", pieces, start)
+
+
+def _play_messages(store: Store, folder: str, pieces: int, start: Start) -> None:
+    raw = load(store.spark, folder, "review_messages")
+    _play(store, "review_messages", raw, "msg_offset", pieces, start)
+
+
+def _play_reviews(store: Store, folder: str, pieces: int, start: Start) -> None:
     catalogue = load(store.spark, folder, "products")
 
     def start_on_reviews(store: Store, raw: DataFrame) -> StreamingQuery:
         return start(store, messages.valid(messages.decode(raw, catalogue)))
 
-    _play(store, folder, "review_messages", pieces, start_on_reviews)
+    _play_messages(store, folder, pieces, start_on_reviews)
 
 
-def _play_scored_log(
-    store: Store, folder: str, pieces: int, name: str, job: Callable[[Store, DataFrame, str], None]
+def _play_to_consumer(
+    consumer: Consumer, folder: str, pieces: int, start: Callable[..., StreamingQuery]
 ) -> None:
-    def start(store: Store, scorings: DataFrame) -> StreamingQuery:
-        return runner.start(scorings.dropna(), store, name, partial(job, store))
-
-    _play(store, folder, "scored_reviews", pieces, start)
+    raw, replies = _messages_and_replies(consumer.store.spark, folder)
+    feeds = consumer_feeds(consumer.store, raw, replies, pieces, consumer.batching)
+    play(feeds, pieces, lambda: start(consumer, *(feed.stream for feed in feeds)))

@@ -5,13 +5,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Folder:
+    """A folder whose subfolders are each written by one Spark job."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,11 +28,11 @@ class Folder:
         self._file_system.mkdirs(self._root)
 
     def holds(self, name: str) -> bool:
-        return self._file_system.exists(self._hadoop_path(self.child(name)))
+        return self._file_system.exists(self._entry(name))
 
     def write(self, name: str, writer: DataFrameWriter) -> None:
         """Write a new subfolder, which ``is_finished`` once all of it is there."""
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(self.child(name))
+        writer.option(_MARK_SUCCESS, True).save(self.child(name))
 
     def is_finished(self, name: str) -> bool:
         return self.holds(f"{name}/_SUCCESS")
@@ -44,20 +50,32 @@ class Folder:
         """The sorted names of the folder's entries; none if the folder does not exist."""
         if not self._file_system.exists(self._root):
             return []
-        return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._root))
+        entries = self._file_system.listStatus(self._root)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # As one string, "{path,path}": a JVM call per entry would slow an old stream to a crawl.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = self._file_system.makeQualified(self._root).toString()
+        return sorted(name[:-1] for name in listing.split(f"{parent}/")[1:])
 
     def bytes_in(self, name: str) -> int:
-        return self._file_system.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+        return self._file_system.getContentSummary(self._entry(name)).getLength()
 
     def rename(self, name: str, new_name: str) -> None:
-        source, target = self.child(name), self.child(new_name)
-        self._file_system.mkdirs(self._hadoop_path(target).getParent())
-        if not self._file_system.rename(self._hadoop_path(source), self._hadoop_path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        if not self._file_system.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not move {self.child(name)} to {self.child(new_name)}")
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._hadoop_path(self.child(name))
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
 
 
 class ScratchFolder(Folder):
-    """A new folder with a random name: the only kind of path that the library ever removes."""
+    """A new folder with a random name: the only kind of path that the library ever removes.
+
+    It goes when the application ends, unless ``remove`` is called before.
+    """
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")

@@ -1,4 +1,4 @@
-"""A store: the four result tables, and the logs and quarantine tables that jobs keep beside them."""
+"""A store: the four result tables, and the logs and quarantine tables that jobs keep by them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from plaudit import schemas
 from plaudit.plans.shapes import concurrently
-from plaudit.plans.shared_storage import work_folder
+from plaudit.plans.shared_storage import scratch_folder
 from plaudit.sources.database import Database
 from plaudit.sources.tables import ParquetTable, TableSpec
 
@@ -20,7 +20,7 @@ RESULT_TABLES = (REVIEWS, REVIEW_ANALYSIS, PRODUCT_RANKING, PRODUCT_ALERTS)
 
 
 class Store:
-    """The tables under one folder, by default a new one in shared storage.
+    """The tables under one folder; without one, they last only as long as the application.
 
     With a ``database``, the result tables are mirrored there for dashboards that speak SQL.
     """
@@ -29,7 +29,7 @@ class Store:
         self, spark: SparkSession, folder: str | None = None, database: Database | None = None
     ) -> None:
         self.spark = spark
-        self.folder = str(folder or work_folder(spark, "store")).rstrip("/")
+        self.folder = str(folder or scratch_folder(spark).path).rstrip("/")
         self.database = database
         self._tables: dict[str, ParquetTable] = {}
 

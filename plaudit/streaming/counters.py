@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql.types import ArrayType
 from plaudit import schemas
 from plaudit.functions.numbers import floor_div
 from plaudit.operators import messages, ranking, reports
+from plaudit.plans.shared_storage import checkpointed
 from plaudit.schemas import LONG, STRING, TIMESTAMP
 from plaudit.settings import Batching
 from plaudit.sources.store import Store
@@ -27,7 +29,9 @@ LIVE_TOTALS = TableSpec(
     schemas.record(product=STRING, **dict.fromkeys(ranking.TOTALS, LONG), newest=TIMESTAMP),
     key="product",
 )
-LABEL_COUNTS = TableSpec("label_counts", schemas.record(product=STRING, sentiment=STRING, reviews=LONG))
+LABEL_COUNTS = TableSpec(
+    "label_counts", schemas.record(product=STRING, sentiment=STRING, reviews=LONG)
+)
 BATCH_TALLIES = TableSpec(
     "batch_tallies",
     schemas.record(
@@ -47,13 +51,15 @@ _LABEL = ["product", "sentiment"]
 
 
 def start_leaderboard(
-    store: Store, log: DataFrame, interval_seconds: float | None = None
+    store: Store, scorings: DataFrame, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep each product's totals in a table. Tasks pre-aggregate, so state sees a row per task."""
-    totals = log.groupBy("product").agg(
-        *ranking.summed_contributions(), F.max("reviewed_at").alias("newest")
-    )
-    upsert = store[LIVE_TOTALS].upsert
+    newest = F.max("reviewed_at").alias("newest")
+    totals = scorings.dropna().groupBy("product").agg(*ranking.summed_contributions(), newest)
+
+    def upsert(changed: DataFrame, label: str) -> None:
+        store[LIVE_TOTALS].upsert(checkpointed(changed), label)
+
     return runner.start(totals, store, "leaderboard", upsert, interval_seconds, "update")
 
 
@@ -69,7 +75,7 @@ def start_label_counts(
     """Keep label counts per product in a table; an edited review moves to its new count.
 
     State remembers every review's current product and label, a short run of ids per row, and emits
-    only the changes to the counts. So a micro-batch costs the same however many reviews came before.
+    only the changes to the counts, so a micro-batch costs the same however many came before it.
     """
     labels = reviews.select("msg_offset", "review_id", *_LABEL)
     # Thinning each batch before the shuffle keeps an id that is sent again and again cheap.
@@ -80,8 +86,8 @@ def start_label_counts(
     )
 
     def apply_changes(batch: DataFrame, label: str) -> None:
-        counts = store[LABEL_COUNTS].read(before=label).unionByName(batch).groupBy(*_LABEL)
-        counts = counts.agg(F.sum("reviews").alias("reviews"))
+        counts = store[LABEL_COUNTS].read(before=label).unionByName(checkpointed(batch))
+        counts = counts.groupBy(*_LABEL).agg(F.sum("reviews").alias("reviews"))
         store[LABEL_COUNTS].replace(counts.where(F.col("reviews") > 0), label)
 
     return runner.start(changes, store, "label_counts", apply_changes, interval_seconds)
@@ -122,13 +128,20 @@ def _last_per_id(labels: pd.DataFrame) -> pd.DataFrame:
 def _count_changes(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    arrived = None
+    arrived = {}
     for chunk in chunks:
-        arrived = _last_per_id(pd.concat([arrived, chunk]))
-    before = pd.DataFrame(dict(zip(_LABELS_BY_ID.names, state.get))) if state.exists else arrived[:0]
-    after = pd.concat([before, arrived]).drop_duplicates("review_id", keep="last")
-    state.update(tuple(after[name].tolist() for name in _LABELS_BY_ID.names))
-
-    replaced = before[before["review_id"].isin(arrived["review_id"])]
-    changes = pd.concat([arrived.assign(reviews=1), replaced.assign(reviews=-1)])
-    yield changes.groupby(_LABEL, as_index=False)["reviews"].sum()
+        columns = (chunk[name].tolist() for name in ("msg_offset", "review_id", *_LABEL))
+        for offset, review_id, *label in zip(*columns):
+            if review_id not in arrived or offset > arrived[review_id][0]:
+                arrived[review_id] = offset, tuple(label)
+
+    ids, *saved = state.get if state.exists else ([], [], [])
+    labels, changes = dict(zip(ids, zip(*saved))), Counter()
+    for review_id, (_, label) in arrived.items():
+        if review_id in labels:
+            changes[labels[review_id]] -= 1
+        changes[label] += 1
+        labels[review_id] = label
+    state.update((list(labels), *map(list, zip(*labels.values()))))
+    rows = [(*label, change) for label, change in changes.items()]
+    yield pd.DataFrame(rows, columns=LABEL_COUNTS.schema.names)

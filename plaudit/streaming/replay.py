@@ -1,7 +1,7 @@
 """Replaying a stored table as a stream, in the order of one of its columns.
 
 The table is written once, in parallel, as pieces of consecutive order values. A piece is released
-by moving its folder into the one that the stream watches, so it is never split across micro-batches.
+by moving its folder into the one that the stream watches, so no micro-batch gets only part of it.
 """
 
 from __future__ import annotations
@@ -12,81 +12,78 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plaudit import schemas
 from plaudit.functions.times import window_start
+from plaudit.jobs.schedule import range_ends
 from plaudit.settings import Batching
 from plaudit.sources.files import Folder
 from plaudit.sources.store import Store
 from plaudit.sources.topics import folder_stream
 
-DEFAULT_PIECES = 3
-
-_PIECE, _RELEASED = "piece", "released"
-
-
-def piece_ends(rows: DataFrame, order: str, pieces: int) -> list[int]:
-    """The last order value of each of so many pieces of similar size; none for an empty table."""
-    fractions = [(number + 1) / pieces for number in range(pieces)]
-    ends, last = rows.agg(F.percentile_approx(order, fractions), F.max(order)).first()
-    return [] if last is None else [*(min(end, last) for end in ends[:-1]), last]
-
-
-def piece_number(order: str, ends: Sequence[int], first: int = 0) -> Column:
-    """The first piece whose end the row does not pass, by binary search."""
-    if len(ends) <= 1:
-        return F.lit(first)
-    half = len(ends) // 2
-    lower = piece_number(order, ends[:half], first)
-    upper = piece_number(order, ends[half:], first + half)
-    return F.when(F.col(order) <= ends[half - 1], lower).otherwise(upper)
+_PIECE, _STAGED, _RELEASED = "piece", "staged", "released"
 
 
 class Feed:
     """A table staged for replay in a store. Staging it there again resumes the same replay."""
 
-    def __init__(self, store: Store, name: str, rows: DataFrame, piece: Callable[[], Column]) -> None:
+    def __init__(
+        self, store: Store, name: str, rows: DataFrame, piece: Callable[[], Column]
+    ) -> None:
         self._folder = Folder(store.spark, f"{store.folder}/replay/{name}")
-        staging = Folder(store.spark, self._folder.child("staged"))
-        attempt = staging.write_once(
+        attempt = Folder(store.spark, self._folder.child(_STAGED)).write_once(
             lambda: rows.withColumn(_PIECE, piece()).write.partitionBy(_PIECE).format("parquet")
         )
-        self._staged = f"staged/{attempt}"
+        self._staged = f"{_STAGED}/{attempt}"
         released = Folder(store.spark, self._folder.child(_RELEASED))
         released.create()
         self.stream = folder_stream(store.spark, released.path, rows.schema)
 
     @classmethod
     def in_order(cls, store: Store, name: str, rows: DataFrame, order: str, pieces: int) -> Feed:
-        return cls(store, name, rows, lambda: piece_number(order, piece_ends(rows, order, pieces)))
+        """A feed of so many pieces of similar size."""
+        return cls(store, name, rows, lambda: piece_number(order, range_ends(rows, order, pieces)))
 
-    def release(self, piece: int) -> bool:
-        """Let the stream see a piece; false if the piece is empty or was released before."""
+    def waiting(self) -> DataFrame:
+        """The rows that have not been released yet, each with its ``piece``."""
+        schema = schemas.extended(self.stream.schema, schemas.record(**{_PIECE: schemas.INT}))
+        reader = self.stream.sparkSession.read.schema(schema)
+        return reader.parquet(self._folder.child(self._staged))
+
+    def release(self, piece: int) -> None:
+        """Let the stream see a piece, unless it is empty or was released before."""
         staged = f"{self._staged}/{_PIECE}={piece}"
-        if waiting := self._folder.holds(staged):
+        if self._folder.holds(staged):
             self._folder.rename(staged, f"{_RELEASED}/{piece:06d}")
-        return waiting
+
+
+def piece_number(order: str, ends: Sequence[int], first: int = 0) -> Column:
+    """The first piece whose end the row does not pass, by binary search."""
+    if len(ends) <= 1:
+        return F.lit(first)
+    half = len(ends) // 2
+    lower = piece_number(order, ends[:half], first)
+    upper = piece_number(order, ends[half:], first + half)
+    return F.when(F.col(order) <= ends[half - 1], lower).otherwise(upper)
 
 
 def consumer_feeds(
-    store: Store, messages: DataFrame, replies: DataFrame, pieces: int, batching: Batching = Batching()
+    store: Store, messages: DataFrame, replies: DataFrame, pieces: int, batching: Batching
 ) -> tuple[Feed, Feed]:
     """Feeds of messages and recorded replies in which no reply overtakes a message of its window.
 
     That is how a live model behaves. It is worked out from the offsets and windows themselves, so
     it holds even where arrival times are out of order.
     """
-    message_piece = piece_number("msg_offset", _even_offsets(messages, pieces))
+    message_feed = Feed.in_order(store, "review_messages", messages, "msg_offset", pieces)
 
     def reply_piece() -> Column:
         window = window_start("received_at", batching.window_seconds).alias("window_start")
-        complete = messages.groupBy(window).agg(F.max(message_piece).alias(_PIECE))
+        complete = message_feed.waiting().groupBy(window).agg(F.max(_PIECE).alias(_PIECE))
         first_calls = replies.join(complete, "window_start").groupBy(_PIECE).agg(F.min("call_id"))
         waits = [F.when(F.col("call_id") >= call, piece) for piece, call in first_calls.collect()]
         return F.array_max(F.array(F.lit(0), *waits))
 
-    return (
-        Feed(store, "review_messages", messages, lambda: message_piece),
-        Feed(store, "scoring_replies", replies, reply_piece),
-    )
+    return message_feed, Feed(store, "scoring_replies", replies, reply_piece)
 
 
 def play(feeds: Sequence[Feed], pieces: int, start_query: Callable[[], StreamingQuery]) -> None:
@@ -95,11 +92,3 @@ def play(feeds: Sequence[Feed], pieces: int, start_query: Callable[[], Streaming
         for feed in feeds:
             feed.release(piece)
         start_query().awaitTermination()
-
-
-def _even_offsets(messages: DataFrame, pieces: int) -> list[int]:
-    """Piece ends that, unlike estimated quantiles, are the same when staging is resumed."""
-    first, last = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    if first is None:
-        return []
-    return [first + (last - first) * (number + 1) // pieces for number in range(pieces)]

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from plaudit import schemas
 from plaudit.plans.shared_storage import scratch_scope
 from plaudit.sources.store import Store
 
@@ -23,20 +24,20 @@ def start(
 ) -> StreamingQuery:
     """Start, or resume from the store's checkpoint of that name, a query that calls the job.
 
-    The job gets each non-empty micro-batch and a label, which is the same when Spark repeats a
-    micro-batch after a failure. Without an interval, the query takes what is there and ends.
+    The job gets each micro-batch and a label, which is the same when Spark repeats a micro-batch
+    after a failure. If the stream has stateful operators, the job must read all of the micro-batch
+    exactly once, so it should checkpoint it first. Without an interval, the query takes what is
+    there and ends.
     """
 
     def run_job(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint; the query id, kept in it, tells them apart.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
-            if batch.count():
-                with scratch_scope(store.spark):
-                    job(batch, f"{query_id}-{batch_id}")
-        finally:
-            batch.unpersist()
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A union belongs to the session of its left side. Unlike the query's own session, the
+        # store's has adaptive execution, compiled code and running Python workers.
+        rows = schemas.empty(store.spark, batch.schema).union(batch)
+        with scratch_scope(store.spark):
+            job(rows, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_job)
     if interval_seconds is None:

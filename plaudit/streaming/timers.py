@@ -14,17 +14,16 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
 from plaudit import schemas
-from plaudit.drops.blocks import Block
+from plaudit.drops.blocks import review_numbers
 from plaudit.drops.detector import RAW_ALERT, finish_alerts, raw_alerts
 from plaudit.drops.scan import Scan, State, Stretch
-from plaudit.functions.numbers import cents, points
 from plaudit.jobs.alerting import ALERT_LOG, store_alerts, without_summaries
+from plaudit.plans.shared_storage import checkpointed
 from plaudit.schemas import LONG
 from plaudit.settings import DropRule
 from plaudit.sources.store import Store
@@ -36,38 +35,35 @@ _POLL_SECONDS = 0.1
 
 
 def start_timed_detector(
-    store: Store, log: DataFrame, rule: DropRule = DropRule(), interval_seconds: float = 0.5
+    store: Store, scorings: DataFrame, rule: DropRule = DropRule(), interval_seconds: float = 0.5
 ) -> StreamingQuery:
     """Append alerts to the store's log and upsert its alert table, without summaries.
 
     Spark fires timers between micro-batches, so keep the interval well below the idle time.
     """
-    numbers = log.select(
-        "product",
-        "seq",
-        F.unix_micros("reviewed_at").alias("reviewed_micros"),
-        points().alias("points"),
-        cents().alias("cents"),
-    )
-    raw = numbers.groupBy("product").applyInPandasWithState(
-        partial(_advance, rule), RAW_ALERT, _SAVED, "append", GroupStateTimeout.ProcessingTimeTimeout
+    per_product = review_numbers(scorings.dropna()).select("product", *_NUMBERS).groupBy("product")
+    timeout = GroupStateTimeout.ProcessingTimeTimeout
+    raw = per_product.applyInPandasWithState(
+        partial(_advance, rule), RAW_ALERT, _SAVED, "append", timeout
     )
 
-    def record(alerts: DataFrame, label: str) -> None:
-        events = store[ALERT_LOG].append(without_summaries(alerts), label)
-        store_alerts(store, events, label, order="alert_seq")
+    def record(batch: DataFrame, label: str) -> None:
+        alerts = checkpointed(batch)
+        if alerts.count():
+            events = store[ALERT_LOG].append(without_summaries(alerts), label)
+            store_alerts(store, events, label, order="alert_seq")
 
     return runner.start(finish_alerts(raw, rule), store, "timed_detector", record, interval_seconds)
 
 
-def await_batch_from(query: StreamingQuery, moment: datetime) -> None:
-    """Wait until a micro-batch that started at or after the moment has finished.
+def await_batch(query: StreamingQuery, since: datetime | None = None) -> None:
+    """Wait until a micro-batch has finished that did not start before the given moment.
 
     A query with timers never runs out of work, so ``processAllAvailable`` would not return.
     """
     while not query.awaitTermination(_POLL_SECONDS):
         progress = query.lastProgress
-        if progress and datetime.fromisoformat(progress["timestamp"]) >= moment:
+        if progress and (since is None or datetime.fromisoformat(progress["timestamp"]) >= since):
             return
 
 
@@ -91,5 +87,4 @@ def _advance(
     if scan.exit.cooldown and not saved.hasTimedOut:
         saved.setTimeoutDuration(max(1, rule.idle_micros // 1000))
     if scan.alerts:
-        block = Block(key[0], 0, seq, reviewed_micros, stretch)
-        yield pd.DataFrame({"product": block.product, **raw_alerts(block, scan)})
+        yield pd.DataFrame({"product": key[0], **raw_alerts(scan, seq, reviewed_micros)})

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from plaudit.drops.blocks import BLOCK_ROWS_CONF
-from plaudit.plans.ordered import SLICE_ROWS_CONF
+from plaudit.plans.shapes import SLICE_ROWS_CONF
 from plaudit.session import build_session
 from plaudit.sources.store import Store
 from tests import awkward_archive

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plaudit import schemas
 from plaudit.drops.blocks import BLOCK_ROWS_CONF, Blocks
-from plaudit.drops.detector import Detection, severity, with_silences
+from plaudit.drops.detector import END_OF_TIME, Detection, severity
 from plaudit.settings import DropRule
 from tests.builders import at, frame, scored_log, scoring, session_conf, values
 from tests.plain_detector import plain_alerts
@@ -47,16 +47,19 @@ def test_decisions_name_every_phase(spark):
 def test_other_settings_with_idle_checks_equal_the_plain_rule(spark, block_rows):
     rule = DropRule(baseline_size=30, window_size=4, threshold_pct=12.5, idle_seconds=3)
     rng, clock = random.Random(5), 0
-    reviews = [(rng.randint(1, 100), rng.choice([0, 55, 300]), rng.random() < 0.1) for _ in range(199)]
+    reviews = [
+        (rng.randint(1, 100), rng.choice([0, 55, 300]), rng.random() < 0.1) for _ in range(199)
+    ]
     reviews.append((1, 300, True))
     rows = []
     for seq, (score, cents, silent) in enumerate(reviews):
         rows.append(scoring(seq, score, cents / 100, scored_at=at(clock)))
         clock += 3 if silent else 2
-    log = with_silences(frame(spark, schemas.SCORED_REVIEWS, rows), rule)
+    log = frame(spark, schemas.SCORED_REVIEWS, rows)
 
     with session_conf(spark, {BLOCK_ROWS_CONF: str(block_rows)}):
-        alerts = Detection(log, rule).alerts().withColumn("idle", F.col("raised_by") == "idle")
+        alerts = Detection(log, rule, now_micros=END_OF_TIME).alerts()
+    alerts = alerts.withColumn("idle", F.col("raised_by") == "idle")
     found = values(alerts.orderBy("alert_seq"), "seq", "drop_percentage", "idle")
     assert found == plain_alerts(reviews, rule)
     assert {idle for *_, idle in found} == {False, True}
@@ -66,7 +69,7 @@ def test_no_task_is_handed_more_than_a_block_and_its_context(spark):
     with session_conf(spark, {BLOCK_ROWS_CONF: "100"}):
         blocks = Blocks(scored_log(spark, [50] * 1_000), DropRule())
     sizes = blocks.visit(
-        lambda block, _: [{"rows": [len(block.seq)]}],
+        lambda block, _: [{"rows": [len(block.reviews)]}],
         schemas.record(product=schemas.STRING, rows=schemas.LONG),
     )
     assert sorted(values(sizes, "rows")) == [114, 116] + [130] * 8

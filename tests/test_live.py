@@ -35,9 +35,9 @@ def test_a_timer_fires_once_after_the_idle_time_and_before_newer_reviews(spark,
         return values(events, "seq", "raised_by", "drop_percentage")
 
     assert load(0, [80, 80, 80, 40, 40], first_seq=1) == [(5, "review", 50.0)]
-    assert not alerting.has_timed_out_product(store, "next", 10 * SECOND - 1)
+    assert not alerting.has_timed_out_product(store, "next", rule, 10 * SECOND - 1)
     assert load(10) == [(5, "idle", 50.0)]
-    assert not alerting.has_timed_out_product(store, "next", 99 * SECOND)
+    assert not alerting.has_timed_out_product(store, "next", rule, 99 * SECOND)
     assert load(100, [100], first_seq=6) == []
     assert load(130, [20], first_seq=7) == [(7, "review", 29.41)]
 

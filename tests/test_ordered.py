@@ -2,14 +2,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from plaudit.plans.ordered import (
-    SLICE_ROWS_CONF,
-    Moving,
-    in_order,
-    running_count,
-    running_max,
-    running_sum,
-)
+from plaudit.plans.ordered import Moving, in_order, running_count, running_max, running_sum
+from plaudit.plans.shapes import SLICE_ROWS_CONF
 from tests.builders import session_conf, values
 from tests.comparison import assert_same_rows
 
@@ -27,7 +21,7 @@ def skewed_rows(spark, count):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize(("slice_rows", "partitions"), [(2, 40), (50, 4), (10_000, 4)])
-def test_results_equal_plain_windows_however_the_rows_are_sliced(spark, keys, slice_rows, partitions):
+def test_results_equal_plain_windows_however_rows_are_sliced(spark, keys, slice_rows, partitions):
     rows = skewed_rows(spark, 400)
     window = Window.partitionBy(*keys).orderBy("time", "tiebreak")
     expected = rows.withColumns(

@@ -10,12 +10,22 @@ from plaudit.queries import messages_sql, rankings_sql, scoring_sql, streams, st
 from plaudit.queries.reports import load_result_tables
 from plaudit.sources.archive import load_scored_log
 from plaudit.sources.files import Folder
-from plaudit.sources.store import PRODUCT_ALERTS, PRODUCT_RANKING, RESULT_TABLES, REVIEW_ANALYSIS, Store
+from plaudit.sources.store import (
+    PRODUCT_ALERTS,
+    PRODUCT_RANKING,
+    RESULT_TABLES,
+    REVIEW_ANALYSIS,
+    Store,
+)
 from plaudit.streaming import counters
 from tests.builders import values
 from tests.comparison import assert_same_rows, run_sql
 
 
+def unscored(store):
+    return analysis.retry_queue(store).drop("weight", "reviewed_at")
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Expects a crash in the n-th write to a table, after its files but before its marker."""
@@ -71,7 +81,7 @@ def test_the_consumer_resumes_after_crashes_in_every_stage(spark, sample, store,
 
     assert_same_rows(overview, run_sql(sample, streams_sql.END_TO_END_STREAM))
     assert_same_rows(store[REVIEW_ANALYSIS].read(), run_sql(sample, streams_sql.STREAM_ANALYSIS))
-    assert_same_rows(analysis.retry_queue(store), run_sql(sample, scoring_sql.UNSCORED_REVIEWS))
+    assert_same_rows(unscored(store), run_sql(sample, scoring_sql.UNSCORED_REVIEWS))
     rejected = store[ingest.REJECTED_MESSAGES].read()
     assert_same_rows(rejected, run_sql(sample, messages_sql.REJECTED_MESSAGES))
 
@@ -88,7 +98,7 @@ def test_a_backfill_completes_after_a_crash_and_equals_the_stream(spark, awkward
     for spec in [*RESULT_TABLES, *logs]:
         assert not store[spec].read().isEmpty()
         assert_same_rows(store[spec].read(), streamed[spec].read())
-    assert_same_rows(analysis.retry_queue(streamed), run_sql(awkward, scoring_sql.UNSCORED_REVIEWS))
+    assert_same_rows(unscored(streamed), run_sql(awkward, scoring_sql.UNSCORED_REVIEWS))
 
 
 def test_a_scheduled_run_completes_the_one_that_died_before_it(spark, awkward, store, crash):
