@@ -109,19 +109,16 @@ class Blocks:
         other columns that it leaves out are null.
         """
         rule, now_micros, arrow_schema = self.rule, self._now_micros, to_arrow_schema(schema)
+        nothing = arrow_schema.empty_table()
 
         def visit_block(key: tuple, parts: pa.Table, block_entries: pa.Table) -> pa.Table:
             product, number = key
             block = _assemble(number.as_py(), parts, rule, now_micros)
-            tables = [arrow_schema.empty_table()]
-            if block.number == 0 or block.stretch.start < block.stretch.stop:
-                states = [(e["threshold"], State(**e["state"])) for e in block_entries.to_pylist()]
-                for columns in visitor(block, states):
-                    count = len(next(iter(columns.values())))
-                    nulls = dict.fromkeys(arrow_schema.names, [None] * count)
-                    filled = {**nulls, "product": pa.repeat(product, count), **columns}
-                    tables.append(pa.table(filled, arrow_schema))
-            return pa.concat_tables(tables)
+            if block.number > 0 and block.stretch.start == block.stretch.stop:
+                return nothing
+            states = [(it["threshold"], State(**it["state"])) for it in block_entries.to_pylist()]
+            batches = [_batch(product, columns, arrow_schema) for columns in visitor(block, states)]
+            return pa.Table.from_batches(batches) if batches else nothing
 
         if entries is None:
             entries = schemas.empty(self._parts.sparkSession, ENTRY)
@@ -228,6 +225,13 @@ def _assemble(number: int, parts: pa.Table, rule: DropRule, now_micros: int | No
     return Block(number, reviews, Stretch(rule, row_points, row_cents, silent, start, stop))
 
 
+def _batch(product: pa.Scalar, columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
+    count = len(next(iter(columns.values())))
+    given = {"product": pa.repeat(product, count), **columns}
+    arrays = [given[it.name] if it.name in given else pa.nulls(count, it.type) for it in schema]
+    return pa.record_batch(arrays, schema=schema)
+
+
 def _packed_columns(block: Block, _: Entries) -> Iterator[dict[str, list]]:
     if not block.is_whole_product:
         stretch = block.stretch

@@ -48,7 +48,7 @@ def trailing_weighted_means(log: DataFrame, rule: DropRule = DropRule()) -> Data
 
 
 def hidden_by_cooldown(alerts: DataFrame) -> DataFrame:
-    """Per alert: the reviews that went unchecked, how many would have alerted, and the worst drop."""
+    """Per alert: the unchecked reviews, how many would have alerted, and the worst drop."""
     drops = F.col("cooldown_drops")
     return alerts.select(
         "product",

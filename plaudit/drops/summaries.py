@@ -23,7 +23,7 @@ from plaudit.functions.text import fill_template, fill_text, words
 from plaudit.models import prompts
 from plaudit.models.inference import Caller, Model, converse
 from plaudit.plans.ordered import in_order, running_max
-from plaudit.plans.shapes import broadcast_if_small, computed_once, first_per_key
+from plaudit.plans.shapes import as_lookup, broadcast_if_small, computed_once, first_per_key
 from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import LONG, STRING
 
@@ -65,13 +65,13 @@ def complaint_terms(
     used = evidence(alerts, log).select(
         *ALERT_KEY, F.explode(F.array_distinct(words("body"))).alias("term")
     )
-    mentions = used.join(negative, "term", "left_semi").groupBy(*ALERT_KEY, "term")
+    mentions = used.join(as_lookup(negative), "term", "left_semi").groupBy(*ALERT_KEY, "term")
     mentions = mentions.agg(F.count("*").cast("int").alias("mentions"))
     place = F.row_number().over(Window.partitionBy(*ALERT_KEY).orderBy(F.desc("mentions"), "term"))
     top = checkpointed(mentions.withColumn("place", place).where(F.col("place") <= per_alert))
     debuts = top.groupBy("product", "term").agg(F.min("alert_seq").alias("debut"))
     is_new = F.col("alert_seq") == F.col("debut")
-    return top.join(debuts, ["product", "term"]).select(
+    return top.join(broadcast_if_small(debuts), ["product", "term"]).select(
         *ALERT_KEY, "place", "term", "mentions", is_new.alias("is_new")
     )
 

@@ -7,7 +7,9 @@ only if it makes up the whole text. Nothing throws: what cannot be read is null.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,17 +24,33 @@ _STANDARD_JSON = {
 
 def parse_object(text: Column, names: Sequence[str]) -> Column:
     """A struct with the named fields as VARIANT if the text is one JSON object, else null."""
-    fields = ", ".join(f"`{name}`: variant" for name in names)
-    return _parse_whole(text, f"struct<{fields}>", f'{{"{names[0]}":', "}", names[0])
+    return _parse_fields(text, dict.fromkeys(names, "variant"))
+
+
+def parse_record(text: Column, types: Mapping[str, str]) -> Column:
+    """A struct with the given fields and SQL types, the first of which must be bigint or string.
+
+    It is null unless the text is one JSON object whose fields are absent, null or of their type.
+    """
+    # The parser itself refuses a mistyped number or boolean, but would make a string of anything.
+    strings = [name for name, sql_type in types.items() if sql_type == "string"]
+
+    def checked(record: Column) -> Column:
+        values = (record[name].cast(sql_type).alias(name) for name, sql_type in types.items())
+        mistyped = (~F.schema_of_variant(record[name]).isin("STRING", "VOID") for name in strings)
+        unusable = reduce(operator.or_, mistyped, record.isNull())
+        return F.when(unusable, None).otherwise(F.struct(*values))
+
+    return _let(_parse_fields(text, {**types, **dict.fromkeys(strings, "variant")}), checked)
 
 
 def parse_array(text: Column) -> Column:
     """An array of VARIANT if the text is one JSON array, else null."""
-    return _parse_whole(text, "array<variant>", "[", "]", 0)
+    return _parse_whole(text, "array<variant>", ("[", "]"), lambda array: F.get(array, 0))
 
 
 def typed(value: Column, sql_type: str) -> Column:
-    """A VARIANT as an SQL value; null if it has another JSON type or is too large for the SQL type."""
+    """A VARIANT as an SQL value; null if it has another JSON type or does not fit the SQL type."""
     return F.when(F.schema_of_variant(value) == _JSON_TYPES[sql_type], value.try_cast(sql_type))
 
 
@@ -57,18 +75,28 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _parse_whole(text: Column, sql_type: str, opening: str, closing: str, slot: str | int) -> Column:
-    """Parse the text as the first of two values, of which the second holds the text's own hash.
+def _parse_fields(text: Column, types: Mapping[str, str]) -> Column:
+    fields = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in types.items())
+    first = next(iter(types))
+    return _parse_whole(text, f"struct<{fields}>", (f'{{"{first}":', "}"), lambda it: it[first])
 
-    The parser stops at the end of a value, but anything after the text's would displace that seal.
-    """
-    seal = F.xxhash64(text)
-    pair = F.concat(F.lit('{"pair":['), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]}}"))
-    parsed = F.from_json(pair, f"pair array<{sql_type}>, corrupt string", _STANDARD_JSON)
 
-    def first_if_sealed(result: Column) -> Column:
-        first, second = F.get(result["pair"], 0), F.get(result["pair"], 1)
-        found = second[slot] if isinstance(slot, str) else F.get(second, slot)
-        return F.when(result["corrupt"].isNull() & (found.try_cast("bigint") == seal), first)
+def _parse_whole(
+    text: Column, sql_type: str, around_seal: tuple[str, str], seal_in: Callable[[Column], Column]
+) -> Column:
+    """Parse the text between two *seals*: values of the same type that hold the text's own hash.
 
-    return _let(parsed, first_if_sealed)
+    The parser ignores whatever follows a value, but here anything more would displace a seal.
+    """
+    digest, (opening, closing) = F.xxhash64(text), around_seal
+    before = F.concat(F.lit(f'{{"row":[{opening}'), digest, F.lit(f"{closing},"))
+    after = F.concat(F.lit(f",{opening}"), digest, F.lit(f"{closing}]}}"))
+    schema = f"row array<{sql_type}>, corrupt string"
+
+    def middle_if_sealed(result: Column) -> Column:
+        first, middle, last = (F.get(result["row"], at) for at in range(3))
+        sealed = [seal_in(seal).try_cast("bigint") == digest for seal in (first, last)]
+        return F.when(reduce(operator.and_, sealed, result["corrupt"].isNull()), middle)
+
+    parsed = F.from_json(F.concat(before, text, after), schema, _STANDARD_JSON)
+    return _let(parsed, middle_if_sealed)

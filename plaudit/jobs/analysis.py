@@ -8,8 +8,8 @@ from pyspark.sql.types import ArrayType
 
 from plaudit import schemas
 from plaudit.jobs.ingest import REASON
+from plaudit.jobs.model_scoring import ask_for_scores
 from plaudit.models.inference import Model
-from plaudit.models.scoring import ask_for_scores
 from plaudit.operators import scoring
 from plaudit.plans.ordered import in_order, running_sum
 from plaudit.plans.shapes import broadcast_if_small, concurrently, spread

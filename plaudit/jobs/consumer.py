@@ -1,9 +1,9 @@
 """The whole consumer: from raw messages to the four result tables.
 
     messages -> decode -+-> reviews
-                        +-> batch, score, weigh -> scored log -+-> review_analysis
-                                                               +-> product_ranking
-                                                               +-> detect, summarise -> product_alerts
+                        +-> score, weigh -> scored log -+-> review_analysis
+                                                        +-> product_ranking
+                                                        +-> detect, summarise -> product_alerts
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ class Consumer:
             self._watch(schemas.empty(self.store.spark, schemas.SCORED_REVIEWS), label, now_micros)
             self.store.mirror(label)
 
-    def analyse(self, reviews: DataFrame, label: str, replies: DataFrame | None = None) -> DataFrame:
+    def analyse(self, reviews: DataFrame, label: str, replies: DataFrame | None) -> DataFrame:
         """Score decoded reviews once, update the analysis table and return the new scored rows."""
         if (self.model is None) == (replies is None):
             raise ValueError("give the consumer either a model or recorded replies")

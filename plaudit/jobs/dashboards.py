@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit import schemas
+from plaudit.folders import Folder
 from plaudit.operators import ranking, reports
 from plaudit.plans.shapes import concurrently
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import LONG, STRING
-from plaudit.sources.files import Folder
+from plaudit.sources.database import Database
 from plaudit.sources.store import RESULT_TABLES, Store
 from plaudit.sources.tables import TableSpec, new_label
 
@@ -22,6 +23,8 @@ PUBLISHED_REPORTS = TableSpec(
     "published_reports", schemas.record(report=STRING, row_count=LONG, location=STRING)
 )
 
+Report = Callable[[], DataFrame]
+
 
 class Tables(NamedTuple):
     """One state of the four result tables."""
@@ -36,8 +39,13 @@ class Tables(NamedTuple):
         """The store's tables as of now; loads that finish during a refresh do not show in them."""
         return cls(*(store[spec].read() for spec in RESULT_TABLES))
 
+    @classmethod
+    def in_database(cls, database: Database) -> Tables:
+        """A database's tables, each scanned once so that all reports see the same rows of it."""
+        return cls(*(materialised(database.read(spec)) for spec in RESULT_TABLES))
+
 
-def all_reports(tables: Tables, products: reports.Products = None) -> dict[str, Callable[[], DataFrame]]:
+def all_reports(tables: Tables, products: reports.Products = None) -> dict[str, Report]:
     """The twenty reports by name. The overview and alert pages always cover every product."""
     reviews, analysis, history, alerts = tables
     newest = checkpointed(ranking.newest_snapshots(history))
@@ -72,16 +80,18 @@ def refresh(store: Store, tables: Tables, products: reports.Products = None) ->
     Returns each ``report`` with the ``row_count`` of its written output. If any report fails, the
     previous refresh stays published.
     """
-    location = f"reports/{new_label()}"
-    written = concurrently(
-        store.spark,
-        [
-            partial(_write_report, store.spark, store.folder, f"{location}/{name}", name, build)
-            for name, build in all_reports(tables, products).items()
-        ],
-    )
-    index = reduce(DataFrame.unionByName, written).coalesce(1)
-    return store[PUBLISHED_REPORTS].replace(index).drop("location")
+    spark, folder, edition = store.spark, Folder(store.spark, store.folder), new_label()
+
+    def write_report(name: str, build: Report) -> tuple[str, int, str]:
+        report, location = build(), f"reports/{edition}/{name}"
+        folder.write(location, report.write.format("parquet"))
+        written = spark.read.schema(report.schema).parquet(folder.child(location))
+        return name, written.count(), location
+
+    builders = all_reports(tables, products).items()
+    entries = concurrently(spark, [partial(write_report, *builder) for builder in builders])
+    index = schemas.literal_rows(spark, PUBLISHED_REPORTS.schema, entries)
+    return store[PUBLISHED_REPORTS].replace(index.coalesce(1)).drop("location")
 
 
 def read_report(store: Store, name: str) -> DataFrame:
@@ -90,13 +100,3 @@ def read_report(store: Store, name: str) -> DataFrame:
     if entry is None:
         raise LookupError(f"no report named {name!r} has been published")
     return store.spark.read.parquet(f"{store.folder}/{entry.location}")
-
-
-def _write_report(
-    spark: SparkSession, root: str, location: str, name: str, build: Callable[[], DataFrame]
-) -> DataFrame:
-    folder, report = Folder(spark, root), build()
-    folder.write(location, report.write.format("parquet"))
-    row_count = spark.read.schema(report.schema).parquet(folder.child(location)).count()
-    entry = {"report": name, "row_count": row_count, "location": location}
-    return spark.sql("SELECT :report AS report, :row_count AS row_count, :location AS location", entry)

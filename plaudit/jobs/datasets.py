@@ -40,10 +40,11 @@ def assemble_dataset(
     Each plan's prompt is stored too, so that a plan left unanswered can be sent again.
     """
     ranges = datasets.id_ranges(datasets.label_quotas(plans))
+    orders = datasets.writing_prompts(ranges, plans, catalogue)
     ordered, readable = concurrently(
         store.spark,
         [
-            lambda: store[WRITING_PROMPTS].replace(datasets.writing_prompts(ranges, plans, catalogue)),
+            lambda: store[WRITING_PROMPTS].replace(orders),
             lambda: materialised(datasets.first_readable_replies(replies)),
         ],
     )

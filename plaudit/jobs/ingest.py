@@ -13,7 +13,7 @@ from plaudit.jobs.schedule import due_loads
 from plaudit.operators import messages
 from plaudit.plans.shared_storage import materialised
 from plaudit.schemas import STRING
-from plaudit.sources.store import REVIEW_ANALYSIS, REVIEWS, Store
+from plaudit.sources.store import REVIEWS, REVIEW_ANALYSIS, Store
 from plaudit.sources.tables import TableSpec
 
 REASON = schemas.record(reason=STRING)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -53,9 +53,7 @@ def score_reviews(
     Product and score are null unless the status is ``accepted``. The replies are kept in the
     store under the label, so neither reading the result nor running again calls the model.
     """
-    buckets = math.ceil(reviews.count() / (batching.reviews_per_request * REQUESTS_PER_BUCKET))
-    bucketed = reviews.withColumn("bucket", F.pmod(F.xxhash64("review_id"), F.lit(max(1, buckets))))
-    requests = scoring.build_requests(bucketed, batching, template, ["bucket"], "review_id")
+    requests = _requests(reviews, batching, template)
     asked = ask_for_scores(requests.select("call_id", "review_ids", "prompt"), catalogue, model)
     calls = scoring.unwrap(store[SCORING_CALLS].append(asked, label))
 
@@ -73,3 +71,12 @@ def score_reviews(
         F.when(accepted, F.col("sentiment_score")).alias("sentiment_score"),
         F.coalesce("status", "unanswered").alias("status"),
     )
+
+
+def _requests(reviews: DataFrame, batching: Batching, template: str) -> DataFrame:
+    """Stored reviews have unique ids, whose hashes share them evenly among small buckets."""
+    buckets = math.ceil(reviews.count() / (batching.reviews_per_request * REQUESTS_PER_BUCKET))
+    bucketed = reviews.withColumn("bucket", F.pmod(F.xxhash64("review_id"), F.lit(max(1, buckets))))
+    position = F.row_number().over(Window.partitionBy("bucket").orderBy("review_id"))
+    numbered = bucketed.withColumns({"position": position, "call_id": F.col("review_id")})
+    return scoring.pack_requests(numbered, "bucket", batching, template)

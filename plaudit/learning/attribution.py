@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from plaudit import schemas
 from plaudit.functions.text import phrase_at, words
-from plaudit.plans.shapes import broadcast_if_small
+from plaudit.plans.shapes import as_lookup, broadcast_if_small
 from plaudit.plans.shared_storage import materialised
 from plaudit.schemas import DOUBLE, STRING
 
 LONGEST_PHRASE = 4
 MIN_REVIEWS = 2
-# A word can open a name if it closes this much of the gap from a product's usual share to certainty.
+# A word can open a name if it closes this much of the gap from a product's usual share to 1.
 MIN_PULL = 0.15
 # Every phrase is taken to have this many unseen counter-examples, which discounts rare ones.
 DOUBT = 3
@@ -44,7 +44,7 @@ def predict_products(reviews: DataFrame, path: str) -> DataFrame:
     kept = [name for name in reviews.columns if name != "body"]
     texts = reviews.withColumn("words", words("body"))
     found = _phrases(texts, rules.select("first_word").distinct(), kept)
-    matched = found.join(rules, ["first_word", "phrase"], "left")
+    matched = found.join(as_lookup(rules), ["first_word", "phrase"], "left")
     best = F.max(F.struct("reliability", "predicted"))["predicted"]
     return matched.groupBy(*kept).agg(best.alias("predicted"))
 
@@ -71,8 +71,9 @@ def _top_product(uses: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _phrases(texts: DataFrame, name_words: DataFrame, kept: list[str]) -> DataFrame:
-    """The phrases that open with a name word. Every text keeps at least a row with a null phrase."""
-    positions = texts.select(*kept, "words", F.posexplode_outer("words").alias("start", "first_word"))
+    """The phrases that open with a name word. A text without any keeps a row with a null."""
+    each_word = F.posexplode_outer("words").alias("start", "first_word")
+    positions = texts.select(*kept, "words", each_word)
     ahead = positions.withColumn("words", F.slice("words", F.col("start") + 1, LONGEST_PHRASE))
     openers = broadcast_if_small(name_words.withColumn("opens", F.lit(True)))
     opened = ahead.join(openers, "first_word", "left")

@@ -21,23 +21,33 @@ from plaudit.schemas import SENTIMENTS
 FEATURES = 2**16
 
 
+def with_features(reviews: DataFrame) -> DataFrame:
+    """Replace ``body`` by the ``features`` that the other functions here read.
+
+    This is the costly step, and training reads its input several times, so checkpoint the result.
+    """
+    following = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", following, lambda first, second: F.concat_ws(" ", first, second))
+    tokenised = computed_once(reviews, words=words("body"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    hashed = hashing.transform(tokenised.withColumn("terms", F.concat("words", pairs)))
+    return hashed.drop("body", "words", "terms")
+
+
 def train_labeller(reviews: DataFrame, path: str) -> None:
     """Fit naive Bayes, in one pass, to the reviews with a known ``sentiment`` and save it."""
-    known = reviews.select("body", "sentiment").where(F.col("sentiment").isin(*SENTIMENTS))
+    known = reviews.where(F.col("sentiment").isin(*SENTIMENTS))
     # One blank text per label smooths the priors, and keeps a label without examples in the model.
-    blanks = reviews.sparkSession.range(1).select(
-        F.lit("").alias("body"), F.explode(F.lit(list(SENTIMENTS))).alias("sentiment")
-    )
+    examples = _with_blanks(known, "sentiment", list(SENTIMENTS))
     label = F.array_position(F.lit(list(SENTIMENTS)), F.col("sentiment")) - 1
-    examples = _with_features(known.unionByName(blanks)).withColumn("label", label)
-    NaiveBayes(smoothing=0.3).fit(examples).save(path)
+    NaiveBayes(smoothing=0.3).fit(examples.withColumn("label", label)).save(path)
 
 
 def predict_labels(reviews: DataFrame, path: str) -> DataFrame:
-    """Add the saved labeller's ``predicted`` label and its ``confidence``."""
-    predicted = NaiveBayesModel.load(path).transform(_with_features(reviews))
+    """Replace ``features`` by the saved labeller's ``predicted`` label and its ``confidence``."""
+    predicted = NaiveBayesModel.load(path).transform(reviews)
     return predicted.select(
-        *reviews.columns,
+        *reviews.drop("features").columns,
         F.get(F.lit(list(SENTIMENTS)), F.col("prediction").cast("int")).alias("predicted"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
@@ -47,24 +57,20 @@ def train_scorer(analysis: DataFrame, path: str, iterations: int = 15) -> None:
     """Fit a ridge regression to the scores that are in range and save it."""
     in_range = analysis.where(F.col("sentiment_score").between(LOWEST_SCORE, HIGHEST_SCORE))
     # A blank text at each end of the scale makes the fit well defined without varied examples.
-    anchors = analysis.sparkSession.range(1).select(
-        F.lit("").alias("body"), F.explode(F.lit([LOWEST_SCORE, HIGHEST_SCORE])).alias("sentiment_score")
-    )
-    examples = _with_features(in_range.select(*anchors.columns).unionByName(anchors))
+    examples = _with_blanks(in_range, "sentiment_score", [LOWEST_SCORE, HIGHEST_SCORE])
     ridge = LinearRegression(labelCol="sentiment_score", solver="l-bfgs", regParam=10.0)
     ridge.setMaxIter(iterations).fit(examples).save(path)
 
 
 def predict_scores(reviews: DataFrame, path: str) -> DataFrame:
-    """Add the saved scorer's ``predicted_score``."""
-    predicted = LinearRegressionModel.load(path).transform(_with_features(reviews))
+    """Replace ``features`` by the saved scorer's ``predicted_score``."""
+    predicted = LinearRegressionModel.load(path).transform(reviews)
     score = clamped_score(F.floor(F.col("prediction") + 0.5))
-    return predicted.select(*reviews.columns, score.alias("predicted_score"))
+    return predicted.select(*reviews.drop("features").columns, score.alias("predicted_score"))
 
 
-def _with_features(reviews: DataFrame) -> DataFrame:
-    following = F.slice("_words", 2, F.size("_words"))
-    pairs = F.zip_with("_words", following, lambda first, second: F.concat_ws(" ", first, second))
-    terms = computed_once(reviews, _words=words("body")).withColumn("_terms", F.concat("_words", pairs))
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(terms)
+def _with_blanks(examples: DataFrame, target: str, values: list) -> DataFrame:
+    blanks = examples.sparkSession.range(1, numPartitions=1).select(
+        F.lit("").alias("body"), F.explode(F.lit(values)).alias(target)
+    )
+    return examples.select(target, "features").unionByName(with_features(blanks))

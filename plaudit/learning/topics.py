@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import words
-from plaudit.plans.shared_storage import materialised
+from plaudit.plans.shared_storage import checkpointed, materialised
 
 FEATURES_PER_WORD = 4
 MIN_FEATURES, MAX_FEATURES = 2**12, 2**18
@@ -26,7 +26,11 @@ class Topics(NamedTuple):
 
 
 def find_topics(
-    reviews: DataFrame, count: int = 12, telling_words: int = 10, iterations: int = 15, seed: int = 0
+    reviews: DataFrame,
+    count: int = 12,
+    telling_words: int = 10,
+    iterations: int = 15,
+    seed: int = 0,
 ) -> Topics:
     """Replace each review's ``body`` by a ``topic`` from 1 to ``count``, and describe the topics.
 
@@ -36,15 +40,18 @@ def find_topics(
     kept = [name for name in reviews.columns if name != "body"]
     texts = materialised(reviews.select(*kept, F.array_distinct(words("body")).alias("words")))
     total = texts.count()
-    usage = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("used"))
+    uses = texts.select(F.explode("words").alias("word"))
+    usage = checkpointed(uses.groupBy("word").agg(F.count("*").alias("used")))
     vocabulary, universal = usage.agg(F.count("*"), F.count_if(F.col("used") == total)).first()
 
     distinctive = F.size("words") > universal
     assigned = texts.where(~distinctive).withColumn("topic", F.lit(None).cast("int"))
     if vocabulary > universal:
-        vectors = _with_vectors(texts, total, vocabulary).where(distinctive)
-        clusters = KMeans(k=count, distanceMeasure="cosine", maxIter=iterations, seed=seed).fit(vectors)
-        clustered = clusters.transform(vectors).withColumn("topic", F.col("prediction") + 1)
+        weighted = _with_vectors(texts, total, vocabulary).where(distinctive)
+        vectors = checkpointed(weighted.drop("present"))
+        k_means = KMeans(k=count, distanceMeasure="cosine", maxIter=iterations, seed=seed)
+        clustered = k_means.fit(vectors).transform(vectors)
+        clustered = clustered.withColumn("topic", F.col("prediction") + 1)
         assigned = assigned.unionByName(clustered.select(*assigned.columns))
     return Topics(assigned.drop("words"), _describe(assigned, usage, total, telling_words))
 
@@ -64,7 +71,8 @@ def _describe(assigned: DataFrame, usage: DataFrame, total: int, telling_words:
     """Each topic's size, and the words that are both common in it and rare outside it."""
     members = assigned.where(F.isnotnull("topic"))
     sizes = members.groupBy("topic").agg(F.count("*").alias("reviews"))
-    counts = members.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    uses = members.select("topic", F.explode("words").alias("word"))
+    counts = uses.groupBy("topic", "word").count()
     share = F.col("count") / F.col("reviews")
     scored = counts.join(sizes, "topic").join(usage, "word")
     scored = scored.withColumn("telling", share * F.log(share * total / F.col("used")))

@@ -16,7 +16,9 @@ from typing import Any
 from plaudit.models.inference import Model, Request
 from plaudit.settings import CallLimits
 
-_PRAISE = frozenset("brilliant excellent fun good gorgeous great love polished satisfying superb".split())
+_PRAISE = frozenset(
+    "brilliant excellent fun good gorgeous great love polished satisfying superb".split()
+)
 _BLAME = frozenset("awful bland broken bugs clunky crashes dull frustrating greedy refund".split())
 
 _ASPECTS = ("story", "combat", "soundtrack", "matchmaking", "level design", "tutorial", "endgame")
@@ -75,14 +77,16 @@ class KeywordScorer:
 
     def _first_code(self, words: list[str]) -> str | None:
         starts = (at for at, word in enumerate(words) if word in self._openings)
-        phrases = ("_".join(words[at : at + n]) for at in starts for n in range(self._longest, 0, -1))
+        lengths = range(self._longest, 0, -1)
+        phrases = ("_".join(words[at : at + length]) for at in starts for length in lengths)
         return next((phrase for phrase in phrases if phrase in self._codes), None)
 
 
 async def keyword_summary(request: Request) -> str:
     """Names the complaint keywords that most reviews use, and which of them are new."""
     earlier = set(_plain_words(re.search(r"<earlier_summary>(.*?)</", request.prompt, re.S)[1]))
-    used = Counter(word for body in _data(request) for word in _BLAME.intersection(_plain_words(body)))
+    texts = map(_plain_words, _data(request))
+    used = Counter(word for words in texts for word in _BLAME.intersection(words))
     top = sorted(used, key=lambda word: (-used[word], word))[:3]
     new = [word for word in top if word not in earlier]
     complaint = f"Complaints centre on: {', '.join(top)}." if top else "No complaint stands out."

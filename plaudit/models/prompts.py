@@ -36,7 +36,7 @@ Answer with one object per review, holding its "id", the ordered "product" and "
 the text as "body".
 Each text names the game the way a player would, in varying spellings, and never its makers. Mix \
 sloppy, emotional, analytical, blunt, rambling and second-hand voices, and give about three in \
-ten some typos. Unless an order has a "cause", which its reviews must all blame, keep criticism mild.
+ten some typos. Unless an order has a "cause", which its reviews all blame, keep criticism mild.
 {DISTRIBUTION}"""
 
 DROP_CAUSE = "a recent update that brought crashes, bugs and paid advantages"
@@ -66,4 +66,5 @@ WRITING_REPLY = {
 def scoring_reply(products: Sequence[str] | None) -> JsonSchema:
     """The scoring schema; it tells the model the product codes, if they are given."""
     product = _STRING if products is None else {**_STRING, "enum": list(products)}
-    return {"type": "array", "items": _object(id=_INTEGER, product=product, sentimentScore=_INTEGER)}
+    entry = _object(id=_INTEGER, product=product, sentimentScore=_INTEGER)
+    return {"type": "array", "items": entry}

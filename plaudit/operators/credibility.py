@@ -85,7 +85,8 @@ def consensus_weights(reviews: DataFrame, analysis: DataFrame, iterations: int =
         F.lit(1.0).alias("weight"),
     )
     of_product, of_class = Window.partitionBy("product"), Window.partitionBy(*CLASS)
-    consensus = F.sum(weight * count * mean).over(of_product) / F.sum(weight * count).over(of_product)
+    voice = weight * count
+    consensus = F.sum(voice * mean).over(of_product) / F.sum(voice).over(of_product)
     squared_error = count * (F.col("variance") + (mean - F.col("consensus")) ** 2)
     error = F.sum(squared_error).over(of_class) / F.sum(count).over(of_class)
     for _ in range(iterations):

@@ -106,7 +106,8 @@ def writing_prompts(
     keys = [name for name in ("plan_id", "request_no") if name in ranges.columns]
     negative_pcts = F.col("mixes.negative_pct")
     most_negative = F.array_position(negative_pcts, F.array_max(negative_pcts))
-    drops = plans.select("plan_id", F.when(F.col("stage") == DROP_STAGE, most_negative).alias("dropped"))
+    dropped = F.when(F.col("stage") == DROP_STAGE, most_negative)
+    drops = plans.select("plan_id", dropped.alias("dropped"))
     blames_update = (F.col("mix_no") == F.col("dropped")) & (F.col("sentiment") == "NEGATIVE")
     order = F.struct(
         "first_id",
@@ -215,8 +216,8 @@ def _mixes(plans: DataFrame) -> DataFrame:
     mixes = complete.withColumn("mix_count", F.size("mixes")).select(
         "plan_id", "review_count", "mix_count", F.posexplode("mixes").alias("index", "mix")
     )
-    size = F.call_function("div", F.col("review_count"), F.col("mix_count"))
-    return mixes.select("plan_id", (F.col("index") + 1).alias("mix_no"), size.alias("size"), "mix.*")
+    size = F.call_function("div", F.col("review_count"), F.col("mix_count")).alias("size")
+    return mixes.select("plan_id", (F.col("index") + 1).alias("mix_no"), size, "mix.*")
 
 
 def _not_negative(value: Column) -> Column:

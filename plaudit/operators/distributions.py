@@ -1,6 +1,6 @@
 """Quantiles, distinct counts and frequent phrases of the scored reviews.
 
-The estimates use mergeable sketches: each task sends one small sketch per group instead of its rows.
+The estimates use mergeable sketches: a task sends one small sketch per group instead of its rows.
 """
 
 from __future__ import annotations

@@ -48,20 +48,16 @@ def decode(messages: DataFrame, catalogue: DataFrame) -> DataFrame:
     The reason is the first that applies of ``malformed`` (no JSON object, or a field of the wrong
     type or range), ``missing_field``, ``unknown_product`` and ``unknown_sentiment``.
     """
-    json, names = F.col("_json"), [name for _, name, _ in WIRE_FIELDS]
-    parsed = computed_once(
-        spread(messages), _json=strict_json.parse_object(F.col("payload"), names)
+    types = {name: sql_type for _, name, sql_type in WIRE_FIELDS}
+    record = strict_json.parse_record(F.col("payload"), types)
+    fields = computed_once(spread(messages), _json=record).withColumns(
+        {column: F.col(f"_json.{name}") for column, name, _ in WIRE_FIELDS}
     )
-    typed = {column: strict_json.typed(json[name], kind) for column, name, kind in WIRE_FIELDS}
-    fields = computed_once(parsed, **typed)
 
-    mistyped = [
-        F.isnull(column) & strict_json.is_given(json[name]) for column, name, _ in WIRE_FIELDS
-    ]
     missing = [F.isnull(column) for column, _, _ in WIRE_FIELDS if column not in WIRE_DEFAULTS]
     possible_time = F.col("reviewed_at").between(0, LAST_MILLI_OF_YEAR_9999)
     reason = (
-        F.when(reduce(operator.or_, mistyped, json.isNull() | ~possible_time), "malformed")
+        F.when(F.isnull("_json") | ~possible_time, "malformed")
         .when(reduce(operator.or_, missing), "missing_field")
         .when(~F.col("catalogued"), "unknown_product")
         .when(~F.col("sentiment").isin(*schemas.SENTIMENTS), "unknown_sentiment")

@@ -16,7 +16,7 @@ from plaudit.functions.text import fill_template
 from plaudit.models.prompts import SCORING_PROMPT
 from plaudit.operators.messages import flag_catalogued
 from plaudit.plans.ordered import in_order, running_count
-from plaudit.plans.shapes import computed_once, first_per_key, spread
+from plaudit.plans.shapes import broadcast_if_small, computed_once, first_per_key, spread
 from plaudit.settings import Batching, Credibility
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 100
@@ -40,29 +40,32 @@ def credibility_weight(credibility: Credibility = Credibility()) -> Column:
 
 
 def build_requests(
-    reviews: DataFrame,
-    batching: Batching = Batching(),
-    template: str = SCORING_PROMPT,
-    batch_by: Sequence[str] = ("window_start",),
-    order: str = "msg_offset",
+    batched: DataFrame, batching: Batching = Batching(), template: str = SCORING_PROMPT
 ) -> DataFrame:
-    """Cut each batch of reviews, in order, into numbered requests of limited size.
+    """Cut each window's reviews, in order of arrival, into numbered requests of limited size.
+
+    A request's ``call_id`` is the offset of its first review.
+    """
+    shown = batched.select(F.col("msg_offset").alias("call_id"), *REVIEW_IN_WINDOW, "body")
+    numbered = in_order(shown, ["window_start"], ["call_id"], position=running_count())
+    return pack_requests(numbered, "window_start", batching, template)
+
+
+def pack_requests(numbered: DataFrame, batch: str, batching: Batching, template: str) -> DataFrame:
+    """Group reviews by their ``position`` in a batch; each request takes its least ``call_id``.
 
     The payload holds only ids and texts, so the model never sees a submitted label or product.
-    It replaces ``{REVIEWS}`` in the template to give the prompt. A request's ``call_id`` is the
-    ``order`` value of its first review.
+    It replaces ``{REVIEWS}`` in the template to give the prompt.
     """
-    shown = reviews.select(*dict.fromkeys([*batch_by, order, "review_id", "body"]))
-    numbered = in_order(shown, batch_by, [order], position=running_count())
     request_no = floor_div(F.col("position") - 1, batching.reviews_per_request) + 1
     member = F.struct("position", F.struct(F.col("review_id").alias("id"), "body").alias("review"))
-    requests = numbered.groupBy(*batch_by, request_no.alias("request_no")).agg(
-        F.min(order).alias("call_id"),
+    requests = numbered.groupBy(batch, request_no.alias("request_no")).agg(
+        F.min("call_id").alias("call_id"),
         F.sort_array(F.collect_list(member))["review"].alias("reviews"),
     )
     return requests.select(
         "call_id",
-        *batch_by,
+        batch,
         "request_no",
         F.col("reviews")["id"].alias("review_ids"),
         F.to_json("reviews").alias("payload"),
@@ -143,7 +146,8 @@ def match_answers(reply_entries: DataFrame, sent: DataFrame, catalogue: DataFram
 
 def answered_windows(unwrapped: DataFrame) -> DataFrame:
     """The batches that have a readable reply, even an empty one."""
-    return unwrapped.where(F.isnotnull("elements")).select("window_start").distinct()
+    readable = unwrapped.where(F.isnotnull("elements"))
+    return broadcast_if_small(readable.select("window_start").distinct())
 
 
 def outcomes(sent: DataFrame, answers: DataFrame, answered: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.sources.files import Folder, ScratchFolder
+from plaudit.folders import Folder, ScratchFolder
 
 _SCRATCH_PROPERTY = "plaudit.scratchFolder"
 

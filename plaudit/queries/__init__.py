@@ -1,5 +1,37 @@
 """Ready-made jobs over an archive folder, each callable as ``job(spark, folder)``.
 
-A job that writes tables takes an ``output`` folder and otherwise uses a new one in shared storage.
-The ``*_sql`` modules state the same results in DuckDB SQL; the tests compare the two.
+A job that writes tables takes an ``output`` folder; without one, its tables last only as long as
+the application. The ``*_sql`` modules state the same results in DuckDB SQL, and the tests compare
+the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from plaudit.queries import (
+    audits,
+    datasets,
+    drops,
+    learning,
+    messages,
+    rankings,
+    reports,
+    scoring,
+    streams,
+)
+
+_MODULES = (messages, scoring, rankings, drops, reports, audits, datasets, learning, streams)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made job."""
+    return {
+        name: job
+        for module in _MODULES
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }

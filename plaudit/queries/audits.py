@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.operators import audits, credibility, distributions
-from plaudit.queries.rankings import load_analysis
+from plaudit.queries.inputs import load_analysis
 from plaudit.sources.archive import load, load_scored_log
 
 

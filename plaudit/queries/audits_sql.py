@@ -1,6 +1,15 @@
 """The exact results of ``plaudit.queries.audits`` in DuckDB SQL."""
 
-from plaudit.queries.common_sql import ANALYSIS, LOG, WEIGHTED_SCORE, place, r2, ratio, statement, words
+from plaudit.queries.common_sql import (
+    ANALYSIS,
+    LOG,
+    WEIGHTED_SCORE,
+    place,
+    r2,
+    ratio,
+    statement,
+    words,
+)
 
 LABEL_SCORE_AGREEMENT = statement(
     LOG,

@@ -84,9 +84,9 @@ REVIEW_COLUMNS = (
     "review_id, product, sentiment, body, reviewer_reputation, verified_purchase, reviewed_at"
 )
 ANALYSIS_COLUMNS = "review_id, product, sentiment_score, body, weight, reviewed_at"
-ALERT_COLUMNS = (
-    "product, alert_seq, seq, previous_average, current_average, drop_percentage, severity, alerted_at"
-)
+ALERT_COLUMNS = """
+    product, alert_seq, seq, previous_average, current_average, drop_percentage, severity,
+    alerted_at"""
 
 DECODED = f"""
 message_fields AS (

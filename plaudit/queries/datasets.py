@@ -26,12 +26,16 @@ def labelled_dataset_job(
     spark: SparkSession, folder: str, output: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Turn plans and recorded replies into a shuffled, renumbered dataset of labelled texts."""
-    tables = (load(spark, folder, name) for name in ("dataset_plans", "dataset_replies", "products"))
-    return assemble_dataset(Store(spark, output), *tables, seed)
+    plans, replies = load(spark, folder, "dataset_plans"), load(spark, folder, "dataset_replies")
+    catalogue = load(spark, folder, "products")
+    return assemble_dataset(Store(spark, output), plans, replies, catalogue, seed)
 
 
 def generate_labelled_text(
-    spark: SparkSession, folder: str, output: str | None = None, model: Model = offline.WRITING_MODEL
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    model: Model = offline.WRITING_MODEL,
 ) -> DataFrame:
     """Have a model, by default a template stand-in, write a review for every id of every plan."""
     plans, catalogue = load(spark, folder, "dataset_plans"), load(spark, folder, "products")
@@ -41,4 +45,5 @@ def generate_labelled_text(
 def label_mix_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How well the writing model kept to the ordered products, labels and id ranges."""
     replies = datasets.first_readable_replies(load(spark, folder, "dataset_replies"))
-    return datasets.audit_deliveries(quota_id_ranges(spark, folder), datasets.written_texts(replies))
+    texts = datasets.written_texts(replies)
+    return datasets.audit_deliveries(quota_id_ranges(spark, folder), texts)

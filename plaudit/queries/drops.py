@@ -34,7 +34,9 @@ def warmup_baseline(spark: SparkSession, folder: str, rule: DropRule = DropRule(
     return explain.warmup_baselines(load_scored_log(spark, folder), rule)
 
 
-def trailing_weighted_mean(spark: SparkSession, folder: str, rule: DropRule = DropRule()) -> DataFrame:
+def trailing_weighted_mean(
+    spark: SparkSession, folder: str, rule: DropRule = DropRule()
+) -> DataFrame:
     """The weighted mean of each product's latest reviews, as the detector sees it."""
     return explain.trailing_weighted_means(load_scored_log(spark, folder), rule)
 
@@ -62,7 +64,9 @@ def threshold_sweep(spark: SparkSession, folder: str, rule: DropRule = DropRule(
     return tuning.sweep_thresholds(load_scored_log(spark, folder), rule=rule)
 
 
-def threshold_calibration(spark: SparkSession, folder: str, rule: DropRule = DropRule()) -> DataFrame:
+def threshold_calibration(
+    spark: SparkSession, folder: str, rule: DropRule = DropRule()
+) -> DataFrame:
     """Search per product for a threshold that allows about one alert in 200 reviews."""
     return tuning.calibrate_thresholds(load_scored_log(spark, folder), rule=rule)
 
@@ -82,7 +86,7 @@ def complaint_summary(
     """Have a model, by default a keyword stand-in, summarise the complaints behind each alert."""
     summarised = summaries.ModelSummaries(model)(_alerts_with_bodies(spark, folder))
     return summarised.select(
-        "product", "alert_seq", "severity", "alerted_at", "previous_summary", "summary", "summarised"
+        *summaries.ALERT_KEY, "severity", "alerted_at", "previous_summary", "summary", "summarised"
     )
 
 

@@ -158,7 +158,10 @@ THRESHOLD_CALIBRATION = statement(
     LOG,
     NUMBERED,
     checks("[step * 100 / 256 FOR step IN range(1, 257)]"),
-    "counts AS MATERIALIZED (SELECT threshold, product, count(*) AS raised FROM alerts GROUP BY ALL)",
+    """
+    counts AS MATERIALIZED (
+        SELECT threshold, product, count(*) AS raised FROM alerts GROUP BY ALL
+    )""",
     """
     bisection AS (
         SELECT product, count(*) AS reviews, (count(*) + 199) // 200 AS budget,

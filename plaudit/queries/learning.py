@@ -14,8 +14,8 @@ from plaudit import schemas
 from plaudit.learning import attribution, sentiment, topics
 from plaudit.operators import audits
 from plaudit.plans.shapes import spread
-from plaudit.plans.shared_storage import materialised
-from plaudit.queries.rankings import load_analysis
+from plaudit.plans.shared_storage import checkpointed
+from plaudit.queries.inputs import load_analysis
 from plaudit.schemas import INT, LONG, STRING
 from plaudit.sources.archive import load
 from plaudit.sources.store import Store
@@ -28,20 +28,26 @@ COMPLAINT_TOPICS = TableSpec(
 )
 
 
-def learned_sentiment_label(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def learned_sentiment_label(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Train a classifier on the submitted labels, and label every review from its text."""
-    reviews = _with_held_out(spread(load(spark, folder, "reviews")), "sentiment")
+    texts = _with_held_out(spread(load(spark, folder, "reviews")), "sentiment")
+    reviews = checkpointed(sentiment.with_features(texts))
     path = _new_model_path(spark, output, "labeller")
     sentiment.train_labeller(_training_rows(reviews), path)
-    return sentiment.predict_labels(reviews, path).drop("body")
+    return sentiment.predict_labels(reviews, path)
 
 
-def learned_sentiment_score(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def learned_sentiment_score(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Train a cheap scorer that imitates the hosted model, and score every analysed review."""
-    reviews = materialised(_with_held_out(load_analysis(spark, folder), "sentiment_score"))
+    texts = _with_held_out(load_analysis(spark, folder), "sentiment_score")
+    reviews = checkpointed(sentiment.with_features(texts))
     path = _new_model_path(spark, output, "scorer")
     sentiment.train_scorer(_training_rows(reviews), path)
-    return sentiment.predict_scores(reviews, path).drop("body")
+    return sentiment.predict_scores(reviews, path)
 
 
 def learned_product_attribution(

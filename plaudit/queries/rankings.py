@@ -9,14 +9,11 @@ from plaudit.functions.times import utc_date
 from plaudit.jobs.history import extend_ranking_through
 from plaudit.jobs.schedule import range_ends
 from plaudit.operators import ranking
+from plaudit.queries.inputs import load_analysis
 from plaudit.sources.archive import load, load_scored_log
 from plaudit.sources.store import PRODUCT_RANKING, Store
 
 
-def load_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.current_analysis(load_scored_log(spark, folder))
-
-
 def running_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's running count, sums, plain and weighted score after every scored review."""
     return ranking.ranking_history(load_scored_log(spark, folder))

@@ -10,25 +10,10 @@ from pyspark.sql import functions as F
 from plaudit.jobs import dashboards
 from plaudit.operators import ranking, reports, trends
 from plaudit.operators.reports import Products
-from plaudit.plans.shapes import concurrently
-from plaudit.queries.rankings import latest_ranking, load_analysis
+from plaudit.queries.inputs import load_alerts, load_analysis, load_result_tables
+from plaudit.queries.rankings import latest_ranking
 from plaudit.sources.archive import load, load_scored_log
-from plaudit.sources.store import PRODUCT_ALERTS, PRODUCT_RANKING, REVIEW_ANALYSIS, Store
-
-
-def load_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.current_alerts(load(spark, folder, "alert_events"))
-
-
-def load_result_tables(spark: SparkSession, folder: str) -> dashboards.Tables:
-    """The four result tables that the archive amounts to, each computed once."""
-    scratch, log = Store(spark), load_scored_log(spark, folder)
-    derived = [
-        lambda: scratch[REVIEW_ANALYSIS].replace(ranking.current_analysis(log)),
-        lambda: scratch[PRODUCT_RANKING].replace(ranking.ranking_history(log)),
-        lambda: scratch[PRODUCT_ALERTS].replace(load_alerts(spark, folder)),
-    ]
-    return dashboards.Tables(load(spark, folder, "reviews"), *concurrently(spark, derived))
+from plaudit.sources.store import Store
 
 
 def dashboard_refresh(
@@ -126,7 +111,9 @@ def recent_scores(
     return trends.scores_between(reports.only(load_analysis(spark, folder), products), since, until)
 
 
-def weighted_vs_unweighted(spark: SparkSession, folder: str, products: Products = None) -> DataFrame:
+def weighted_vs_unweighted(
+    spark: SparkSession, folder: str, products: Products = None
+) -> DataFrame:
     """Each product's plain mean score beside its credibility-weighted mean."""
     return reports.weighted_vs_unweighted(load_analysis(spark, folder), products)
 
@@ -142,7 +129,9 @@ def reputation_vs_score(spark: SparkSession, folder: str, products: Products = N
     return reports.reputation_vs_score(reviews, load_analysis(spark, folder), products)
 
 
-def highest_weight_reviews(spark: SparkSession, folder: str, products: Products = None) -> DataFrame:
+def highest_weight_reviews(
+    spark: SparkSession, folder: str, products: Products = None
+) -> DataFrame:
     """The fifteen most credible reviews."""
     return reports.top_reviews_of_log(load_scored_log(spark, folder), reports.HEAVIEST, products)
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from plaudit import schemas
 from plaudit.jobs import analysis
+from plaudit.jobs.model_scoring import score_reviews
 from plaudit.models import offline, prompts
 from plaudit.models.inference import REPLY, Model, answer_field, infer
-from plaudit.models.scoring import score_reviews
 from plaudit.operators import dictionary, messages, scoring
 from plaudit.plans.shapes import spread
 from plaudit.plans.shared_storage import checkpointed
-from plaudit.queries.messages import valid_reviews
+from plaudit.queries.inputs import valid_reviews
 from plaudit.settings import Batching
 from plaudit.sources.archive import load
 from plaudit.sources.store import Store
@@ -47,7 +47,7 @@ def parse_replies(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def enrich_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Match each answer to its review in the same batch, add text, time and weight, and judge it."""
+    """Match each answer to the review in its batch, add text, time and weight, and judge it."""
     sent = scoring.sent_reviews(messages.in_windows(valid_reviews(spark, folder)))
     entries = scoring.entries(scoring.unwrap(load(spark, folder, "scoring_replies")))
     answers = scoring.match_answers(entries, sent, load(spark, folder, "products"))
@@ -57,7 +57,7 @@ def enrich_scores(spark: SparkSession, folder: str) -> DataFrame:
 def unscored_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the reviews that the model lost, with the cause, as a queue for scoring again."""
     sent = scoring.sent_reviews(messages.in_windows(valid_reviews(spark, folder)))
-    unwrapped = scoring.unwrap(load(spark, folder, "scoring_replies"))
+    unwrapped = checkpointed(scoring.unwrap(load(spark, folder, "scoring_replies")))
     judged = scoring.judge_entries(scoring.entries(unwrapped), load(spark, folder, "products"))
     lost = scoring.unscored(sent, judged, scoring.answered_windows(unwrapped))
     return Store(spark, output)[analysis.RETRY_QUEUE].replace(lost).drop("weight", "reviewed_at")
@@ -78,7 +78,10 @@ def model_inference(
 
 
 def hosted_model_scoring(
-    spark: SparkSession, folder: str, output: str | None = None, model: Model = offline.SCORING_MODEL
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    model: Model = offline.SCORING_MODEL,
 ) -> DataFrame:
     """Have a model, by default a keyword stand-in, score every review and name its product."""
     reviews, catalogue = load(spark, folder, "reviews"), load(spark, folder, "products")
@@ -93,4 +96,5 @@ def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_product(spark: SparkSession, folder: str) -> DataFrame:
     """Work out from its text alone which catalogue product each review is about."""
-    return dictionary.attribute_by_name(load(spark, folder, "reviews"), load(spark, folder, "products"))
+    catalogue = load(spark, folder, "products")
+    return dictionary.attribute_by_name(load(spark, folder, "reviews"), catalogue)

@@ -37,7 +37,8 @@ SCORE_SENTIMENT = statement(
     f"""
     found AS (
         SELECT review_id, count(*) AS n, sum(polarity) AS total
-        FROM (SELECT review_id, unnest({words("body")}) AS word FROM reviews) JOIN terms USING (word)
+        FROM (SELECT review_id, unnest({words("body")}) AS word FROM reviews)
+        JOIN terms USING (word)
         GROUP BY ALL
     )""",
     """

@@ -7,6 +7,7 @@ them. Each function returns what the job has stored at the end. Where a function
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
@@ -14,19 +15,20 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.drops.detector import ALERT_COLUMNS
 from plaudit.drops.summaries import ModelSummaries, RecordedSummaries
-from plaudit.jobs import alerting, history, overview
+from plaudit.jobs import alerting, analysis, history, overview
 from plaudit.jobs.consumer import Consumer
 from plaudit.models import offline
 from plaudit.models.inference import Model
 from plaudit.operators import messages, trends
-from plaudit.queries.messages import store_with_reviews
+from plaudit.queries.inputs import store_with_reviews
 from plaudit.settings import DropRule
 from plaudit.sources.archive import load, load_scored_log
-from plaudit.sources.store import PRODUCT_ALERTS, PRODUCT_RANKING, REVIEW_ANALYSIS, REVIEWS, Store
+from plaudit.sources.store import PRODUCT_ALERTS, PRODUCT_RANKING, REVIEWS, REVIEW_ANALYSIS, Store
 from plaudit.streaming import counters, scored, timers
 from plaudit.streaming.consumer import start_analysis, start_consumer, start_ingest
 from plaudit.streaming.replay import Feed, consumer_feeds, play
@@ -59,18 +61,37 @@ def end_to_end_backfill(
     return overview.standings(consumer.store)
 
 
+def rescore_unscored(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    model: Model = offline.SCORING_MODEL,
+) -> DataFrame:
+    """After a backfill, send the reviews that the replies lost to a model, by default a stand-in.
+
+    Returns each lost review with the ``reason`` and whether it has now been ``rescored``.
+    """
+    consumer = _recorded_consumer(spark, folder, output)
+    consumer.backfill(*_messages_and_replies(spark, folder))
+    dataclasses.replace(consumer, model=model).retry("retry")
+    lost = analysis.retry_queue(consumer.store, before="retry")
+    left = analysis.retry_queue(consumer.store).select("msg_offset", F.lit(False).alias("rescored"))
+    outcomes = lost.join(left, "msg_offset", "left").fillna(True, "rescored")
+    return outcomes.select("msg_offset", "window_start", "review_id", "reason", "rescored")
+
+
 def live_model_stream(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
     pieces: int = PIECES,
-    scoring_model: Model = offline.SCORING_MODEL,
+    model: Model = offline.SCORING_MODEL,
     summary_model: Model = offline.SUMMARY_MODEL,
     **settings: Any,
 ) -> DataFrame:
     """Run the whole consumer with calls to models, by default stand-ins, for its replies."""
     store, catalogue = Store(spark, output), load(spark, folder, "products")
-    consumer = Consumer(store, catalogue, scoring_model, ModelSummaries(summary_model), **settings)
+    consumer = Consumer(store, catalogue, model, ModelSummaries(summary_model), **settings)
     _play_messages(store, folder, pieces, lambda _, raw: start_consumer(consumer, raw))
     return overview.per_product(store)
 

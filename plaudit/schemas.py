@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -41,6 +42,11 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows, such as a job's report, as a DataFrame that needs no Python worker."""
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema.names), schema)
+
+
 REVIEWS = record(
     review_id=LONG,
     product=STRING,

@@ -1,7 +1,7 @@
 """The result tables in a relational database, over JDBC.
 
 Spark's JDBC writer can only insert. Executors therefore write a load into a staging table in
-parallel, and one ``MERGE`` inside the database applies it, completely or not at all.
+parallel, and one statement inside the database applies it, completely or not at all.
 """
 
 from __future__ import annotations
@@ -21,7 +21,12 @@ from pyspark.sql.types import StructField
 from plaudit import schemas
 from plaudit.sources.tables import TableSpec
 
-_SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN"}
+_SQL_TYPES = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE PRECISION",
+    "boolean": "BOOLEAN",
+}
 _FREE_TEXT_COLUMNS = ("body", "summary")
 _COPY_ID = "copy_id"
 
@@ -82,7 +87,8 @@ class Database:
         try:
             self._stage(staging, spec, rows)
             self._drop_copies(staging, _key_of(spec))
-            self._execute(_merge_statement(spec, staging))
+            is_empty = not self._scalar(f"SELECT 1 FROM {_quoted(spec.name)} FETCH FIRST ROW ONLY")
+            self._execute((_copy_statement if is_empty else _merge_statement)(spec, staging))
         finally:
             self._execute(f"DROP TABLE {_quoted(staging)}")
 
@@ -219,6 +225,11 @@ def _listed(template: str, names: Sequence[str]) -> str:
     return ", ".join(template.format(_quoted(name)) for name in names)
 
 
+def _copy_statement(spec: TableSpec, staging: str) -> str:
+    names = _listed("{0}", spec.schema.names)
+    return f"INSERT INTO {_quoted(spec.name)} ({names}) SELECT {names} FROM {_quoted(staging)}"
+
+
 def _merge_statement(spec: TableSpec, staging: str) -> str:
     key, names = _key_of(spec), spec.schema.names
     updated = [name for name in names if name != key and name not in spec.insert_only]

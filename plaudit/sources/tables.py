@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from plaudit import schemas
+from plaudit.folders import Folder
 from plaudit.plans.shapes import latest_per_key
-from plaudit.sources.files import Folder
 
 COMPACTION_CHECK_LOADS = 16
 

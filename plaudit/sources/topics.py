@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plaudit.sources.files import Folder
+from plaudit.folders import Folder
 
+DEFAULT_TOPIC = "reviews"
 MAX_KAFKA_PARTITIONS = 4_096
 
 
 def kafka_stream(
     spark: SparkSession,
     servers: str,
-    topic: str = "reviews",
+    topic: str = DEFAULT_TOPIC,
     starting_offsets: str = "latest",
     max_messages_per_batch: int = 10_000_000,
 ) -> DataFrame:
@@ -27,6 +28,7 @@ def kafka_stream(
         subscribe=topic,
         startingOffsets=starting_offsets,
         maxOffsetsPerTrigger=max_messages_per_batch,
+        minPartitions=spark.sparkContext.defaultParallelism,
     )
     return messages_from_kafka(records.load())
 
@@ -40,7 +42,7 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def publish_to_kafka(messages: DataFrame, servers: str, topic: str = "reviews") -> None:
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str = DEFAULT_TOPIC) -> None:
     """Send the ``message`` column as records without keys, each at least once."""
     writer = messages.select(F.col("message").alias("value")).write.format("kafka")
     writer.options(**{"kafka.bootstrap.servers": servers}, topic=topic).save()

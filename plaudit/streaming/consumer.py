@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plaudit import schemas
 from plaudit.jobs import ingest
 from plaudit.jobs.consumer import Consumer
-from plaudit.sources.store import REVIEW_ANALYSIS, REVIEWS, Store
+from plaudit.sources.store import REVIEWS, REVIEW_ANALYSIS, Store
 from plaudit.streaming import runner
 
 
@@ -23,7 +23,7 @@ def start_consumer(
     """Keep all four result tables up to date; ``replies`` is a stream of recorded scoring replies.
 
     With ``idle_checks``, a product that stays quiet for the rule's idle time ends its cooldown at
-    the next micro-batch. A ticking source then keeps micro-batches coming while the topic is silent.
+    the next micro-batch. A ticking source keeps micro-batches coming while the topic is silent.
     """
     consumer.store.set_up()
     stream = _together(messages, replies)

@@ -94,7 +94,8 @@ def start_label_counts(
 
 
 def label_counts(store: Store) -> DataFrame:
-    return store[LABEL_COUNTS].read().groupBy("product").agg(*reports.label_counts(F.col("reviews")))
+    counts = store[LABEL_COUNTS].read()
+    return counts.groupBy("product").agg(*reports.label_counts(F.col("reviews")))
 
 
 def start_batch_sizes(

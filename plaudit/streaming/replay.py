@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit import schemas
+from plaudit.folders import Folder
 from plaudit.functions.times import window_start
 from plaudit.jobs.schedule import range_ends
 from plaudit.settings import Batching
-from plaudit.sources.files import Folder
 from plaudit.sources.store import Store
 from plaudit.sources.topics import folder_stream
 

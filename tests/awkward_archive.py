@@ -94,7 +94,9 @@ def _score(rng: random.Random, position: int) -> int:
     return rng.randint(1, 55) if position // 130 % 3 == 2 else rng.randint(35, 100)
 
 
-def _sometimes(rng: random.Random, chance: float, odd_values: tuple | list, usual: object) -> object:
+def _sometimes(
+    rng: random.Random, chance: float, odd_values: tuple | list, usual: object
+) -> object:
     return rng.choice(odd_values) if rng.random() < chance else usual
 
 
@@ -140,9 +142,11 @@ def _scoring_replies(rng: random.Random, messages: list[Row]) -> list[Row]:
             if row["window"] == window and rng.random() < 0.93:
                 sent = row["fields"]
                 entry = {"id": sent["id"], "product": sent["product"]}
-                entry |= {"sentimentScore": _score(rng, position)} | _sometimes(rng, 0.1, odd_fields, {})
+                entry["sentimentScore"] = _score(rng, position)
+                entry |= _sometimes(rng, 0.1, odd_fields, {})
                 entries.append(_sometimes(rng, 0.02, [None, 7, [entry], {}], entry))
-        texts = [*rng.sample(BROKEN_ENVELOPES, 2), envelope([] if window == windows[2] else entries)]
+        readable = envelope([] if window == windows[2] else entries)
+        texts = [*rng.sample(BROKEN_ENVELOPES, 2), readable]
         for text in texts[: 2 if window == windows[5] else 3]:
             times = {"window_start": at(window), "replied_at": at(window + rng.randint(-5, 60))}
             rows.append({"call_id": len(rows) * 3, **times, "envelope": text})
@@ -169,7 +173,8 @@ def _scored_reviews(rng: random.Random) -> list[Row]:
     rows, clock = [], 0.0
     for number in range(1_100):
         clock += rng.choices([0, 1, 9.999999, 10, 5_000, 200_000], [70, 20, 3, 3, 2, 0.4])[0]
-        written = _sometimes(rng, 0.3, [1_000, 1_000, -2e9, clock + 50], clock - rng.uniform(0, 900))
+        odd_times = [1_000, 1_000, -2e9, clock + 50]
+        written = _sometimes(rng, 0.3, odd_times, clock - rng.uniform(0, 900))
         row = scoring(
             number * 11 - 500,
             _sometimes(rng, 0.02, [0, -7, 150], _score(rng, number)),
@@ -180,12 +185,14 @@ def _scored_reviews(rng: random.Random) -> list[Row]:
             reviewed_at=at(written),
             scored_at=at(clock),
         )
-        rows.append(row | _sometimes(rng, 0.04, [{"product": None}, {"body": None}, {"reviewed_at": None}], {}))
+        nulls = [{"product": None}, {"body": None}, {"reviewed_at": None}]
+        rows.append(row | _sometimes(rng, 0.04, nulls, {}))
     for row in rng.sample(rows, 12):
         row["reviewed_at"] = at(clock + 3_000)
     for product, score, weight in [("WEIGHTLESS", 50, 0.0), ("ZERO", 0, 1.0)]:
+        first = 20_000 + len(rows)
         rows += [
-            scoring(20_000 + len(rows) + n, score - n // 70, weight, product=product, scored_at=at(clock))
+            scoring(first + n, score - n // 70, weight, product=product, scored_at=at(clock))
             for n in range(80)
         ]
     return rows
@@ -199,8 +206,9 @@ def _summary_replies(rng: random.Random) -> list[Row]:
             "reply_id": reply_id,
             "product": _product(rng),
             "request_no": rng.randint(0, 25),
-            "envelope": _sometimes(rng, 0.4, odd, envelope({"summary": f"{reply_id} {_body(rng)}"})),
         }
+        usual = envelope({"summary": f"{reply_id} {_body(rng)}"})
+        row["envelope"] = _sometimes(rng, 0.4, odd, usual)
         rows += [row] * rng.choice([1, 1, 2])
     return rows
 
@@ -224,8 +232,9 @@ def _alert_events(rng: random.Random) -> list[Row]:
 
 def _plans(rng: random.Random) -> list[Row]:
     def mix() -> Row | None:
+        odd_shares = [None, -20, 150, 0]
         shares = {
-            f"{label.lower()}_pct": _sometimes(rng, 0.1, [None, -20, 150, 0], rng.choice([5, 25, 50]))
+            f"{label.lower()}_pct": _sometimes(rng, 0.1, odd_shares, rng.choice([5, 25, 50]))
             for label in SENTIMENTS
         }
         product = _sometimes(rng, 0.06, [None, "NOPE"], _product(rng))
@@ -249,7 +258,8 @@ def _dataset_replies(rng: random.Random, plans: list[Row]) -> list[Row]:
     def text() -> object:
         labels = {"product": _product(rng), "sentiment": rng.choice(SENTIMENTS)}
         element = {"id": rng.randint(-1, 40), **labels, "body": _body(rng)}
-        return _sometimes(rng, 0.03, [None, json.dumps(element)], element | _sometimes(rng, 0.2, odd_fields, {}))
+        usual = element | _sometimes(rng, 0.2, odd_fields, {})
+        return _sometimes(rng, 0.03, [None, json.dumps(element)], usual)
 
     return [
         {

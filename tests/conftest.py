@@ -16,7 +16,12 @@ from tests.builders import session_conf, write_archive
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    conf = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
+    conf = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[4]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session

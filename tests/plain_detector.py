@@ -8,7 +8,9 @@ from fractions import Fraction
 from plaudit.settings import DropRule
 
 
-def plain_alerts(reviews: list[tuple[int, int, bool]], rule: DropRule) -> list[tuple[int, float, bool]]:
+def plain_alerts(
+    reviews: list[tuple[int, int, bool]], rule: DropRule
+) -> list[tuple[int, float, bool]]:
     """(index, drop, idle) per alert, for reviews given as (score, cents, followed by silence)."""
     baseline, alerts, skip = reviews[: rule.baseline_size], [], 0
 

@@ -1,7 +1,7 @@
 """Every query that SQL can state gives DuckDB's answer, on realistic, awkward and empty input."""
 
-import importlib
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pyarrow as pa
 import pytest
@@ -31,14 +31,10 @@ SUMS_OF_FLOATS = {"credibility_profile": ["mean_gap"], "consensus_credibility":
 
 
 def stated_queries():
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
-            statements = importlib.import_module(module.name)
-            functions = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(functions).items():
-                is_own = getattr(query, "__module__", None) == functions.__name__
-                if is_own and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in queries.by_name().items():
+        if find_spec(statements := f"{query.__module__}_sql"):
+            if sql := getattr(import_module(statements), name.upper(), None):
+                yield pytest.param(query, sql, id=name)
 
 
 each_query = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))

@@ -23,7 +23,8 @@ def plan(plan_id, count, *mixes, stage="BASELINE"):
 
 
 def test_variation_is_uniform_bounded_and_independent_of_partitioning(spark):
-    plans = frame(spark, schemas.DATASET_PLANS, [plan(n, 62, ("SKY", 65, 25, 10)) for n in range(2_000)])
+    rows = [plan(n, 62, ("SKY", 65, 25, 10)) for n in range(2_000)]
+    plans = frame(spark, schemas.DATASET_PLANS, rows)
     quotas = datasets.label_quotas(plans, seed=1)
     assert_same_rows(quotas, datasets.label_quotas(plans.repartition(7), seed=1))
     assert not quotas.exceptAll(datasets.label_quotas(plans, seed=2)).isEmpty()
@@ -55,7 +56,7 @@ def test_a_huge_order_is_cut_into_requests_without_gaps(spark):
     assert all((first + 9) // 10 == (last + 9) // 10 == number for first, last, number in spans)
 
 
-def test_the_dataset_holds_the_valid_texts_of_each_plans_first_readable_reply(spark, awkward, store):
+def test_a_dataset_holds_the_valid_texts_of_each_plans_first_readable_reply(spark, awkward, store):
     ordered = set(values(queries.quota_id_ranges(spark, awkward), "plan_id"))
     codes = values(load(spark, awkward, "products"), "product")
     replies = {}
@@ -79,7 +80,8 @@ def test_the_dataset_holds_the_valid_texts_of_each_plans_first_readable_reply(sp
     assert sorted(rows) == sorted(expected) != rows
     assert values(dataset, "review_id") == list(range(1, len(expected) + 1))
     assert values(dataset, "plan_id") == sorted(values(dataset, "plan_id"))
-    assert store[jobs.REJECTED_TEXTS].read().count() == sum(map(len, replies.values())) - len(expected)
+    written = sum(map(len, replies.values()))
+    assert store[jobs.REJECTED_TEXTS].read().count() == written - len(expected)
     assert set(values(store[jobs.UNANSWERED_PLANS].read(), "plan_id")) == ordered - set(replies)
     assert set(values(store[jobs.WRITING_PROMPTS].read(), "plan_id")) == ordered
 
@@ -95,9 +97,9 @@ def test_the_numbering_depends_on_the_seed_alone(spark, awkward, request):
 
 def test_every_ordered_id_gets_a_text_with_its_product_and_label(spark, awkward):
     texts = queries.generate_labelled_text(spark, awkward)
-    ordered = queries.quota_id_ranges(spark, awkward).select(
-        "plan_id", F.explode(F.sequence("first_id", "last_id")).alias("text_id"), "product", "sentiment"
-    )
+    text_id = F.explode(F.sequence("first_id", "last_id")).alias("text_id")
+    ranges = queries.quota_id_ranges(spark, awkward)
+    ordered = ranges.select("plan_id", text_id, "product", "sentiment")
     assert_same_rows(texts.drop("body"), ordered)
     assert texts.where("body IS NULL").isEmpty()
     assert texts.where("product = 'MINE' AND lower(body) NOT LIKE '%deep mine%'").isEmpty()
@@ -105,10 +107,9 @@ def test_every_ordered_id_gets_a_text_with_its_product_and_label(spark, awkward)
 
 def test_only_the_dropped_products_negative_texts_blame_an_update(spark, store):
     mixes = ("SKY", 50, 0, 50), ("MINE", 10, 0, 90)
-    plans = [plan(1, 20, *mixes), plan(2, 20, *mixes, stage=datasets.DROP_STAGE)]
-    texts = jobs.commission_texts(
-        store, frame(spark, schemas.DATASET_PLANS, plans), catalogue(spark), offline.WRITING_MODEL, "run"
-    )
+    rows = [plan(1, 20, *mixes), plan(2, 20, *mixes, stage=datasets.DROP_STAGE)]
+    plans = frame(spark, schemas.DATASET_PLANS, rows)
+    texts = jobs.commission_texts(store, plans, catalogue(spark), offline.WRITING_MODEL, "run")
     blaming = texts.where(F.col("body").contains(prompts.DROP_CAUSE))
     assert values(blaming, "plan_id", "product", "sentiment") == [(2, "MINE", "NEGATIVE")] * 9
 

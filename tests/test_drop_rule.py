@@ -40,14 +40,15 @@ def stretch_of(reviews, rule, start=0, stop=None):
 
 def alerts_of(scan):
     means = scan.stretch.window_means
-    return [(row, float(drop_percentage(base, means[row])), idle) for row, base, idle in scan.alerts]
+    return [(at, float(drop_percentage(base, means[at])), idle) for at, base, idle in scan.alerts]
 
 
 def settled_entries(blocks, threshold):
     """Entry states of all blocks and of one more, and the number of passes that it took."""
     done, guesses, passes = [], [State()], 0
     while guesses:
-        scans = [Scan(block, guess, threshold) for block, guess in zip(blocks[len(done) :], guesses)]
+        unsettled = blocks[len(done) :]
+        scans = [Scan(block, guess, threshold) for block, guess in zip(unsettled, guesses)]
         entries, settled = settle.chain(list(map(settle.outcome_of, scans)), len(done), len(blocks))
         done, guesses, passes = done + entries[:settled], entries[settled:], passes + 1
     return done, passes
@@ -63,7 +64,9 @@ def settled_entries(blocks, threshold):
         pytest.param([40, 40, 30, 30, 20], [(5, 50.0, False), (8, 68.75, False)], id="cooldown"),
         pytest.param([40, 40, IDLE], [(5, 50.0, False), (5, 50.0, True)], id="silence repeats"),
         pytest.param(
-            [40, 40, 100, IDLE, 20], [(5, 50.0, False), (7, 29.41, False)], id="silence ends cooldown"
+            [40, 40, 100, IDLE, 20],
+            [(5, 50.0, False), (7, 29.41, False)],
+            id="silence ends cooldown",
         ),
         pytest.param([40, 40, 10, 10, IDLE], [(5, 50.0, False)], id="silence after cooldown"),
         pytest.param([(1, 0), (1, 0), (1, 0)], [], id="weightless window is no drop"),

@@ -52,9 +52,9 @@ def test_distinct_reviews(spark, archive):
         SELECT product, {utc_date("scored_at")} AS day, list(review_id) AS ids
         FROM log GROUP BY ALL ORDER BY product, day"""
     days = run_sql(archive, statement(LOG, select)).to_pylist()
-    estimates = dicts(audits.approx_distinct_reviews(spark, archive).orderBy("product", "scored_date"))
+    estimates = audits.approx_distinct_reviews(spark, archive).orderBy("product", "scored_date")
     seen = {}
-    for row, day in zip(estimates, days, strict=True):
+    for row, day in zip(dicts(estimates), days, strict=True):
         to_date = seen[day["product"]] = seen.get(day["product"], set()) | set(day["ids"])
         assert (row["scored_date"], row["scorings"]) == (day["day"], len(day["ids"]))
         assert row["distinct_day"] == pytest.approx(len(set(day["ids"])), rel=0.05, abs=2)

@@ -60,6 +60,7 @@ def test_json_must_be_exactly_one_standard_value(evaluate):
 
     # Made-up corrupt documents.
     tails = ["x", "{}", ",1", "]", "]}", ',{"a":0}]}', ",[0]]}", '],"pair":[{}']
+    tails += ['],"row":[{},{}', '],"row":[[],[]', '],"row":[{"a":0},{}']
     values = ["NaN", "'x'", "01", '"\\x"', '"raw\ttab"', "1,"]
     objects = ["", "null", "[{}]", '"{}"', *('{"a":1}' + tail for tail in tails)]
     objects += [f'{{"{name}":{value}}}' for name in ("a", "unread") for value in values]
@@ -68,7 +69,7 @@ def test_json_must_be_exactly_one_standard_value(evaluate):
 
     parse_object = partial(strict_json.parse_object, names=["a"])
     assert not any(readable(parse_object, objects) + readable(strict_json.parse_array, arrays))
-    assert all(readable(parse_object, [' \n{"a" : 1}\t', "{}", '{"corrupt":1,"pair":2}']))
+    assert all(readable(parse_object, [' \n{"a" : 1}\t', "{}", '{"corrupt":1,"row":2}']))
     assert all(readable(strict_json.parse_array, [" [] ", "[null,7,[],{}]"]))
 
 
@@ -79,3 +80,14 @@ def test_json_fields_are_never_coerced(evaluate):
     assert evaluate(*(strict_json.typed(field, "int") for field in fields)) == [7] + [None] * 5
     assert evaluate(*(strict_json.typed(field, "string") for field in fields[:2])) == [None, "7"]
     assert evaluate(*map(strict_json.is_given, fields[-3:])) == [True, False, False]
+
+
+def test_one_mistyped_field_spoils_a_record(evaluate):
+    def parsed(*documents):
+        types = {"n": "bigint", "small": "int", "flag": "boolean", "s": "string"}
+        return evaluate(*(strict_json.parse_record(F.lit(text), types) for text in documents))
+
+    assert parsed('{"n":1,"flag":null,"s":"7","other":[]}') == [(1, None, None, "7")]
+    assert parsed('{"s":null}') == [(None,) * 4]
+    mistyped = ['"n":1.0', '"n":""', '"n":1e2', '"small":2147483648', '"flag":"true"', '"s":7']
+    assert parsed(*(f"{{{field}}}" for field in mistyped)) == [None] * len(mistyped)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaudit import schemas
+from plaudit.jobs.model_scoring import score_reviews
 from plaudit.models import offline, prompts
 from plaudit.models.inference import Caller, Model, infer, validate
-from plaudit.models.scoring import score_reviews
 from plaudit.queries.scoring import hosted_model_scoring, model_inference
 from plaudit.settings import Batching, CallLimits
 from plaudit.sources.archive import load
@@ -30,7 +30,8 @@ def test_each_kind_of_failure_is_retried_and_stays_with_its_prompt():
         if request.prompt == "throws" or (request.prompt == "recovers" and request.attempt == 1):
             raise OSError("down")
         # Made-up faulty replies.
-        faulty = {"torn": '{"content":[', "mistyped": offline.envelope({"length": "2"}), "none": None}
+        mistyped = offline.envelope({"length": "2"})
+        faulty = {"torn": '{"content":[', "mistyped": mistyped, "none": None}
         return faulty.get(request.prompt, offline.envelope({"length": 2}))
 
     replies = ask_all(client, ["fine", "recovers", "hangs", "throws", "torn", "mistyped", "none"])
@@ -106,11 +107,13 @@ def test_scoring_survives_a_model_that_omits_invents_repeats_and_fails(spark, st
         if 5 in ids:
             raise OSError("down")
         answers = [(99, "SKY", 50), (3, "SKY", 0), (2, "NOPE", 50), (1, "SKY", 70), (1, "SKY", 700)]
-        return offline.envelope([dict(zip(("id", "product", "sentimentScore"), a)) for a in answers])
+        fields = "id", "product", "sentimentScore"
+        return offline.envelope([dict(zip(fields, answer)) for answer in answers])
 
     reviews = frame(spark, schemas.REVIEWS, [review(n) for n in range(1, 6)])
     model, batching = Model(lambda: client, QUICK), Batching(reviews_per_request=4)
-    scored = score_reviews(store, reviews, catalogue(spark, "SKY"), model, "run", batching, "{REVIEWS}")
+    products = catalogue(spark, "SKY")
+    scored = score_reviews(store, reviews, products, model, "run", batching, "{REVIEWS}")
     assert values(scored.orderBy("review_id")) == [
         (1, "SKY", 70, "accepted"),
         (2, None, None, "unknown_product"),

@@ -10,7 +10,7 @@ from plaudit import schemas
 from plaudit.learning.topics import find_topics
 from plaudit.operators.audits import complaints
 from plaudit.queries import learning
-from plaudit.queries.rankings import load_analysis
+from plaudit.queries.inputs import load_analysis
 from plaudit.sources.archive import load
 from tests.builders import dicts, frame, review, scoring, values, write_archive
 
@@ -21,7 +21,8 @@ def held_out_mean(predictions, expression):
 
 def test_labels_are_mostly_right_on_held_out_reviews(spark, sample):
     predictions = learning.learned_sentiment_label(spark, sample)
-    assert predictions.where("confidence BETWEEN 0 AND 1").count() == load(spark, sample, "reviews").count()
+    reviews = load(spark, sample, "reviews")
+    assert predictions.where("confidence BETWEEN 0 AND 1").count() == reviews.count()
     assert held_out_mean(predictions, "predicted = sentiment") >= 0.85
 
 
@@ -69,13 +70,15 @@ def test_predictions_depend_on_the_text_and_training_rows_alone(spark, tmp_path,
 
 def test_topics_are_tight_in_the_space_of_exact_word_weights(spark, sample, store):
     topics = learning.complaint_topics(spark, sample, store.folder)
-    rows = dicts(topics.join(complaints(load_analysis(spark, sample)).select("review_id", "body"), "review_id"))
+    bodies = complaints(load_analysis(spark, sample)).select("review_id", "body")
+    rows = dicts(topics.join(bodies, "review_id"))
     texts = [{word.lower() for word in re.findall(r"[^\W_]+", row["body"])} for row in rows]
     usage = Counter(word for text in texts for word in text)
     index = {word: at for at, word in enumerate(usage)}
     vectors = np.zeros((len(rows), len(index)), dtype=np.float32)
     for vector, text in zip(vectors, texts):
-        vector[[index[word] for word in text]] = [math.log(len(rows) / usage[word]) for word in text]
+        for word in text:
+            vector[index[word]] = math.log(len(rows) / usage[word])
 
     lengths = np.linalg.norm(vectors, axis=1)
     assert [row["topic"] is None for row in rows] == (lengths == 0).tolist()
@@ -95,7 +98,8 @@ def test_topics_are_tight_in_the_space_of_exact_word_weights(spark, sample, stor
 def test_a_text_of_words_that_all_texts_share_has_no_topic(spark):
     bodies = ["the game", "The game lags", "game, the: LAGS", "the game crashes"]
     reviews = frame(spark, schemas.REVIEWS, [review(n, body) for n, body in enumerate(bodies)])
-    none, lags, lags_again, crashes = values(find_topics(reviews).assignments.orderBy("review_id"), "topic")
+    assignments = find_topics(reviews).assignments.orderBy("review_id")
+    none, lags, lags_again, crashes = values(assignments, "topic")
     assert none is None and lags == lags_again != crashes
 
 

@@ -7,20 +7,24 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from plaudit import schemas
+from plaudit.drops.detector import ALERT_COLUMNS, Detection
 from plaudit.drops.summaries import ModelSummaries
-from plaudit.jobs import alerting
+from plaudit.jobs import alerting, analysis
 from plaudit.jobs.consumer import Consumer
+from plaudit.jobs.dashboards import Tables
 from plaudit.models import offline
 from plaudit.models.inference import Model
+from plaudit.operators.ranking import ranking_history
 from plaudit.queries import drops, streams
+from plaudit.queries.common_sql import DECODED, REVIEW_COLUMNS, statement
 from plaudit.settings import DropRule
 from plaudit.sources.database import in_process_database
-from plaudit.sources.store import PRODUCT_RANKING, RESULT_TABLES, Store
+from plaudit.sources.store import PRODUCT_RANKING, REVIEWS, REVIEW_ANALYSIS, Store
 from plaudit.sources.topics import folder_stream
 from plaudit.streaming.consumer import start_consumer
 from tests import builders
 from tests.builders import at, catalogue, message, scored_log, scoring, values, write_archive
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 SECOND = 1_000_000
 
@@ -59,9 +63,8 @@ def test_keyed_state_timers_equal_a_replay_with_one_silence_at_the_end(spark, tm
 def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spark, tmp_path):
     def scorer(request):
         reviews = json.loads(request.prompt.rpartition("\n")[2])
-        return offline.envelope(
-            [{"id": it["id"], "product": "SKY", "sentimentScore": len(it["body"])} for it in reviews]
-        )
+        scores = ({"id": it["id"], "sentimentScore": len(it["body"])} for it in reviews)
+        return offline.envelope([{**score, "product": "SKY"} for score in scores])
 
     bodies = ["x" * 80] * 3 + ["bugs".ljust(40)] * 2
     arrived = [message(n, id=n, body=body) for n, body in enumerate(bodies)]
@@ -92,5 +95,21 @@ def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spar
             ("idle", "Complaints centre on: bugs. Nothing new has come up."),
         ]
         assert store[PRODUCT_RANKING].read().agg(F.max("sum_score")).first()[0] == 320
-        for spec in RESULT_TABLES:
-            assert_same_rows(database.read(spec), store[spec].read())
+        for mirrored, stored in zip(Tables.in_database(database), Tables.of(store), strict=True):
+            assert_same_rows(mirrored, stored)
+
+
+def test_with_a_live_model_each_review_is_scored_or_queued(spark, sample, store):
+    overview = streams.live_model_stream(spark, sample, store.folder)
+    stored = run_sql(sample, statement(DECODED, f"SELECT {REVIEW_COLUMNS} FROM last_valid"))
+    assert_same_rows(store[REVIEWS].read(), stored)
+
+    analysed = store[REVIEW_ANALYSIS].read().select("review_id")
+    handled = analysed.union(analysis.retry_queue(store).select("review_id")).distinct()
+    assert_same_rows(handled, stored.select(["review_id"]))
+    assert sum(values(overview, "analysed_reviews")) == analysed.count() > 0
+
+    log = store[analysis.SCORED_LOG].read()
+    assert_same_rows(store[PRODUCT_RANKING].read(), ranking_history(log))
+    logged = store[alerting.ALERT_LOG].read().where("summarised").select(*ALERT_COLUMNS)
+    assert_same_rows(logged, Detection(log).alerts().select(*ALERT_COLUMNS))

@@ -7,12 +7,12 @@ from plaudit.operators import messages, scoring
 from plaudit.queries.messages import publish_reviews
 from plaudit.settings import Credibility
 from plaudit.sources import topics
-from tests.builders import ABSENT, START, at, catalogue, frame, payload, review, values
+from tests.builders import ABSENT, START, at, catalogue, frame, message, payload, review, values
 from tests.comparison import assert_same_rows
 
 
 def decoded(spark, payloads):
-    rows = [{"msg_offset": n, "received_at": START, "payload": text} for n, text in enumerate(payloads)]
+    rows = [message(offset) | {"payload": text} for offset, text in enumerate(payloads)]
     raw = frame(spark, schemas.REVIEW_MESSAGES, rows)
     return messages.decode(raw, catalogue(spark, "SKY")).orderBy("msg_offset")
 
@@ -36,7 +36,8 @@ def test_the_first_reason_that_applies_is_given(spark):
 
 def test_absent_credibility_fields_get_defaults(spark):
     rows = decoded(spark, [payload(reviewerReputation=ABSENT, verifiedPurchase=None)])
-    assert values(rows, "reviewer_reputation", "verified_purchase", "reviewed_at") == [(0, False, START)]
+    shown = "reviewer_reputation", "verified_purchase", "reviewed_at"
+    assert values(rows, *shown) == [(0, False, START)]
 
 
 def test_published_messages_decode_to_the_same_reviews(spark, tmp_path):
@@ -69,7 +70,8 @@ def test_publishing_again_doubles_nothing(spark, awkward, tmp_path):
 def test_kafka_records_get_unique_offsets_that_keep_partition_order(spark):
     records = spark.sql(
         """SELECT *, current_timestamp() AS timestamp
-        FROM VALUES (0, 5L, X'61'), (1, 5L, X'FF'), (0, 6L, NULL) AS kafka(partition, offset, value)"""
+        FROM VALUES (0, 5L, X'61'), (1, 5L, X'FF'), (0, 6L, NULL)
+            AS kafka(partition, offset, value)"""
     )
     converted = topics.messages_from_kafka(records).orderBy("msg_offset")
     assert converted.columns == schemas.REVIEW_MESSAGES.names
@@ -85,4 +87,5 @@ def test_weights_follow_verification_and_reputation(spark):
 
     assert weights(True) == [1.5, 1.65, 2.55, 3.0, 0.0]
     assert weights(False) == [0.5, 0.55, 0.85, 1.0, 0.0]
-    assert weights(False, Credibility(unverified_factor=2, reputation_step=1)) == [2, 4, 16, 22, -18]
+    steep = Credibility(unverified_factor=2, reputation_step=1)
+    assert weights(False, steep) == [2, 4, 16, 22, -18]

@@ -4,12 +4,12 @@ from contextlib import contextmanager
 
 import pytest
 
+from plaudit.folders import Folder
 from plaudit.jobs import analysis, dashboards, history, ingest
 from plaudit.jobs.alerting import ALERT_LOG, DETECTOR_STATES
 from plaudit.queries import messages_sql, rankings_sql, scoring_sql, streams, streams_sql
-from plaudit.queries.reports import load_result_tables
+from plaudit.queries.inputs import load_result_tables
 from plaudit.sources.archive import load_scored_log
-from plaudit.sources.files import Folder
 from plaudit.sources.store import (
     PRODUCT_ALERTS,
     PRODUCT_RANKING,

@@ -7,8 +7,18 @@ from plaudit.jobs.analysis import UNREADABLE_REPLIES
 from plaudit.operators import dictionary
 from plaudit.queries import scoring
 from plaudit.queries.common_sql import DECODED, statement
-from tests.builders import at, dicts, frame, message, review, scoring_reply, values, wrapped, write_archive
 from plaudit.settings import Batching
+from tests.builders import (
+    at,
+    dicts,
+    frame,
+    message,
+    review,
+    scoring_reply,
+    values,
+    wrapped,
+    write_archive,
+)
 from tests.comparison import run_sql
 
 
@@ -68,7 +78,8 @@ def test_unreadable_replies_are_quarantined_with_a_reason(spark, store, tmp_path
 
 def test_lexicon_scores_round_half_up_and_stay_in_range(spark):
     terms = [("good", 1), ("okay", 0), ("vile", -5), ("Vile", 2)]
-    lexicon = frame(spark, schemas.SENTIMENT_LEXICON, [{"term": t, "polarity": p} for t, p in terms])
+    rows = [{"term": term, "polarity": polarity} for term, polarity in terms]
+    lexicon = frame(spark, schemas.SENTIMENT_LEXICON, rows)
     bodies = ["", "GOOD, okay okay okay", "vile", "not good"]
     reviews = frame(spark, schemas.REVIEWS, [review(n, body) for n, body in enumerate(bodies)])
     scores = dictionary.score_with_lexicon(reviews, lexicon).orderBy("review_id")
@@ -81,7 +92,8 @@ def test_the_earliest_then_longest_name_wins_anywhere_in_the_text(spark):
         {"product": "A", "title": "Sky Racer 2", "spellings": ["SR"]},
         {"product": "C", "title": "Été"},
     ]
-    bodies = ["sky-racer 2!", "été or Sky Racer 2", "sr", "ete skyracer", "blah " * 9_000 + "sky racer"]
+    long_body = "blah " * 9_000 + "sky racer"
+    bodies = ["sky-racer 2!", "été or Sky Racer 2", "sr", "ete skyracer", long_body]
     reviews = frame(spark, schemas.REVIEWS, [review(n, body) for n, body in enumerate(bodies)])
     named = dictionary.attribute_by_name(reviews, frame(spark, schemas.PRODUCTS, products))
     assert values(named.orderBy("review_id"), "product") == ["A", "C", "A", None, "B"]

@@ -32,7 +32,12 @@ def chaining_summariser(**options):
     return ModelSummaries(model, "{LAST_SUMMARY}|{BODIES}", **options)
 
 
-CHAINED = ["None, text 5", FAILED_SUMMARY, "None, text 5, text 11", "None, text 5, text 11, text 14"]
+CHAINED = [
+    "None, text 5",
+    FAILED_SUMMARY,
+    "None, text 5, text 11",
+    "None, text 5, text 11, text 14",
+]
 
 
 @pytest.mark.parametrize("alerts_per_wave", [1, 100])

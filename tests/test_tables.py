@@ -99,10 +99,11 @@ def test_merging_the_same_messages_again_changes_nothing(spark, awkward, store):
 
 
 def test_scorings_with_a_null_are_quarantined_wherever_loads_are_cut(spark, awkward, store):
-    assert_same_rows(
-        upsert_analysis(spark, awkward, store.folder, loads=5), upsert_analysis(spark, awkward, loads=1)
-    )
+    at_once = upsert_analysis(spark, awkward, loads=1)
+    for loads in (5, 2):
+        assert_same_rows(upsert_analysis(spark, awkward, store.folder, loads), at_once)
     quarantined = store[ingest.INCOMPLETE_SCORINGS].read()
     incomplete = load(spark, awkward, "scored_reviews").exceptAll(load_scored_log(spark, awkward))
     assert_same_rows(quarantined.drop("reason"), incomplete)
-    assert set(values(quarantined, "reason")) == {"missing_product", "missing_body", "missing_reviewed_at"}
+    reasons = set(values(quarantined, "reason"))
+    assert reasons == {"missing_product", "missing_body", "missing_reviewed_at"}
