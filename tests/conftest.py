@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ from plaudit.sources.store import Store
 from tests import awkward_archive
 from tests.builders import session_conf, write_archive
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,7 +25,7 @@ def spark() -> SparkSession:
         # Thousands of tiny jobs end before the JVM's optimising compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[4]", conf)
+    session = build_session("local[8]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -54,3 +57,22 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Makes a few hundred rows count as a busy key, so that the splitting plans run."""
     with session_conf(spark, {SLICE_ROWS_CONF: "120", BLOCK_ROWS_CONF: "170"}):
         yield
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable:
+    """Call a check with this test's parameters, and with those of its other cases meanwhile.
+
+    One small Spark job leaves most cores idle. The first case therefore runs the check for all the
+    selected ones in threads, and each case then gets its own result or error.
+    """
+
+    def outcome_of(check: Callable) -> object:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        return request.node.stash[_OUTCOME].result()
+
+    return outcome_of

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives DuckDB's answer, on realistic, awkward and empty input."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -48,19 +49,19 @@ def check(spark, folder, query, sql):
 
 
 @each_query
-def test_on_realistic_data(spark, sample, query, sql):
-    assert check(spark, sample, query, sql) > 0
+def test_on_realistic_data(spark, sample, side_by_side, query, sql):
+    assert side_by_side(partial(check, spark, sample)) > 0
 
 
 @each_query
-def test_on_awkward_data_with_busy_keys_split(spark, awkward, small_tasks, query, sql):
+def test_on_awkward_data_in_small_tasks(spark, awkward, small_tasks, side_by_side, query, sql):
     with session_conf(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert check(spark, awkward, query, sql) > 0
+        assert side_by_side(partial(check, spark, awkward)) > 0
 
 
 @each_query
-def test_on_empty_tables(spark, empty, query, sql):
-    check(spark, empty, query, sql)
+def test_on_empty_tables(spark, empty, side_by_side, query, sql):
+    side_by_side(partial(check, spark, empty))
 
 
 @pytest.mark.parametrize(

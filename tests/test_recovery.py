@@ -29,24 +29,26 @@ def unscored(store):
 @pytest.fixture
 def crash(monkeypatch):
     """Expects a crash in the n-th write to a table, after its files but before its marker."""
-
-    @contextmanager
-    def in_write(table_name, number):
-        write, seen = Folder.write, []
-
-        def dying_write(folder, name, writer):
-            if f"/{table_name}/" in folder.child(name) + "/":
-                seen.append(name)
-                if len(seen) == number:
+    write, writes_left = Folder.write, {}
+
+    def dying_write(folder, name, writer):
+        path = f"{folder.child(name)}/"
+        for root, table_name in list(writes_left):
+            if path.startswith(root) and f"/{table_name}/" in path:
+                writes_left[root, table_name] -= 1
+                if writes_left[root, table_name] == 0:
                     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-                    writer.option(marker, False).save(folder.child(name))
+                    writer.option(marker, False).save(path)
                     raise OSError("injected crash")
-            write(folder, name, writer)
+        write(folder, name, writer)
 
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="injected crash"):
-            patch.setattr(Folder, "write", dying_write)
+    @contextmanager
+    def in_write(store, table_name, number):
+        writes_left[store.folder, table_name] = number
+        with pytest.raises(Exception, match="injected crash"):
             yield
 
+    monkeypatch.setattr(Folder, "write", dying_write)
     return in_write
 
 
@@ -66,16 +68,20 @@ def crash(monkeypatch):
     ],
     ids=lambda it: getattr(it, "__name__", None) or it.name,
 )
-def test_a_stream_in_other_pieces_resumes_after_a_crash(spark, awkward, store, crash, query, table):
-    with crash(table.name, 2):
-        query(spark, awkward, store.folder, pieces=4)
-    expected = run_sql(awkward, getattr(streams_sql, query.__name__.upper()))
-    assert_same_rows(query(spark, awkward, store.folder, pieces=4), expected)
+def test_a_stream_resumes_after_a_crash(spark, awkward, crash, side_by_side, query, table):
+    def check(query, table):
+        store = Store(spark)
+        with crash(store, table.name, 2):
+            query(spark, awkward, store.folder, pieces=4)
+        expected = run_sql(awkward, getattr(streams_sql, query.__name__.upper()))
+        assert_same_rows(query(spark, awkward, store.folder, pieces=4), expected)
+
+    side_by_side(check)
 
 
 def test_the_consumer_resumes_after_crashes_in_every_stage(spark, sample, store, crash):
     for table, number in [(REVIEW_ANALYSIS, 3), (ALERT_LOG, 1), (history.RANKING_TOTALS, 1)]:
-        with crash(table.name, number):
+        with crash(store, table.name, number):
             streams.end_to_end_stream(spark, sample, store.folder, pieces=3)
     overview = streams.end_to_end_stream(spark, sample, store.folder, pieces=3)
 
@@ -87,7 +93,7 @@ def test_the_consumer_resumes_after_crashes_in_every_stage(spark, sample, store,
 
 
 def test_a_backfill_completes_after_a_crash_and_equals_the_stream(spark, awkward, store, crash):
-    with crash(history.RANKING_TOTALS.name, 1):
+    with crash(store, history.RANKING_TOTALS.name, 1):
         streams.end_to_end_backfill(spark, awkward, store.folder)
     standings = streams.end_to_end_backfill(spark, awkward, store.folder)
     assert_same_rows(standings, run_sql(awkward, streams_sql.END_TO_END_BACKFILL))
@@ -104,7 +110,7 @@ def test_a_backfill_completes_after_a_crash_and_equals_the_stream(spark, awkward
 def test_a_scheduled_run_completes_the_one_that_died_before_it(spark, awkward, store, crash):
     log = load_scored_log(spark, awkward)
     history.extend_ranking_through(store, log, -100)
-    with crash(history.RANKING_TOTALS.name, 1):
+    with crash(store, history.RANKING_TOTALS.name, 1):
         history.extend_ranking_through(store, log, 3_000)
     for last_seq in (10**6, 10**6, 5_000):
         history.extend_ranking_through(store, log, last_seq)
@@ -117,7 +123,7 @@ def test_dashboards_switch_to_a_refresh_only_once_it_is_complete(spark, awkward,
 
     tables = load_result_tables(spark, awkward)
     dashboards.refresh(store, tables, products=["MINE"])
-    with crash("review_feed", 1):
+    with crash(store, "review_feed", 1):
         dashboards.refresh(store, tables, products=["ÉTÉ"])
     assert shown("raw_scores") == shown("best_reviews") == {"MINE"}
     assert len(shown("product_leaderboard")) > 1
