@@ -72,8 +72,7 @@ def consume(arguments: Arguments) -> None:
     else:
         stream = topics.folder_stream(spark, arguments.folder, schemas.REVIEW_MESSAGES)
     interval = None if arguments.once else arguments.interval or consumer.batching.window_seconds
-    query = start_consumer(consumer, stream, None, interval, idle_checks=not arguments.once)
-    query.awaitTermination()
+    start_consumer(consumer, stream, interval_seconds=interval, idle_checks=True).awaitTermination()
 
 
 def retry(arguments: Arguments) -> None:

@@ -23,7 +23,7 @@ from plaudit.functions.text import fill_template, fill_text, words
 from plaudit.models import prompts
 from plaudit.models.inference import Caller, Model, converse
 from plaudit.plans.ordered import in_order, running_max
-from plaudit.plans.shapes import as_lookup, broadcast_if_small, computed_once, first_per_key
+from plaudit.plans.shapes import as_lookup, broadcast_if_small, computed_once, first_per_key, spread
 from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import LONG, STRING
 
@@ -84,7 +84,7 @@ class RecordedSummaries:
     template: str = prompts.SUMMARY_PROMPT
 
     def __call__(self, alerts: DataFrame, last_summaries: DataFrame | None = None) -> DataFrame:
-        asked = self.replies.withColumnRenamed("request_no", "alert_seq")
+        asked = spread(self.replies).withColumnRenamed("request_no", "alert_seq")
         asked = asked.join(alerts, ALERT_KEY, "left_semi")
         reply = strict_json.parse_object(strict_json.reply_text(F.col("envelope")), ["summary"])
         readable = computed_once(asked, reply=reply).where(F.isnotnull("reply"))
@@ -108,7 +108,7 @@ class ModelSummaries:
 
     model: Model
     template: str = prompts.SUMMARY_PROMPT
-    alerts_per_wave: int = 200
+    alerts_per_wave: int = 500
 
     def __call__(self, alerts: DataFrame, last_summaries: DataFrame | None = None) -> DataFrame:
         spark = alerts.sparkSession
@@ -122,15 +122,16 @@ class ModelSummaries:
         carried = last_summaries or schemas.empty(spark, _LAST_SUMMARY)
         carried = carried.withColumn("alert_seq", F.lit(0))
         done = [schemas.empty(spark, _EXCHANGE)]
-        for number in range(queue.select("wave").distinct().count()):
-            done.append(self._ask_wave(queue.where(F.col("wave") == number), carried))
+        waves = queue.groupBy("wave").agg(F.count_distinct("product")).orderBy("wave")
+        for number, products in waves.collect():
+            done.append(self._ask_wave(queue.where(F.col("wave") == number), carried, products))
             last_summary = F.coalesce("answer", "previous").alias("last_summary")
             carried = done[-1].select(*ALERT_KEY, last_summary)
         return _summarised(alerts, reduce(DataFrame.unionByName, done), self.template)
 
-    def _ask_wave(self, due: DataFrame, carried: DataFrame) -> DataFrame:
+    def _ask_wave(self, due: DataFrame, carried: DataFrame, products: int) -> DataFrame:
         # The rows are tiny next to the calls they cause, so adaptive execution must not pool them.
-        tasks = due.sparkSession.sparkContext.defaultParallelism
+        tasks = min(products, due.sparkSession.sparkContext.defaultParallelism)
         both = due.unionByName(carried, allowMissingColumns=True).repartition(tasks, "product")
         waves = both.groupBy("product").agg(
             F.sort_array(F.collect_list("alert")).alias("alerts"),

@@ -95,8 +95,9 @@ def refresh(store: Store, tables: Tables, products: reports.Products = None) ->
 
 
 def read_report(store: Store, name: str) -> DataFrame:
-    """A report of the latest complete refresh."""
+    """A report of the latest complete refresh, in the order in which it was written."""
     entry = store[PUBLISHED_REPORTS].read().where(F.col("report") == name).first()
     if entry is None:
         raise LookupError(f"no report named {name!r} has been published")
-    return store.spark.read.parquet(f"{store.folder}/{entry.location}")
+    written = store.spark.read.parquet(f"{store.folder}/{entry.location}")
+    return written.orderBy("_metadata.file_name", "_metadata.row_index")

@@ -82,7 +82,7 @@ def commission_texts(
     requests = checkpointed(datasets.split_ranges(ranges, ids_per_request))
     asked = datasets.writing_prompts(requests, plans, catalogue)
     # Prompts are tiny next to the work they order, so adaptive execution must not pool them.
-    asked = asked.repartition(store.spark.sparkContext.defaultParallelism, "plan_id", "request_no")
+    asked = asked.repartition(store.spark.sparkContext.defaultParallelism)
     replies = infer(asked, model, prompts.WRITING_REPLY, accept={"type": "array"})
     texts = datasets.written_texts(store[WRITING_REPLIES].append(replies, label))
     return datasets.fill_orders(requests, texts)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from plaudit.queries import (
     audits,
+    consumer,
     datasets,
     drops,
     learning,
@@ -24,7 +25,18 @@ from plaudit.queries import (
     streams,
 )
 
-_MODULES = (messages, scoring, rankings, drops, reports, audits, datasets, learning, streams)
+_MODULES = (
+    consumer,
+    streams,
+    messages,
+    scoring,
+    rankings,
+    drops,
+    reports,
+    audits,
+    datasets,
+    learning,
+)
 
 
 def by_name() -> dict[str, Callable[..., DataFrame]]:

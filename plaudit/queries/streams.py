@@ -1,114 +1,36 @@
-"""The streaming jobs, run on a replay of the archive.
+"""Single streaming jobs, each run on a replay of the archive.
 
 The replay comes in ``pieces``, and the query is stopped and resumed from its checkpoint between
-them. Each function returns what the job has stored at the end. Where a function takes
-``settings``, they are the ``batching``, ``credibility`` and ``rule`` of the ``Consumer``.
+them. Each function returns what the job has stored at the end.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import math
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.drops.detector import ALERT_COLUMNS
-from plaudit.drops.summaries import ModelSummaries, RecordedSummaries
-from plaudit.jobs import alerting, analysis, history, overview
-from plaudit.jobs.consumer import Consumer
-from plaudit.models import offline
-from plaudit.models.inference import Model
+from plaudit.drops.summaries import RecordedSummaries
+from plaudit.jobs import alerting, history
 from plaudit.operators import messages, trends
 from plaudit.queries.inputs import store_with_reviews
 from plaudit.settings import DropRule
 from plaudit.sources.archive import load, load_scored_log
-from plaudit.sources.store import PRODUCT_ALERTS, PRODUCT_RANKING, REVIEWS, REVIEW_ANALYSIS, Store
+from plaudit.sources.store import PRODUCT_ALERTS, PRODUCT_RANKING, REVIEWS, Store
 from plaudit.streaming import counters, scored, timers
-from plaudit.streaming.consumer import start_analysis, start_consumer, start_ingest
-from plaudit.streaming.replay import Feed, consumer_feeds, play
+from plaudit.streaming.consumer import start_ingest
+from plaudit.streaming.replay import PIECES, Feed, play
 
-PIECES = 2
 MAX_ROWS_PER_TIMED_BATCH = 1_000_000
 
 Start = Callable[[Store, DataFrame], StreamingQuery]
 
 
-def end_to_end_stream(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    pieces: int = PIECES,
-    **settings: Any,
-) -> DataFrame:
-    """Run the whole consumer on messages and recorded replies; sum up its tables per product."""
-    consumer = _recorded_consumer(spark, folder, output, **settings)
-    _play_to_consumer(consumer, folder, pieces, start_consumer)
-    return overview.per_product(consumer.store)
-
-
-def end_to_end_backfill(
-    spark: SparkSession, folder: str, output: str | None = None, **settings: Any
-) -> DataFrame:
-    """Build the same four tables in one batch run, and rank products by credible opinion."""
-    consumer = _recorded_consumer(spark, folder, output, **settings)
-    consumer.backfill(*_messages_and_replies(spark, folder))
-    return overview.standings(consumer.store)
-
-
-def rescore_unscored(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    model: Model = offline.SCORING_MODEL,
-) -> DataFrame:
-    """After a backfill, send the reviews that the replies lost to a model, by default a stand-in.
-
-    Returns each lost review with the ``reason`` and whether it has now been ``rescored``.
-    """
-    consumer = _recorded_consumer(spark, folder, output)
-    consumer.backfill(*_messages_and_replies(spark, folder))
-    dataclasses.replace(consumer, model=model).retry("retry")
-    lost = analysis.retry_queue(consumer.store, before="retry")
-    left = analysis.retry_queue(consumer.store).select("msg_offset", F.lit(False).alias("rescored"))
-    outcomes = lost.join(left, "msg_offset", "left").fillna(True, "rescored")
-    return outcomes.select("msg_offset", "window_start", "review_id", "reason", "rescored")
-
-
-def live_model_stream(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    pieces: int = PIECES,
-    model: Model = offline.SCORING_MODEL,
-    summary_model: Model = offline.SUMMARY_MODEL,
-    **settings: Any,
-) -> DataFrame:
-    """Run the whole consumer with calls to models, by default stand-ins, for its replies."""
-    store, catalogue = Store(spark, output), load(spark, folder, "products")
-    consumer = Consumer(store, catalogue, model, ModelSummaries(summary_model), **settings)
-    _play_messages(store, folder, pieces, lambda _, raw: start_consumer(consumer, raw))
-    return overview.per_product(store)
-
-
-def stream_analysis(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    pieces: int = PIECES,
-    **settings: Any,
-) -> DataFrame:
-    """Batch incoming reviews, match the model's replies and keep the analysis table up to date."""
-    consumer = _recorded_consumer(spark, folder, output, **settings)
-    _play_to_consumer(consumer, folder, pieces, start_analysis)
-    return consumer.store[REVIEW_ANALYSIS].read()
-
-
 def stream_ingest(
     spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
@@ -232,18 +154,6 @@ def live_idle_timers(
     return store[alerting.ALERT_LOG].read().select(*ALERT_COLUMNS, "raised_by")
 
 
-def _recorded_consumer(
-    spark: SparkSession, folder: str, output: str | None, **settings: Any
-) -> Consumer:
-    summariser = RecordedSummaries(load(spark, folder, "summary_replies"))
-    catalogue = load(spark, folder, "products")
-    return Consumer(Store(spark, output), catalogue, summariser=summariser, **settings)
-
-
-def _messages_and_replies(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, folder, "review_messages"), load(spark, folder, "scoring_replies")
-
-
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
     """The scored log without its texts, which need not be copied for a job that reads none."""
     return load_scored_log(spark, folder).drop("body")
@@ -270,11 +180,3 @@ def _play_reviews(store: Store, folder: str, pieces: int, start: Start) -> None:
         return start(store, messages.valid(messages.decode(raw, catalogue)))
 
     _play_messages(store, folder, pieces, start_on_reviews)
-
-
-def _play_to_consumer(
-    consumer: Consumer, folder: str, pieces: int, start: Callable[..., StreamingQuery]
-) -> None:
-    raw, replies = _messages_and_replies(consumer.store.spark, folder)
-    feeds = consumer_feeds(consumer.store, raw, replies, pieces, consumer.batching)
-    play(feeds, pieces, lambda: start(consumer, *(feed.stream for feed in feeds)))

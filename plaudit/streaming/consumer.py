@@ -24,24 +24,24 @@ def start_consumer(
 
     With ``idle_checks``, a product that stays quiet for the rule's idle time ends its cooldown at
     the next micro-batch. A ticking source keeps micro-batches coming while the topic is silent.
+    It is part of the checkpoint, so a store must always be resumed with the same choice.
     """
     consumer.store.set_up()
-    stream = _together(messages, replies)
-    if idle_checks:
-        ticks = messages.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-        stream = _together(stream, ticks.select(F.col("value").alias("tick")))
-        # A stream's current time is saved in its checkpoint, so a repeated batch sees the same one.
-        stream = stream.withColumn("now_micros", F.unix_micros(F.current_timestamp()))
 
-    def process(batch: DataFrame, label: str) -> None:
+    def process(batch: DataFrame, label: str, now_micros: int | None = None) -> None:
         raw, recorded = _apart(batch)
-        now_micros = batch.select("now_micros").first()[0] if idle_checks else None
-        if idle_checks and batch.where(F.isnull("tick")).isEmpty():
-            consumer.pass_time(label, now_micros)
-        else:
-            consumer.process(raw, label, recorded, now_micros)
+        consumer.process(raw, label, recorded, now_micros)
 
-    return runner.start(stream, consumer.store, "consumer", process, interval_seconds)
+    def process_or_pass_time(batch: DataFrame, label: str) -> None:
+        if arrival := batch.where(F.isnull("tick")).select("now_micros").first():
+            process(batch, label, arrival.now_micros)
+        elif tick := batch.select("now_micros").first():
+            consumer.pass_time(label, tick.now_micros)
+
+    stream, job = _together(messages, replies), process
+    if idle_checks:
+        stream, job = _with_clock(stream), process_or_pass_time
+    return runner.start(stream, consumer.store, "consumer", job, interval_seconds)
 
 
 def start_ingest(
@@ -79,6 +79,16 @@ def _together(stream: DataFrame, other: DataFrame | None) -> DataFrame:
     return stream if other is None else stream.unionByName(other, allowMissingColumns=True)
 
 
+def _with_clock(stream: DataFrame) -> DataFrame:
+    """Add a ``tick`` row per second, and to every row the time of its micro-batch.
+
+    That time is saved in the checkpoint, so a repeated micro-batch sees the same one.
+    """
+    seconds = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    ticking = _together(stream, seconds.select(F.col("value").alias("tick")))
+    return ticking.withColumn("now_micros", F.unix_micros(F.current_timestamp()))
+
+
 def _apart(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     raw = batch.where(F.isnotnull("msg_offset")).select(*schemas.REVIEW_MESSAGES.names)
     if "call_id" not in batch.columns:

@@ -20,6 +20,9 @@ from plaudit.settings import Batching
 from plaudit.sources.store import Store
 from plaudit.sources.topics import folder_stream
 
+# By default a replay stops and resumes once.
+PIECES = 2
+
 _PIECE, _STAGED, _RELEASED = "piece", "staged", "released"
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import batched
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from plaudit import schemas
@@ -13,7 +14,7 @@ from plaudit.operators import datasets
 from plaudit.queries import datasets as queries
 from plaudit.sources.archive import load
 from plaudit.sources.store import Store
-from tests.builders import catalogue, dicts, frame, values
+from tests.builders import catalogue, dicts, frame, session_conf, values
 from tests.comparison import assert_same_rows
 
 
@@ -114,6 +115,18 @@ def test_only_the_dropped_products_negative_texts_blame_an_update(spark, store):
     assert values(blaming, "plan_id", "product", "sentiment") == [(2, "MINE", "NEGATIVE")] * 9
 
 
+def test_a_few_small_prompts_are_still_shared_among_tasks(spark, store):
+    def client(request):
+        task = str(TaskContext.get().partitionId())
+        return offline.envelope([{"id": 1, "product": "SKY", "sentiment": "NEUTRAL", "body": task}])
+
+    plans = frame(spark, schemas.DATASET_PLANS, [plan(n, 1, ("SKY", 0, 100, 0)) for n in range(40)])
+    cores = spark.sparkContext.defaultParallelism
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        texts = jobs.commission_texts(store, plans, catalogue(spark), Model(lambda: client), "run")
+    assert len(set(values(texts, "body"))) == cores
+
+
 def test_texts_with_another_label_count_as_undelivered(spark, store):
     def client(request):
         labels = enumerate(["POSITIVE", "NEGATIVE"], 1)

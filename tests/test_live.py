@@ -17,6 +17,7 @@ from plaudit.models.inference import Model
 from plaudit.operators.ranking import ranking_history
 from plaudit.queries import drops, streams
 from plaudit.queries.common_sql import DECODED, REVIEW_COLUMNS, statement
+from plaudit.queries.consumer import live_model_stream
 from plaudit.settings import DropRule
 from plaudit.sources.database import in_process_database
 from plaudit.sources.store import PRODUCT_RANKING, REVIEWS, REVIEW_ANALYSIS, Store
@@ -29,6 +30,15 @@ from tests.comparison import assert_same_rows, run_sql
 SECOND = 1_000_000
 
 
+def await_batches(query, count):
+    def finished():
+        return query.lastProgress["batchId"] + 1 if query.lastProgress else 0
+
+    wanted, deadline = finished() + count, time.monotonic() + 120
+    while finished() < wanted:
+        assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+
 def test_a_timer_fires_once_after_the_idle_time_and_before_newer_reviews(spark, store):
     rule = DropRule(baseline_size=3, window_size=2)
 
@@ -69,7 +79,7 @@ def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spar
     bodies = ["x" * 80] * 3 + ["bugs".ljust(40)] * 2
     arrived = [message(n, id=n, body=body) for n, body in enumerate(bodies)]
     (tmp_path / "topic").mkdir()
-    pq.write_table(builders.arrow_table(schemas.REVIEW_MESSAGES, arrived), tmp_path / "topic" / "0")
+    pq.write_table(builders.arrow_table(schemas.REVIEW_MESSAGES, arrived), tmp_path / "messages")
 
     with in_process_database(spark) as database:
         store = Store(spark, str(tmp_path / "store"), database)
@@ -83,9 +93,9 @@ def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spar
         topic = folder_stream(spark, str(tmp_path / "topic"), schemas.REVIEW_MESSAGES)
         query = start_consumer(consumer, topic, interval_seconds=0.2, idle_checks=True)
         try:
-            deadline = time.monotonic() + 120
-            while not query.lastProgress or query.lastProgress["batchId"] < 3:
-                assert not query.awaitTermination(1) and time.monotonic() < deadline
+            await_batches(query, 2)
+            (tmp_path / "messages").rename(tmp_path / "topic" / "0")
+            await_batches(query, 4)
         finally:
             query.stop()
 
@@ -100,7 +110,7 @@ def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spar
 
 
 def test_with_a_live_model_each_review_is_scored_or_queued(spark, sample, store):
-    overview = streams.live_model_stream(spark, sample, store.folder)
+    overview = live_model_stream(spark, sample, store.folder)
     stored = run_sql(sample, statement(DECODED, f"SELECT {REVIEW_COLUMNS} FROM last_valid"))
     assert_same_rows(store[REVIEWS].read(), stored)
 

@@ -7,7 +7,15 @@ import pytest
 from plaudit.folders import Folder
 from plaudit.jobs import analysis, dashboards, history, ingest
 from plaudit.jobs.alerting import ALERT_LOG, DETECTOR_STATES
-from plaudit.queries import messages_sql, rankings_sql, scoring_sql, streams, streams_sql
+from plaudit.queries import (
+    consumer,
+    consumer_sql,
+    messages_sql,
+    rankings_sql,
+    scoring_sql,
+    streams,
+    streams_sql,
+)
 from plaudit.queries.inputs import load_result_tables
 from plaudit.sources.archive import load_scored_log
 from plaudit.sources.store import (
@@ -82,11 +90,11 @@ def test_a_stream_resumes_after_a_crash(spark, awkward, crash, side_by_side, que
 def test_the_consumer_resumes_after_crashes_in_every_stage(spark, sample, store, crash):
     for table, number in [(REVIEW_ANALYSIS, 3), (ALERT_LOG, 1), (history.RANKING_TOTALS, 1)]:
         with crash(store, table.name, number):
-            streams.end_to_end_stream(spark, sample, store.folder, pieces=3)
-    overview = streams.end_to_end_stream(spark, sample, store.folder, pieces=3)
+            consumer.end_to_end_stream(spark, sample, store.folder, pieces=3)
+    overview = consumer.end_to_end_stream(spark, sample, store.folder, pieces=3)
 
-    assert_same_rows(overview, run_sql(sample, streams_sql.END_TO_END_STREAM))
-    assert_same_rows(store[REVIEW_ANALYSIS].read(), run_sql(sample, streams_sql.STREAM_ANALYSIS))
+    assert_same_rows(overview, run_sql(sample, consumer_sql.END_TO_END_STREAM))
+    assert_same_rows(store[REVIEW_ANALYSIS].read(), run_sql(sample, consumer_sql.STREAM_ANALYSIS))
     assert_same_rows(unscored(store), run_sql(sample, scoring_sql.UNSCORED_REVIEWS))
     rejected = store[ingest.REJECTED_MESSAGES].read()
     assert_same_rows(rejected, run_sql(sample, messages_sql.REJECTED_MESSAGES))
@@ -94,12 +102,12 @@ def test_the_consumer_resumes_after_crashes_in_every_stage(spark, sample, store,
 
 def test_a_backfill_completes_after_a_crash_and_equals_the_stream(spark, awkward, store, crash):
     with crash(store, history.RANKING_TOTALS.name, 1):
-        streams.end_to_end_backfill(spark, awkward, store.folder)
-    standings = streams.end_to_end_backfill(spark, awkward, store.folder)
-    assert_same_rows(standings, run_sql(awkward, streams_sql.END_TO_END_BACKFILL))
+        consumer.end_to_end_backfill(spark, awkward, store.folder)
+    standings = consumer.end_to_end_backfill(spark, awkward, store.folder)
+    assert_same_rows(standings, run_sql(awkward, consumer_sql.END_TO_END_BACKFILL))
 
     streamed = Store(spark)
-    streams.end_to_end_stream(spark, awkward, streamed.folder, pieces=4)
+    consumer.end_to_end_stream(spark, awkward, streamed.folder, pieces=4)
     logs = [analysis.SCORED_LOG, analysis.REJECTED_ENTRIES, analysis.UNREADABLE_REPLIES, ALERT_LOG]
     for spec in [*RESULT_TABLES, *logs]:
         assert not store[spec].read().isEmpty()

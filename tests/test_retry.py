@@ -10,7 +10,8 @@ from plaudit.jobs import analysis
 from plaudit.jobs.consumer import Consumer
 from plaudit.models import offline
 from plaudit.models.inference import Model
-from plaudit.queries import scoring_sql, streams
+from plaudit.queries import scoring_sql
+from plaudit.queries.consumer import rescore_unscored
 from plaudit.sources.store import PRODUCT_RANKING, REVIEW_ANALYSIS
 from tests.builders import catalogue, frame, message, scoring_reply, values
 from tests.comparison import assert_same_rows, run_sql
@@ -44,7 +45,7 @@ def test_lost_reviews_join_the_ranking_once_and_edited_ones_are_left_alone(spark
 
 
 def test_every_lost_review_is_accounted_for(spark, sample, store):
-    outcomes = streams.rescore_unscored(spark, sample, store.folder)
+    outcomes = rescore_unscored(spark, sample, store.folder)
     lost = run_sql(sample, scoring_sql.UNSCORED_REVIEWS).drop_columns("body")
     assert_same_rows(outcomes.drop("rescored"), lost)
 
