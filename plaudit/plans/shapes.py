@@ -98,7 +98,7 @@ def latest_per_key(
     before the shuffle, and columns that nobody reads are never shuffled.
     """
     picked = [
-        (F.min_by if name in keep_first else F.max_by)(name, order).alias(name)
+        F.expr(f"{'min_by' if name in keep_first else 'max_by'}(`{name}`, `{order}`) AS `{name}`")
         for name in rows.columns
         if name not in keys
     ]

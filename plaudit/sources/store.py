@@ -56,8 +56,11 @@ class Store:
                     self.database.truncate(spec)
 
     def mirror(self, label: str) -> None:
-        """Copy what one load changed in the result tables to the database, if there is one."""
+        """Copy what one load changed in the result tables to the database, if there is one.
+
+        An old load that is run again is not copied over the newer ones.
+        """
         if self.database is not None:
             for spec in RESULT_TABLES:
-                if label in self[spec].labels():
+                if self[spec].last_change() == label:
                     self.database.upsert(spec, self[spec].read_load(label))

@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ COMPACTION_CHECK_LOADS = 16
 _CHANGES, _SNAPSHOT, _EMPTY = "changes", "snapshot", "empty"
 _LOAD_NAME = re.compile(rf"(\d{{10}})\.({_CHANGES}|{_SNAPSHOT}|{_EMPTY})\.([\w-]+)")
 _LOAD_NO = "_load_no"
+_NUMBER = schemas.record(**{_LOAD_NO: schemas.LONG})
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class ParquetTable:
         self.spec = spec
         self._folder = Folder(spark, f"{folder}/{spec.name}")
         self._finished: set[_Load] = set()
+        self._bytes_in = cache(self._folder.bytes_in)
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -110,18 +113,20 @@ class ParquetTable:
         loads = _in_effect(loads[: labels.index(before)] if before in labels else loads)
         key = self.spec.key
         if key is None or len(loads) <= 1:
-            rows = self._scan(loads)
-        elif self.spec.insert_only:
-            rows = latest_per_key(self._scan(loads), [key], _LOAD_NO, self.spec.insert_only)
-        else:
-            changes = self._scan(loads[1:])
-            untouched = self._scan(loads[:1]).join(changes.select(key), key, "left_anti")
-            rows = untouched.unionByName(latest_per_key(changes, [key], _LOAD_NO))
-        return rows.select(*self.spec.schema.names)
+            return self._scan(loads)
+        if self.spec.insert_only:
+            return self._merged(loads)
+        # The first load is usually far the largest, and need not be shuffled if changes are few.
+        untouched = self._scan(loads[:1]).join(self._scan(loads[1:]), key, "left_anti")
+        return self._merged(loads[1:]).unionByName(untouched)
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
-        return self._scan([load for load in self._loads() if load.label == label]).drop(_LOAD_NO)
+        return self._scan([load for load in self._loads() if load.label == label])
+
+    def last_change(self) -> str | None:
+        """The label of the newest append or upsert."""
+        return next((load.label for load in self._loads()[::-1] if load.kind == _CHANGES), None)
 
     def labels(self) -> list[str]:
         """The labels of the loads since the last reset, oldest first."""
@@ -140,10 +145,10 @@ class ParquetTable:
         matches = filter(None, map(_LOAD_NAME.fullmatch, self._folder.names()))
         return [_Load(int(match[1]), match[2], match[3]) for match in matches]
 
-    def _loads(self) -> list[_Load]:
+    def _loads(self, attempts: Sequence[_Load] | None = None) -> list[_Load]:
         """The finished loads from the last reset on, oldest first."""
         loads: list[_Load] = []
-        for load in self._attempts():
+        for load in self._attempts() if attempts is None else attempts:
             if load in self._finished or self._folder.is_finished(load.name):
                 self._finished.add(load)
                 if load.kind == _EMPTY:
@@ -151,22 +156,28 @@ class ParquetTable:
                 loads.append(load)
         return loads
 
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        schema = schemas.extended(self.spec.schema, schemas.record(**{_LOAD_NO: schemas.LONG}))
+    def _scan(self, loads: Sequence[_Load], numbered: bool = False) -> DataFrame:
+        schema = schemas.extended(self.spec.schema, _NUMBER) if numbered else self.spec.schema
         if not loads:
             return schemas.empty(self.spark, schema)
         paths = [self._folder.child(load.name) for load in loads]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _merged(self, loads: Sequence[_Load]) -> DataFrame:
+        rows = self._scan(loads, numbered=True)
+        return latest_per_key(rows, [self.spec.key], _LOAD_NO, self.spec.insert_only).drop(_LOAD_NO)
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        if label not in self.labels():
-            load = _Load(1 + max((old.number for old in self._attempts()), default=0), kind, label)
+        attempts = self._attempts()
+        load = next((old for old in self._loads(attempts) if old.label == label), None)
+        if load is None:
+            load = _Load(1 + max((old.number for old in attempts), default=0), kind, label)
             if not _LOAD_NAME.fullmatch(load.name):
                 raise ValueError(f"a label consists of letters, digits, '_' and '-', got {label!r}")
             columns = map(self._checked, self.spec.schema)
             numbered = rows.selectExpr(*columns, f"{load.number}L AS {_LOAD_NO}")
             self._folder.write(load.name, numbered.write.format("parquet"))
-        return self.read_load(label)
+        return self._scan([load])
 
     def _checked(self, column: StructField) -> str:
         value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
@@ -179,7 +190,7 @@ class ParquetTable:
         loads = _in_effect(self._loads())
         if len(loads) % COMPACTION_CHECK_LOADS:
             return False
-        base, *changes = (self._folder.bytes_in(load.name) for load in loads)
+        base, *changes = (self._bytes_in(load.name) for load in loads)
         return sum(changes) >= base
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plaudit import schemas
 from plaudit.sources.archive import load
 from plaudit.sources.database import Database, in_process_database
-from plaudit.sources.store import PRODUCT_ALERTS, REVIEWS
+from plaudit.sources.store import PRODUCT_ALERTS, REVIEWS, Store
 from tests.builders import at, frame, review, values
 from tests.comparison import assert_same_rows
 
@@ -65,6 +65,14 @@ def test_first_detected_is_only_ever_inserted(spark, database):
     assert values(stored, "first_detected", "alerted_at") == [(at(9), at(5))] * 2
 
 
+def test_repeating_an_old_load_does_not_turn_the_mirror_back(spark, database):
+    store = Store(spark, database=database)
+    for label in ("old", "new", "old"):
+        store[REVIEWS].upsert(frame(spark, schemas.REVIEWS, [review(1, label)]), label)
+        store.mirror(label)
+    assert values(database.read(REVIEWS), "body") == ["new"]
+
+
 def test_an_unknown_database_needs_a_dialect(spark):
     with pytest.raises(ValueError, match="Dialect"):
         Database(spark, "jdbc:unknown:reviews")

@@ -10,6 +10,7 @@ from plaudit.jobs.alerting import ALERT_LOG, DETECTOR_STATES
 from plaudit.queries import (
     consumer,
     consumer_sql,
+    drops,
     messages_sql,
     rankings_sql,
     scoring_sql,
@@ -138,3 +139,18 @@ def test_dashboards_switch_to_a_refresh_only_once_it_is_complete(spark, awkward,
 
     dashboards.refresh(store, tables, products=["ÉTÉ"])
     assert shown("raw_scores") == shown("review_feed") == {"ÉTÉ"}
+
+
+@pytest.mark.parametrize(
+    "query", [drops.adaptive_baseline, drops.trailing_weighted_mean, drops.complaint_summary]
+)
+def test_a_result_is_rebuilt_when_executors_lose_their_data(spark, awkward, small_tasks, query):
+    result = query(spark, awkward)
+    before = sorted(result.collect())
+
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert before and sorted(result.collect()) == before
