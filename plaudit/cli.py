@@ -25,6 +25,7 @@ from plaudit.streaming.consumer import start_consumer
 
 # Each field of these becomes an option: threshold_pct is set with --threshold-pct.
 _SETTINGS = {"batching": Batching, "credibility": Credibility, "rule": DropRule}
+_IMPORTED = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -135,7 +136,7 @@ def _add_query_arguments(parser: Parser) -> None:
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --save")
     parser.add_argument("--store", help="folder for the tables that the query writes")
-    parser.add_argument("--model", type=pkgutil.resolve_name, metavar="MODULE:NAME")
+    parser.add_argument("--model", **_IMPORTED, help="Model for a query that calls one")
     _with_settings(_with_product_filter(parser))
 
 
@@ -153,8 +154,8 @@ def _with_store_arguments(parser: Parser) -> Parser:
 
 def _with_consumer_arguments(parser: Parser) -> Parser:
     parser.add_argument("--catalogue", required=True, help="Parquet table of products")
-    parser.add_argument("--model", type=pkgutil.resolve_name, required=True, metavar="MODULE:NAME")
-    parser.add_argument("--summary-model", type=pkgutil.resolve_name, metavar="MODULE:NAME")
+    parser.add_argument("--model", **_IMPORTED, required=True, help="Model that scores reviews")
+    parser.add_argument("--summary-model", **_IMPORTED, help="another Model for alert summaries")
     return _with_settings(_with_store_arguments(parser))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.numbers import cents, points, round2
-from plaudit.plans.shared_storage import materialised
 
 NEUTRAL_FROM, POSITIVE_FROM = 40, 60
 
@@ -53,43 +52,27 @@ def ranking_reconciliation(log: DataFrame) -> DataFrame:
     """Explain the gap between the ranking, which counts every scoring, and the analysis table.
 
     A logged row is current, or *moved* if the review's last scoring names another product, or
-    else *superseded*.
+    else *superseded*. The window holds one row per product that a review was ever given.
     """
-    mentions = materialised(
-        log.groupBy("review_id", "product").agg(
-            F.count("*").alias("rows"),
-            F.sum(points()).alias("points"),
-            F.sum(cents()).alias("cents"),
-            F.max("seq").alias("last_seq"),
-            F.max_by(points(), "seq").alias("last_points"),
-            F.max_by(cents(), "seq").alias("last_cents"),
-        )
+    mentions = log.groupBy("review_id", "product").agg(
+        F.count("*").alias("rows"),
+        F.sum(points()).alias("points"),
+        F.sum(cents()).alias("cents"),
+        F.max("seq").alias("last_seq"),
+        F.max_by(points(), "seq").alias("last_points"),
+        F.max_by(cents(), "seq").alias("last_cents"),
     )
-    logged = mentions.groupBy("product").agg(
-        F.sum("rows").alias("logged_reviews"),
+    is_last = F.col("last_seq") == F.max("last_seq").over(Window.partitionBy("review_id"))
+    rows, stayed = F.col("rows"), F.col("stayed")
+    current_sums = (F.sum(F.when(stayed, F.col(name))) for name in ("last_points", "last_cents"))
+    per_product = mentions.withColumn("stayed", is_last).groupBy("product")
+    return per_product.agg(
+        F.sum(rows).alias("logged_reviews"),
+        F.count_if(stayed).alias("current_reviews"),
+        F.sum(F.when(stayed, 0).otherwise(rows)).alias("moved"),
+        F.sum(F.when(stayed, rows - 1).otherwise(0)).alias("superseded"),
         round2(F.try_divide(F.sum("points"), F.sum("cents"))).alias("logged_score"),
-    )
-    last_mention = F.max_by(F.struct("product", "rows", "last_points", "last_cents"), "last_seq")
-    current = (
-        mentions.groupBy("review_id")
-        .agg(last_mention.alias("last"))
-        .select("last.*")
-        .groupBy("product")
-        .agg(
-            F.count("*").alias("current_reviews"),
-            F.sum("rows").alias("stayed"),
-            round2(F.try_divide(F.sum("last_points"), F.sum("last_cents"))).alias("current_score"),
-        )
-    )
-    both = logged.join(current, "product", "left").fillna(0, ["current_reviews", "stayed"])
-    return both.select(
-        "product",
-        "logged_reviews",
-        "current_reviews",
-        (F.col("logged_reviews") - F.col("stayed")).alias("moved"),
-        (F.col("stayed") - F.col("current_reviews")).alias("superseded"),
-        "logged_score",
-        "current_score",
+        round2(F.try_divide(*current_sums)).alias("current_score"),
     )
 
 

@@ -53,17 +53,17 @@ def credibility_profile(reviews: DataFrame, analysis: DataFrame) -> DataFrame:
 
     That mean includes scored reviews that are not among the stored ``reviews``.
     """
-    counts = checkpointed(_score_counts(reviews, analysis, how="left"))
     count, score = F.col("reviews"), F.col("sentiment_score")
-    mean_score = F.sum(count * score) / F.sum(count)
-    consensus = counts.groupBy("product").agg(mean_score.alias("consensus"))
+    of_product = Window.partitionBy("product")
+    consensus = F.sum(count * score).over(of_product) / F.sum(count).over(of_product)
     return (
-        counts.dropna(subset=CLASS)
-        .join(consensus, "product")
+        _score_counts(reviews, analysis, how="left")
+        .withColumn("consensus", consensus)
+        .dropna(subset=CLASS)
         .groupBy(*CLASS)
         .agg(
             F.sum(count).alias("reviews"),
-            mean_score.alias("mean_score"),
+            (F.sum(count * score) / F.sum(count)).alias("mean_score"),
             (F.sum(count * F.abs(score - F.col("consensus"))) / F.sum(count)).alias("mean_gap"),
         )
     )

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from plaudit import schemas
 from plaudit.functions.numbers import band, cents, points, round1, round1_quotient
 from plaudit.operators import trends
 from plaudit.plans.shapes import broadcast_if_small, latest_per_key
-from plaudit.plans.shared_storage import materialised
 
 Products = Collection[str] | str | None
 
@@ -38,8 +36,12 @@ class ReviewList:
     descending: bool
     preview_chars: int | None = None
 
+    def sort_key(self) -> Column:
+        value = F.col(self.column).cast("double")
+        return -value if self.descending else value
+
     def order(self) -> list[Column]:
-        return [F.desc(self.column) if self.descending else F.asc(self.column), F.asc("review_id")]
+        return [self.sort_key(), F.col("review_id")]
 
 
 BEST = ReviewList("best", "sentiment_score", descending=True)
@@ -223,19 +225,20 @@ def top_reviews_of_log(
 
 def top_reviews_per_product(log: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """All ``REVIEW_LISTS`` for every product. Texts are fetched for the winners only."""
-    numbers = log.select("seq", "review_id", "product", "sentiment_score", "weight")
-    current = materialised(latest_per_key(numbers, ["review_id"], "seq"))
-    lists = [
-        trends.first_rows(current, kind.order(), length).select(
-            "seq",
+    listings = [
+        F.struct(
             F.lit(kind.name).alias("list_name"),
-            "place",
+            kind.sort_key().alias("sort_key"),
             F.lit(kind.preview_chars).cast("int").alias("preview_chars"),
         )
         for kind in REVIEW_LISTS
     ]
-    winners = broadcast_if_small(reduce(DataFrame.unionByName, lists))
-    return log.join(winners, "seq").select(
+    current = latest_per_key(log, ["review_id"], "seq")
+    contenders = current.select("seq", "review_id", "product", F.inline(F.array(*listings)))
+    in_list = Window.partitionBy("product", "list_name").orderBy("sort_key", "review_id")
+    placed = contenders.withColumn("place", F.row_number().over(in_list))
+    winners = placed.where(F.col("place") <= length).drop("review_id", "product", "sort_key")
+    return log.join(broadcast_if_small(winners), "seq").select(
         "product",
         "list_name",
         "place",

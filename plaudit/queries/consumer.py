@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plaudit.drops.summaries import ModelSummaries, RecordedSummaries
 from plaudit.jobs import analysis, overview
 from plaudit.jobs.consumer import Consumer
+from plaudit.jobs.dashboards import Tables
 from plaudit.models import offline
 from plaudit.models.inference import Model
 from plaudit.sources.archive import load
@@ -35,7 +36,7 @@ def end_to_end_stream(
     """Run the whole consumer on messages and recorded replies; sum up its tables per product."""
     consumer = _recorded_consumer(spark, folder, output, **settings)
     _play_with_replies(consumer, folder, pieces, start_consumer)
-    return overview.per_product(consumer.store)
+    return overview.per_product(Tables.of(consumer.store))
 
 
 def end_to_end_backfill(
@@ -75,7 +76,7 @@ def live_model_stream(
     raw = load(spark, folder, "review_messages")
     feed = Feed.in_order(store, "review_messages", raw, "msg_offset", pieces)
     play([feed], pieces, lambda: start_consumer(consumer, feed.stream))
-    return overview.per_product(store)
+    return overview.per_product(Tables.of(store))
 
 
 def rescore_unscored(

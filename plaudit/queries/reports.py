@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.jobs import dashboards
+from plaudit.jobs import dashboards, overview
 from plaudit.operators import ranking, reports, trends
 from plaudit.operators.reports import Products
 from plaudit.queries.inputs import load_alerts, load_analysis, load_result_tables
@@ -23,6 +23,11 @@ def dashboard_refresh(
     return dashboards.refresh(Store(spark, output), load_result_tables(spark, folder), products)
 
 
+def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What the four result tables hold per product: row counts, latest score and current alert."""
+    return overview.per_product(load_result_tables(spark, folder))
+
+
 def product_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's latest weighted score with its health band, best first."""
     return reports.product_health(latest_ranking(spark, folder))

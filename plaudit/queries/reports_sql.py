@@ -34,6 +34,24 @@ rolling AS (
     FROM analysis
 )"""
 
+SCAN_TABLES = statement(
+    LOG,
+    ANALYSIS,
+    HISTORY,
+    ALERT_TABLE,
+    """
+    SELECT product, coalesce(kept, 0) AS stored_reviews, coalesce(analysed, 0) AS analysed_reviews,
+        coalesce(ranked, 0) AS snapshots, smart_weighted_score,
+        drop_percentage, severity, summary, first_detected
+    FROM (SELECT product, count(*) AS kept FROM reviews GROUP BY product)
+    FULL JOIN (SELECT product, count(*) AS analysed FROM analysis GROUP BY product) USING (product)
+    FULL JOIN (
+        SELECT product, total_reviews AS ranked, smart_weighted_score FROM history
+        QUALIFY seq = max(seq) OVER (PARTITION BY product)
+    ) USING (product)
+    FULL JOIN alert_table USING (product)""",
+)
+
 PRODUCT_HEALTH = statement(
     LOG,
     HISTORY,
