@@ -79,8 +79,9 @@ def in_order(
     if not cuts:
         return _with_windows(rows, keys, order, columns)
 
-    sliced = _with_slices(hashed, position, cuts)
-    busy = sliced.where(F.col(_KEY).isin(sorted({cut[0] for cut in cuts}))).drop(_KEY)
+    is_busy = F.col(_KEY).isin(sorted({cut[0] for cut in cuts}))
+    sliced = hashed.withColumn(_SLICE, F.when(is_busy, _cuts_reached(position, cuts)).otherwise(0))
+    busy = sliced.where(is_busy).drop(_KEY)
     running = {name: spec for name, spec in columns.items() if isinstance(spec, Running)}
     reach = max((spec.size - 1 for spec in columns.values() if isinstance(spec, Moving)), default=0)
 
@@ -135,15 +136,19 @@ def _cut_points(rows: DataFrame, position: Sequence[Column]) -> list[Position]:
     return [cut for points in busy for cut in points[step::step]]
 
 
-def _with_slices(rows: DataFrame, position: Sequence[Column], cuts: list[Position]) -> DataFrame:
-    """Number each row's slice by the cuts that it has reached, found by binary search."""
-    sliced = rows.withColumn(_SLICE, F.lit(0))
-    for level in reversed(range(len(cuts).bit_length())):
-        middles = cuts[2**level - 1 :: 2 ** (level + 1)]
-        middle = [F.get(_long_array(values), F.col(_SLICE)) for values in zip(*middles)]
-        upper_half = F.when(_reaches(position, middle), 1).otherwise(0)
-        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) * 2 + upper_half)
-    return sliced
+def _cuts_reached(position: Sequence[Column], cuts: list[Position]) -> Column:
+    """How many of the cuts the position has reached, found by binary search.
+
+    The search is a fold, because Spark would expand a chain of projections to exponential size.
+    """
+    cut_columns = [_long_array(values) for values in zip(*cuts)]
+
+    def advance(reached: Column, step: Column) -> Column:
+        cut = [F.get(values, reached + step - 1) for values in cut_columns]
+        return F.when(_reaches(position, cut), reached + step).otherwise(reached)
+
+    steps = [2**level for level in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _long_array(values: Sequence[int]) -> Column:

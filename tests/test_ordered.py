@@ -59,3 +59,12 @@ def test_a_busy_key_is_shared_among_tasks(spark):
         numbered = in_order(rows, ["key"], ["time", "tiebreak"], number=running_count())
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("number").alias("rows"))
         assert max(values(tasks, "rows")) < 20_000 / 5
+
+
+def test_thousands_of_slices_can_be_planned_and_give_the_same_numbers(spark):
+    rows = skewed_rows(spark, 20_000)
+    number = F.count("*").over(Window.partitionBy("key").orderBy("time", "tiebreak"))
+    expected = rows.withColumn("number", number).toArrow()
+    with session_conf(spark, {SLICE_ROWS_CONF: "2", "spark.sql.shuffle.partitions": "5000"}):
+        actual = in_order(rows, ["key"], ["time", "tiebreak"], number=running_count())
+        assert_same_rows(actual, expected)
