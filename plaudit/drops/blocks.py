@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -82,8 +82,7 @@ class Blocks:
         now_micros: int | None = None,
     ) -> None:
         self.rule, self._now_micros = rule, now_micros
-        configured = int(log.sparkSession.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
-        block_rows = max(configured, rule.window_size + 1)
+        block_rows = max(configured_block_rows(log.sparkSession), rule.window_size + 1)
 
         runs = _as_runs(review_numbers(log).sortWithinPartitions(F.xxhash64("product")))
         self.splits_products = False
@@ -137,6 +136,16 @@ class Blocks:
         return checkpointed(self.packed.groupBy("product").agg(*figures))
 
 
+def configured_block_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
+
+
+def has_busy_product(log: DataFrame) -> bool:
+    """Whether some product has more reviews than one task should hold."""
+    sizes = log.groupBy("product").count()
+    return not sizes.where(F.col("count") > configured_block_rows(log.sparkSession)).isEmpty()
+
+
 def review_numbers(log: DataFrame) -> DataFrame:
     """The log reduced to ``product`` and the ``REVIEW`` columns."""
     return log.select(

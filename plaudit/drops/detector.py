@@ -32,8 +32,8 @@ ALERT_COLUMNS = (
 DECISIONS = ("warmup", "filling", "absorbed", "alert", "cooldown")
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 
-# In epoch microseconds: later than any review can arrive.
-END_OF_TIME = 2**62
+# In epoch microseconds: earlier and later than any review can arrive.
+START_OF_TIME, END_OF_TIME = -(2**62), 2**62
 
 OPENING = schemas.record(product=STRING, state=STATE, window=ArrayType(REVIEW))
 RAW_ALERT = schemas.record(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from plaudit import schemas
-from plaudit.drops.detector import OPENING, Detection
+from plaudit.drops.detector import OPENING, START_OF_TIME, Detection
 from plaudit.drops.summaries import Summariser, with_bodies
 from plaudit.operators import reports
 from plaudit.plans.shapes import concurrently, reusable
@@ -57,21 +57,33 @@ def watch_for_drops(
     """
     if now_micros is not None:
         log = log.withColumn("scored_at", F.timestamp_micros(F.lit(now_micros)))
-    log = reusable(log if summariser else log.drop("body"))
-    saved = _states_with_news(store[DETECTOR_STATES].read(before=label), log, rule, now_micros)
-    progress = checkpointed(Detection(log, rule, openings=saved, now_micros=now_micros).progress())
-    if summariser is None:
-        events, states = _log_alerts(store, progress, label)
-    else:
-        progress = with_bodies(progress, _saved_texts(saved).unionByName(log.select("seq", "body")))
-        events, states = _log_summarised_alerts(store, progress, label, summariser, saved)
-    concurrently(
-        store.spark,
-        [
-            lambda: store_alerts(store, events, label, order="alert_seq"),
-            lambda: store[DETECTOR_STATES].upsert(states, label),
-        ],
-    )
+    _continue_detectors(store, log, label, rule, summariser, now_micros)
+
+
+def watch_with_recorded_silences(
+    store: Store, log: DataFrame, label: str, rule: DropRule = DropRule()
+) -> None:
+    """Like ``watch_for_drops``, with idle checks wherever the log's own ``scored_at`` has a gap.
+
+    A gap shows only with the product's next review, so where the loads are cut makes no difference.
+    Once the log is complete, ``check_quiet_products`` runs the checks after the last reviews.
+    """
+    _continue_detectors(store, log, label, rule, summariser=None, now_micros=START_OF_TIME)
+
+
+def check_quiet_products(
+    store: Store,
+    label: str,
+    now_micros: int,
+    rule: DropRule = DropRule(),
+    summariser: Summariser | None = None,
+) -> bool:
+    """Run the idle checks that are due as a load without reviews; tell whether there were any."""
+    due = has_timed_out_product(store, label, rule, now_micros)
+    if due:
+        nothing = schemas.empty(store.spark, schemas.SCORED_REVIEWS)
+        _continue_detectors(store, nothing, label, rule, summariser, now_micros)
+    return due
 
 
 def has_timed_out_product(store: Store, label: str, rule: DropRule, now_micros: int) -> bool:
@@ -90,6 +102,31 @@ def store_alerts(store: Store, events: DataFrame, label: str, order: str = "even
     store[PRODUCT_ALERTS].upsert(reports.current_alerts(events, order), label)
 
 
+def _continue_detectors(
+    store: Store,
+    log: DataFrame,
+    label: str,
+    rule: DropRule,
+    summariser: Summariser | None,
+    now_micros: int | None,
+) -> None:
+    log = reusable(log if summariser else log.drop("body"))
+    saved = _states_with_news(store[DETECTOR_STATES].read(before=label), log, rule, now_micros)
+    progress = checkpointed(Detection(log, rule, openings=saved, now_micros=now_micros).progress())
+    if summariser is None:
+        events, states = _log_alerts(store, progress, label)
+    else:
+        progress = with_bodies(progress, _saved_texts(saved).unionByName(log.select("seq", "body")))
+        events, states = _log_summarised_alerts(store, progress, label, summariser, saved)
+    concurrently(
+        store.spark,
+        [
+            lambda: store_alerts(store, events, label, order="alert_seq"),
+            lambda: store[DETECTOR_STATES].upsert(states, label),
+        ],
+    )
+
+
 def _timed_out(rule: DropRule, now_micros: int | None) -> Column:
     """A timer matters only while a cooldown is running."""
     quiet_for = F.lit(now_micros).cast("long") - F.element_at("window", -1)["arrived_micros"]

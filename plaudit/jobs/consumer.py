@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from plaudit import schemas
 from plaudit.drops.summaries import Summariser
 from plaudit.jobs import alerting, analysis, history, ingest
 from plaudit.models.inference import Model
@@ -48,20 +47,21 @@ class Consumer:
     ) -> None:
         """Bring all four tables up to date with a load. Its time, if given, drives idle checks."""
         store = self.store
-        reviews = ingest.screen_messages(store, raw, self.catalogue, label)
-        scored, _ = concurrently(
-            store.spark,
-            [
-                lambda: self.analyse(reviews, label, replies),
-                lambda: ingest.store_reviews(store, reviews, label),
-            ],
-        )
-        self._rank_and_watch(scored, label, now_micros)
+        with store.loading(label):
+            reviews = ingest.screen_messages(store, raw, self.catalogue, label)
+            scored, _ = concurrently(
+                store.spark,
+                [
+                    lambda: self.analyse(reviews, label, replies),
+                    lambda: ingest.store_reviews(store, reviews, label),
+                ],
+            )
+            self._rank_and_watch(scored, label, now_micros)
+        store.mirror(label)
 
     def pass_time(self, label: str, now_micros: int) -> None:
         """Run the idle checks that have come due, for a load in which nothing arrived."""
-        if alerting.has_timed_out_product(self.store, label, self.rule, now_micros):
-            self._watch(schemas.empty(self.store.spark, schemas.SCORED_REVIEWS), label, now_micros)
+        if alerting.check_quiet_products(self.store, label, now_micros, self.rule, self.summariser):
             self.store.mirror(label)
 
     def analyse(self, reviews: DataFrame, label: str, replies: DataFrame | None) -> DataFrame:
@@ -101,8 +101,10 @@ class Consumer:
         unedited = ["review_id", "body", "reviewed_at"]
         due = materialised(queue.join(self.store[REVIEWS].read(), unedited, "left_semi"))
         due = due.select(*analysis.SENT_REVIEWS.schema.names)
-        scored = self._apply(self._ask_model(due, label), due.limit(0), label, sent_earlier=due)
-        self._rank_and_watch(scored, label, now_micros=None)
+        with self.store.loading(label):
+            scored = self._apply(self._ask_model(due, label), due.limit(0), label, sent_earlier=due)
+            self._rank_and_watch(scored, label, now_micros=None)
+        self.store.mirror(label)
         return scored
 
     def _ask_model(self, sent: DataFrame, label: str) -> DataFrame:
@@ -124,7 +126,6 @@ class Consumer:
                 lambda: self._watch(scored, label, now_micros),
             ],
         )
-        self.store.mirror(label)
 
     def _watch(self, scored: DataFrame, label: str, now_micros: int | None) -> None:
         alerting.watch_for_drops(self.store, scored, label, self.rule, self.summariser, now_micros)

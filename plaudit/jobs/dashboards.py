@@ -36,8 +36,8 @@ class Tables(NamedTuple):
 
     @classmethod
     def of(cls, store: Store) -> Tables:
-        """The store's tables as of now; loads that finish during a refresh do not show in them."""
-        return cls(*(store[spec].read() for spec in RESULT_TABLES))
+        """The store's tables after its last complete load; later ones do not show in them."""
+        return cls(*store.results())
 
     @classmethod
     def in_database(cls, database: Database) -> Tables:

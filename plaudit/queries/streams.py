@@ -6,7 +6,6 @@ them. Each function returns what the job has stored at the end.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -14,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plaudit.drops.detector import ALERT_COLUMNS
+from plaudit.drops.blocks import has_busy_product
+from plaudit.drops.detector import ALERT_COLUMNS, END_OF_TIME
 from plaudit.drops.summaries import RecordedSummaries
 from plaudit.jobs import alerting, history
 from plaudit.operators import messages, trends
@@ -26,8 +26,6 @@ from plaudit.streaming import counters, scored, timers
 from plaudit.streaming.consumer import start_ingest
 from plaudit.streaming.replay import PIECES, Feed, play
 
-MAX_ROWS_PER_TIMED_BATCH = 1_000_000
-
 Start = Callable[[Store, DataFrame], StreamingQuery]
 
 
@@ -107,6 +105,25 @@ def stream_drop_alerts(
     return store[alerting.ALERT_LOG].read().select(*ALERT_COLUMNS)
 
 
+def stream_idle_recheck(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    pieces: int = PIECES,
+    rule: DropRule = DropRule(),
+) -> DataFrame:
+    """Stream the detector with idle checks by recorded arrival time, to catch up on a backlog.
+
+    Wall-clock timers would miss the silences in a backlog. This raises the alerts that a detector
+    following the traffic would have raised, however fast the replay runs and wherever it stops.
+    """
+    store = Store(spark, output)
+    start = partial(scored.start_detector_with_recorded_silences, rule=rule)
+    _play_scores(store, folder, pieces, start)
+    alerting.check_quiet_products(store, "end-of-log", END_OF_TIME, rule)
+    return store[alerting.ALERT_LOG].read().select(*ALERT_COLUMNS, "raised_by")
+
+
 def drop_detection_job(
     spark: SparkSession,
     folder: str,
@@ -132,17 +149,23 @@ def upsert_alerts(
 
 
 def live_idle_timers(
-    spark: SparkSession, folder: str, output: str | None = None, rule: DropRule = DropRule()
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    pieces: int = PIECES,
+    rule: DropRule = DropRule(),
 ) -> DataFrame:
     """Run the detector with wall-clock idle timers, until the last timer has had its turn.
 
     Which idle checks happen depends on how fast the replay runs, as it does on live traffic.
+    Spark's keyed state is used only if every product's reviews fit a task.
     """
     store, scores = Store(spark, output), _scores(spark, folder)
-    pieces = max(PIECES, math.ceil(scores.count() / MAX_ROWS_PER_TIMED_BATCH))
+    is_skewed = has_busy_product(scores)
+    start = timers.start_clocked_detector if is_skewed else timers.start_timed_detector
     feed = Feed.in_order(store, "scores", scores, "seq", pieces)
     feed.release(0)
-    query = timers.start_timed_detector(store, feed.stream, rule)
+    query = start(store, feed.stream, rule)
     try:
         timers.await_batch(query)
         for piece in range(1, pieces):

@@ -68,6 +68,8 @@ LATE_REVIEWS = statement(
 
 STREAM_DROP_ALERTS = drops_sql.DROP_ALERTS
 
+STREAM_IDLE_RECHECK = drops_sql.IDLE_RECHECK
+
 DROP_DETECTION_JOB = statement(LOG, NUMBERED, checks(), SUMMARISED, "SELECT * FROM last_alerts")
 
 UPSERT_ALERTS = statement(ALERT_TABLE, "SELECT * FROM alert_table")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, SparkSession
 
 from plaudit import schemas
+from plaudit.folders import Folder
 from plaudit.plans.shapes import concurrently
 from plaudit.plans.shared_storage import scratch_folder
 from plaudit.sources.database import Database
@@ -18,6 +23,8 @@ PRODUCT_ALERTS = TableSpec(
 )
 RESULT_TABLES = (REVIEWS, REVIEW_ANALYSIS, PRODUCT_RANKING, PRODUCT_ALERTS)
 
+_BEGUN, _FINISHED = "loads/begun", "loads/finished"
+
 
 class Store:
     """The tables under one folder; without one, they last only as long as the application.
@@ -55,6 +62,24 @@ class Store:
                 if reset:
                     self.database.truncate(spec)
 
+    @contextmanager
+    def loading(self, label: str) -> Iterator[None]:
+        """Keep a load that writes several tables out of ``results`` until all are written."""
+        Folder(self.spark, f"{self.folder}/{_BEGUN}/{label}").create()
+        yield
+        Folder(self.spark, f"{self.folder}/{_FINISHED}/{label}").create()
+
+    def results(self) -> list[DataFrame]:
+        """The ``RESULT_TABLES`` at one point between loads, even while another process writes."""
+        # In this order, a load that ends between two of the listings still counts as unfinished.
+        finished = self._marked(_FINISHED)
+        listings = [self[spec].labels() for spec in RESULT_TABLES]
+        begun = self._marked(_BEGUN)
+        return [
+            self[spec].read_as_of(_before_unfinished(labels, begun, finished))
+            for spec, labels in zip(RESULT_TABLES, listings)
+        ]
+
     def mirror(self, label: str) -> None:
         """Copy what one load changed in the result tables to the database, if there is one.
 
@@ -64,3 +89,15 @@ class Store:
             for spec in RESULT_TABLES:
                 if self[spec].last_change() == label:
                     self.database.upsert(spec, self[spec].read_load(label))
+
+    def _marked(self, stage: str) -> set[str]:
+        return set(Folder(self.spark, f"{self.folder}/{stage}").names())
+
+
+def _before_unfinished(labels: list[str], begun: set[str], finished: set[str]) -> set[str]:
+    """A table's labels up to the load in progress.
+
+    A load that was given up stops holding readers back once a later one has finished.
+    """
+    settled = max((at + 1 for at, label in enumerate(labels) if label in finished), default=0)
+    return {*labels[:settled], *takewhile(lambda label: label not in begun, labels[settled:])}

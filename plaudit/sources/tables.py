@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -110,15 +110,11 @@ class ParquetTable:
         """
         loads = self._loads()
         labels = [load.label for load in loads]
-        loads = _in_effect(loads[: labels.index(before)] if before in labels else loads)
-        key = self.spec.key
-        if key is None or len(loads) <= 1:
-            return self._scan(loads)
-        if self.spec.insert_only:
-            return self._merged(loads)
-        # The first load is usually far the largest, and need not be shuffled if changes are few.
-        untouched = self._scan(loads[:1]).join(self._scan(loads[1:]), key, "left_anti")
-        return self._merged(loads[1:]).unionByName(untouched)
+        return self._content(loads[: labels.index(before)] if before in labels else loads)
+
+    def read_as_of(self, labels: Container[str]) -> DataFrame:
+        """The table's rows when it had just these ``labels``, whatever has been written since."""
+        return self._content([load for load in self._loads() if load.label in labels])
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
@@ -156,6 +152,16 @@ class ParquetTable:
                 loads.append(load)
         return loads
 
+    def _content(self, loads: Sequence[_Load]) -> DataFrame:
+        loads, key = _in_effect(loads), self.spec.key
+        if key is None or len(loads) <= 1:
+            return self._scan(loads)
+        if self.spec.insert_only:
+            return self._merged(loads)
+        # The first load is usually far the largest, and need not be shuffled if changes are few.
+        untouched = self._scan(loads[:1]).join(self._scan(loads[1:]), key, "left_anti")
+        return self._merged(loads[1:]).unionByName(untouched)
+
     def _scan(self, loads: Sequence[_Load], numbered: bool = False) -> DataFrame:
         schema = schemas.extended(self.spec.schema, _NUMBER) if numbered else self.spec.schema
         if not loads:

@@ -32,16 +32,12 @@ def start_consumer(
         raw, recorded = _apart(batch)
         consumer.process(raw, label, recorded, now_micros)
 
-    def process_or_pass_time(batch: DataFrame, label: str) -> None:
-        if arrival := batch.where(F.isnull("tick")).select("now_micros").first():
-            process(batch, label, arrival.now_micros)
-        elif tick := batch.select("now_micros").first():
-            consumer.pass_time(label, tick.now_micros)
-
-    stream, job = _together(messages, replies), process
+    store, stream = consumer.store, _together(messages, replies)
     if idle_checks:
-        stream, job = _with_clock(stream), process_or_pass_time
-    return runner.start(stream, consumer.store, "consumer", job, interval_seconds)
+        return runner.start_with_clock(
+            stream, store, "consumer", process, consumer.pass_time, interval_seconds
+        )
+    return runner.start(stream, store, "consumer", process, interval_seconds)
 
 
 def start_ingest(
@@ -79,16 +75,6 @@ def _together(stream: DataFrame, other: DataFrame | None) -> DataFrame:
     return stream if other is None else stream.unionByName(other, allowMissingColumns=True)
 
 
-def _with_clock(stream: DataFrame) -> DataFrame:
-    """Add a ``tick`` row per second, and to every row the time of its micro-batch.
-
-    That time is saved in the checkpoint, so a repeated micro-batch sees the same one.
-    """
-    seconds = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    ticking = _together(stream, seconds.select(F.col("value").alias("tick")))
-    return ticking.withColumn("now_micros", F.unix_micros(F.current_timestamp()))
-
-
 def _apart(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     raw = batch.where(F.isnotnull("msg_offset")).select(*schemas.REVIEW_MESSAGES.names)
     if "call_id" not in batch.columns:

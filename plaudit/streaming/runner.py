@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit import schemas
@@ -45,3 +46,32 @@ def start(
     else:
         writer = writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
     return writer.option("checkpointLocation", store.checkpoint_of(name)).start()
+
+
+def start_with_clock(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    job: Callable[[DataFrame, str, int], object],
+    pass_time: Callable[[str, int], object],
+    interval_seconds: float | None = None,
+) -> StreamingQuery:
+    """Like ``start``, but the job also gets its micro-batch's time in epoch microseconds.
+
+    A source that ticks every second keeps micro-batches coming while the stream is silent; those
+    go to ``pass_time``. The time is saved in the checkpoint, so a repeated micro-batch sees the
+    same one.
+    """
+
+    def run_job_or_pass_time(batch: DataFrame, label: str) -> None:
+        arrived = batch.where(F.isnull("tick"))
+        if arrival := arrived.select("now_micros").first():
+            job(arrived.drop("tick", "now_micros"), label, arrival.now_micros)
+        elif tick := batch.select("now_micros").first():
+            pass_time(label, tick.now_micros)
+
+    seconds = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    ticks = seconds.select(F.col("value").alias("tick"))
+    ticking = stream.unionByName(ticks, allowMissingColumns=True)
+    timed = ticking.withColumn("now_micros", F.unix_micros(F.current_timestamp()))
+    return start(timed, store, name, run_job_or_pass_time, interval_seconds)

@@ -54,6 +54,17 @@ def start_detector(
     return runner.start(scorings.dropna(), store, "detector", job, interval_seconds)
 
 
+def start_detector_with_recorded_silences(
+    store: Store,
+    scorings: DataFrame,
+    rule: DropRule = DropRule(),
+    interval_seconds: float | None = None,
+) -> StreamingQuery:
+    """Log every drop alert, with idle checks by the stream's own arrival times, not the clock."""
+    job = partial(alerting.watch_with_recorded_silences, store, rule=rule)
+    return runner.start(scorings.dropna(), store, "recorded_silences", job, interval_seconds)
+
+
 def start_alert_table(
     store: Store, events: DataFrame, interval_seconds: float | None = None
 ) -> StreamingQuery:

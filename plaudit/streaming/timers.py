@@ -1,8 +1,8 @@
-"""The drop detector on Spark's keyed state, with a wall-clock idle timer per product.
+"""The drop detector with a wall-clock idle timer per product, in two forms.
 
-This is the low-latency form of the detector. Keyed state gives one task all of a product's rows in
-a micro-batch, so limit the size of micro-batches at the source. To catch up on a large backlog, use
-``plaudit.jobs.alerting``, which splits busy products.
+``start_timed_detector`` uses Spark's keyed state and has the lower latency, but gives one task all
+of a product's rows in a micro-batch. ``start_clocked_detector`` keeps its state in a table and
+splits busy products, so it takes micro-batches of any size. A store must stay with one of them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from plaudit import schemas
 from plaudit.drops.blocks import review_numbers
 from plaudit.drops.detector import RAW_ALERT, finish_alerts, raw_alerts
 from plaudit.drops.scan import Scan, State, Stretch
-from plaudit.jobs.alerting import ALERT_LOG, store_alerts, without_summaries
+from plaudit.jobs import alerting
 from plaudit.plans.shared_storage import checkpointed
 from plaudit.schemas import LONG
 from plaudit.settings import DropRule
@@ -50,12 +50,26 @@ def start_timed_detector(
     def record(batch: DataFrame, label: str) -> None:
         alerts = checkpointed(batch)
         if alerts.count():
-            events = store[ALERT_LOG].append(without_summaries(alerts), label)
-            store_alerts(store, events, label, order="alert_seq")
+            events = store[alerting.ALERT_LOG].append(alerting.without_summaries(alerts), label)
+            alerting.store_alerts(store, events, label, order="alert_seq")
 
     return runner.start(finish_alerts(raw, rule), store, "timed_detector", record, interval_seconds)
 
 
+def start_clocked_detector(
+    store: Store, scorings: DataFrame, rule: DropRule = DropRule(), interval_seconds: float = 0.5
+) -> StreamingQuery:
+    """The same alerts and timers for a stream in which a product may outgrow a task."""
+
+    def watch(batch: DataFrame, label: str, now_micros: int) -> None:
+        alerting.watch_for_drops(store, batch, label, rule, now_micros=now_micros)
+
+    pass_time = partial(alerting.check_quiet_products, store, rule=rule)
+    return runner.start_with_clock(
+        scorings.dropna(), store, "clocked_detector", watch, pass_time, interval_seconds
+    )
+
+
 def await_batch(query: StreamingQuery, since: datetime | None = None) -> None:
     """Wait until a micro-batch has finished that did not start before the given moment.
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from plaudit import schemas
+from plaudit.drops.blocks import BLOCK_ROWS_CONF
 from plaudit.drops.detector import ALERT_COLUMNS, Detection
 from plaudit.drops.summaries import ModelSummaries
 from plaudit.jobs import alerting, analysis
@@ -70,6 +71,32 @@ def test_keyed_state_timers_equal_a_replay_with_one_silence_at_the_end(spark, tm
     assert values(alerts.where("raised_by = 'idle'"), "product") == ["FALLS"]
 
 
+def test_timers_split_a_product_that_is_too_busy_for_keyed_state(spark, store, tmp_path):
+    rule = DropRule(baseline_size=3, window_size=2, idle_seconds=2)
+    scores = [80] * 9 + [20] * 7
+    rows = [scoring(seq, score, scored_at=at(0)) for seq, score in enumerate(scores)]
+    archive = write_archive(tmp_path / "archive", scored_reviews=rows)
+    with builders.session_conf(spark, {BLOCK_ROWS_CONF: "10"}):
+        alerts = streams.live_idle_timers(spark, archive, store.folder, pieces=1, rule=rule)
+    assert_same_rows(alerts, drops.idle_recheck(spark, archive, rule))
+    assert values(alerts.where("raised_by = 'idle'"), "seq") == [15]
+    assert values(store[alerting.DETECTOR_STATES].read(), "product") == ["SKY"]
+
+
+def test_a_recorded_silence_between_two_loads_is_checked_once(spark, store):
+    rule = DropRule(baseline_size=3, window_size=2)
+
+    def load(scores, first_seq):
+        label, log = f"from-{first_seq}", scored_log(spark, scores, first_seq)
+        alerting.watch_with_recorded_silences(store, log, label, rule)
+        return values(store[alerting.ALERT_LOG].read_load(label), "seq", "raised_by")
+
+    # A row of ``scored_log`` arrives at the second given by its seq.
+    assert load([80, 80, 80, 40, 40], first_seq=1) == [(5, "review")]
+    assert load([40], first_seq=15) == [(5, "idle")]
+    assert load([40, 40], first_seq=24) == [(25, "review")]
+
+
 def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spark, tmp_path):
     def scorer(request):
         reviews = json.loads(request.prompt.rpartition("\n")[2])

@@ -68,6 +68,7 @@ def crash(monkeypatch):
         (streams.stream_rolling_average, history.LATEST_SCORES),
         (streams.late_reviews, history.NEWEST_REVIEWS),
         (streams.stream_drop_alerts, DETECTOR_STATES),
+        (streams.stream_idle_recheck, DETECTOR_STATES),
         (streams.drop_detection_job, PRODUCT_ALERTS),
         (streams.stream_leaderboard, counters.LIVE_TOTALS),
         (streams.stream_sentiment_breakdown, counters.LABEL_COUNTS),
@@ -104,6 +105,9 @@ def test_the_consumer_resumes_after_crashes_in_every_stage(spark, sample, store,
 def test_a_backfill_completes_after_a_crash_and_equals_the_stream(spark, awkward, store, crash):
     with crash(store, history.RANKING_TOTALS.name, 1):
         consumer.end_to_end_backfill(spark, awkward, store.folder)
+    assert not store[PRODUCT_RANKING].read().isEmpty()
+    assert all(shown.isEmpty() for shown in dashboards.Tables.of(store))
+
     standings = consumer.end_to_end_backfill(spark, awkward, store.folder)
     assert_same_rows(standings, run_sql(awkward, consumer_sql.END_TO_END_BACKFILL))
 

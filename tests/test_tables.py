@@ -91,6 +91,46 @@ def test_a_reset_empties_the_tables_and_lets_the_same_load_in_again(spark, store
     assert_same_rows(store[REVIEWS].read(), reviews)
 
 
+def add_review(store, review_id, label):
+    store[REVIEWS].upsert(frame(store.spark, schemas.REVIEWS, [review(review_id)]), label)
+
+
+def shown_reviews(store):
+    reviews, *_ = store.results()
+    return sorted(values(reviews, "review_id"))
+
+
+def test_results_leave_out_a_load_until_it_has_finished(spark, store):
+    reader = Store(spark, store.folder)
+    add_review(store, 1, "single-table")
+    with store.loading("running"):
+        add_review(store, 2, "running")
+        store[REVIEWS].compact()
+        assert shown_reviews(reader) == [1]
+    assert shown_reviews(reader) == [1, 2]
+
+
+def test_a_load_that_was_given_up_does_not_hold_back_later_ones(store):
+    with pytest.raises(OSError), store.loading("given-up"):
+        add_review(store, 1, "given-up")
+        raise OSError("injected crash")
+    assert shown_reviews(store) == []
+    with store.loading("next"):
+        add_review(store, 2, "next")
+    assert shown_reviews(store) == [1, 2]
+
+
+def test_results_leave_out_a_load_that_runs_while_they_are_listed(store, monkeypatch):
+    def load_then_list():
+        with store.loading("meanwhile"):
+            add_review(store, 2, "meanwhile")
+        return []
+
+    add_review(store, 1, "earlier")
+    monkeypatch.setattr(store[RESULT_TABLES[-1]], "labels", load_then_list)
+    assert shown_reviews(store) == [1]
+
+
 def test_merging_the_same_messages_again_changes_nothing(spark, awkward, store):
     first = upsert_reviews(spark, awkward, store.folder).toArrow()
     table = store[REVIEWS].read().toArrow()
