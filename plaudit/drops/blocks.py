@@ -1,8 +1,8 @@
 """The scored log cut into blocks, so that no task holds more than a block of any product.
 
 Every scan task first packs its reviews into arrays per product, called *runs*, so that the shuffle
-carries a few long rows instead of many short ones. Only if some product has more reviews than fit
-a block are the reviews sorted across the cluster, in even ranges, and dealt out to numbered blocks.
+carries a few long rows instead of many short ones. Only the *busy* products, with more reviews than
+fit a block, are sorted across the cluster, in even ranges, and dealt out to numbered blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from plaudit.drops.scan import State, Stretch
 from plaudit.drops.settle import PACKED_BLOCK, STATE, pack
 from plaudit.functions.numbers import cents, floor_div, points
 from plaudit.plans.ordered import in_order, running_sum
-from plaudit.plans.shapes import broadcast_if_small, looks_small
+from plaudit.plans.shapes import BROADCAST_ROWS, broadcast_if_small, looks_small
 from plaudit.plans.shared_storage import checkpointed
 from plaudit.schemas import DOUBLE, LONG, STRING
 from plaudit.settings import DropRule
@@ -85,20 +85,26 @@ class Blocks:
         block_rows = max(configured_block_rows(log.sparkSession), rule.window_size + 1)
 
         runs = _as_runs(review_numbers(log).sortWithinPartitions(F.xxhash64("product")))
-        self.splits_products = False
+        self._busy: DataFrame | None = None
         if not looks_small(log, block_rows):
             runs = checkpointed(runs)
-            sizes = runs.groupBy("product").agg(F.sum(F.size("reviews")).alias("reviews"))
-            self.splits_products = not sizes.where(F.col("reviews") > block_rows).isEmpty()
+            self._busy = _busy_products(runs, block_rows)
 
         if self.splits_products:
-            self._parts = _dealt_to_blocks(_sorted_runs(runs), block_rows, rule.window_size)
+            busy_runs = _sorted_runs(runs.join(self._busy, "product", "left_semi"))
+            others = _in_first_block(runs.join(self._busy, "product", "left_anti"), _OWN)
+            dealt = _dealt_to_blocks(busy_runs, block_rows, rule.window_size)
+            self._parts = dealt.unionByName(others)
         else:
             self._parts = _in_first_block(runs, _OWN)
         if windows is not None:
             earlier = windows.select("product", F.col("window").alias("reviews"))
             self._parts = self._parts.unionByName(_in_first_block(earlier, _BEFORE))
 
+    @property
+    def splits_products(self) -> bool:
+        return self._busy is not None
+
     def visit(
         self, visitor: Visitor, schema: StructType, entries: DataFrame | None = None
     ) -> DataFrame:
@@ -107,6 +113,23 @@ class Blocks:
         The visitor yields tables as dictionaries of columns. ``product`` is filled in for it, and
         other columns that it leaves out are null.
         """
+        return self._visit(self._parts, visitor, schema, entries)
+
+    @cached_property
+    def packed(self) -> DataFrame:
+        """The blocks of the products that have several, in the form that ``settle`` reads."""
+        busy_parts = self._parts.join(self._busy, "product", "left_semi")
+        return checkpointed(self._visit(busy_parts, _packed_columns, PACKED_BLOCK, entries=None))
+
+    @cached_property
+    def split_products(self) -> DataFrame:
+        """The products with several blocks, with their ``last_block`` and number of ``reviews``."""
+        figures = F.max("block").alias("last_block"), F.sum("reviews").alias("reviews")
+        return checkpointed(self.packed.groupBy("product").agg(*figures))
+
+    def _visit(
+        self, all_parts: DataFrame, visitor: Visitor, schema: StructType, entries: DataFrame | None
+    ) -> DataFrame:
         rule, now_micros, arrow_schema = self.rule, self._now_micros, to_arrow_schema(schema)
         nothing = arrow_schema.empty_table()
 
@@ -120,21 +143,10 @@ class Blocks:
             return pa.Table.from_batches(batches) if batches else nothing
 
         if entries is None:
-            entries = schemas.empty(self._parts.sparkSession, ENTRY)
-        blocks = self._parts.groupBy("product", "block")
+            entries = schemas.empty(all_parts.sparkSession, ENTRY)
+        blocks = all_parts.groupBy("product", "block")
         return blocks.cogroup(entries.groupBy("product", "block")).applyInArrow(visit_block, schema)
 
-    @cached_property
-    def packed(self) -> DataFrame:
-        """The blocks of the products that have several, in the form that ``settle`` reads."""
-        return checkpointed(self.visit(_packed_columns, PACKED_BLOCK))
-
-    @cached_property
-    def split_products(self) -> DataFrame:
-        """The products with several blocks, with their ``last_block`` and number of ``reviews``."""
-        figures = F.max("block").alias("last_block"), F.sum("reviews").alias("reviews")
-        return checkpointed(self.packed.groupBy("product").agg(*figures))
-
 
 def configured_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
@@ -176,6 +188,15 @@ def _in_first_block(runs: DataFrame, part: int) -> DataFrame:
     return runs.withColumns({"block": F.lit(0).cast("long"), "part": F.lit(part)})
 
 
+def _busy_products(runs: DataFrame, block_rows: int) -> DataFrame | None:
+    """The products that need several blocks, if there are any."""
+    sizes = runs.groupBy("product").agg(F.sum(F.size("reviews")).alias("reviews"))
+    busy = checkpointed(sizes.where(F.col("reviews") > block_rows).select("product"))
+    if not (count := busy.count()):
+        return None
+    return F.broadcast(busy) if count <= BROADCAST_ROWS else busy
+
+
 def _sorted_runs(runs: DataFrame) -> DataFrame:
     """Runs of consecutive reviews, each with the number of its product's reviews up to its ``end``.
 
@@ -242,7 +263,6 @@ def _batch(product: pa.Scalar, columns: Mapping[str, Any], schema: pa.Schema) ->
 
 
 def _packed_columns(block: Block, _: Entries) -> Iterator[dict[str, list]]:
-    if not block.is_whole_product:
-        stretch = block.stretch
-        reviews = stretch.stop - stretch.start
-        yield {"block": [block.number], "reviews": [reviews], "numbers": [pack(stretch)]}
+    stretch = block.stretch
+    reviews = stretch.stop - stretch.start
+    yield {"block": [block.number], "reviews": [reviews], "numbers": [pack(stretch)]}

@@ -202,6 +202,12 @@ def review_feed(analysis: DataFrame, products: Products = None) -> DataFrame:
     return _listed(only(analysis, products), FEED_PREVIEW_CHARS).orderBy(F.desc("review_id"))
 
 
+def review_feed_of_log(log: DataFrame, products: Products = None) -> DataFrame:
+    """``review_feed`` of the log's current analysis, shuffling only the previews that it shows."""
+    previews = log.withColumn("body", F.substring("body", 1, FEED_PREVIEW_CHARS))
+    return review_feed(latest_per_key(previews, ["review_id"], "seq"), products)
+
+
 def top_reviews(
     analysis: DataFrame, kind: ReviewList, products: Products = None, length: int = LIST_LENGTH
 ) -> DataFrame:

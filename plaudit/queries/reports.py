@@ -158,7 +158,7 @@ def worst_reviews(spark: SparkSession, folder: str, products: Products = None) -
 
 def review_feed(spark: SparkSession, folder: str, products: Products = None) -> DataFrame:
     """All analysed reviews with a text preview, highest id first."""
-    return reports.review_feed(load_analysis(spark, folder), products)
+    return reports.review_feed_of_log(load_scored_log(spark, folder), products)
 
 
 def top_reviews_per_product(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,15 @@ def test_no_task_is_handed_more_than_a_block_and_its_context(spark):
     assert sorted(values(sizes, "rows")) == [114, 116] + [130] * 8
 
 
+def test_only_a_product_that_outgrows_a_block_is_split(spark):
+    products = ["BUSY"] * 101 + ["FULL"] * 100 + ["RARE"]
+    rows = [scoring(seq, 50, product=product) for seq, product in enumerate(products)]
+    with session_conf(spark, {BLOCK_ROWS_CONF: "100"}):
+        blocks = Blocks(frame(spark, schemas.SCORED_REVIEWS, rows), DropRule())
+    packed = values(blocks.packed, "product", "block", "reviews")
+    assert sorted(packed) == [("BUSY", 0, 100), ("BUSY", 1, 1)]
+
+
 @pytest.mark.parametrize("setting", ["baseline_size", "window_size", "idle_seconds"])
 def test_sizes_must_be_positive(setting):
     with pytest.raises(ValueError, match=setting):
