@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plaudit.folders import Folder, ScratchFolder
 
 _SCRATCH_PROPERTY = "plaudit.scratchFolder"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Frames that are already in shared storage, and so are never stored a second time.
 _stored_frames: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -75,3 +76,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         context.setLocalProperty(_SCRATCH_PROPERTY, outer)
         scratch.remove()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as the action ends.
+
+    They otherwise stay until the next garbage collection, and the steps of a long job pile up.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
