@@ -28,7 +28,9 @@ def slices(
             yield batch.slice(start, end - start)
 
 
-def bundles(items: Iterable[Item], weight: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
+def bundles(
+    items: Iterable[Item], weight: Callable[[Item], int], limit: int
+) -> Iterator[list[Item]]:
     """Consecutive items, in lists that end as soon as their weights reach ``limit``."""
     bundle, total = [], 0
     for item in items:
@@ -57,6 +59,10 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_pylist()
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets at which they start and end."""
     texts = texts.cast(pa.large_binary())
@@ -83,6 +89,10 @@ def byte_counts(texts: pa.Array) -> np.ndarray:
     return np.array([np.bincount(data[a:b], minlength=256) for a, b in pairwise(offsets)])
 
 
+def logistic(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection of 64-bit words that scatters all their bits."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -13,8 +13,8 @@ from plaudit.plans.shared_storage import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given two columns of linked ids: each ``node`` that reaches a smaller id, and the smallest."""
-    ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    """From two columns of linked ids: each ``node`` that reaches a smaller, and the smallest."""
+    ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     edges = checkpointed(ends.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
         edges = checkpointed(_small_star(_large_star(edges)).distinct())

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.plans.shapes import spread
-from plaudit.plans.shared_storage import materialised
+from plaudit.plans.shapes import broadcast_if_small, spread
+from plaudit.plans.shared_storage import checkpointed, materialised
 
 CORPUS_TABLES = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -26,20 +26,51 @@ def valid_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
+def texts_of(docs: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
     """``doc_id`` and valid ``text`` of every row, shared out if the input has too few splits."""
-    return spread(docs.select(F.col("doc_id").cast("long"), valid_text()))
+    return spread(docs.select(F.col("doc_id").cast("long"), valid_text()), bytes_per_task)
 
 
 def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """The rows that have an id; of those that share one, the row that hashes highest.
+
+    Only the ids are counted, and only rows with a repeated id are ever merged.
+    """
+    docs = identified(docs)
+    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    repeated, row = broadcast_if_small(repeated), F.struct("*")
+    rivals = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+    winners = rivals.agg(F.max_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
+    return _without(docs, repeated).unionByName(winners)
+
+
+def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents, unchanged, without those whose verdict is not ``kept``."""
+    return _without(docs, broadcast_if_small(verdicts.where(~F.col("kept")).select("doc_id")))
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    pairs = F.col("docs.doc_id") == F.col("unwanted.doc_id")
+    return docs.alias("docs").join(ids.alias("unwanted"), pairs, "left_anti")
+
+
 def lottery(seed: int) -> Column:
     """A number from 0 up to 1 that is fixed for a document and unrelated to its content."""
     return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
 
 
+def drawn(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` rows with the lowest ``lottery``, thinned out first so that few are sorted."""
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lottery(seed) < share).orderBy(lottery(seed), *rows.columns).limit(size)
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and ``label`` of documents that are marked 0 or 1, and never both ways."""
     marked = identified(labels).select("doc_id", F.col(column).cast("int").alias("label"))
@@ -55,17 +86,18 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, column: str, max_rows: int, seed: int
 ) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled documents, stored.
+    """``text`` and ``label`` of at most ``max_rows`` labelled documents, stored.
 
     The ids are drawn first, so the corpus is scanned once and not shuffled. Copies of a text count
     once per label.
     """
-    drawn = binary_labels(labels, column).orderBy(lottery(seed), "doc_id").limit(max_rows)
-    examples = docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id")
-    return materialised(examples.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
+    present = binary_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = F.broadcast(drawn(checkpointed(present), max_rows, seed))
+    examples = docs.select("doc_id", valid_text()).join(chosen, "doc_id")
+    return materialised(examples.select("text", "label").distinct())
 
 
 def shard_count(spark: SparkSession, amount: int, most: int, least: int) -> int:
-    """Shards that hold at most ``most`` each, or one per shuffle partition if that leaves ``least``."""
+    """Shards of at most ``most`` each, or one per shuffle partition if that leaves ``least``."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(1, math.ceil(amount / most), min(partitions, amount // least))

@@ -58,7 +58,8 @@ class Snapshot:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Snapshot:
-        return cls(*(spark.read.parquet(f"{folder}/{part}") for part in ("docs", "members", "filters")))
+        parts = ("docs", "members", "filters")
+        return cls(*(spark.read.parquet(f"{folder}/{part}") for part in parts))
 
     def write(self, folder: str) -> None:
         """Store the snapshot in a new folder, with one text per group."""
@@ -79,16 +80,18 @@ class Snapshot:
             positive = np.zeros(len(asked), bool)
             for row in filters.to_pylist():
                 table = np.frombuffer(row["table"], np.uint8)
-                positive = FuseFilter(row["seed"], row["segment_length"], table).may_hold(_keys(asked))
+                stored = FuseFilter(row["seed"], row["segment_length"], table)
+                positive = stored.may_hold(_keys(asked))
             return asked.select(["digest"]).filter(positive)
 
         copy = F.pmod(F.hash("digest"), F.lit(copies)).alias("copy")
         asked = digests.select("digest", *_filter_keys(shards), copy).groupBy("shard", "copy")
-        filters = self.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        each_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        filters = self.filters.withColumn("copy", each_copy)
         return asked.cogroup(filters.groupBy("shard", "copy")).applyInArrow(probe, "digest BINARY")
 
     def texts_with(self, digests: DataFrame) -> DataFrame:
-        """``doc_id``, ``digest`` and normalised ``text`` of the groups with one of these digests."""
+        """``doc_id``, ``digest`` and normalised ``text`` of the groups with these digests."""
         buckets = _buckets(self.members).join(digests, "digest", "left_semi")
         return _normalised(_chosen(self.docs, buckets), with_text=True)
 
@@ -135,7 +138,8 @@ def exact_duplicates(docs: DataFrame, batches: int = 2, shard_keys: int = SHARD_
     snapshots, rest = [], docs
     for last_id in last_ids[:-1]:
         batch, rest = rest.where(F.col("doc_id") <= last_id), rest.where(F.col("doc_id") > last_id)
-        snapshots.append(Snapshot.seal(batch, match_batch(batch, snapshots, shard_keys), shard_keys))
+        matched = match_batch(batch, snapshots, shard_keys)
+        snapshots.append(Snapshot.seal(batch, matched, shard_keys))
     latest = match_batch(rest, snapshots, shard_keys)
 
     members = reduce(DataFrame.union, (snapshot.members for snapshot in snapshots), latest)

@@ -15,7 +15,7 @@ from plaudit.llm.batches import mixed
 
 
 class FuseFilter(NamedTuple):
-    """A key is present if three slots in consecutive segments add up, by xor, to its fingerprint."""
+    """A key is present if the xor of three slots in consecutive segments is its fingerprint."""
 
     seed: int
     segment_length: int

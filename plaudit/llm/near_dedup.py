@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.batches import as_lists, slices
+from plaudit.llm.batches import as_bytes, as_lists, slices
 from plaudit.llm.components import connected_components
 from plaudit.llm.corpus import identified, texts_of, valid_text
 from plaudit.llm.sketches import Similarity
@@ -70,7 +70,7 @@ def near_duplicates(
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [similarity.shingle_hashes(text) for text in _as_bytes(batch["text"])]
+            sets = [similarity.shingle_hashes(text) for text in as_bytes(batch["text"])]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -93,7 +93,7 @@ def _spokes(distinct_sets: DataFrame) -> DataFrame:
     A bucket's hub is the member with the most company in all its buckets. That one is nearest to
     the middle of its group, so most checks against it succeed and most buckets agree on it.
     """
-    entries = distinct_sets.select(F.col("original").alias("doc_id"), F.explode("bands").alias("key"))
+    entries = distinct_sets.select("original", F.explode("bands")).toDF("doc_id", "key")
     buckets = entries.groupBy("key").count().where(F.col("count") > 1)
     members = checkpointed(entries.join(buckets.hint("shuffle_hash"), "key"))
     company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
@@ -121,7 +121,7 @@ def _checked(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         hub_shingles = lru_cache(1)(similarity.shingles)
         for batch in slices(batches):
             hubs = (hub_shingles(text.as_buffer().to_pybytes()) for text in batch["hub_text"])
-            pairs = zip(hubs, map(similarity.shingles, _as_bytes(batch["text"])))
+            pairs = zip(hubs, map(similarity.shingles, as_bytes(batch["text"])))
             linked = [similarity.holds(len(hub & own), len(hub), len(own)) for hub, own in pairs]
             yield batch.select(["hub", "doc_id"]).append_column("linked", pa.array(linked))
 
@@ -145,7 +145,8 @@ def _links_beside_hubs(
         F.ceil(F.sum(F.when(~stray, F.col("weight"))) / block_bytes).alias("linked_blocks"),
     )
     strays, ticket = F.col("stray_blocks"), F.xxhash64("doc_id")
-    block = F.when(stray, F.pmod(ticket, strays)).otherwise(strays + F.pmod(ticket, "linked_blocks"))
+    linked_block = strays + F.pmod(ticket, "linked_blocks")
+    block = F.when(stray, F.pmod(ticket, strays)).otherwise(linked_block)
     partners = F.when(stray, strays + F.zeroifnull("linked_blocks")).otherwise(strays)
     seats = members.join(blocks.where(strays > 0), "hub").select(
         "hub", "doc_id", block.alias("block"), partners.alias("partners")
@@ -175,7 +176,7 @@ def _too_singular(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [similarity.shingle_hashes(text) for text in _as_bytes(batch["text"])]
+            sets = [similarity.shingle_hashes(text) for text in as_bytes(batch["text"])]
             sizes = [len(shingles) for shingles in sets]
             yield pa.record_batch(
                 {
@@ -188,7 +189,7 @@ def _too_singular(texts: DataFrame, similarity: Similarity) -> DataFrame:
     unshared = (
         texts.mapInArrow(hashes, "shingle BIGINT, doc_id BIGINT, size BIGINT")
         .groupBy("shingle")
-        .agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("texts"), *(F.min(name).alias(name) for name in ("doc_id", "size")))
         .where(F.col("texts") == 1)
         .groupBy("doc_id", "size")
         .count()
@@ -202,7 +203,7 @@ def _spanning_forest(similarity: Similarity, tile: pa.Table) -> pa.Table:
     numbers: dict[tuple[bytes, ...], int] = {}
     sets = [
         [numbers.setdefault(shingle, len(numbers)) for shingle in similarity.shingles(text)]
-        for text in _as_bytes(tile["text"])
+        for text in as_bytes(tile["text"])
     ]
     sizes = np.array([len(shingles) for shingles in sets])
     linked = similarity.holds(_overlaps(sets, sizes), sizes[:, None], sizes)
@@ -228,7 +229,3 @@ def _overlaps(sets: list[list[int]], sizes: np.ndarray) -> np.ndarray:
         slab[owner[inside], column[inside] - first] = 1
         overlaps += (slab @ slab.T).astype(np.int64)
     return overlaps
-
-
-def _as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()

@@ -26,7 +26,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def per_worker(spark: SparkSession, path: str, build: Callable[[bytes], Built]) -> Callable[[], Built]:
+def per_worker(
+    spark: SparkSession, path: str, build: Callable[[bytes], Built]
+) -> Callable[[], Built]:
     """A function that gives tasks what ``build`` makes of a local vocabulary file.
 
     The file is broadcast, so executors need no copy. A worker keeps a broadcast's value from task

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -95,7 +96,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, ENCODE_SLICE_BYTES):
             ids = model().encode(batch["text"])
-            same = [back == text for back, text in zip(model().decode(ids), batch["text"].to_pylist())]
+            same = pc.equal(model().decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, "round_trip": same})
 
     columns = "doc_id BIGINT, token_ids ARRAY<INT>, round_trip BOOLEAN"

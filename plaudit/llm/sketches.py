@@ -67,7 +67,7 @@ class Similarity:
 
 
 def sketch(sets: Sequence[np.ndarray], bins: int) -> np.ndarray:
-    """One row per set; two rows agree in a bin with the probability of the sets' Jaccard similarity.
+    """One row per set; the chance that two rows agree in a bin is the sets' Jaccard similarity.
 
     In each round every element is hashed to a bin and a value, and a bin keeps the least value of
     the first round that reaches it. A set is done once all its bins are filled, which for a large

@@ -147,7 +147,7 @@ def _anchored(
 
 
 def _picked_anchors(data: np.ndarray, windows: int, span: int, gram: int) -> np.ndarray:
-    """For each window, the first of its ``span`` positions whose next ``gram`` bytes hash lowest."""
+    """Per window, the first of its ``span`` positions whose next ``gram`` bytes hash lowest."""
     count = windows + span - 1
     grams = np.ndarray(count, "<u8", data, strides=(1,)) & np.uint64(256**gram - 1)
     lowest = (grams * _SCATTER) & ~_POSITION_BITS | np.arange(count, dtype=np.uint64)

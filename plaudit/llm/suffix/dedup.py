@@ -113,7 +113,7 @@ def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, **tuning: int
 
     rows, spans = _with_spans(docs, repeated_spans(docs, min_length, **tuning))
     text = whole_characters(_kept_parts(valid_text().cast("binary"), spans))
-    return rows.select([text.alias(name) if name == "text" else docs[name] for name in docs.columns])
+    return rows.select([text.alias(it) if it == "text" else docs[it] for it in docs.columns])
 
 
 def _sort_runs(

@@ -94,8 +94,8 @@ def _sample(texts: DataFrame, total_bytes: int, length: int, size: int) -> DataF
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in anchored_suffixes(batches, length):
-            tickets = mixed(mixed(suffixes.doc_id.view(np.uint64)) + suffixes.position.view(np.uint64))
-            rows = suffixes.context[tickets % _SAMPLE_STRIDE == 0]
+            places = mixed(suffixes.doc_id.view(np.uint64)) + suffixes.position.view(np.uint64)
+            rows = suffixes.context[mixed(places) % _SAMPLE_STRIDE == 0]
             offsets = np.arange(len(rows) + 1) * rows.shape[1]
             yield pa.record_batch({"context": cut_bytes(rows.ravel(), offsets)})
 

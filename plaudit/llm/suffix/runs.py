@@ -23,9 +23,8 @@ from plaudit.llm.suffix.loser_tree import merge_runs
 
 # A parcel holds a run, or spans already known to be repeats, for the task with the given number.
 PARCELS = "task INT, tails BINARY, behind BINARY, numbers BINARY, spans BINARY"
-_PARCEL = pa.schema(
-    [("task", pa.int32()), *((name, pa.binary()) for name in ("tails", "behind", "numbers", "spans"))]
-)
+_CONTENTS = ("tails", "behind", "numbers", "spans")
+_PARCEL = pa.schema({"task": pa.int32(), **dict.fromkeys(_CONTENTS, pa.binary())})
 _PARCELS_PER_BATCH = 16
 
 NO_SPANS = np.empty((0, 3), np.int64)

@@ -4,9 +4,9 @@ Every boundary between characters has one best piece that ends there, which poin
 boundary where it starts. Only boundaries within the longest piece can still be extended. Once their
 paths all run through one boundary, nothing that follows can change the pieces before it.
 
-In a unigram model the best piece is the one whose path scores highest. The scores of a BPE model are
-merge ranks, which do not add up. But a segmentation is the one that BPE gives exactly when BPE gives
-each two neighbours from their joined text, so the same search admits only such steps.
+In a unigram model the best piece is the one whose path scores highest. The scores of a BPE model
+are merge ranks, which do not add up. But a segmentation is the one that BPE gives exactly when BPE
+gives each two neighbours from their joined text, so the same search admits only such steps.
 """
 
 from __future__ import annotations
@@ -44,7 +44,9 @@ class Viterbi:
         started: list[tuple[str, _Boundary]] = []
         next_look = self.window
         for position, character in enumerate(characters, 1):
-            started = [(grown, at) for text, at in started if (grown := text + character) in prefixes]
+            started = [
+                (grown, at) for text, at in started if (grown := text + character) in prefixes
+            ]
             started.append((character, last))
             last = best_step(position, started)
             if position >= next_look:
@@ -56,7 +58,8 @@ class Viterbi:
     def _likeliest_step(self, position: int, started: list[tuple[str, _Boundary]]) -> _Boundary:
         best = _Boundary(position, "", -inf, None)
         for text, at in started:
-            score = at.score + self._scores.get(text, self._unknown_score if len(text) == 1 else -inf)
+            unlisted = self._unknown_score if len(text) == 1 else -inf
+            score = at.score + self._scores.get(text, unlisted)
             if score > best.score:
                 best.piece, best.score, best.before = text, score, at
         return best
@@ -76,7 +79,7 @@ class Viterbi:
         return _Boundary(position, character, 0.0, at)
 
     def _last_merged(self, text: str) -> str:
-        """The last piece that merging the best neighbours, again and again, leaves of a short text."""
+        """The last piece of a short text after merging its best neighbours again and again."""
         parts, score = list(text), self._scores.get
         gains = [score(left + right, -inf) for left, right in pairwise(parts)]
         while (best := max(gains, default=-inf)) > -inf:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,29 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def by_id(rows: DataFrame) -> dict:
     return {row.doc_id: row for row in rows.collect()}
+
+
+def labels(spark: SparkSession, column: str, marks: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(list(marks), f"doc_id BIGINT, {column} INT").coalesce(2)
+
+
+def odd_documents(spark: SparkSession) -> DataFrame:
+    """The ``ODD_TEXTS`` under their positions, a very long text, a repeated row, a null id."""
+    rows = [*enumerate(ODD_TEXTS), (100, prose(1, 60_000)), *[(101, prose(2, 40))] * 2]
+    return with_clashing_columns(documents(spark, [*rows, (None, prose(2, 40))]))
+
+
+def write_corpus(folder: Path, rows: Iterable[tuple], **labelled: list) -> str:
+    """A corpus folder with the given documents, and labels given column by column."""
+    doc_ids, texts = map(list, zip(*rows)) if rows else ([], [])
+    columns = {
+        "doc_id": pa.array(doc_ids, pa.int64()),
+        "text": pa.array(texts, pa.string()),
+        **dict.fromkeys(["lang", "source"], pa.nulls(len(texts), pa.string())),
+        "n_chars": pa.array([len(text or "") for text in texts], pa.int64()),
+    }
+    marks = {name: pa.array(labelled.get(name, []), pa.int32()) for name in ("quality", "toxic")}
+    marked = pa.array(labelled.get("doc_id", []), pa.int64())
+    pq.write_table(pa.table(columns), folder / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": marked, **marks}), folder / "labels.parquet")
+    return str(folder)
