@@ -7,12 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from plaudit.llm.trees import leaf_values
 
-class IsolationForest(NamedTuple):
-    """Complete binary trees, one per row; the children of node ``n`` are ``2n`` and ``2n + 1``.
 
-    Below a node that was not cut, every point goes left until the lowest level.
-    """
+class IsolationForest(NamedTuple):
+    """Below a node that was not cut, every point goes left until the lowest level."""
 
     feature: np.ndarray
     cut: np.ndarray
@@ -50,12 +49,8 @@ class IsolationForest(NamedTuple):
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1: about a half or less for ordinary points, near 1 for isolated ones."""
-        trees, leaves = self.path_length.shape
-        tree, node = np.arange(trees), np.ones((len(points), trees), np.int64)
-        for _ in range(leaves.bit_length() - 1):
-            values = np.take_along_axis(points, self.feature[tree, node], axis=1)
-            node = 2 * node + (values > self.cut[tree, node])
-        return 2.0 ** (-self.path_length[tree, node - leaves].mean(axis=1) / self.usual_length)
+        lengths = leaf_values(points, self.feature, self.cut, self.path_length)
+        return 2.0 ** (-lengths.mean(axis=1) / self.usual_length)
 
 
 def _mean_path_length(points: int) -> float:

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.batches import Words, byte_counts, slices
-from plaudit.llm.corpus import binary_labels, lottery, texts_of
+from plaudit.llm.batches import Words, as_bytes, byte_counts, changes, slices
+from plaudit.llm.corpus import binary_labels, drawn, texts_of
 from plaudit.llm.isolation_forest import IsolationForest
 from plaudit.plans.shared_storage import materialised
 
@@ -30,6 +30,7 @@ STATISTICS = (
     "n_capitals",
     "n_punctuation",
     "n_plain_words",
+    "n_echo_words",
 )
 
 _SLICE_BYTES = 512 << 10
@@ -48,8 +49,8 @@ class QualityRules:
     max_repeat_pct: int = 30
     trees: int = 200
     tree_documents: int = 256
-    good_weight: float = 1.0
-    uncalibrated_threshold: float = 0.65
+    good_weight: float = 2.0
+    uncalibrated_threshold: float = 1.0
     seed: int = 9
 
 
@@ -60,7 +61,7 @@ def apply_quality_rules(
 
     A document goes if it fails a fixed rule or its anomaly exceeds the threshold. That is the one
     which best agrees with ``labels.quality`` (1 good, 0 bad) on all labelled documents that pass
-    the fixed rules; if there is none, the uncalibrated threshold holds.
+    the fixed rules; if there is none, the uncalibrated threshold holds, which by default keeps all.
 
     Null and empty texts have no words and so fail. Repeated rows and rows without an id are judged
     like any other. Null and contradictory labels are ignored.
@@ -83,9 +84,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and counts over each whole text, whose words ASCII white space separates.
 
     ``n_words``; ``word_chars``, their code points; ``n_plain_words``, those of letters only;
-    ``n_repeat_words``, those in a window of eight words that occurs twice or more. ``n_symbols``,
-    ``n_capitals`` and ``n_punctuation`` count ASCII characters. ``n_lines`` counts lines with a
-    word, and ``n_dup_lines`` those of them that equal an earlier line.
+    ``n_echo_words``, those that equal the two before them; ``n_repeat_words``, those in a window
+    of eight words that occurs twice or more. ``n_symbols``, ``n_capitals`` and ``n_punctuation``
+    count ASCII characters. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those of them
+    that equal an earlier line.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,10 +103,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _counts(texts: pa.Array) -> dict[str, np.ndarray | list[int]]:
     words, bytes_seen = Words.of(texts), byte_counts(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.entry]
-    lines = [
-        [line for line in text.split(b"\n") if line.strip()]
-        for text in texts.cast(pa.large_binary()).to_pylist()
-    ]
+    lines = [[line for line in text.split(b"\n") if line.strip()] for text in as_bytes(texts)]
     return {
         "n_words": words.per_text(),
         "word_chars": np.bincount(words.text, lengths, len(texts)),
@@ -115,9 +114,15 @@ def _counts(texts: pa.Array) -> dict[str, np.ndarray | list[int]]:
         "n_capitals": bytes_seen[:, list(ascii_uppercase.encode())].sum(axis=1),
         "n_punctuation": bytes_seen[:, list(punctuation.encode())].sum(axis=1),
         "n_plain_words": words.per_text(words.having(pc.utf8_is_alpha(words.vocabulary))),
+        "n_echo_words": words.per_text(_echoes(words)),
     }
 
 
+def _echoes(words: Words) -> np.ndarray:
+    again = ~(changes(words.entry) | changes(words.text))
+    return again & np.roll(again, 1)
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
     """Name the windows of each text exactly, doubling their width, and mark those seen twice."""
     total = len(words.entry)
@@ -135,30 +140,34 @@ def _in_repeated_window(words: Words) -> np.ndarray:
 
 
 def _features() -> list[Column]:
-    """Shares that say nothing about a text's length, each damped so that short texts vary less."""
+    """Shares that say nothing about a text's length, each damped so that short texts vary less.
+
+    A few cases are free, such as a heading that comes again at the end. They are rare enough for
+    the forest to isolate, but no sign of a poor text.
+    """
 
-    def share(part: Column | str, whole: str, damping: int) -> Column:
-        return F.try_divide(part, F.col(whole) + damping)
+    def share(part: Column, whole: str, damping: int, free: int = 0) -> Column:
+        return F.try_divide(F.greatest(part - free, F.lit(0)), F.col(whole) + damping)
 
     return [
-        share("word_chars", "n_words", 1),
-        share("n_symbols", "n_words", 20),
-        share("n_dup_lines", "n_lines", 10),
-        share("n_repeat_words", "n_words", 20),
-        share("n_capitals", "word_chars", 100),
-        share("n_punctuation", "word_chars", 100),
-        share(F.col("n_words") - F.col("n_plain_words"), "n_words", 20),
+        share(F.col("word_chars"), "n_words", damping=1),
+        share(F.col("n_symbols"), "n_words", damping=20, free=3),
+        share(F.col("n_dup_lines"), "n_lines", damping=10, free=3),
+        share(F.col("n_echo_words"), "n_words", damping=20, free=3),
+        share(F.col("n_capitals"), "word_chars", damping=100),
+        share(F.col("n_punctuation"), "word_chars", damping=100),
+        share(F.col("n_words") - F.col("n_plain_words"), "n_words", damping=20),
     ]
 
 
 def _fitted_forest(passed: DataFrame, rules: QualityRules) -> IsolationForest:
-    drawn = passed.orderBy(lottery(rules.seed), *STATISTICS).limit(rules.trees * rules.tree_documents)
-    points = np.column_stack(drawn.select(_features()).toArrow().columns)
+    sample = drawn(passed, rules.trees * rules.tree_documents, rules.seed)
+    points = np.column_stack(sample.select(_features()).toArrow().columns)
     return IsolationForest.fit(points, rules.trees, rules.tree_documents, rules.seed)
 
 
 def _calibrated_threshold(passed: DataFrame, labels: DataFrame, rules: QualityRules) -> float:
-    """The middle one of the thresholds with the least cost, from a histogram of all labelled rows."""
+    """The middle one of the cheapest thresholds, from a histogram of all labelled rows."""
     step = F.ceil(F.col("anomaly") * _SCORE_STEPS).alias("step")
     labelled = passed.join(binary_labels(labels, "quality"), "doc_id")
     counts = np.zeros((2, _SCORE_STEPS + 1))
