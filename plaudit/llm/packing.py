@@ -27,6 +27,7 @@ from plaudit.llm.tiers import fill_windows, step_groups
 _NUMBERS = "doc_id start length doc_tokens sequence_id offset window step_id rank".split()
 _PIECE = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 _OUTPUT_TOKENS = 500_000
+_BYTES_WORTH_A_POOL = 2 << 20
 
 # A tokenizer that encodes this as it does its words, one by one, drops white space.
 _PROBE = " A word,  it's\ttwo\n\nwords\x0b12\x0c3 -\r\n- é ́x "
@@ -74,13 +75,15 @@ def pack(docs: DataFrame, tokenizer_path: str, packing: Packing) -> DataFrame:
             pool.clear()
 
     columns = ", ".join([*(f"{name} BIGINT" for name in _NUMBERS), "token_ids BINARY"])
-    return texts_of(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack_partition, columns)
+    texts = texts_of(docs, _BYTES_WORTH_A_POOL).sortWithinPartitions("doc_id", "text")
+    return texts.mapInArrow(pack_partition, columns)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``lengths`` that attention must keep apart."""
+    """One row per sequence: its ``token_ids``, and the ``lengths`` that attention keeps apart."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
-    sequences = pieces.groupBy("sequence_id", "window", "step_id", "rank").agg(in_order.alias("pieces"))
+    per_sequence = pieces.groupBy("sequence_id", "window", "step_id", "rank")
+    sequences = per_sequence.agg(in_order.alias("pieces"))
     token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     columns = {"lengths": F.col("pieces.length"), "token_ids": token_ids}
     return sequences.withColumns(columns).drop("pieces")

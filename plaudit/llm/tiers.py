@@ -59,7 +59,7 @@ def fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> list[Window]:
         windows += _closed(packed, waiting)
         if shorter and windows and windows[-1].gap:
             waiting = sorted(windows.pop().pieces)
-    return windows
+    return windows + _best_fit(waiting, tiers[0])
 
 
 def step_groups(windows: Sequence[Window], tiers: Sequence[int], ranks: int) -> Iterator[list]:
