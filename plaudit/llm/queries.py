@@ -2,11 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.llm import sentence_pieces
 from plaudit.llm.corpus import load
+from plaudit.llm.exact_dedup import exact_duplicates
+from plaudit.llm.language_id import identify_languages, train_language_model
+from plaudit.llm.near_dedup import near_duplicates
+from plaudit.llm.packing import Packing, pack
+from plaudit.llm.quality_classifier import score_quality, train_quality_network
+from plaudit.llm.quality_rules import apply_quality_rules
+from plaudit.llm.segment_cache import tokenizer_file
+from plaudit.llm.sketches import Similarity
 from plaudit.llm.suffix.dedup import cut_repeats
+from plaudit.llm.toxicity import score_toxicity, train_toxicity_model
+
+PACKING_TOKENIZER = "word_bpe_49k.json"
+PACKING = Packing(end_id=1)
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: those that share 85% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, threshold_pct=85)
+    return near_duplicates(load(spark, folder, "documents"), similarity)
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, with a quarter of them held out of training."""
+    docs, held_out = load(spark, folder, "documents"), _in_fold(2, folds=4)
+    predictions = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, with a third of the labels held out."""
+    docs, held_out = load(spark, folder, "documents"), _in_fold(1, folds=3)
+    model = train_toxicity_model(docs, load(spark, folder, "labels").where(~held_out))
+    return _verdicts(score_toxicity(docs, model), held_out, threshold=0.7)
+
+
+def packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of up to 2,048 tokens."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizers)
+    return pack(load(spark, folder, "documents"), tokenizer, PACKING).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "window",
+        "step_id",
+        "rank",
+    )
+
+
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of exact copies, apart from the case of A-Z; the last one stays."""
+    groups = exact_duplicates(load(spark, folder, "documents"))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +76,33 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, with a fifth of the labels held out."""
+    docs, held_out = load(spark, folder, "documents"), _in_fold(0, folds=5)
+    network = train_quality_network(docs, load(spark, folder, "labels").where(~held_out))
+    return _verdicts(score_quality(docs, network), held_out, threshold=0.3)
+
+
+def piece_encoding(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to its text."""
+    model = tokenizer_file(PIECE_MODEL, tokenizers)
+    encoded = sentence_pieces.encode(load(spark, folder, "documents"), model)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, and whether the fixed rules and the forest keep it."""
+    verdicts = apply_quality_rules(load(spark, folder, "documents"), load(spark, folder, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
