@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from plaudit.llm.batches import slices
 from plaudit.llm.corpus import identified, shard_count, valid_text
 from plaudit.llm.fuse_filter import FuseFilter
+from plaudit.llm.joins import salted_join, with_ids
 from plaudit.plans.shared_storage import materialised, shuffles_released
 
 SHARD_KEYS = 1_000_000
@@ -63,7 +64,8 @@ class Snapshot:
 
     def write(self, folder: str) -> None:
         """Store the snapshot in a new folder, with one text per group."""
-        _chosen(self.docs, _buckets(self.members)).write.parquet(f"{folder}/docs")
+        texts = with_ids(self.docs.select("doc_id", "text"), _buckets(self.members))
+        texts.write.parquet(f"{folder}/docs")
         self.members.write.parquet(f"{folder}/members")
         self.filters.write.parquet(f"{folder}/filters")
 
@@ -93,7 +95,7 @@ class Snapshot:
     def texts_with(self, digests: DataFrame) -> DataFrame:
         """``doc_id``, ``digest`` and normalised ``text`` of the groups with these digests."""
         buckets = _buckets(self.members).join(digests, "digest", "left_semi")
-        return _normalised(_chosen(self.docs, buckets), with_text=True)
+        return _normalised(with_ids(self.docs, buckets), with_text=True)
 
 
 def match_batch(
@@ -110,17 +112,18 @@ def match_batch(
         digests = materialised(keyed.groupBy("digest").count())
         positives = [materialised(snapshot.screen(digests, shard_keys)) for snapshot in snapshots]
         repeated = digests.where(F.col("count") > 1).select("digest")
-        suspects = keyed.join(reduce(DataFrame.union, positives, repeated), "digest", "left_semi")
-        compared = materialised(_normalised(_chosen(docs, suspects), with_text=True))
+        doubtful = reduce(DataFrame.union, positives, repeated)
+        suspects = salted_join(keyed, doubtful, ["digest"], "left_semi")
+        compared = materialised(_normalised(with_ids(docs, suspects), with_text=True))
 
         stored = map(Snapshot.texts_with, snapshots, positives)
         offers = [texts.withColumn("stored", F.lit(True)) for texts in stored]
         offers = reduce(DataFrame.union, offers, compared.withColumn("stored", F.lit(False)))
         group_id = F.coalesce(F.max(F.when(F.col("stored"), F.col("doc_id"))), F.max("doc_id"))
         groups = offers.groupBy("digest", "text").agg(group_id.alias("group_id"))
-        grouped = compared.join(groups, ["digest", "text"]).select("doc_id", "digest", "group_id")
+        grouped = salted_join(compared, groups, ["digest", "text"]).drop("text")
         single = keyed.join(compared, "doc_id", "left_anti").withColumn("group_id", F.col("doc_id"))
-        return materialised(grouped.unionByName(single).distinct())
+        return materialised(single.unionByName(grouped).distinct())
 
 
 def exact_duplicates(docs: DataFrame, batches: int = 2, shard_keys: int = SHARD_KEYS) -> DataFrame:
@@ -147,7 +150,7 @@ def exact_duplicates(docs: DataFrame, batches: int = 2, shard_keys: int = SHARD_
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-    return members.join(groups, ["digest", "group_id"]).select(
+    return salted_join(members, groups, ["digest", "group_id"]).select(
         "doc_id", "keep_id", "group_size", kept, "digest"
     )
 
@@ -164,11 +167,6 @@ def _normalised(docs: DataFrame, with_text: bool) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(normalise, columns)
 
 
-def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    wanted = ids.select("doc_id").hint("shuffle_hash")
-    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-
-
 def _buckets(members: DataFrame) -> DataFrame:
     return members.where(F.col("doc_id") == F.col("group_id"))
 

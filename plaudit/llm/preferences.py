@@ -87,9 +87,11 @@ def format_preferences(
     # Only a later part can follow a difference, so nearly all rows pass by this join.
     differs = F.col("agreeing") < F.greatest(*map(F.size, SIDES))
     forks = parts.where(differs).groupBy("conv_id").agg(F.min("part").alias("fork"))
+    # Under a new name the ids get a shuffle of their own, which lets Spark split a skewed join.
+    forks = computed_once(forks, forked=F.col("conv_id")).drop("conv_id")
     agreeing = F.when(F.col("fork") < F.col("part"), None).otherwise(F.col("agreeing"))
-    later = parts.where(F.col("part") > 0).join(forks, "conv_id", "left")
-    later = later.withColumn("agreeing", agreeing).drop("fork")
+    later = parts.where(F.col("part") > 0).join(forks, F.col("conv_id") == F.col("forked"), "left")
+    later = later.withColumn("agreeing", agreeing).drop(*forks.columns)
     return _rendered(parts.where(F.col("part") == 0).unionByName(later), template)
 
 
