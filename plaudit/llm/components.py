@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 After Kiveris and others, "Connected Components in MapReduce and Beyond". Each step is a partial
-aggregate and a join, so a node with very many links is never gathered in one task.
+aggregate and a salted join, so a node with very many links is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.llm.joins import salted_join
 from plaudit.plans.shared_storage import checkpointed
 
 
@@ -17,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     edges = checkpointed(ends.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)).distinct())
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges))).distinct())
     return edges.toDF("node", "smallest")
 
 
@@ -27,14 +28,16 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges).toDF("low", "lowest"), "low", "left")
+    lowest = _lowest_neighbours(edges).toDF("low", "lowest")
+    joined = salted_join(edges, lowest, ["low"], "left", by="high")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to its lowest one."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_lowest_neighbours(edges), "high").select(moved, "lowest").toDF("high", "low")
+    joined = salted_join(edges, _lowest_neighbours(edges), ["high"], by="low")
+    return joined.select(moved, "lowest").toDF("high", "low")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from plaudit.llm.batches import as_bytes, as_lists, slices
 from plaudit.llm.components import connected_components
 from plaudit.llm.corpus import identified, texts_of, valid_text
+from plaudit.llm.joins import salted_join
 from plaudit.llm.sketches import Similarity
 from plaudit.plans.shapes import latest_per_key
 from plaudit.plans.shared_storage import checkpointed, materialised, shuffles_released
@@ -57,9 +58,9 @@ def near_duplicates(
     others = _links_beside_hubs(spokes, texts, similarity, block_bytes)
     components = connected_components(spokes.where("linked").select("hub", "doc_id").union(others))
 
-    originals = distinct_sets.join(components, F.col("original") == F.col("node"), "left")
+    originals = distinct_sets.join(components.toDF("original", "smallest"), "original", "left")
     component_id = F.coalesce("smallest", "original", "doc_id")
-    return sketched.join(originals, "set_digest", "left").select(
+    return salted_join(sketched, originals.drop("bands"), ["set_digest"], "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -95,11 +96,11 @@ def _spokes(distinct_sets: DataFrame) -> DataFrame:
     """
     entries = distinct_sets.select("original", F.explode("bands")).toDF("doc_id", "key")
     buckets = entries.groupBy("key").count().where(F.col("count") > 1)
-    members = checkpointed(entries.join(buckets.hint("shuffle_hash"), "key"))
+    members = checkpointed(salted_join(entries, buckets, ["key"]))
     company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
     hub = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id"))
     hubs = members.join(company, "doc_id").groupBy("key").agg(hub.alias("hub"))
-    spokes = members.join(hubs, "key").where(F.col("hub") != F.col("doc_id"))
+    spokes = salted_join(members, hubs, ["key"]).where(F.col("hub") != F.col("doc_id"))
     return spokes.select("hub", "doc_id").distinct()
 
 
@@ -125,7 +126,7 @@ def _checked(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             linked = [similarity.holds(len(hub & own), len(hub), len(own)) for hub, own in pairs]
             yield batch.select(["hub", "doc_id"]).append_column("linked", pa.array(linked))
 
-    pairs = spokes.join(texts, "doc_id").join(texts.toDF("hub", "hub_text"), "hub")
+    pairs = salted_join(spokes.join(texts, "doc_id"), texts.toDF("hub", "hub_text"), ["hub"])
     return pairs.mapInArrow(check, "hub BIGINT, doc_id BIGINT, linked BOOLEAN")
 
 
@@ -148,7 +149,7 @@ def _links_beside_hubs(
     linked_block = strays + F.pmod(ticket, "linked_blocks")
     block = F.when(stray, F.pmod(ticket, strays)).otherwise(linked_block)
     partners = F.when(stray, strays + F.zeroifnull("linked_blocks")).otherwise(strays)
-    seats = members.join(blocks.where(strays > 0), "hub").select(
+    seats = salted_join(members, blocks.where(strays > 0), ["hub"]).select(
         "hub", "doc_id", block.alias("block"), partners.alias("partners")
     )
     tiles = (
@@ -165,7 +166,7 @@ def _unsettled(spokes: DataFrame) -> DataFrame:
     """The spokes of hubs that have a stray and some other neighbour."""
     is_open = (F.count("*") > 1) & ~F.every("linked")
     hubs = spokes.groupBy("hub").agg(is_open.alias("open")).where("open")
-    return spokes.join(hubs, "hub", "left_semi")
+    return salted_join(spokes, hubs, ["hub"], "left_semi")
 
 
 def _too_singular(texts: DataFrame, similarity: Similarity) -> DataFrame:
