@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plaudit.llm.batches import as_bytes, as_lists, slices
 from plaudit.llm.components import connected_components
 from plaudit.llm.corpus import identified, texts_of, valid_text
-from plaudit.llm.joins import salted_join
+from plaudit.llm.joins import salted_join, with_ids
 from plaudit.llm.sketches import Similarity
 from plaudit.plans.shapes import latest_per_key
 from plaudit.plans.shared_storage import checkpointed, materialised, shuffles_released
@@ -105,14 +105,10 @@ def _spokes(distinct_sets: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, spokes: DataFrame) -> DataFrame:
-    """The one pass that shuffles the corpus; later steps move only the candidates."""
+    """The second and last pass over the corpus; later steps move only the candidates."""
     ids = spokes.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct()
-    return (
-        docs.select(F.col("doc_id").cast("long"), valid_text())
-        .join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max_by("text", F.xxhash64("text")).alias("text"))
-    )
+    texts = with_ids(docs.select(F.col("doc_id").cast("long"), valid_text()), ids)
+    return texts.groupBy("doc_id").agg(F.max_by("text", F.xxhash64("text")).alias("text"))
 
 
 def _checked(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
