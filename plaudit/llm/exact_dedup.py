@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.llm.batches import slices
-from plaudit.llm.corpus import identified, shard_count, valid_text
+from plaudit.llm.corpus import identified, shard_count, use_small_batches, valid_text
 from plaudit.llm.fuse_filter import FuseFilter
 from plaudit.llm.joins import salted_join, with_ids
 from plaudit.plans.shared_storage import materialised, shuffles_released
@@ -163,6 +163,7 @@ def _normalised(docs: DataFrame, with_text: bool) -> DataFrame:
             keyed = pa.record_batch({"doc_id": batch["doc_id"], "digest": digests})
             yield keyed.append_column("text", texts) if with_text else keyed
 
+    use_small_batches(docs.sparkSession)
     columns = "doc_id BIGINT, digest BINARY" + (", text STRING" if with_text else "")
     return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(normalise, columns)
 
