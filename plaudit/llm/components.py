@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     edges = checkpointed(ends.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))).distinct())
+        for step in (_large_star, _small_star):
+            edges = checkpointed(step(edges).distinct())
     return edges.toDF("node", "smallest")
 
 
