@@ -21,15 +21,15 @@ from plaudit.schemas import SENTIMENTS
 FEATURES = 2**16
 
 
-def with_features(reviews: DataFrame) -> DataFrame:
-    """Replace ``body`` by the ``features`` that the other functions here read.
+def with_features(reviews: DataFrame, size: int = FEATURES) -> DataFrame:
+    """Replace ``body`` by the ``size`` hashed ``features`` that the other functions here read.
 
     This is the costly step, and training reads its input several times, so checkpoint the result.
     """
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda first, second: F.concat_ws(" ", first, second))
     tokenised = computed_once(reviews, words=words("body"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
     hashed = hashing.transform(tokenised.withColumn("terms", F.concat("words", pairs)))
     return hashed.drop("body", "words", "terms")
 
@@ -73,4 +73,5 @@ def _with_blanks(examples: DataFrame, target: str, values: list) -> DataFrame:
     blanks = examples.sparkSession.range(1, numPartitions=1).select(
         F.lit("").alias("body"), F.explode(F.lit(values)).alias(target)
     )
-    return examples.select(target, "features").unionByName(with_features(blanks))
+    size = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+    return examples.select(target, "features").unionByName(with_features(blanks, size))

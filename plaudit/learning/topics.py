@@ -1,23 +1,19 @@
-"""Grouping reviews into topics by spherical k-means on their words."""
+"""Grouping reviews into topics by spherical k-means on their words.
+
+Every distinct word has its own weight. Vectors and centres are tables with a row per word, so each
+step is a join and an aggregate, and the vocabulary may be of any size.
+"""
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import words
-from plaudit.plans.shared_storage import checkpointed, materialised
-
-FEATURES_PER_WORD = 4
-MIN_FEATURES, MAX_FEATURES = 2**12, 2**18
-# Keeps a text's vector from vanishing when its words hash together with ones that all texts have.
-_MIN_WEIGHT = 1e-9
+from plaudit.plans.shapes import as_lookup
+from plaudit.plans.shared_storage import materialised
 
 
 class Topics(NamedTuple):
@@ -29,52 +25,80 @@ def find_topics(
     reviews: DataFrame,
     count: int = 12,
     telling_words: int = 10,
-    iterations: int = 15,
+    iterations: int = 30,
+    misplaced_share: float = 0.03,
     seed: int = 0,
 ) -> Topics:
     """Replace each review's ``body`` by a ``topic`` from 1 to ``count``, and describe the topics.
 
     A word weighs ``ln(reviews / reviews that use it)``. A review has no topic if it has no word
-    of any weight: if it is blank, or uses only words that every review uses.
+    of any weight: if it is blank, or uses only words that every review uses. The search ends once
+    at most ``misplaced_share`` of the reviews are nearer to another topic's centre than their own.
     """
     kept = [name for name in reviews.columns if name != "body"]
-    texts = materialised(reviews.select(*kept, F.array_distinct(words("body")).alias("words")))
+    texts = reviews.select(*kept, F.sort_array(F.array_distinct(words("body"))).alias("words"))
+    texts = materialised(texts.withColumn("vector", F.xxhash64("words", F.lit(seed))))
     total = texts.count()
-    uses = texts.select(F.explode("words").alias("word"))
-    usage = checkpointed(uses.groupBy("word").agg(F.count("*").alias("used")))
-    vocabulary, universal = usage.agg(F.count("*"), F.count_if(F.col("used") == total)).first()
-
-    distinctive = F.size("words") > universal
-    assigned = texts.where(~distinctive).withColumn("topic", F.lit(None).cast("int"))
-    if vocabulary > universal:
-        weighted = _with_vectors(texts, total, vocabulary).where(distinctive)
-        vectors = checkpointed(weighted.drop("present"))
-        k_means = KMeans(k=count, distanceMeasure="cosine", maxIter=iterations, seed=seed)
-        clustered = k_means.fit(vectors).transform(vectors)
-        clustered = clustered.withColumn("topic", F.col("prediction") + 1)
-        assigned = assigned.unionByName(clustered.select(*assigned.columns))
-    return Topics(assigned.drop("words"), _describe(assigned, usage, total, telling_words))
-
-
-def _with_vectors(texts: DataFrame, total: int, vocabulary: int) -> DataFrame:
-    size = 2 ** math.ceil(math.log2(vocabulary * FEATURES_PER_WORD))
-    hashing = HashingTF(inputCol="words", outputCol="present", binary=True)
-    hashed = hashing.setNumFeatures(min(max(size, MIN_FEATURES), MAX_FEATURES)).transform(texts)
-    smoothed = IDF(inputCol="present", outputCol="unused").fit(hashed).idf.toArray()
-    used = np.maximum(np.rint((total + 1) / np.exp(smoothed) - 1), 1)
-    weights = np.maximum(np.log(total / used), _MIN_WEIGHT)
-    weighing = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
-    return weighing.transform(hashed)
-
-
-def _describe(assigned: DataFrame, usage: DataFrame, total: int, telling_words: int) -> DataFrame:
+    distinct = texts.groupBy("vector", "words").agg(F.count("*").alias("copies"))
+    uses = materialised(distinct.select("vector", "copies", F.explode("words").alias("word")))
+    usage = materialised(uses.groupBy("word").agg(F.sum("copies").alias("used")))
+    vectors = _unit_vectors(uses, usage, total)
+
+    topics = _nearest(vectors, _seeds(vectors, count), count)
+    for _ in range(iterations):
+        nearest = _nearest(vectors, topics, count)
+        if _share_moved(topics, nearest) <= misplaced_share:
+            break
+        topics = nearest
+    assigned = texts.join(as_lookup(topics), "vector", "left").select(*kept, "topic")
+    return Topics(assigned, _describe(topics, uses, usage, total, telling_words))
+
+
+def _unit_vectors(uses: DataFrame, usage: DataFrame, total: int) -> DataFrame:
+    weighed = uses.join(as_lookup(usage), "word").where(F.col("used") < total)
+    weighed = weighed.withColumn("weight", F.log(total / F.col("used"))).drop("used")
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("vector")))
+    return materialised(weighed.withColumn("weight", F.col("weight") / length))
+
+
+def _seeds(vectors: DataFrame, count: int) -> DataFrame:
+    """One vector per topic. Vectors are named by a seeded hash, so the first are random ones."""
+    first = vectors.select("vector").distinct().orderBy("vector").limit(count)
+    return materialised(first.withColumn("topic", F.row_number().over(Window.orderBy("vector"))))
+
+
+def _nearest(vectors: DataFrame, topics: DataFrame, count: int) -> DataFrame:
+    """Each vector's ``copies`` and the ``topic`` whose centre is most like it."""
+    names, mass = [f"topic_{at + 1}" for at in range(count)], F.col("weight") * F.col("copies")
+    members = vectors.join(as_lookup(topics.select("vector", "topic")), "vector")
+    sums = (F.sum(F.when(F.col("topic") == at + 1, mass)).alias(it) for at, it in enumerate(names))
+    centres = materialised(members.groupBy("word").agg(*sums))
+    lengths = centres.agg(*(F.sqrt(F.sum(F.col(name) ** 2)) for name in names)).first()
+
+    products = (F.sum(F.col("weight") * F.col(name)) for name in names)
+    cosines = F.array(*(product / F.lit(length) for product, length in zip(products, lengths)))
+    compared = vectors.join(as_lookup(centres), "word", "left").groupBy("vector", "copies")
+    # At the start, a vector may share no word with any centre.
+    anywhere = F.pmod("vector", F.lit(count)) + 1
+    topic = F.coalesce(F.array_position(cosines, F.array_max(cosines)), anywhere)
+    return materialised(compared.agg(topic.cast("int").alias("topic")))
+
+
+def _share_moved(before: DataFrame, after: DataFrame) -> float:
+    both = before.join(after.select("vector", F.col("topic").alias("nearest")), "vector")
+    moved = F.sum(F.when(F.col("topic") != F.col("nearest"), F.col("copies")))
+    return both.agg(moved / F.sum("copies")).first()[0] or 0.0
+
+
+def _describe(
+    topics: DataFrame, uses: DataFrame, usage: DataFrame, total: int, telling_words: int
+) -> DataFrame:
     """Each topic's size, and the words that are both common in it and rare outside it."""
-    members = assigned.where(F.isnotnull("topic"))
-    sizes = members.groupBy("topic").agg(F.count("*").alias("reviews"))
-    uses = members.select("topic", F.explode("words").alias("word"))
-    counts = uses.groupBy("topic", "word").count()
+    sizes = topics.groupBy("topic").agg(F.sum("copies").alias("reviews"))
+    members = uses.join(topics.drop("copies"), "vector")
+    counts = members.groupBy("topic", "word").agg(F.sum("copies").alias("count"))
     share = F.col("count") / F.col("reviews")
-    scored = counts.join(sizes, "topic").join(usage, "word")
+    scored = counts.join(F.broadcast(sizes), "topic").join(usage, "word")
     scored = scored.withColumn("telling", share * F.log(share * total / F.col("used")))
     place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("telling"), "word"))
     top = scored.withColumn("place", place).where(F.col("place") <= telling_words)

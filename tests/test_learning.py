@@ -95,6 +95,27 @@ def test_topics_are_tight_in_the_space_of_exact_word_weights(spark, sample, stor
     assert all(len(row["telling_words"]) == 10 for row in described)
 
 
+def test_topics_are_tight_whatever_the_size_of_the_vocabulary(spark):
+    # Made-up words: a few of a theme, and many rare ones.
+    chance = np.random.default_rng(1)
+    texts = [
+        np.unique([*(n % 12 * 30 + chance.integers(30, size=8)), *chance.integers(10**6, size=200)])
+        for n in range(2_000)
+    ]
+    rows = [review(n, " ".join(map(str, text))) for n, text in enumerate(texts)]
+    assignments = find_topics(frame(spark, schemas.REVIEWS, rows)).assignments
+    assigned = np.array(values(assignments.orderBy("review_id"), "topic")) - 1
+
+    usage = np.bincount(np.concatenate(texts))
+    weights, centres = np.log(len(texts) / np.maximum(usage, 1)), np.zeros((12, len(usage)))
+    for topic, text in zip(assigned, texts):
+        centres[topic, text] += weights[text] / np.linalg.norm(weights[text])
+    lengths = np.linalg.norm(centres, axis=1)
+    nearest = [np.argmax(centres[:, text] @ weights[text] / lengths) for text in texts]
+    assert np.count_nonzero(usage) > 300_000 and len(set(assigned)) == 12
+    assert (nearest == assigned).mean() >= 0.9
+
+
 def test_a_text_of_words_that_all_texts_share_has_no_topic(spark):
     bodies = ["the game", "The game lags", "game, the: LAGS", "the game crashes"]
     reviews = frame(spark, schemas.REVIEWS, [review(n, body) for n, body in enumerate(bodies)])
