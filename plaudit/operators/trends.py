@@ -17,11 +17,19 @@ WRITING_ORDER = ("reviewed_at", "review_id")
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """Each product's first rows in the given order, numbered by ``place``.
 
-    Spark applies such a limit in every task before the shuffle, so a busy product does not bring
-    all its rows together.
+    Spark applies a small limit in every task before the shuffle, so a busy product does not bring
+    all its rows together. A larger one is first applied to hashed shares of the product.
     """
-    place = F.row_number().over(Window.partitionBy("product").orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def first_within(among: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return among.withColumn("place", place).where(F.col("place") <= count)
+
+    setting = rows.sparkSession.conf.get
+    if count > int(setting("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shares = F.lit(int(setting("spark.sql.shuffle.partitions")))
+        rows = first_within(rows, "product", F.pmod(F.xxhash64(*rows.columns), shares))
+    return first_within(rows, "product")
 
 
 def last_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

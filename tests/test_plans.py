@@ -41,6 +41,13 @@ def test_first_rows_per_product_are_picked_before_the_shuffle(spark, sample, pla
     assert "row_number(), 60, Partial" in plan_of(drops.warmup_baseline(spark, sample))
 
 
+def test_many_first_rows_are_picked_share_by_share(spark, sample, plan_of):
+    with session_conf(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
+        baselines = drops.warmup_baseline(spark, sample)
+    assert "xxhash64" in plan_of(baselines)
+    assert sorted(baselines.collect()) == sorted(drops.warmup_baseline(spark, sample).collect())
+
+
 def test_a_word_list_is_broadcast_only_while_it_is_small(
     spark, sample, plan_of, no_automatic_broadcast, monkeypatch
 ):
