@@ -68,19 +68,23 @@ def settle(packed: DataFrame, trials: DataFrame, rule: DropRule) -> DataFrame:
     """The entry ``state`` of each trial at every ``block`` from 0 to its ``last_block``.
 
     A trial is a row of ``product, threshold, last_block`` and the ``state`` before block 0.
+    ``packed`` is stored by block number, so a pass reads only the numbers that are still open.
     """
     guesses = checkpointed(trials.withColumn("block", F.lit(0).cast("long")).select(*_GUESS.names))
     settled = [guesses.limit(0)]
-    while count := guesses.count():
+    while True:
+        count, first, last = guesses.agg(F.count("*"), F.min("block"), F.max("block")).first()
+        if not count:
+            return checkpointed(reduce(DataFrame.unionByName, settled))
         small_side = F.broadcast(guesses) if count <= BROADCAST_ROWS else guesses
-        scanned = packed.join(small_side, ["product", "block"]).mapInArrow(
+        open_blocks = packed.where(F.col("block").between(first, last))
+        scanned = open_blocks.join(small_side, ["product", "block"]).mapInArrow(
             lambda batches: _scan_blocks(batches, rule), _SCANNED
         )
         per_trial = scanned.groupBy("product", "threshold")
         revised = checkpointed(per_trial.applyInArrow(_revise, _REVISED))
         settled.append(revised.where("settled").drop("settled"))
         guesses = revised.where(~F.col("settled")).drop("settled")
-    return checkpointed(reduce(DataFrame.unionByName, settled))
 
 
 def outcome_of(scan: Scan) -> Outcome:

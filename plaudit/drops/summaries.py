@@ -9,14 +9,16 @@ request builds on the last summary that succeeded.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit import schemas
+from plaudit.folders import Folder
 from plaudit.functions import strict_json
 from plaudit.functions.numbers import floor_div
 from plaudit.functions.text import fill_template, fill_text, words
@@ -24,7 +26,7 @@ from plaudit.models import prompts
 from plaudit.models.inference import Caller, Model, converse
 from plaudit.plans.ordered import in_order, running_max
 from plaudit.plans.shapes import as_lookup, broadcast_if_small, computed_once, first_per_key, spread
-from plaudit.plans.shared_storage import checkpointed, materialised
+from plaudit.plans.shared_storage import checkpointed, materialised, working_folder
 from plaudit.schemas import LONG, STRING
 
 # Stand-in texts: for a summary that could not be had, and in a request with nothing to build on.
@@ -84,6 +86,7 @@ class RecordedSummaries:
     template: str = prompts.SUMMARY_PROMPT
 
     def __call__(self, alerts: DataFrame, last_summaries: DataFrame | None = None) -> DataFrame:
+        strict_json.allow_repeated_keys(alerts.sparkSession)
         asked = spread(self.replies).withColumnRenamed("request_no", "alert_seq")
         asked = asked.join(alerts, ALERT_KEY, "left_semi")
         reply = strict_json.parse_object(strict_json.reply_text(F.col("envelope")), ["summary"])
@@ -116,29 +119,31 @@ class ModelSummaries:
         wave = floor_div(F.col("alert_seq") - F.col("first"), self.alerts_per_wave).alias("wave")
         alert = F.struct("alert_seq", "bodies").alias("alert")
         queue = alerts.join(broadcast_if_small(firsts), "product").select("product", wave, alert)
-        # Sorted, so that each wave's scan can skip the rows of the others.
-        queue = materialised(queue.sortWithinPartitions("wave"))
+        queue = materialised(queue, partition_by="wave")
+        last_wave = queue.agg(F.coalesce(F.max("wave"), F.lit(-1))).first()[0]
 
+        exchanges = Folder(spark, working_folder(spark).child(uuid.uuid4().hex))
+        exchanges.create()
+        reader = spark.read.schema(_EXCHANGE).option("recursiveFileLookup", True)
         carried = last_summaries or schemas.empty(spark, _LAST_SUMMARY)
         carried = carried.withColumn("alert_seq", F.lit(0))
-        done = [schemas.empty(spark, _EXCHANGE)]
-        waves = queue.groupBy("wave").agg(F.count_distinct("product")).orderBy("wave")
-        for number, products in waves.collect():
-            done.append(self._ask_wave(queue.where(F.col("wave") == number), carried, products))
+        for number in range(last_wave + 1):
+            asked = self._ask_wave(queue.where(F.col("wave") == number), carried)
+            exchanges.write(str(number), asked.write.format("parquet"))
             last_summary = F.coalesce("answer", "previous").alias("last_summary")
-            carried = done[-1].select(*ALERT_KEY, last_summary)
-        return _summarised(alerts, reduce(DataFrame.unionByName, done), self.template)
+            carried = reader.parquet(exchanges.child(str(number))).select(*ALERT_KEY, last_summary)
+        return _summarised(alerts, reader.parquet(exchanges.path), self.template)
 
-    def _ask_wave(self, due: DataFrame, carried: DataFrame, products: int) -> DataFrame:
+    def _ask_wave(self, due: DataFrame, carried: DataFrame) -> DataFrame:
         # The rows are tiny next to the calls they cause, so adaptive execution must not pool them.
-        tasks = min(products, due.sparkSession.sparkContext.defaultParallelism)
+        tasks = due.sparkSession.sparkContext.defaultParallelism
         both = due.unionByName(carried, allowMissingColumns=True).repartition(tasks, "product")
         waves = both.groupBy("product").agg(
             F.sort_array(F.collect_list("alert")).alias("alerts"),
             F.max_by("last_summary", "alert_seq").alias("last_summary"),
         )
         dialogue = partial(_summarise_in_turn, self.template)
-        return checkpointed(converse(waves, self.model, prompts.SUMMARY_REPLY, dialogue, _EXCHANGE))
+        return converse(waves, self.model, prompts.SUMMARY_REPLY, dialogue, _EXCHANGE)
 
 
 def _with_previous(alerts: DataFrame, answers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit import schemas
@@ -19,6 +19,7 @@ from plaudit.schemas import DOUBLE, LONG, STRING
 from plaudit.settings import DropRule
 
 LOWEST_THRESHOLD, HIGHEST_THRESHOLD = 0.0, 100.0
+STEPS_PER_RUN = 3
 
 _CALIBRATION = schemas.record(
     product=STRING, reviews=LONG, budget=LONG, threshold=DOUBLE, alerts=LONG
@@ -46,7 +47,7 @@ def calibrate_thresholds(
 
     The result is the lowest tried threshold that did, or the highest possible one if none did.
     A product that fits one block is searched inside its task; a larger one takes a parallel run
-    of the detector per step.
+    of the detector for every ``STEPS_PER_RUN`` steps, with all thresholds that those could try.
     """
     blocks = Blocks(log, rule)
     calibrated = blocks.visit(partial(_bisect_block, reviews_per_alert, steps), _CALIBRATION)
@@ -72,28 +73,39 @@ def _bisect_block(
 
 
 def _bisect_split_products(blocks: Blocks, reviews_per_alert: int, steps: int) -> DataFrame:
-    searches = blocks.split_products.withColumns(
-        {
-            "budget": F.ceil(F.col("reviews") / reviews_per_alert),
-            "low": F.lit(LOWEST_THRESHOLD),
-            "high": F.lit(HIGHEST_THRESHOLD),
-        }
-    )
-    low, high, threshold = F.col("low"), F.col("high"), F.col("threshold")
-    within_budget = F.col("alerts") <= F.col("budget")
-    narrowed = {
-        "low": F.when(within_budget, low).otherwise(threshold),
-        "high": F.when(within_budget, threshold).otherwise(high),
-    }
-    for _ in range(steps):
-        tried = _with_alert_counts(blocks, searches.withColumn("threshold", (low + high) / 2))
-        searches = checkpointed(tried.withColumns(narrowed).select(*searches.columns))
-    final = _with_alert_counts(blocks, searches.withColumn("threshold", high))
-    return final.select(*_CALIBRATION.names)
-
-
-def _with_alert_counts(blocks: Blocks, trials: DataFrame) -> DataFrame:
+    """A run cuts each product's interval from ``low`` into equal cells, and bisects among them."""
+    budget = F.ceil(F.col("reviews") / reviews_per_alert)
+    searches = blocks.split_products.withColumns({"budget": budget, "low": F.lit(LOWEST_THRESHOLD)})
+    columns, width = searches.columns, HIGHEST_THRESHOLD - LOWEST_THRESHOLD
+    for done in range(0, max(steps, 1), STEPS_PER_RUN):
+        cells = 2 ** min(STEPS_PER_RUN, steps - done)
+        width /= cells
+        tried = _with_alert_counts(blocks, searches.select(columns), cells, width)
+        chosen = tried.withColumn("cell", _bisected_cell(0, cells))
+        low = F.col("low") + F.col("cell") * width
+        found = {"low": low, "threshold": low + width, "alerts": F.get("counts", "cell")}
+        searches = checkpointed(chosen.withColumns(found))
+    return searches.select(*_CALIBRATION.names)
+
+
+def _bisected_cell(first: int, end: int) -> Column:
+    """The cell that bisection ends in, given the ``counts`` of alerts at the cells' upper ends."""
+    if end - first == 1:
+        return F.lit(first)
+    middle = (first + end) // 2
+    lower, upper = _bisected_cell(first, middle), _bisected_cell(middle, end)
+    return F.when(F.col("counts")[middle - 1] <= F.col("budget"), lower).otherwise(upper)
+
+
+def _with_alert_counts(blocks: Blocks, searches: DataFrame, cells: int, width: float) -> DataFrame:
     """A product's alerts are counted in the state with which it would enter one more block."""
-    longer = trials.withColumns({"last_block": F.col("last_block") + 1, "state": fresh_state()})
-    ends = settle(blocks.packed, longer, blocks.rule).where(F.col("block") == F.col("last_block"))
-    return trials.join(ends.select("product", "state.alerts"), "product")
+    upper_ends = F.array(*(F.col("low") + width * (cell + 1) for cell in range(cells)))
+    trials = searches.select(
+        "product",
+        F.explode(upper_ends).alias("threshold"),
+        (F.col("last_block") + 1).alias("last_block"),
+        fresh_state().alias("state"),
+    )
+    ends = settle(blocks.packed, trials, blocks.rule).where(F.col("block") == F.col("last_block"))
+    counts = F.sort_array(F.collect_list(F.struct("threshold", "state.alerts")))["alerts"]
+    return searches.join(ends.groupBy("product").agg(counts.alias("counts")), "product")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# The subfolders that this process has made. Apart from scratch folders, no others are ever removed.
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder whose subfolders are each written by one Spark job."""
@@ -32,7 +36,33 @@ class Folder:
 
     def write(self, name: str, writer: DataFrameWriter) -> None:
         """Write a new subfolder, which ``is_finished`` once all of it is there."""
-        writer.option(_MARK_SUCCESS, True).save(self.child(name))
+        writer.mode("errorifexists").option(_MARK_SUCCESS, True).save(self.child(name))
+        _made_here.add(self.child(name))
+
+    def mark(self, name: str) -> None:
+        """Make an empty subfolder, unless there is one of that name."""
+        if not self.holds(name):
+            self._file_system.mkdirs(self._entry(name))
+            _made_here.add(self.child(name))
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a subfolder if this process made it, and tell whether it did."""
+        is_own = self.child(name) in _made_here
+        if is_own:
+            self._file_system.delete(self._entry(name), True)
+            _made_here.discard(self.child(name))
+        return is_own
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}"
+        with closing(self._file_system.create(self._entry(draft))) as file:
+            file.write(text.encode())
+        self.rename(draft, name)
+
+    def read_text(self, name: str) -> str:
+        with closing(self._file_system.open(self._entry(name))) as file:
+            return file.readAllBytes().decode()
 
     def is_finished(self, name: str) -> bool:
         return self.holds(f"{name}/_SUCCESS")
@@ -60,6 +90,13 @@ class Folder:
     def bytes_in(self, name: str) -> int:
         return self._file_system.getContentSummary(self._entry(name)).getLength()
 
+    def version_of(self, name: str) -> tuple[str, int, int, int]:
+        """What tells one state of an entry from another: its path, time, files and bytes."""
+        status = self._file_system.getFileStatus(self._entry(name))
+        content = self._file_system.getContentSummary(self._entry(name))
+        path, changed = status.getPath().toString(), status.getModificationTime()
+        return path, changed, content.getFileCount(), content.getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._file_system.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not move {self.child(name)} to {self.child(new_name)}")
@@ -72,7 +109,7 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A new folder with a random name: the only kind of path that the library ever removes.
+    """A new folder with a random name.
 
     It goes when the application ends, unless ``remove`` is called before.
     """
@@ -85,3 +122,4 @@ class ScratchFolder(Folder):
     def remove(self) -> None:
         self._file_system.delete(self._root, True)
         self._file_system.cancelDeleteOnExit(self._root)
+        _made_here.difference_update([it for it in _made_here.copy() if it.startswith(self.path)])

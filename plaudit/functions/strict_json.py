@@ -11,7 +11,7 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _JSON_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
@@ -22,6 +22,14 @@ _STANDARD_JSON = {
 }
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count. Spark otherwise gives up the whole document over it.
+
+    This is a setting of the session, so call it on the session of the rows that are to be parsed.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column, names: Sequence[str]) -> Column:
     """A struct with the named fields as VARIANT if the text is one JSON object, else null."""
     return _parse_fields(text, dict.fromkeys(names, "variant"))

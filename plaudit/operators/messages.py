@@ -48,6 +48,7 @@ def decode(messages: DataFrame, catalogue: DataFrame) -> DataFrame:
     The reason is the first that applies of ``malformed`` (no JSON object, or a field of the wrong
     type or range), ``missing_field``, ``unknown_product`` and ``unknown_sentiment``.
     """
+    strict_json.allow_repeated_keys(messages.sparkSession)
     types = {name: sql_type for _, name, sql_type in WIRE_FIELDS}
     record = strict_json.parse_record(F.col("payload"), types)
     fields = computed_once(spread(messages), _json=record).withColumns(

@@ -49,20 +49,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def materialised(rows: DataFrame) -> DataFrame:
+def materialised(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, for data of the input's size that is read repeatedly.
 
-    Readers then skip the columns they do not need, and the optimiser knows the true size. The files
-    last until the end of the enclosing ``scratch_scope``, or else of the application.
+    Readers then skip the columns, and the values of ``partition_by``, that they do not need, and
+    the optimiser knows the true size. The files last as long as the ``working_folder``.
     """
-    if rows not in _stored_frames:
-        spark, name = rows.sparkSession, uuid.uuid4().hex
-        scope = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
-        folder = Folder(spark, scope) if scope else scratch_folder(spark)
-        folder.write(name, rows.write.format("parquet"))
-        rows = spark.read.schema(rows.schema).parquet(folder.child(name))
-        _stored_frames.add(rows)
-    return rows
+    if rows in _stored_frames and partition_by is None:
+        return rows
+    spark, name, writer = rows.sparkSession, uuid.uuid4().hex, rows.write.format("parquet")
+    folder = working_folder(spark)
+    folder.write(name, writer.partitionBy(partition_by) if partition_by else writer)
+    return as_stored(spark.read.schema(rows.schema).parquet(folder.child(name)))
+
+
+def as_stored(scan: DataFrame) -> DataFrame:
+    """Declare that the rows come straight from shared storage and need not be stored again."""
+    _stored_frames.add(scan)
+    return scan
+
+
+def working_folder(spark: SparkSession) -> Folder:
+    """A folder that lasts to the end of the enclosing ``scratch_scope``, or of the application."""
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    return Folder(spark, scope) if scope else scratch_folder(spark)
 
 
 @contextmanager
