@@ -7,24 +7,27 @@ import dataclasses
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from plaudit import queries, schemas
 from plaudit.drops.summaries import ModelSummaries
-from plaudit.jobs import dashboards
+from plaudit.jobs import dashboards, maintenance
 from plaudit.jobs.consumer import Consumer
 from plaudit.operators import messages
 from plaudit.session import build_session
-from plaudit.settings import Batching, Credibility, DropRule
+from plaudit.settings import Batching, Credibility, DropRule, Flushing
 from plaudit.sources import topics
 from plaudit.sources.database import Database
-from plaudit.sources.store import Store
-from plaudit.streaming.consumer import start_consumer
+from plaudit.sources.store import RESULT_TABLES, Store
+from plaudit.streaming import sinks
 
 # Each field of these becomes an option: threshold_pct is set with --threshold-pct.
 _SETTINGS = {"batching": Batching, "credibility": Credibility, "rule": DropRule}
+_SCHEDULE = {"flushing": Flushing}
 _IMPORTED = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 
 Arguments = argparse.Namespace
@@ -45,18 +48,20 @@ def list_queries(_: Arguments) -> None:
 def run_query(arguments: Arguments) -> None:
     """Run a ready-made query on an archive, and show or save its result."""
     query = queries.by_name()[arguments.query]
-    options = {"output": arguments.store, "products": arguments.product, "model": arguments.model}
+    signature = inspect.signature(query)
+    store = "store" if "store" in signature.parameters else "output"
+    options = {store: arguments.store, "products": arguments.product, "model": arguments.model}
     given = {name: value for name, value in options.items() if value} | _settings(arguments)
     try:
-        inspect.signature(query).bind_partial(**given)
+        signature.bind_partial(**given)
     except TypeError as error:
         raise SystemExit(f"{arguments.query}: {error}") from None
+    if "model" in signature.parameters and not arguments.model:
+        raise SystemExit(f"{arguments.query} needs --model; plaudit.models.offline has stand-ins")
+    if "summary_model" in signature.parameters:
+        given["summary_model"] = arguments.summary_model or arguments.model
 
-    result = query(build_session(arguments.master), arguments.archive, **given)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(arguments.rows, truncate=40)
+    _deliver(query(build_session(arguments.master), arguments.archive, **given), arguments)
 
 
 def init_store(arguments: Arguments) -> None:
@@ -72,8 +77,12 @@ def consume(arguments: Arguments) -> None:
         stream = topics.kafka_stream(spark, arguments.kafka, arguments.topic)
     else:
         stream = topics.folder_stream(spark, arguments.folder, schemas.REVIEW_MESSAGES)
-    interval = None if arguments.once else arguments.interval or consumer.batching.window_seconds
-    start_consumer(consumer, stream, interval_seconds=interval, idle_checks=True).awaitTermination()
+    if arguments.once:
+        sinks.run_once(consumer, stream)
+        return
+    flushing = _settings(arguments, _SCHEDULE).get("flushing", Flushing())
+    with sinks.running(consumer, stream, flushing=flushing) as running:
+        running.await_any()
 
 
 def retry(arguments: Arguments) -> None:
@@ -81,6 +90,24 @@ def retry(arguments: Arguments) -> None:
     print(f"{_consumer(arguments).retry(arguments.label).count()} reviews scored")
 
 
+def replay(arguments: Arguments) -> None:
+    """Store quarantined messages that a newer catalogue makes valid. Stop the consumer first."""
+    store = _store(arguments)
+    outcomes = maintenance.replay_quarantine(store, _catalogue(store, arguments))
+    outcomes.groupBy("outcome").count().orderBy("outcome").show()
+
+
+def compact(arguments: Arguments) -> None:
+    """Merge each table's loads, and list the folders that may then go. Stop the consumer first."""
+    for path in maintenance.compact(_store(arguments)):
+        print(path)
+
+
+def report(arguments: Arguments) -> None:
+    """Show or save one dashboard report, straight from the store's result tables."""
+    _deliver(dashboards.report(_store(arguments), arguments.report, arguments.product), arguments)
+
+
 def refresh(arguments: Arguments) -> None:
     """Publish all dashboard reports from the store's result tables."""
     store = _store(arguments)
@@ -115,12 +142,18 @@ def _parser() -> Parser:
     source.add_argument("--kafka", metavar="SERVERS")
     source.add_argument("--folder", help="folder in which Parquet files of messages appear")
     consuming.add_argument("--topic", default=topics.DEFAULT_TOPIC)
-    consuming.add_argument("--interval", type=float, help="seconds between micro-batches")
     consuming.add_argument("--once", action="store_true", help="take what is there and end")
+    _with_settings(consuming, _SCHEDULE)
 
     retrying = _with_consumer_arguments(add("retry", retry))
     retrying.add_argument("--label", required=True, help="name of the run; repeat it to resume")
 
+    _with_catalogue(_with_store_arguments(add("replay", replay)))
+    _with_store_arguments(add("compact", compact))
+
+    reporting = _with_product_filter(_with_store_arguments(add("report", report)))
+    _with_delivery(reporting).add_argument("report", choices=dashboards.REPORTS, metavar="report")
+
     _with_product_filter(_with_store_arguments(add("refresh", refresh)))
 
     publishing = add("publish", publish)
@@ -133,11 +166,21 @@ def _parser() -> Parser:
 def _add_query_arguments(parser: Parser) -> None:
     parser.add_argument("query", choices=queries.by_name(), metavar="query")
     parser.add_argument("archive", help="folder with a <table>.parquet per input table")
+    parser.add_argument("--store", help="folder of the tables that the query writes or serves")
+    parser.add_argument("--model", **_IMPORTED, help="Model for a query that calls one")
+    parser.add_argument("--summary-model", **_IMPORTED, help="another Model for alert summaries")
+    _with_settings(_with_product_filter(_with_delivery(parser)))
+
+
+def _with_delivery(parser: Parser) -> Parser:
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --save")
-    parser.add_argument("--store", help="folder for the tables that the query writes")
-    parser.add_argument("--model", **_IMPORTED, help="Model for a query that calls one")
-    _with_settings(_with_product_filter(parser))
+    return parser
+
+
+def _with_catalogue(parser: Parser) -> Parser:
+    parser.add_argument("--catalogue", required=True, help="Parquet table of products")
+    return parser
 
 
 def _with_product_filter(parser: Parser) -> Parser:
@@ -149,18 +192,20 @@ def _with_store_arguments(parser: Parser) -> Parser:
     parser.add_argument("store", help="folder of the store")
     parser.add_argument("--jdbc-url", help="database that mirrors the result tables")
     parser.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
+    for spec in RESULT_TABLES:
+        option = f"--{spec.name.replace('_', '-')}-batch"
+        parser.add_argument(option, type=int, metavar="ROWS", help="rows per database insert")
     return parser
 
 
 def _with_consumer_arguments(parser: Parser) -> Parser:
-    parser.add_argument("--catalogue", required=True, help="Parquet table of products")
     parser.add_argument("--model", **_IMPORTED, required=True, help="Model that scores reviews")
     parser.add_argument("--summary-model", **_IMPORTED, help="another Model for alert summaries")
-    return _with_settings(_with_store_arguments(parser))
+    return _with_settings(_with_catalogue(_with_store_arguments(parser)))
 
 
-def _with_settings(parser: Parser) -> Parser:
-    for name, settings in _SETTINGS.items():
+def _with_settings(parser: Parser, kinds: Mapping[str, type] = _SETTINGS) -> Parser:
+    for name, settings in kinds.items():
         group = parser.add_argument_group(name, inspect.getdoc(settings).splitlines()[0])
         for field in dataclasses.fields(settings):
             option = f"--{field.name.replace('_', '-')}"
@@ -168,11 +213,11 @@ def _with_settings(parser: Parser) -> Parser:
     return parser
 
 
-def _settings(arguments: Arguments) -> dict[str, Any]:
+def _settings(arguments: Arguments, kinds: Mapping[str, type] = _SETTINGS) -> dict[str, Any]:
     """The groups of settings of which at least one option was given."""
     given = {name: value for name, value in vars(arguments).items() if value is not None}
     groups = {}
-    for name, settings in _SETTINGS.items():
+    for name, settings in kinds.items():
         if changed := {it.name for it in dataclasses.fields(settings)} & given.keys():
             groups[name] = settings(**{option: given[option] for option in changed})
     return groups
@@ -183,11 +228,24 @@ def _store(arguments: Arguments) -> Store:
     if not arguments.jdbc_url:
         return Store(spark, arguments.store)
     properties = arguments.jdbc_properties and json.loads(arguments.jdbc_properties.read_text())
-    return Store(spark, arguments.store, Database(spark, arguments.jdbc_url, properties))
+    sizes = {it.name: rows for it in RESULT_TABLES if (rows := vars(arguments)[f"{it.name}_batch"])}
+    database = Database(spark, arguments.jdbc_url, properties, batch_sizes=sizes)
+    return Store(spark, arguments.store, database)
+
+
+def _catalogue(store: Store, arguments: Arguments) -> DataFrame:
+    return store.spark.read.schema(schemas.PRODUCTS).parquet(arguments.catalogue)
+
+
+def _deliver(result: DataFrame, arguments: Arguments) -> None:
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show(arguments.rows, truncate=40)
 
 
 def _consumer(arguments: Arguments) -> Consumer:
     store = _store(arguments)
-    catalogue = store.spark.read.schema(schemas.PRODUCTS).parquet(arguments.catalogue)
+    catalogue = _catalogue(store, arguments)
     summariser = ModelSummaries(arguments.summary_model or arguments.model)
     return Consumer(store, catalogue, arguments.model, summariser, **_settings(arguments))

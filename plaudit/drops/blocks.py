@@ -26,7 +26,7 @@ from plaudit.drops.settle import PACKED_BLOCK, STATE, pack
 from plaudit.functions.numbers import cents, floor_div, points
 from plaudit.plans.ordered import in_order, running_sum
 from plaudit.plans.shapes import BROADCAST_ROWS, broadcast_if_small, looks_small
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import DOUBLE, LONG, STRING
 from plaudit.settings import DropRule
 
@@ -84,7 +84,7 @@ class Blocks:
         self.rule, self._now_micros = rule, now_micros
         block_rows = max(configured_block_rows(log.sparkSession), rule.window_size + 1)
 
-        runs = _as_runs(review_numbers(log).sortWithinPartitions(F.xxhash64("product")))
+        runs = _as_runs(_review_numbers(log).sortWithinPartitions(F.xxhash64("product")))
         self._busy: DataFrame | None = None
         if not looks_small(log, block_rows):
             runs = checkpointed(runs)
@@ -119,7 +119,8 @@ class Blocks:
     def packed(self) -> DataFrame:
         """The blocks of the products that have several, in the form that ``settle`` reads."""
         busy_parts = self._parts.join(self._busy, "product", "left_semi")
-        return checkpointed(self._visit(busy_parts, _packed_columns, PACKED_BLOCK, entries=None))
+        packed = self._visit(busy_parts, _packed_columns, PACKED_BLOCK, entries=None)
+        return materialised(packed, partition_by="block")
 
     @cached_property
     def split_products(self) -> DataFrame:
@@ -152,13 +153,7 @@ def configured_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
 
 
-def has_busy_product(log: DataFrame) -> bool:
-    """Whether some product has more reviews than one task should hold."""
-    sizes = log.groupBy("product").count()
-    return not sizes.where(F.col("count") > configured_block_rows(log.sparkSession)).isEmpty()
-
-
-def review_numbers(log: DataFrame) -> DataFrame:
+def _review_numbers(log: DataFrame) -> DataFrame:
     """The log reduced to ``product`` and the ``REVIEW`` columns."""
     return log.select(
         "product",

@@ -158,7 +158,7 @@ class Detection:
         return self._blocks.visit(scan_block, schema, self._entries)
 
 
-def raw_alerts(scan: Scan, seq: np.ndarray, reviewed_micros: np.ndarray) -> Columns:
+def _raw_alerts(scan: Scan, seq: np.ndarray, reviewed_micros: np.ndarray) -> Columns:
     """The ``RAW_ALERT`` columns of a scan, apart from the product."""
     rows = [alert.row for alert in scan.alerts]
     return {
@@ -193,7 +193,7 @@ def finish_alerts(raw: DataFrame, rule: DropRule) -> DataFrame:
 def _alerts_with_windows(block: Block, scan: Scan) -> Columns:
     seq, rows = block.column("seq"), np.array([alert.row for alert in scan.alerts])
     window = rows[:, None] + np.arange(1 - block.stretch.rule.window_size, 1)
-    alerts = raw_alerts(scan, seq, block.column("reviewed_micros"))
+    alerts = _raw_alerts(scan, seq, block.column("reviewed_micros"))
     return {**alerts, "window_seqs": _lists(seq[window], window >= 0)}
 
 

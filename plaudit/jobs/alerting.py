@@ -10,7 +10,7 @@ from plaudit import schemas
 from plaudit.drops.detector import OPENING, START_OF_TIME, Detection
 from plaudit.drops.summaries import Summariser, with_bodies
 from plaudit.operators import reports
-from plaudit.plans.shapes import concurrently, reusable
+from plaudit.plans.shapes import concurrently
 from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP
 from plaudit.settings import DropRule
@@ -54,6 +54,7 @@ def watch_for_drops(
 
     Given the load's time, each review sets its product's idle timer, and timers that have run out
     since the last load force their checks first. Only products with news are scanned and saved.
+    The log is read several times, a few columns each, so it should come straight from storage.
     """
     if now_micros is not None:
         log = log.withColumn("scored_at", F.timestamp_micros(F.lit(now_micros)))
@@ -110,7 +111,6 @@ def _continue_detectors(
     summariser: Summariser | None,
     now_micros: int | None,
 ) -> None:
-    log = reusable(log if summariser else log.drop("body"))
     saved = _states_with_news(store[DETECTOR_STATES].read(before=label), log, rule, now_micros)
     progress = checkpointed(Detection(log, rule, openings=saved, now_micros=now_micros).progress())
     if summariser is None:

@@ -1,4 +1,7 @@
-"""From reviews and model replies to the scored log, the analysis table and the retry queue."""
+"""From reviews and model replies to the scored log and the retry queue.
+
+Replies are checked on ids and numbers. Texts are joined in last, and only for accepted answers.
+"""
 
 from __future__ import annotations
 
@@ -8,31 +11,39 @@ from pyspark.sql.types import ArrayType
 
 from plaudit import schemas
 from plaudit.jobs.ingest import REASON
+from plaudit.jobs.model_calls import saved_replies
 from plaudit.jobs.model_scoring import ask_for_scores
 from plaudit.models.inference import Model
-from plaudit.operators import scoring
+from plaudit.operators import messages, scoring
+from plaudit.operators.dictionary import resolve_products
 from plaudit.plans.ordered import in_order, running_sum
-from plaudit.plans.shapes import broadcast_if_small, concurrently, spread
+from plaudit.plans.shapes import broadcast_if_small, concurrently
 from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP
 from plaudit.settings import Batching
-from plaudit.sources.store import REVIEW_ANALYSIS, Store
+from plaudit.sources.store import Store
 from plaudit.sources.tables import TableSpec
 
-SENT_REVIEWS = TableSpec(
-    "sent_reviews",
-    schemas.record(
-        msg_offset=LONG,
-        window_start=TIMESTAMP,
-        review_id=LONG,
-        body=STRING,
-        weight=DOUBLE,
-        reviewed_at=TIMESTAMP,
-    ),
+SENT_REVIEW = schemas.record(
+    msg_offset=LONG,
+    window_start=TIMESTAMP,
+    review_id=LONG,
+    body=STRING,
+    weight=DOUBLE,
+    reviewed_at=TIMESTAMP,
+)
+DECODED_MESSAGES = TableSpec(
+    "decoded_messages",
+    schemas.extended(
+        schemas.REVIEW_MESSAGES,
+        schemas.REVIEWS,
+        schemas.record(window_start=TIMESTAMP, weight=DOUBLE),
+        REASON,
+    ).toNullable(),
 )
 SCORING_REQUESTS = TableSpec(
     "scoring_requests",
-    schemas.record(call_id=LONG, window_start=TIMESTAMP, review_ids=ArrayType(LONG), prompt=STRING),
+    schemas.record(call_id=LONG, window_start=TIMESTAMP, msg_offsets=ArrayType(LONG)),
 )
 SCORING_REPLIES = TableSpec(
     "scoring_replies",
@@ -57,62 +68,82 @@ REJECTED_ENTRIES = TableSpec(
 )
 SCORED_LOG = TableSpec("scored_reviews", schemas.SCORED_REVIEWS)
 RETRY_QUEUE = TableSpec(
-    "retry_queue", schemas.extended(SENT_REVIEWS.schema, REASON.toNullable()), key="msg_offset"
+    "retry_queue", schemas.extended(SENT_REVIEW, REASON.toNullable()), key="msg_offset"
 )
+SCORING_TABLES = (
+    DECODED_MESSAGES,
+    SCORING_REQUESTS,
+    SCORING_REPLIES,
+    UNREADABLE_REPLIES,
+    REJECTED_ENTRIES,
+    SCORED_LOG,
+    RETRY_QUEUE,
+)
+
+
+def sent_reviews(decoded: DataFrame) -> DataFrame:
+    return messages.valid(decoded).select(*SENT_REVIEW.names)
 
 
 def record_requests(
     store: Store, sent: DataFrame, label: str, batching: Batching = Batching()
 ) -> DataFrame:
-    return store[SCORING_REQUESTS].append(scoring.build_requests(sent, batching), label)
+    return store[SCORING_REQUESTS].append(scoring.plan_requests(sent, batching), label)
 
 
 def call_model(
-    store: Store, requests: DataFrame, catalogue: DataFrame, model: Model, label: str
+    store: Store, requests: DataFrame, sent: DataFrame, model: Model, label: str
 ) -> DataFrame:
     """The model's replies, stored before anything uses them: a repeated load makes no new calls."""
-    prompts = spread(requests.drop("review_ids"), bytes_per_task=1)
-    replies = ask_for_scores(prompts, catalogue, model)
-    return store[SCORING_REPLIES].append(replies.withColumn("replied_at", F.now()), label)
+
+    def ask(prompts: DataFrame) -> DataFrame:
+        return ask_for_scores(prompts, model).withColumn("replied_at", F.now())
+
+    tasks = store.spark.sparkContext.defaultParallelism
+    prompts = scoring.fill_requests(requests, sent).repartition(tasks)
+    calls = model.limits.calls_per_save
+    return saved_replies(store[SCORING_REPLIES], label, prompts, ["call_id"], ask, calls)
 
 
 def apply_replies(
     store: Store,
-    replies: DataFrame,
     sent: DataFrame,
+    sent_earlier: DataFrame,
     catalogue: DataFrame,
     label: str,
-    sent_earlier: DataFrame | None = None,
-) -> DataFrame:
-    """Check the replies against the sent reviews and return what they add to the scored log.
+    replies: DataFrame,
+    by_name: bool = False,
+) -> None:
+    """Check the replies against the reviews of their windows, sent in this load or earlier.
 
-    Accepted answers also go to the analysis table, unreadable replies and rejected entries to
-    quarantine, and reviews that are still unscored to the retry queue. ``sent_earlier`` is needed
-    where a reply can come in a later load than its reviews.
+    Accepted answers go to the scored log, unreadable replies and rejected entries to quarantine,
+    and reviews that are still unscored to the retry queue. An answer's product must be a code of
+    the catalogue, unless it is to be looked up ``by_name``.
     """
     unwrapped = checkpointed(scoring.unwrap(replies))
     answered = scoring.answered_windows(unwrapped)
-    candidates = sent
-    if sent_earlier is not None:
-        candidates = sent.unionByName(_within_span(sent_earlier, answered))
+    earlier = _in_windows(sent_earlier, sent, unwrapped)
+    candidates = sent.unionByName(earlier)
 
     entries = _numbered_entries(unwrapped, _last_seq(store, before=label))
-    answers = materialised(scoring.match_answers(entries, candidates, catalogue))
+    if by_name:
+        entries = resolve_products(entries, catalogue)
+    answers = materialised(scoring.match_answers(entries, candidates, catalogue).drop("body"))
 
     is_accepted = F.col("status") == scoring.ACCEPTED
     accepted = answers.where(is_accepted).withColumnRenamed("replied_at", "scored_at")
+    scored = candidates.select("msg_offset", "body").join(accepted, "msg_offset")
     rejected = answers.where(~is_accepted).withColumnRenamed("status", "reason")
-    scored, *_ = concurrently(
+    new = sent.join(earlier, scoring.REVIEW_IN_WINDOW, "left_anti")
+    concurrently(
         store.spark,
         [
-            lambda: store[SCORED_LOG].append(accepted, label),
-            lambda: store[REVIEW_ANALYSIS].upsert(accepted, label, order="seq"),
+            lambda: store[SCORED_LOG].append(scored, label),
             lambda: store[REJECTED_ENTRIES].append(rejected, label),
             lambda: store[UNREADABLE_REPLIES].append(scoring.unreadable(unwrapped), label),
-            lambda: _update_retry_queue(store, sent, answers, answered, label),
+            lambda: _update_retry_queue(store, new, answers, answered, label),
         ],
     )
-    return scored
 
 
 def retry_queue(store: Store, before: str | None = None) -> DataFrame:
@@ -146,12 +177,16 @@ def _update_retry_queue(
     store[RETRY_QUEUE].upsert(changed.withColumn("reason", reason), label)
 
 
-def _within_span(sent: DataFrame, answered: DataFrame) -> DataFrame:
-    """Narrow the log of sent reviews by a filter that the scan can use to skip old files."""
-    micros = F.unix_micros("window_start")
-    span = answered.agg(F.min(micros), F.max(micros)).first()
+def _in_windows(earlier: DataFrame, sent: DataFrame, replies: DataFrame) -> DataFrame:
+    """The earlier reviews in this load's windows. Their span lets the scan skip old files."""
+    if not earlier.inputFiles():
+        return earlier
+    windows = sent.select("window_start").union(replies.select("window_start"))
+    windows, micros = materialised(windows.distinct()), F.unix_micros("window_start")
+    span = windows.agg(F.min(micros), F.max(micros)).first()
     first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
-    return sent.where(F.col("window_start").between(first, last))
+    in_span = earlier.where(F.col("window_start").between(first, last))
+    return in_span.join(broadcast_if_small(windows), "window_start", "left_semi")
 
 
 def _last_seq(store: Store, before: str) -> int:

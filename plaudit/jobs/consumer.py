@@ -4,22 +4,43 @@
                         +-> score, weigh -> scored log -+-> review_analysis
                                                         +-> product_ranking
                                                         +-> detect, summarise -> product_alerts
+
+The three tables on the right each know how far they have followed the scored log, so they can be
+flushed together with every load or each on a schedule of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plaudit.drops.summaries import Summariser
 from plaudit.jobs import alerting, analysis, history, ingest
+from plaudit.jobs.schedule import unseen_loads
 from plaudit.models.inference import Model
 from plaudit.operators import messages, scoring
 from plaudit.plans.shapes import concurrently
 from plaudit.plans.shared_storage import materialised
 from plaudit.settings import Batching, Credibility, DropRule
-from plaudit.sources.store import REVIEWS, Store
+from plaudit.sources.store import PRODUCT_ALERTS, PRODUCT_RANKING, REVIEWS, REVIEW_ANALYSIS, Store
+from plaudit.sources.tables import IDLE_LABEL, TableSpec, new_label
+
+# The tables that a flush writes, its result table first.
+_RANKING_TABLES = (PRODUCT_RANKING, history.RANKING_TOTALS)
+_ALERT_TABLES = (PRODUCT_ALERTS, alerting.ALERT_LOG, alerting.DETECTOR_STATES)
+
+CONSUMER_TABLES = (
+    REVIEWS,
+    ingest.REJECTED_MESSAGES,
+    REVIEW_ANALYSIS,
+    *analysis.SCORING_TABLES,
+    *_RANKING_TABLES,
+    *_ALERT_TABLES,
+)
 
 
 @dataclass(frozen=True)
@@ -46,48 +67,27 @@ class Consumer:
         now_micros: int | None = None,
     ) -> None:
         """Bring all four tables up to date with a load. Its time, if given, drives idle checks."""
-        store = self.store
-        with store.loading(label):
-            reviews = ingest.screen_messages(store, raw, self.catalogue, label)
-            scored, _ = concurrently(
-                store.spark,
-                [
-                    lambda: self.analyse(reviews, label, replies),
-                    lambda: ingest.store_reviews(store, reviews, label),
-                ],
+        with self.store.loading(label):
+            decoded = self.receive(raw, label)
+            store_messages = partial(ingest.store_messages, self.store, decoded, label)
+            concurrently(
+                self.store.spark, [partial(self.score, decoded, label, replies), store_messages]
             )
-            self._rank_and_watch(scored, label, now_micros)
-        store.mirror(label)
+            self.flush(now_micros)
 
-    def pass_time(self, label: str, now_micros: int) -> None:
-        """Run the idle checks that have come due, for a load in which nothing arrived."""
-        if alerting.check_quiet_products(self.store, label, now_micros, self.rule, self.summariser):
-            self.store.mirror(label)
+    def backfill(
+        self, raw: DataFrame, replies: DataFrame | None = None, label: str | None = None
+    ) -> None:
+        """Rebuild the tables from a whole archive in one load. A stream can carry on from them.
 
-    def analyse(self, reviews: DataFrame, label: str, replies: DataFrame | None) -> DataFrame:
-        """Score decoded reviews once, update the analysis table and return the new scored rows."""
-        if (self.model is None) == (replies is None):
-            raise ValueError("give the consumer either a model or recorded replies")
-        store = self.store
-        sent = scoring.sent_reviews(messages.in_windows(reviews, self.batching), self.credibility)
-        if replies is None:
-            return self._apply(self._ask_model(sent, label), sent, label)
-
-        sent_earlier = store[analysis.SENT_REVIEWS].read(before=label)
-        scored, *_ = concurrently(
-            store.spark,
-            [
-                lambda: self._apply(replies, sent, label, sent_earlier),
-                lambda: analysis.record_requests(store, sent, label, self.batching),
-                lambda: store[analysis.SENT_REVIEWS].append(sent, label),
-            ],
-        )
-        return scored
-
-    def backfill(self, raw: DataFrame, replies: DataFrame | None = None) -> None:
-        """Build the tables from a whole archive in one load. A stream can carry on from them."""
-        self.store.set_up()
-        self.process(raw, "backfill", replies)
+        A store that holds other loads is reset first. Under a label that the store already has,
+        only what that run left undone is done.
+        """
+        label = label or new_label()
+        is_used = any(self.store[spec].labels() for spec in CONSUMER_TABLES)
+        is_repeated = label in self.store[analysis.DECODED_MESSAGES].labels()
+        self.store.set_up(reset=is_used and not is_repeated)
+        self.process(raw, label, replies)
 
     def retry(self, label: str) -> DataFrame:
         """Send the retry queue to the model as a load of its own; return what is scored now.
@@ -99,33 +99,82 @@ class Consumer:
             raise ValueError("scoring the retry queue needs a model")
         queue = analysis.retry_queue(self.store, before=label)
         unedited = ["review_id", "body", "reviewed_at"]
-        due = materialised(queue.join(self.store[REVIEWS].read(), unedited, "left_semi"))
-        due = due.select(*analysis.SENT_REVIEWS.schema.names)
+        due = queue.join(self.store[REVIEWS].read(), unedited, "left_semi")
+        due = materialised(due.select(*analysis.SENT_REVIEW.names))
         with self.store.loading(label):
-            scored = self._apply(self._ask_model(due, label), due.limit(0), label, sent_earlier=due)
-            self._rank_and_watch(scored, label, now_micros=None)
-        self.store.mirror(label)
-        return scored
-
-    def _ask_model(self, sent: DataFrame, label: str) -> DataFrame:
-        requests = analysis.record_requests(self.store, sent, label, self.batching)
-        return analysis.call_model(self.store, requests, self.catalogue, self.model, label)
-
-    def _apply(
-        self, replies: DataFrame, sent: DataFrame, label: str, sent_earlier: DataFrame | None = None
-    ) -> DataFrame:
-        return analysis.apply_replies(
-            self.store, replies, sent, self.catalogue, label, sent_earlier
-        )
-
-    def _rank_and_watch(self, scored: DataFrame, label: str, now_micros: int | None) -> None:
-        concurrently(
-            self.store.spark,
-            [
-                lambda: history.extend_ranking(self.store, scored, label),
-                lambda: self._watch(scored, label, now_micros),
-            ],
-        )
-
-    def _watch(self, scored: DataFrame, label: str, now_micros: int | None) -> None:
-        alerting.watch_for_drops(self.store, scored, label, self.rule, self.summariser, now_micros)
+            self._score(asked=due, new=due.limit(0), earlier=due, label=label, replies=None)
+            self.flush()
+        return self.store[analysis.SCORED_LOG].read_load(label)
+
+    def receive(self, raw: DataFrame, label: str) -> DataFrame:
+        """Decode, batch and weigh the messages, and store them once for all later steps."""
+        batched = messages.in_windows(ingest.decoded_once(raw, self.catalogue), self.batching)
+        weighed = batched.withColumn("weight", scoring.credibility_weight(self.credibility))
+        return self.store[analysis.DECODED_MESSAGES].append(weighed, label)
+
+    def score(self, decoded: DataFrame, label: str, replies: DataFrame | None = None) -> None:
+        """Have the reviews that ``receive`` returned scored, and extend the scored log."""
+        if (self.model is None) == (replies is None):
+            raise ValueError("give the consumer either a model or recorded replies")
+        sent = analysis.sent_reviews(decoded)
+        earlier = analysis.sent_reviews(self.store[analysis.DECODED_MESSAGES].read(before=label))
+        self._score(sent, sent, earlier, label, replies)
+
+    def flush(self, now_micros: int | None = None) -> None:
+        """Bring analysis, ranking and alerts up to date with the scored log."""
+        alerts = partial(self.flush_alerts, now_micros)
+        concurrently(self.store.spark, [alerts, self.flush_ranking, self.flush_analysis])
+
+    def flush_analysis(self) -> None:
+        self._follow(partial(self.store[REVIEW_ANALYSIS].upsert, order="seq"), REVIEW_ANALYSIS)
+
+    def flush_ranking(self) -> None:
+        self._follow(partial(history.extend_ranking, self.store), *_RANKING_TABLES)
+
+    def flush_alerts(self, now_micros: int | None = None) -> None:
+        """Given the time, due idle checks come first, and new reviews set the timers anew."""
+        store = self.store
+
+        def watch(scored: DataFrame, label: str) -> None:
+            if now_micros is not None:
+                scored = scored.withColumn("scored_at", F.timestamp_micros(F.lit(now_micros)))
+            alerting.watch_for_drops(store, scored, label, self.rule, self.summariser)
+
+        def check_quiet_products(micros: int) -> None:
+            label = f"{IDLE_LABEL}{micros}"
+            alerting.check_quiet_products(store, label, micros, self.rule, self.summariser)
+            store.mirror(PRODUCT_ALERTS)
+
+        store.mirror(PRODUCT_ALERTS)
+        begun = store[alerting.ALERT_LOG].last_label()
+        if begun and any(store[spec].last_label() != begun for spec in _ALERT_TABLES):
+            # The load that died half way has to end before the detectors may move on.
+            if begun.startswith(IDLE_LABEL):
+                check_quiet_products(int(begun.removeprefix(IDLE_LABEL)))
+        elif now_micros is not None:
+            check_quiet_products(now_micros)
+        self._follow(watch, *_ALERT_TABLES)
+
+    def _score(
+        self,
+        asked: DataFrame,
+        new: DataFrame,
+        earlier: DataFrame,
+        label: str,
+        replies: DataFrame | None,
+    ) -> None:
+        store = self.store
+        record_requests = partial(analysis.record_requests, store, asked, label, self.batching)
+        apply = partial(analysis.apply_replies, store, new, earlier, self.catalogue, label)
+        if replies is None:
+            answers = analysis.call_model(store, record_requests(), asked, self.model, label)
+            apply(answers, by_name=True)
+        else:
+            concurrently(store.spark, [partial(apply, replies), record_requests])
+
+    def _follow(self, job: Callable[[DataFrame, str], object], *written: TableSpec) -> None:
+        store, tables = self.store, [self.store[spec] for spec in written]
+        store.mirror(written[0])
+        for scored, label in unseen_loads(store[analysis.SCORED_LOG], tables):
+            job(scored, label)
+            store.mirror(written[0])

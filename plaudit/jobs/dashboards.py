@@ -1,8 +1,8 @@
-"""Publishing all dashboard reports together."""
+"""The dashboard reports of a store, served one at a time or published all together."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -13,17 +13,66 @@ from plaudit import schemas
 from plaudit.folders import Folder
 from plaudit.operators import ranking, reports
 from plaudit.plans.shapes import concurrently
-from plaudit.plans.shared_storage import checkpointed, materialised
+from plaudit.plans.shared_storage import materialised
 from plaudit.schemas import LONG, STRING
 from plaudit.sources.database import Database
-from plaudit.sources.store import RESULT_TABLES, Store
+from plaudit.sources.store import (
+    PRODUCT_ALERTS,
+    PRODUCT_RANKING,
+    RESULT_TABLES,
+    REVIEWS,
+    REVIEW_ANALYSIS,
+    Store,
+)
 from plaudit.sources.tables import TableSpec, new_label
 
 PUBLISHED_REPORTS = TableSpec(
     "published_reports", schemas.record(report=STRING, row_count=LONG, location=STRING)
 )
 
-Report = Callable[[], DataFrame]
+
+class Report(NamedTuple):
+    """How a report is built, from which tables, and whether it takes the product filter."""
+
+    build: Callable[..., DataFrame]
+    reads: Sequence[TableSpec]
+    filtered: bool = False
+
+    def of(self, tables: Iterable[DataFrame], products: reports.Products) -> DataFrame:
+        return self.build(*tables, products=products) if self.filtered else self.build(*tables)
+
+
+def _on_newest(build: Callable[[DataFrame], DataFrame]) -> Report:
+    return Report(lambda history: build(ranking.newest_snapshots(history)), [PRODUCT_RANKING])
+
+
+def _top(kind: reports.ReviewList) -> Report:
+    return Report(partial(reports.top_reviews, kind=kind), [REVIEW_ANALYSIS], True)
+
+
+# The overview and alert pages always cover every product.
+REPORTS = {
+    "product_health": _on_newest(reports.product_health),
+    "product_leaderboard": _on_newest(reports.product_leaderboard),
+    "active_alerts": Report(reports.active_alerts, [PRODUCT_ALERTS]),
+    "total_reviews": Report(reports.total_reviews, [REVIEWS]),
+    "sentiment_ratio": Report(reports.sentiment_ratio, [REVIEWS]),
+    "drop_annotations": Report(reports.drop_annotations, [PRODUCT_ALERTS], True),
+    "raw_scores": Report(reports.raw_scores, [REVIEW_ANALYSIS], True),
+    "weighted_score_trend": Report(reports.weighted_score_trend, [PRODUCT_RANKING], True),
+    "rolling_average": Report(reports.rolling_average, [REVIEW_ANALYSIS], True),
+    "weighted_vs_unweighted": Report(reports.weighted_vs_unweighted, [REVIEW_ANALYSIS], True),
+    "alert_log": Report(reports.alert_log, [PRODUCT_ALERTS]),
+    "alert_before_after": Report(reports.alert_before_after, [PRODUCT_ALERTS]),
+    "drop_ranking": Report(reports.drop_ranking, [PRODUCT_ALERTS]),
+    "reputation_vs_score": Report(reports.reputation_vs_score, [REVIEWS, REVIEW_ANALYSIS], True),
+    "highest_weight_reviews": _top(reports.HEAVIEST),
+    "lowest_weight_reviews": _top(reports.LIGHTEST),
+    "review_feed": Report(reports.review_feed, [REVIEW_ANALYSIS], True),
+    "best_reviews": _top(reports.BEST),
+    "worst_reviews": _top(reports.WORST),
+    "sentiment_breakdown": Report(reports.sentiment_breakdown, [REVIEWS], True),
+}
 
 
 class Tables(NamedTuple):
@@ -45,33 +94,16 @@ class Tables(NamedTuple):
         return cls(*(materialised(database.read(spec)) for spec in RESULT_TABLES))
 
 
-def all_reports(tables: Tables, products: reports.Products = None) -> dict[str, Report]:
-    """The twenty reports by name. The overview and alert pages always cover every product."""
-    reviews, analysis, history, alerts = tables
-    newest = checkpointed(ranking.newest_snapshots(history))
-    top_reviews = partial(reports.top_reviews, analysis, products=products)
-    return {
-        "product_health": partial(reports.product_health, newest),
-        "product_leaderboard": partial(reports.product_leaderboard, newest),
-        "active_alerts": partial(reports.active_alerts, alerts),
-        "total_reviews": partial(reports.total_reviews, reviews),
-        "sentiment_ratio": partial(reports.sentiment_ratio, reviews),
-        "drop_annotations": partial(reports.drop_annotations, alerts, products),
-        "raw_scores": partial(reports.raw_scores, analysis, products),
-        "weighted_score_trend": partial(reports.weighted_score_trend, history, products),
-        "rolling_average": partial(reports.rolling_average, analysis, products),
-        "weighted_vs_unweighted": partial(reports.weighted_vs_unweighted, analysis, products),
-        "alert_log": partial(reports.alert_log, alerts),
-        "alert_before_after": partial(reports.alert_before_after, alerts),
-        "drop_ranking": partial(reports.drop_ranking, alerts),
-        "reputation_vs_score": partial(reports.reputation_vs_score, reviews, analysis, products),
-        "highest_weight_reviews": partial(top_reviews, reports.HEAVIEST),
-        "lowest_weight_reviews": partial(top_reviews, reports.LIGHTEST),
-        "review_feed": partial(reports.review_feed, analysis, products),
-        "best_reviews": partial(top_reviews, reports.BEST),
-        "worst_reviews": partial(top_reviews, reports.WORST),
-        "sentiment_breakdown": partial(reports.sentiment_breakdown, reviews, products),
-    }
+def report(store: Store, name: str, products: reports.Products = None) -> DataFrame:
+    """One of the ``REPORTS``, from only the stored tables that it needs, as last flushed.
+
+    No table is changed, so it is safe while the consumer runs. A report without a product filter
+    covers all products. An unknown name and a folder without the tables are errors.
+    """
+    if name not in REPORTS:
+        raise LookupError(f"no report is named {name!r}; there are {', '.join(REPORTS)}")
+    wanted = REPORTS[name]
+    return wanted.of(store.require(wanted.reads).results(wanted.reads), products)
 
 
 def refresh(store: Store, tables: Tables, products: reports.Products = None) -> DataFrame:
@@ -81,15 +113,16 @@ def refresh(store: Store, tables: Tables, products: reports.Products = None) ->
     previous refresh stays published.
     """
     spark, folder, edition = store.spark, Folder(store.spark, store.folder), new_label()
+    by_name = {spec.name: table for spec, table in zip(RESULT_TABLES, tables)}
 
-    def write_report(name: str, build: Report) -> tuple[str, int, str]:
-        report, location = build(), f"reports/{edition}/{name}"
-        folder.write(location, report.write.format("parquet"))
-        written = spark.read.schema(report.schema).parquet(folder.child(location))
+    def write_report(name: str) -> tuple[str, int, str]:
+        rows = REPORTS[name].of((by_name[spec.name] for spec in REPORTS[name].reads), products)
+        location = f"reports/{edition}/{name}"
+        folder.write(location, rows.write.format("parquet"))
+        written = spark.read.schema(rows.schema).parquet(folder.child(location))
         return name, written.count(), location
 
-    builders = all_reports(tables, products).items()
-    entries = concurrently(spark, [partial(write_report, *builder) for builder in builders])
+    entries = concurrently(spark, [partial(write_report, name) for name in REPORTS])
     index = schemas.literal_rows(spark, PUBLISHED_REPORTS.schema, entries)
     return store[PUBLISHED_REPORTS].replace(index.coalesce(1)).drop("location")
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit import schemas
+from plaudit.jobs.model_calls import saved_replies
 from plaudit.models import prompts
 from plaudit.models.inference import REPLY, Model, infer
 from plaudit.operators import datasets
 from plaudit.plans.shapes import concurrently
 from plaudit.plans.shared_storage import checkpointed, materialised
 from plaudit.schemas import INT, LONG, STRING
+from plaudit.settings import WritingBrief
 from plaudit.sources.store import Store
 from plaudit.sources.tables import TableSpec
 
@@ -33,14 +37,19 @@ LABELLED_REVIEWS = TableSpec(
 
 
 def assemble_dataset(
-    store: Store, plans: DataFrame, replies: DataFrame, catalogue: DataFrame, seed: int = 0
+    store: Store,
+    plans: DataFrame,
+    replies: DataFrame,
+    catalogue: DataFrame,
+    seed: int = 0,
+    brief: WritingBrief = WritingBrief(),
 ) -> DataFrame:
     """Write the shuffled, renumbered texts of recorded replies as the store's labelled dataset.
 
     Each plan's prompt is stored too, so that a plan left unanswered can be sent again.
     """
     ranges = datasets.id_ranges(datasets.label_quotas(plans))
-    orders = datasets.writing_prompts(ranges, plans, catalogue)
+    orders = datasets.writing_prompts(ranges, plans, catalogue, brief)
     ordered, readable = concurrently(
         store.spark,
         [
@@ -73,6 +82,7 @@ def commission_texts(
     label: str,
     seed: int | None = None,
     ids_per_request: int = 100,
+    brief: WritingBrief = WritingBrief(),
 ) -> DataFrame:
     """Have the model write a text for every id of every plan; an undelivered one has a null body.
 
@@ -80,9 +90,10 @@ def commission_texts(
     """
     ranges = datasets.id_ranges(datasets.label_quotas(plans, seed))
     requests = checkpointed(datasets.split_ranges(ranges, ids_per_request))
-    asked = datasets.writing_prompts(requests, plans, catalogue)
+    asked = datasets.writing_prompts(requests, plans, catalogue, brief)
     # Prompts are tiny next to the work they order, so adaptive execution must not pool them.
     asked = asked.repartition(store.spark.sparkContext.defaultParallelism)
-    replies = infer(asked, model, prompts.WRITING_REPLY, accept={"type": "array"})
-    texts = datasets.written_texts(store[WRITING_REPLIES].append(replies, label))
-    return datasets.fill_orders(requests, texts)
+    ask = partial(infer, model=model, reply_schema=prompts.WRITING_REPLY, accept={"type": "array"})
+    key, per_save = ["plan_id", "request_no"], model.limits.calls_per_save
+    replies = saved_replies(store[WRITING_REPLIES], label, asked, key, ask, per_save)
+    return datasets.fill_orders(requests, datasets.written_texts(replies))

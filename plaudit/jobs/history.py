@@ -2,13 +2,14 @@
 
 The state is a table rather than Spark's keyed streaming state, which would hand all of a product's
 rows in a load to one task. This way a load of any size runs on the skew-safe batch operators.
-Loads must come in ``seq`` order.
+Loads must come in ``seq`` order, and each saves the state of its own products only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from plaudit import schemas
 from plaudit.jobs.schedule import due_loads
@@ -19,14 +20,18 @@ from plaudit.sources.store import PRODUCT_RANKING, Store
 from plaudit.sources.tables import TableSpec
 
 RANKING_TOTALS = TableSpec(
-    "ranking_totals", schemas.record(product=STRING, **dict.fromkeys(ranking.TOTALS, LONG))
+    "ranking_totals",
+    schemas.record(product=STRING, **dict.fromkeys(ranking.TOTALS, LONG)),
+    key="product",
 )
 ROLLING_AVERAGES = TableSpec(
     "rolling_averages",
     schemas.record(seq=LONG, product=STRING, reviewed_at=TIMESTAMP, rolling_avg=DOUBLE),
 )
 LATEST_SCORES = TableSpec(
-    "latest_scores", schemas.record(seq=LONG, product=STRING, sentiment_score=INT)
+    "latest_scores",
+    schemas.record(product=STRING, scores=ArrayType(schemas.record(seq=LONG, sentiment_score=INT))),
+    key="product",
 )
 LATENESS_TALLIES = TableSpec(
     "lateness_tallies",
@@ -39,7 +44,10 @@ LATENESS_TALLIES = TableSpec(
         max_lateness_ms=LONG,
     ),
 )
-NEWEST_REVIEWS = TableSpec("newest_reviews", schemas.record(product=STRING, reviewed_at=TIMESTAMP))
+NEWEST_REVIEWS = TableSpec(
+    "newest_reviews", schemas.record(product=STRING, reviewed_at=TIMESTAMP), key="product"
+)
+TREND_TABLES = (ROLLING_AVERAGES, LATEST_SCORES, LATENESS_TALLIES, NEWEST_REVIEWS)
 
 _SCORE_COLUMNS = ("seq", "product", "sentiment_score", "reviewed_at")
 _IS_NEW = "_is_new"
@@ -50,7 +58,7 @@ def extend_ranking(store: Store, log: DataFrame, label: str) -> None:
     ledger = _after(store[RANKING_TOTALS].read(before=label), ranking.ledger(log))
     store[PRODUCT_RANKING].append(_new(ranking.snapshots(ledger)), label)
     totals = ledger.groupBy("product").agg(*(F.sum(name).alias(name) for name in ranking.TOTALS))
-    store[RANKING_TOTALS].replace(totals, label)
+    store[RANKING_TOTALS].upsert(totals, label)
 
 
 def extend_ranking_through(store: Store, whole_log: DataFrame, last_seq: int) -> None:
@@ -63,9 +71,12 @@ def extend_rolling_averages(
     store: Store, log: DataFrame, label: str, size: int = trends.ROLLING_REVIEWS
 ) -> None:
     """Append each review's moving mean in arrival order, then save each product's last scores."""
-    scores = _after(store[LATEST_SCORES].read(before=label), log.select(*_SCORE_COLUMNS))
+    saved = store[LATEST_SCORES].read(before=label).select("product", F.inline("scores"))
+    scores = _after(saved, log.select(*_SCORE_COLUMNS))
     store[ROLLING_AVERAGES].append(_new(trends.with_rolling_average(scores, ["seq"], size)), label)
-    store[LATEST_SCORES].replace(trends.last_rows(scores, ["seq"], size - 1), label)
+    listed = F.collect_list(F.struct("seq", "sentiment_score")).alias("scores")
+    latest = trends.last_rows(scores, ["seq"], size - 1).groupBy("product").agg(listed)
+    store[LATEST_SCORES].upsert(latest, label)
 
 
 def extend_lateness(store: Store, log: DataFrame, label: str) -> None:
@@ -73,16 +84,17 @@ def extend_lateness(store: Store, log: DataFrame, label: str) -> None:
     scores = _after(store[NEWEST_REVIEWS].read(before=label), log.select(*_SCORE_COLUMNS))
     store[LATENESS_TALLIES].append(trends.tally_lateness(_new(trends.with_newest(scores))), label)
     newest = scores.groupBy("product").agg(F.max("reviewed_at").alias("reviewed_at"))
-    store[NEWEST_REVIEWS].replace(newest, label)
+    store[NEWEST_REVIEWS].upsert(newest, label)
 
 
 def _after(saved: DataFrame, rows: DataFrame) -> DataFrame:
-    """Put the saved state among the rows, which spares a join on the product.
+    """Put the saved state of the rows' products among them, which spares the rows a join.
 
     Saved rows sort first, because they have either an earlier ``seq`` or none.
     """
     flagged = rows.withColumn(_IS_NEW, F.lit(True))
-    return reusable(flagged.unionByName(saved, allowMissingColumns=True))
+    continued = saved.join(rows.select("product").distinct(), "product", "left_semi")
+    return reusable(flagged.unionByName(continued, allowMissingColumns=True))
 
 
 def _new(rows: DataFrame) -> DataFrame:

@@ -26,18 +26,27 @@ INCOMPLETE_SCORINGS = TableSpec(
 )
 
 
-def screen_messages(store: Store, raw: DataFrame, catalogue: DataFrame, label: str) -> DataFrame:
-    """Decode the messages once, quarantine the invalid ones and return the reviews."""
+def decoded_once(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The decoded messages in the form that is stored: only invalid ones keep their payload."""
     decoded = messages.decode(raw, catalogue)
-    payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
-    decoded = materialised(decoded.withColumn("payload", payload_if_rejected))
-    store[REJECTED_MESSAGES].append(messages.rejected(decoded), label)
-    return messages.valid(decoded)
+    return decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
-def store_reviews(store: Store, reviews: DataFrame, label: str) -> DataFrame:
+def store_messages(store: Store, decoded: DataFrame, label: str) -> None:
+    """Quarantine the invalid messages and upsert the reviews."""
+    decoded = materialised(decoded)
+    quarantine_messages(store, decoded, label)
+    store_reviews(store, messages.valid(decoded), label)
+
+
+def quarantine_messages(store: Store, decoded: DataFrame, label: str) -> DataFrame:
+    return store[REJECTED_MESSAGES].append(messages.rejected(decoded), label)
+
+
+def store_reviews(store: Store, reviews: DataFrame, label: str) -> None:
     """Upsert decoded reviews; of several with one id, the last to arrive wins."""
-    return store[REVIEWS].upsert(reviews, label, order="msg_offset")
+    store[REVIEWS].upsert(reviews, label, order="msg_offset")
+    store.mirror(REVIEWS)
 
 
 def merge_report(store: Store, label: str) -> DataFrame:

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from plaudit import schemas
+from plaudit.jobs.model_calls import saved_replies
 from plaudit.models import prompts
 from plaudit.models.inference import REPLY, Model, infer
 from plaudit.operators import scoring
+from plaudit.operators.dictionary import resolve_products
 from plaudit.plans.shapes import latest_per_key
 from plaudit.schemas import LONG
 from plaudit.settings import Batching
 from plaudit.sources.store import Store
 from plaudit.sources.tables import TableSpec
 
-MAX_CODES_IN_SCHEMA = 10_000
 REQUESTS_PER_BUCKET = 50
 
 SCORING_CALLS = TableSpec(
@@ -27,16 +29,13 @@ SCORING_CALLS = TableSpec(
 )
 
 
-def ask_for_scores(requests: DataFrame, catalogue: DataFrame, model: Model) -> DataFrame:
-    """Send scoring requests to the model.
+def ask_for_scores(requests: DataFrame, model: Model) -> DataFrame:
+    """Send scoring requests to the model, which names products in its own words.
 
-    A catalogue of reasonable size goes into the reply schema, so that the model picks from it. Any
-    array is accepted as a reply: entries are checked one by one later, and a single bad one must
-    not cost the whole batch.
+    Any array is accepted as a reply: entries are checked one by one later, and a single bad one
+    must not cost the whole batch.
     """
-    codes = sorted(code for (code,) in catalogue.select("product").take(MAX_CODES_IN_SCHEMA + 1))
-    schema = prompts.scoring_reply(codes if len(codes) <= MAX_CODES_IN_SCHEMA else None)
-    return infer(requests, model, schema, accept={"type": "array"})
+    return infer(requests, model, prompts.SCORING_REPLY, accept={"type": "array"})
 
 
 def score_reviews(
@@ -53,11 +52,13 @@ def score_reviews(
     Product and score are null unless the status is ``accepted``. The replies are kept in the
     store under the label, so neither reading the result nor running again calls the model.
     """
-    requests = _requests(reviews, batching, template)
-    asked = ask_for_scores(requests.select("call_id", "review_ids", "prompt"), catalogue, model)
-    calls = scoring.unwrap(store[SCORING_CALLS].append(asked, label))
+    requests = _requests(reviews, batching, template).select("call_id", "review_ids", "prompt")
+    ask, per_save = partial(ask_for_scores, model=model), model.limits.calls_per_save
+    replies = saved_replies(store[SCORING_CALLS], label, requests, ["call_id"], ask, per_save)
+    calls = scoring.unwrap(replies)
 
-    judged = scoring.judge_entries(scoring.entries(calls, ["call_id"]), catalogue)
+    entries = resolve_products(scoring.entries(calls, ["call_id"]), catalogue)
+    judged = scoring.judge_entries(entries, catalogue)
     accepted = F.col("status") == scoring.ACCEPTED
     ranked = judged.withColumn("preference", F.struct(accepted.alias("accepted"), "entry_no"))
     best = latest_per_key(ranked, ["call_id", "review_id"], "preference")

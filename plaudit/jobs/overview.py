@@ -29,6 +29,17 @@ def per_product(tables: Tables) -> DataFrame:
     return joined.fillna(0, ["stored_reviews", "analysed_reviews", "snapshots"])
 
 
+def backlog(tables: Tables) -> DataFrame:
+    """Each product's counts and figures, and how many of its stored reviews have no analysis."""
+    waiting = tables.reviews.join(tables.analysis, "review_id", "left_anti").groupBy("product")
+    both = per_product(tables).join(waiting.count(), "product", "left")
+    return both.select(
+        *("product", "stored_reviews", "analysed_reviews", "snapshots"),
+        F.zeroifnull("count").alias("unanalysed"),
+        *("smart_weighted_score", "drop_percentage"),
+    )
+
+
 def standings(store: Store) -> DataFrame:
     """Each ranked product's figures, its number of alerts and its place by weighted score."""
     figures = ranking.with_figures(store[RANKING_TOTALS].read()).select("product", *ranking.FIGURES)

@@ -1,13 +1,14 @@
-"""Scheduled batch runs that each take the next range of a growing log."""
+"""Runs that each take the next stretch of a growing log."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.sources.tables import ParquetTable
+from plaudit.sources.tables import BATCH_LABEL, ParquetTable
 
 _LABEL_PREFIX = "through-seq-"
 _QUANTILE_ACCURACY = 1_000
@@ -37,6 +38,30 @@ def due_loads(
             done = end
 
 
+def unseen_loads(
+    log: ParquetTable, written: Sequence[ParquetTable]
+) -> Iterator[tuple[DataFrame, str]]:
+    """The rows and labels of the loads that bring a job up to date with a stored log.
+
+    The job writes each of its tables under the label of the last load that it took from the log.
+    A load that reached only some of them is due again, with the same rows, before any new one.
+    """
+    numbers = log.numbers()
+    labels = {number: label for label, number in numbers.items()}
+    reached = [_reached(table, numbers) for table in written]
+    for after, through in pairwise(sorted({*reached, max(labels, default=0)})):
+        yield log.read_range(after, through), labels[through]
+
+
+def _reached(table: ParquetTable, numbers: dict[str, int]) -> int:
+    for label in reversed(table.labels()):
+        if label in numbers:
+            return numbers[label]
+        if label.startswith(BATCH_LABEL):
+            raise LookupError(f"{table.spec.name} ends with {label}, which the log does not have")
+    return 0
+
+
 def _ends(table: ParquetTable) -> list[int]:
     labels = (label for label in table.labels() if label.startswith(_LABEL_PREFIX))
     return [int(label.removeprefix(_LABEL_PREFIX)) for label in labels]

@@ -66,10 +66,19 @@ Client = Callable[[Request], str | Awaitable[str]]
 
 @dataclass(frozen=True)
 class Model:
-    """``connect`` is called once per task, so a client and its credentials are never serialised."""
+    """``connect`` is called once per task, so a client and its credentials are never serialised.
+
+    Give it a new ``version`` when its stored replies to an archive should no longer be reused.
+    """
 
     connect: Callable[[], Client]
     limits: CallLimits = CallLimits()
+    version: str = ""
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        origin = (getattr(self.connect, part, "") for part in ("__module__", "__qualname__"))
+        return *origin, self.version
 
 
 def infer(

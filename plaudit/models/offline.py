@@ -51,35 +51,18 @@ async def flaky_length(request: Request) -> str:
     return envelope({"length": length})
 
 
-class KeywordScorer:
-    """Scores by a few keywords and names the first product code that a text spells out.
+async def keyword_scores(request: Request) -> str:
+    """Scores by a few keywords. It knows no products, so it quotes the text in place of a name.
 
-    Like a real model it sometimes leaves reviews out: those in which it finds no code.
+    Like a real model it sometimes leaves reviews out: those in which it finds no word.
     """
-
-    def __init__(self) -> None:
-        self._codes: frozenset[str] | None = None
-
-    async def __call__(self, request: Request) -> str:
-        if self._codes is None:
-            product = request.reply_schema["items"]["properties"]["product"]
-            self._codes = frozenset(product.get("enum", ()))
-            self._openings = {code.split("_")[0] for code in self._codes}
-            self._longest = max((code.count("_") + 1 for code in self._codes), default=0)
-        answers = []
-        for review in _data(request):
-            words = _plain_words(review["body"])
-            if product := self._first_code([word.upper() for word in words]):
-                praise, blame = len(_PRAISE.intersection(words)), len(_BLAME.intersection(words))
-                score = 50 + 49 * (praise - blame) // (praise + blame + 1)
-                answers.append({"id": review["id"], "product": product, "sentimentScore": score})
-        return envelope(answers)
-
-    def _first_code(self, words: list[str]) -> str | None:
-        starts = (at for at, word in enumerate(words) if word in self._openings)
-        lengths = range(self._longest, 0, -1)
-        phrases = ("_".join(words[at : at + length]) for at in starts for length in lengths)
-        return next((phrase for phrase in phrases if phrase in self._codes), None)
+    answers = []
+    for review in _data(request):
+        if words := _plain_words(review["body"]):
+            praise, blame = len(_PRAISE.intersection(words)), len(_BLAME.intersection(words))
+            score = 50 + 49 * (praise - blame) // (praise + blame + 1)
+            answers.append({"id": review["id"], "product": review["body"], "sentimentScore": score})
+    return envelope(answers)
 
 
 async def keyword_summary(request: Request) -> str:
@@ -122,6 +105,6 @@ def _plain_words(text: str) -> list[str]:
 _NO_WAITING = CallLimits(backoff_seconds=0.0)
 
 FLAKY_MODEL = Model(lambda: flaky_length, _NO_WAITING)
-SCORING_MODEL = Model(KeywordScorer, _NO_WAITING)
+SCORING_MODEL = Model(lambda: keyword_scores, _NO_WAITING)
 SUMMARY_MODEL = Model(lambda: keyword_summary, _NO_WAITING)
 WRITING_MODEL = Model(lambda: template_reviews, CallLimits(max_tokens=20_000, backoff_seconds=0.0))

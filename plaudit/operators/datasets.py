@@ -19,6 +19,7 @@ from plaudit.operators.messages import flag_catalogued
 from plaudit.operators.scoring import unwrap
 from plaudit.plans.ordered import in_order, running_sum
 from plaudit.plans.shapes import first_per_key
+from plaudit.settings import WritingBrief
 
 DROP_STAGE = "SENTIMENT_DROP"
 REVIEWS_PER_JITTER_STEP = 20
@@ -97,28 +98,30 @@ def writing_prompts(
     ranges: DataFrame,
     plans: DataFrame,
     catalogue: DataFrame,
+    brief: WritingBrief = WritingBrief(),
     template: str = prompts.WRITING_PROMPT,
 ) -> DataFrame:
     """One prompt per plan, or per request if the ranges have been split, listing its id ranges.
 
-    In a plan of the drop stage, the negative texts of the most negative mix are to blame an update.
+    In a plan of the drop stage, the negative texts of the most negative mix get the brief's cause.
     """
     keys = [name for name in ("plan_id", "request_no") if name in ranges.columns]
     negative_pcts = F.col("mixes.negative_pct")
     most_negative = F.array_position(negative_pcts, F.array_max(negative_pcts))
     dropped = F.when(F.col("stage") == DROP_STAGE, most_negative)
     drops = plans.select("plan_id", dropped.alias("dropped"))
-    blames_update = (F.col("mix_no") == F.col("dropped")) & (F.col("sentiment") == "NEGATIVE")
+    has_cause = (F.col("mix_no") == F.col("dropped")) & (F.col("sentiment") == "NEGATIVE")
     order = F.struct(
         "first_id",
         "last_id",
         "product",
         F.coalesce("title", "product").alias("title"),
         "sentiment",
-        F.when(blames_update, prompts.DROP_CAUSE).alias("cause"),
+        F.when(has_cause, brief.cause).alias("cause"),
     )
     prompt = fill_template(
         template,
+        STYLES=F.lit("; ".join(brief.styles)),
         REVIEW_COUNT=F.sum(F.col("last_id") - F.col("first_id") + 1).cast("string"),
         DISTRIBUTION=F.to_json(F.sort_array(F.collect_list(order)), {"ignoreNullFields": "true"}),
     )

@@ -6,10 +6,11 @@ when it is small enough, and the shuffle then carries one narrow row per review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import phrase_at, words
+from plaudit.operators.messages import flag_catalogued
 from plaudit.operators.scoring import clamped_score
 from plaudit.plans.shapes import as_lookup, spread
 
@@ -43,39 +44,61 @@ def attribute_by_name(reviews: DataFrame, catalogue: DataFrame) -> DataFrame:
     Of names that start at the same word the longest wins, so a sequel beats its original; a name
     that products share goes to the smallest code. ``product`` is null if no name occurs.
     """
-    names = _product_names(catalogue)
+    names = _product_names(catalogue, _titles_and_spellings())
+    return _first_named(spread(reviews.select("review_id", "body")), "review_id", names)
+
+
+def resolve_products(entries: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Turn each entry's ``product``, as a model has worded it, into a code of the catalogue.
+
+    The model is never shown the catalogue, which may therefore be of any size. An exact code
+    stands. Otherwise the first code, title or spelling in the answer counts, whatever its case and
+    punctuation. An answer that has none stays as it is.
+    """
+    flagged = flag_catalogued(entries, catalogue)
+    worded = F.when(~F.col("catalogued"), F.col("product")).alias("body")
+    answers = flagged.select(F.struct(*entries.columns).alias("entry"), worded)
+    names = _product_names(catalogue, F.array("product"), F.array("title"), F.col("spellings"))
+    resolved = F.col("entry").withField("product", F.coalesce("product", "entry.product"))
+    return _first_named(answers, "entry", names).select(resolved.alias("entry")).select("entry.*")
+
+
+def _first_named(texts: DataFrame, key: str, names: DataFrame) -> DataFrame:
+    """Per key, the ``product`` that its ``body`` names first, and the ``matched_name``."""
     longest = names.agg(F.max("length")).first()[0] or 1
     # Each word is tried once per name length, not once per name that starts with it.
     openings = names.select("first_word", "length").distinct()
 
-    texts = spread(reviews.select("review_id", "body"))
     positions = texts.withColumn("words", words("body")).select(
-        "review_id", "words", F.posexplode_outer("words").alias("start", "first_word")
+        key, "words", F.posexplode_outer("words").alias("start", "first_word")
     )
     ahead = positions.withColumn("words", F.slice("words", F.col("start") + 1, longest))
     candidates = ahead.join(as_lookup(openings), "first_word", "left").select(
-        "review_id", "start", "length", phrase_at("words", F.lit(0), F.col("length")).alias("name")
+        key, "start", "length", phrase_at("words", F.lit(0), F.col("length")).alias("name")
     )
     matches = candidates.join(as_lookup(names.select("name", "product")), "name", "left")
-    # The first word's row stays in any case, so that a review without a match keeps a row.
+    # The first word's row stays in any case, so that a text without a match keeps a row.
     kept = matches.where(F.isnotnull("product") | (F.coalesce("start", F.lit(0)) == 0))
     preference = F.struct("start", (-F.col("length")).alias("shortness"), "product", "name")
-    best = kept.groupBy("review_id").agg(
-        F.min(F.when(F.isnotnull("product"), preference)).alias("best")
-    )
-    return best.select("review_id", "best.product", F.col("best.name").alias("matched_name"))
+    best = kept.groupBy(key).agg(F.min(F.when(F.isnotnull("product"), preference)).alias("best"))
+    return best.select(key, "best.product", F.col("best.name").alias("matched_name"))
+
+
+def _titles_and_spellings() -> Column:
+    return F.array_append(F.coalesce("spellings", F.array()), F.col("title"))
 
 
-def _product_names(catalogue: DataFrame) -> DataFrame:
-    spellings = F.array_append(F.coalesce("spellings", F.array()), F.col("title"))
-    spelled = catalogue.select("product", F.explode(spellings).alias("spelling"))
-    tokenised = spelled.select("product", words("spelling").alias("words"))
+def _product_names(catalogue: DataFrame, *lists: Column) -> DataFrame:
+    """A shared name goes to the product that has it in the earliest list, then the smallest."""
+    ranked = catalogue.select("product", F.posexplode(F.array(*lists)).alias("rank", "spellings"))
+    spelled = ranked.select("product", "rank", F.explode("spellings").alias("spelling"))
     return (
-        tokenised.where(F.size("words") > 0)
+        spelled.withColumn("words", words("spelling"))
+        .where(F.size("words") > 0)
         .groupBy(
             F.array_join("words", " ").alias("name"),
             F.get("words", 0).alias("first_word"),
             F.size("words").alias("length"),
         )
-        .agg(F.min("product").alias("product"))
+        .agg(F.min(F.struct("rank", "product"))["product"].alias("product"))
     )

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from plaudit import schemas
 from plaudit.functions.numbers import band, cents, points, round1, round1_quotient
@@ -255,6 +256,28 @@ def top_reviews_per_product(log: DataFrame, length: int = LIST_LENGTH) -> DataFr
     )
 
 
+def in_common_layout(name: str, report: DataFrame) -> DataFrame:
+    """Any report as ``product``, ``row_id``, ``row_time``, other ``figures`` and ``texts``."""
+
+    def columns_of(kind: type) -> list[str]:
+        return [column.name for column in report.schema if isinstance(column.dataType, kind)]
+
+    def first_of(names: list[str], sql_type: str) -> Column:
+        return F.coalesce(*(it for it in names if it in report.columns), F.lit(None).cast(sql_type))
+
+    ids = ["review_id", "seq"]
+    figures = (F.col(it).cast("double") for it in columns_of(NumericType) if it not in ids)
+    texts = (it for it in columns_of(StringType) if it != "product")
+    return report.select(
+        F.lit(name).alias("report"),
+        first_of(["product"], "string").alias("product"),
+        first_of(ids, "bigint").alias("row_id"),
+        first_of(columns_of(TimestampType), "timestamp").alias("row_time"),
+        F.array(*figures).cast("array<double>").alias("figures"),
+        F.array(*texts).cast("array<string>").alias("texts"),
+    )
+
+
 def _listed(analysis: DataFrame, preview_chars: int | None) -> DataFrame:
     text = F.col("body") if preview_chars is None else F.substring("body", 1, preview_chars)
     return analysis.select(

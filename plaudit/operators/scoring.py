@@ -51,17 +51,32 @@ def build_requests(
     return pack_requests(numbered, "window_start", batching, template)
 
 
+def plan_requests(batched: DataFrame, batching: Batching = Batching()) -> DataFrame:
+    """Like ``build_requests``, but each request only lists its ``msg_offsets``: no text is read."""
+    offsets = batched.select("window_start", "msg_offset")
+    numbered = in_order(offsets, ["window_start"], ["msg_offset"], position=running_count())
+    return numbered.groupBy("window_start", _request_no(batching)).agg(
+        F.min("msg_offset").alias("call_id"),
+        F.sort_array(F.collect_list("msg_offset")).alias("msg_offsets"),
+    )
+
+
+def fill_requests(planned: DataFrame, sent: DataFrame, template: str = SCORING_PROMPT) -> DataFrame:
+    """``call_id``, ``window_start`` and ``prompt`` of each planned request."""
+    members = planned.select("call_id", F.explode("msg_offsets").alias("msg_offset"))
+    prompt = fill_template(template, REVIEWS=F.to_json(_shown_reviews("msg_offset")))
+    requests = sent.join(members, "msg_offset").groupBy("call_id", "window_start")
+    return requests.agg(prompt.alias("prompt"))
+
+
 def pack_requests(numbered: DataFrame, batch: str, batching: Batching, template: str) -> DataFrame:
     """Group reviews by their ``position`` in a batch; each request takes its least ``call_id``.
 
     The payload holds only ids and texts, so the model never sees a submitted label or product.
     It replaces ``{REVIEWS}`` in the template to give the prompt.
     """
-    request_no = floor_div(F.col("position") - 1, batching.reviews_per_request) + 1
-    member = F.struct("position", F.struct(F.col("review_id").alias("id"), "body").alias("review"))
-    requests = numbered.groupBy(batch, request_no.alias("request_no")).agg(
-        F.min("call_id").alias("call_id"),
-        F.sort_array(F.collect_list(member))["review"].alias("reviews"),
+    requests = numbered.groupBy(batch, _request_no(batching)).agg(
+        F.min("call_id").alias("call_id"), _shown_reviews("position").alias("reviews")
     )
     return requests.select(
         "call_id",
@@ -74,6 +89,7 @@ def pack_requests(numbered: DataFrame, batch: str, batching: Batching, template:
 
 def unwrap(replies: DataFrame) -> DataFrame:
     """Add ``elements``, the JSON array inside each envelope; null if the reply is unreadable."""
+    strict_json.allow_repeated_keys(replies.sparkSession)
     texts = computed_once(spread(replies), _text=strict_json.reply_text(F.col("envelope")))
     return computed_once(texts, elements=strict_json.parse_array(F.col("_text"))).drop("_text")
 
@@ -124,7 +140,7 @@ def judge_entries(reply_entries: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def match_answers(reply_entries: DataFrame, sent: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add to each entry the text, weight and time of its review, and its ``status``.
+    """Add to each entry the offset, text, weight and time of its review, and its ``status``.
 
     An id that is not in the reply's own batch has the status ``unknown_id``. The model's product
     stands even where the review was submitted under another one.
@@ -137,6 +153,7 @@ def match_answers(reply_entries: DataFrame, sent: DataFrame, catalogue: DataFram
     joined = judged.join(reviews, ["window", "review_id"], "left")
     return joined.select(
         *reply_entries.columns,
+        "msg_offset",
         "body",
         F.coalesce("weight", F.lit(UNMATCHED_WEIGHT)).alias("weight"),
         "reviewed_at",
@@ -176,3 +193,12 @@ def outcomes(sent: DataFrame, answers: DataFrame, answered: DataFrame) -> DataFr
 def unscored(sent: DataFrame, answers: DataFrame, answered: DataFrame) -> DataFrame:
     """The sent reviews without an accepted answer, as a queue for scoring again."""
     return outcomes(sent, answers, answered).where(~F.col("scored")).drop("scored")
+
+
+def _request_no(batching: Batching) -> Column:
+    return (floor_div(F.col("position") - 1, batching.reviews_per_request) + 1).alias("request_no")
+
+
+def _shown_reviews(order: str) -> Column:
+    member = F.struct(order, F.struct(F.col("review_id").alias("id"), "body").alias("review"))
+    return F.sort_array(F.collect_list(member))["review"]

@@ -7,7 +7,8 @@ them. ``settings`` are the ``batching``, ``credibility`` and ``rule`` of the ``C
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,20 @@ from plaudit.jobs.consumer import Consumer
 from plaudit.jobs.dashboards import Tables
 from plaudit.models import offline
 from plaudit.models.inference import Model
-from plaudit.sources.archive import load
+from plaudit.plans.shared_storage import materialised
+from plaudit.settings import Flushing
+from plaudit.sources.archive import label_of, load
 from plaudit.sources.store import REVIEW_ANALYSIS, Store
+from plaudit.streaming import sinks
 from plaudit.streaming.consumer import start_analysis, start_consumer
 from plaudit.streaming.replay import PIECES, Feed, consumer_feeds, play
 
+_MESSAGES = ("review_messages", "products")
+_RECORDED = (*_MESSAGES, "scoring_replies")
+
+# A replay has no traffic to wait for.
+_WITHOUT_PAUSES = Flushing(0, 0, 0, 0, 0)
+
 
 def end_to_end_stream(
     spark: SparkSession,
@@ -44,10 +54,46 @@ def end_to_end_backfill(
 ) -> DataFrame:
     """Build the same four tables in one batch run, and rank products by credible opinion."""
     consumer = _recorded_consumer(spark, folder, output, **settings)
-    consumer.backfill(*_messages_and_replies(spark, folder))
+    _backfill(consumer, folder)
     return overview.standings(consumer.store)
 
 
+def independent_sinks(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    pieces: int = PIECES,
+    flushing: Flushing = _WITHOUT_PAUSES,
+    **settings: Any,
+) -> DataFrame:
+    """Rehearse a model outage: show the tables while scoring hangs, and once it has caught up.
+
+    Each table is written by a query of its own. The model gives its recorded replies only after
+    every message has been stored, so in phase ``stalled`` just the review table has rows.
+    """
+    consumer, model_is_back = _recorded_consumer(spark, folder, output, **settings), Future()
+    messages, replies = _feeds(consumer, folder, pieces, sinks.running)
+
+    def tables_in(phase: str) -> DataFrame:
+        rows = overview.backlog(Tables.of(consumer.store))
+        return materialised(rows.select(F.lit(phase).alias("phase"), "*"))
+
+    options = {"flushing": flushing, "idle_checks": False, "await_model": model_is_back.result}
+    with sinks.running(consumer, messages.stream, replies.stream, **options) as queries:
+        try:
+            for piece in range(pieces):
+                messages.release(piece)
+                queries.reviews.processAllAvailable()
+            stalled = tables_in("stalled")
+            for piece in range(pieces):
+                replies.release(piece)
+            model_is_back.set_result(None)
+        finally:
+            model_is_back.cancel()
+        queries.catch_up()
+        return stalled.union(tables_in("caught_up"))
+
+
 def stream_analysis(
     spark: SparkSession,
     folder: str,
@@ -74,7 +120,8 @@ def live_model_stream(
     store, catalogue = Store(spark, output), load(spark, folder, "products")
     consumer = Consumer(store, catalogue, model, ModelSummaries(summary_model), **settings)
     raw = load(spark, folder, "review_messages")
-    feed = Feed.in_order(store, "review_messages", raw, "msg_offset", pieces)
+    label = _label(consumer, folder, _MESSAGES, pieces, model.identity, summary_model.identity)
+    feed = Feed.in_order(store, "review_messages", label, raw, "msg_offset", pieces)
     play([feed], pieces, lambda: start_consumer(consumer, feed.stream))
     return overview.per_product(Tables.of(store))
 
@@ -90,9 +137,10 @@ def rescore_unscored(
     Returns each lost review with the ``reason`` and whether it has now been ``rescored``.
     """
     consumer = _recorded_consumer(spark, folder, output)
-    consumer.backfill(*_messages_and_replies(spark, folder))
-    dataclasses.replace(consumer, model=model).retry("retry")
-    lost = analysis.retry_queue(consumer.store, before="retry")
+    _backfill(consumer, folder)
+    label = _label(consumer, folder, _RECORDED, model.identity)
+    dataclasses.replace(consumer, model=model).retry(label)
+    lost = analysis.retry_queue(consumer.store, before=label)
     left = analysis.retry_queue(consumer.store).select("msg_offset", F.lit(False).alias("rescored"))
     outcomes = lost.join(left, "msg_offset", "left").fillna(True, "rescored")
     return outcomes.select("msg_offset", "window_start", "review_id", "reason", "rescored")
@@ -110,9 +158,26 @@ def _messages_and_replies(spark: SparkSession, folder: str) -> tuple[DataFrame,
     return load(spark, folder, "review_messages"), load(spark, folder, "scoring_replies")
 
 
+def _label(consumer: Consumer, folder: str, tables: Sequence[str], *more: object) -> str:
+    if isinstance(consumer.summariser, RecordedSummaries):
+        tables = [*tables, "summary_replies"]
+    settings = consumer.batching, consumer.credibility, consumer.rule
+    return label_of(consumer.store.spark, folder, tables, *settings, *more)
+
+
+def _backfill(consumer: Consumer, folder: str) -> None:
+    raw, replies = _messages_and_replies(consumer.store.spark, folder)
+    consumer.backfill(raw, replies, _label(consumer, folder, _RECORDED))
+
+
+def _feeds(consumer: Consumer, folder: str, pieces: int, job: Callable) -> tuple[Feed, Feed]:
+    raw, replies = _messages_and_replies(consumer.store.spark, folder)
+    label = _label(consumer, folder, _RECORDED, pieces, job.__name__)
+    return consumer_feeds(consumer.store, label, raw, replies, pieces, consumer.batching)
+
+
 def _play_with_replies(
     consumer: Consumer, folder: str, pieces: int, start: Callable[..., StreamingQuery]
 ) -> None:
-    raw, replies = _messages_and_replies(consumer.store.spark, folder)
-    feeds = consumer_feeds(consumer.store, raw, replies, pieces, consumer.batching)
+    feeds = _feeds(consumer, folder, pieces, start)
     play(feeds, pieces, lambda: start(consumer, *(feed.stream for feed in feeds)))

@@ -46,3 +46,19 @@ END_TO_END_BACKFILL = statement(
 )
 
 STREAM_ANALYSIS = statement(*_CONSUMER, f"SELECT {ANALYSIS_COLUMNS} FROM analysis")
+
+_UNANALYSED = statement(
+    *_CONSUMER,
+    """
+    SELECT product, count(*) AS unanalysed
+    FROM last_valid ANTI JOIN analysis USING (review_id) GROUP BY product""",
+)
+
+INDEPENDENT_SINKS = f"""
+    WITH finished AS MATERIALIZED ({END_TO_END_STREAM})
+    SELECT 'caught_up' AS phase, product, stored_reviews, analysed_reviews, snapshots,
+        coalesce(unanalysed, 0) AS unanalysed, smart_weighted_score, drop_percentage
+    FROM finished LEFT JOIN ({_UNANALYSED}) USING (product)
+    UNION ALL
+    SELECT 'stalled', product, stored_reviews, 0, 0, stored_reviews, NULL, NULL
+    FROM finished WHERE stored_reviews > 0"""

@@ -8,7 +8,8 @@ from plaudit.jobs.datasets import assemble_dataset, commission_texts
 from plaudit.models import offline
 from plaudit.models.inference import Model
 from plaudit.operators import datasets
-from plaudit.sources.archive import load
+from plaudit.settings import WritingBrief
+from plaudit.sources.archive import label_of, load
 from plaudit.sources.store import Store
 
 
@@ -36,10 +37,12 @@ def generate_labelled_text(
     folder: str,
     output: str | None = None,
     model: Model = offline.WRITING_MODEL,
+    brief: WritingBrief = WritingBrief(),
 ) -> DataFrame:
     """Have a model, by default a template stand-in, write a review for every id of every plan."""
     plans, catalogue = load(spark, folder, "dataset_plans"), load(spark, folder, "products")
-    return commission_texts(Store(spark, output), plans, catalogue, model, "archived-plans")
+    label = label_of(spark, folder, ["dataset_plans", "products"], model.identity, brief)
+    return commission_texts(Store(spark, output), plans, catalogue, model, label, brief=brief)
 
 
 def label_mix_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.jobs.dashboards import Tables
 from plaudit.operators import messages, ranking, reports
 from plaudit.plans.shapes import concurrently
 from plaudit.plans.shared_storage import materialised
-from plaudit.sources.archive import load, load_scored_log
-from plaudit.sources.store import REVIEWS, Store
+from plaudit.sources.archive import label_of, load, load_scored_log
+from plaudit.sources.store import RESULT_TABLES, REVIEWS, Store
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +42,17 @@ def load_result_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def store_with_reviews(spark: SparkSession, folder: str, output: str | None) -> Store:
-    """A store whose review table starts as a copy of the archived reviews."""
+    """A store whose review table has taken in the archived reviews."""
     store = Store(spark, output)
-    store[REVIEWS].upsert(load(spark, folder, "reviews"), "archived-reviews")
+    store[REVIEWS].upsert(load(spark, folder, "reviews"), label_of(spark, folder, ["reviews"]))
+    return store
+
+
+def store_with_results(spark: SparkSession, folder: str) -> Store:
+    """A new store with the four result tables that the archive amounts to."""
+    store, log = Store(spark), load_scored_log(spark, folder)
+    reviews, alerts = load(spark, folder, "reviews"), load_alerts(spark, folder)
+    tables = Tables(reviews, ranking.current_analysis(log), ranking.ranking_history(log), alerts)
+    writes = [partial(store[spec].replace, rows) for spec, rows in zip(RESULT_TABLES, tables)]
+    concurrently(spark, writes)
     return store

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.times import utc_date
+from plaudit.jobs import ingest, maintenance
 from plaudit.jobs.history import extend_ranking_through
 from plaudit.jobs.schedule import range_ends
 from plaudit.operators import ranking
+from plaudit.plans.shapes import concurrently
 from plaudit.queries.inputs import load_analysis
 from plaudit.sources.archive import load, load_scored_log
-from plaudit.sources.store import PRODUCT_RANKING, Store
+from plaudit.sources.store import PRODUCT_RANKING, REVIEW_ANALYSIS, Store
 
 
 def running_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +51,28 @@ def append_ranking(
         F.max_by("total_reviews", "seq").alias("total_reviews"),
         F.max_by("smart_weighted_score", "seq").alias("smart_weighted_score"),
     )
+
+
+def compact_store(
+    spark: SparkSession, folder: str, output: str | None = None, loads: int = 4
+) -> DataFrame:
+    """Store analysis and ranking in loads, compact them, and count both per product and day.
+
+    The store is compacted before the last load and again after it.
+    """
+    store, log = Store(spark, output), load_scored_log(spark, folder)
+    ends = range_ends(log, "seq", loads)
+    for number, last_seq in enumerate(ends, 1):
+        jobs = (ingest.store_scorings_through, extend_ranking_through)
+        concurrently(spark, [partial(job, store, log, last_seq) for job in jobs])
+        if number >= len(ends) - 1:
+            maintenance.compact(store)
+
+    day = utc_date("reviewed_at").alias("review_date")
+    analysed = store[REVIEW_ANALYSIS].read().groupBy("product", day).agg(
+        F.count("*").alias("analysed_reviews"), F.sum("sentiment_score").alias("sum_score")
+    )
+    ranked = store[PRODUCT_RANKING].read().groupBy("product", day).agg(
+        F.count("*").alias("snapshots"), F.max("total_reviews").alias("total_reviews")
+    )
+    return analysed.join(ranked, ["product", "review_date"], "full").fillna(0)

@@ -48,3 +48,21 @@ APPEND_RANKING = statement(
     WINDOW same_day AS (PARTITION BY product, review_date)
     QUALIFY seq = max(seq) OVER same_day""",
 )
+
+COMPACT_STORE = statement(
+    LOG,
+    ANALYSIS,
+    HISTORY,
+    f"""
+    SELECT product, review_date, coalesce(analysed, 0) AS analysed_reviews,
+        coalesce(summed, 0)::BIGINT AS sum_score, snapshots, total_reviews
+    FROM (
+        SELECT product, {utc_date("reviewed_at")} AS review_date, count(*) AS analysed,
+            sum(sentiment_score) AS summed
+        FROM analysis GROUP BY ALL
+    ) FULL JOIN (
+        SELECT product, {utc_date("reviewed_at")} AS review_date, count(*) AS snapshots,
+            max(total_reviews) AS total_reviews
+        FROM history GROUP BY ALL
+    ) USING (product, review_date)""",
+)

@@ -1,8 +1,9 @@
-"""The dashboard reports, computed straight from the archived logs."""
+"""The dashboard reports, computed straight from the archived logs or served from a store."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,16 @@ from pyspark.sql import functions as F
 from plaudit.jobs import dashboards, overview
 from plaudit.operators import ranking, reports, trends
 from plaudit.operators.reports import Products
-from plaudit.queries.inputs import load_alerts, load_analysis, load_result_tables
+from plaudit.plans.shapes import concurrently
+from plaudit.queries.inputs import (
+    load_alerts,
+    load_analysis,
+    load_result_tables,
+    store_with_results,
+)
 from plaudit.queries.rankings import latest_ranking
 from plaudit.sources.archive import load, load_scored_log
+from plaudit.sources.database import Database
 from plaudit.sources.store import Store
 
 
@@ -23,9 +31,29 @@ def dashboard_refresh(
     return dashboards.refresh(Store(spark, output), load_result_tables(spark, folder), products)
 
 
-def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """What the four result tables hold per product: row counts, latest score and current alert."""
-    return overview.per_product(load_result_tables(spark, folder))
+def stored_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Ask a store for each of the twenty reports singly, and list all their rows in one layout.
+
+    Without the folder of a ``store``, a new one is first filled from the archive.
+    """
+    tables = Store(spark, store) if store else store_with_results(spark, folder)
+    answers = [partial(dashboards.report, tables, name) for name in dashboards.REPORTS]
+    listed = map(reports.in_common_layout, dashboards.REPORTS, concurrently(spark, answers))
+    return reduce(DataFrame.union, listed)
+
+
+def scan_tables(
+    spark: SparkSession, folder: str, store: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """What the four stored tables hold per product: row counts, latest score and current alert.
+
+    They are read from the ``database``, the folder of a ``store``, or else from a new store that
+    is first filled from the archive.
+    """
+    if database is not None:
+        return overview.per_product(dashboards.Tables.in_database(database))
+    tables = Store(spark, store).require() if store else store_with_results(spark, folder)
+    return overview.per_product(dashboards.Tables.of(tables))
 
 
 def product_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -231,3 +231,41 @@ DASHBOARD_REFRESH = " UNION ALL ".join(
     f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})"
     for name, sql in _DASHBOARDS.items()
 )
+
+
+def _layout(figures: str, texts: str = "", row: str = "product, NULL, NULL") -> str:
+    """``row`` gives the product, id and time."""
+    product, row_id, row_time = row.split(", ")
+    return f"""{product}::VARCHAR AS product, {row_id}::BIGINT AS row_id,
+        {row_time}::TIMESTAMP AS row_time, [{figures}]::DOUBLE[] AS figures,
+        [{texts}]::VARCHAR[] AS texts"""
+
+
+_A_REVIEW, _A_TOTAL = "product, review_id, reviewed_at", "NULL, NULL, NULL"
+_REVIEW_LIST = _layout("sentiment_score, weight", "review", _A_REVIEW)
+_LAYOUTS = {
+    "product_health": _layout("score, band", row="product, seq, NULL"),
+    "product_leaderboard": _layout(
+        "reviews, avg_score, smart_weighted_score, total_score, total_weight"
+    ),
+    "active_alerts": _layout("active_alerts, band", row=_A_TOTAL),
+    "total_reviews": _layout("total_reviews", row=_A_TOTAL),
+    "sentiment_ratio": _layout("positive, neutral, negative", row=_A_TOTAL),
+    "drop_annotations": _layout("", "annotation, tags", "product, NULL, first_detected"),
+    "raw_scores": _layout("sentiment_score", row=_A_REVIEW),
+    "weighted_score_trend": _layout("smart_weighted_score", row="product, seq, reviewed_at"),
+    "rolling_average": _layout("rolling_avg", row=_A_REVIEW),
+    "weighted_vs_unweighted": _layout("unweighted, weighted"),
+    "alert_log": _layout(
+        "previous_avg, current_avg, drop_pct", "severity, summary", "product, NULL, alerted_at"
+    ),
+    "alert_before_after": _layout("previous_avg, current_avg"),
+    "drop_ranking": _layout("drop_pct"),
+    "reputation_vs_score": _layout("reviewer_reputation, score", row="product, review_id, NULL"),
+    "sentiment_breakdown": _layout("positive, neutral, negative"),
+}
+
+STORED_REPORT = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, {_LAYOUTS.get(name, _REVIEW_LIST)} FROM ({sql})"
+    for name, sql in _DASHBOARDS.items()
+)

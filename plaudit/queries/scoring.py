@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plaudit import schemas
 from plaudit.jobs import analysis
+from plaudit.jobs.model_calls import saved_replies
 from plaudit.jobs.model_scoring import score_reviews
 from plaudit.models import offline, prompts
 from plaudit.models.inference import REPLY, Model, answer_field, infer
@@ -15,7 +16,7 @@ from plaudit.plans.shapes import spread
 from plaudit.plans.shared_storage import checkpointed
 from plaudit.queries.inputs import valid_reviews
 from plaudit.settings import Batching
-from plaudit.sources.archive import load
+from plaudit.sources.archive import label_of, load
 from plaudit.sources.store import Store
 from plaudit.sources.tables import TableSpec
 
@@ -40,7 +41,7 @@ def parse_replies(spark: SparkSession, folder: str, output: str | None = None) -
     """Unpack the model's replies into one row per answer, quarantining the unreadable ones."""
     unwrapped = checkpointed(scoring.unwrap(load(spark, folder, "scoring_replies")))
     quarantine = Store(spark, output)[analysis.UNREADABLE_REPLIES]
-    quarantine.append(scoring.unreadable(unwrapped), "archived-replies")
+    quarantine.append(scoring.unreadable(unwrapped), label_of(spark, folder, ["scoring_replies"]))
     return scoring.entries(unwrapped).select(
         "call_id", "entry_no", "window_start", "review_id", "product", "sentiment_score"
     )
@@ -51,7 +52,7 @@ def enrich_scores(spark: SparkSession, folder: str) -> DataFrame:
     sent = scoring.sent_reviews(messages.in_windows(valid_reviews(spark, folder)))
     entries = scoring.entries(scoring.unwrap(load(spark, folder, "scoring_replies")))
     answers = scoring.match_answers(entries, sent, load(spark, folder, "products"))
-    return answers.drop("window_start")
+    return answers.drop("window_start", "msg_offset")
 
 
 def unscored_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -71,8 +72,14 @@ def model_inference(
     The default model is an unreliable stand-in that answers with the prompt's length.
     """
     texts = load(spark, folder, "reviews").select("review_id", F.col("body").alias("prompt"))
-    replies = infer(spread(texts), model, prompts.LENGTH_REPLY)
-    stored = Store(spark, output)[LENGTH_REPLIES].append(replies, "archived-reviews")
+    stored = saved_replies(
+        Store(spark, output)[LENGTH_REPLIES],
+        label_of(spark, folder, ["reviews"], model.identity),
+        spread(texts),
+        ["review_id"],
+        lambda due: infer(due, model, prompts.LENGTH_REPLY),
+        model.limits.calls_per_save,
+    )
     length = answer_field("length").try_cast("int")
     return stored.select("review_id", "attempts", length.alias("reply_length"), "error")
 
@@ -85,7 +92,8 @@ def hosted_model_scoring(
 ) -> DataFrame:
     """Have a model, by default a keyword stand-in, score every review and name its product."""
     reviews, catalogue = load(spark, folder, "reviews"), load(spark, folder, "products")
-    return score_reviews(Store(spark, output), reviews, catalogue, model, "archived-reviews")
+    label = label_of(spark, folder, ["reviews"], model.identity)
+    return score_reviews(Store(spark, output), reviews, catalogue, model, label)
 
 
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:

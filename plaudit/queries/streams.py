@@ -13,16 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plaudit.drops.blocks import has_busy_product
 from plaudit.drops.detector import ALERT_COLUMNS, END_OF_TIME
 from plaudit.drops.summaries import RecordedSummaries
 from plaudit.jobs import alerting, history
 from plaudit.operators import messages, trends
 from plaudit.queries.inputs import store_with_reviews
 from plaudit.settings import DropRule
-from plaudit.sources.archive import load, load_scored_log
+from plaudit.sources.archive import ARCHIVE_TABLES, label_of, load, load_scored_log
 from plaudit.sources.store import PRODUCT_ALERTS, PRODUCT_RANKING, REVIEWS, Store
-from plaudit.streaming import counters, scored, timers
+from plaudit.streaming import counters, runner, scored
 from plaudit.streaming.consumer import start_ingest
 from plaudit.streaming.replay import PIECES, Feed, play
 
@@ -33,8 +32,13 @@ def stream_ingest(
     spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Keep the review table up to date from the message stream; the last arrival per id wins."""
-    store, catalogue = store_with_reviews(spark, folder, output), load(spark, folder, "products")
-    _play_messages(store, folder, pieces, partial(start_ingest, catalogue=catalogue))
+    catalogue = load(spark, folder, "products")
+
+    def start_on_reviews(store: Store, raw: DataFrame) -> StreamingQuery:
+        return start_ingest(store_with_reviews(spark, folder, store.folder), raw, catalogue)
+
+    store = Store(spark, output)
+    _play_messages(store, folder, pieces, start_on_reviews)
     return store[REVIEWS].read()
 
 
@@ -101,7 +105,7 @@ def stream_drop_alerts(
 ) -> DataFrame:
     """Log every drop alert exactly once, carrying baseline, window and cooldown across restarts."""
     store = Store(spark, output)
-    _play_scores(store, folder, pieces, partial(scored.start_detector, rule=rule))
+    _play_scores(store, folder, pieces, partial(scored.start_detector, rule=rule), rule)
     return store[alerting.ALERT_LOG].read().select(*ALERT_COLUMNS)
 
 
@@ -119,7 +123,7 @@ def stream_idle_recheck(
     """
     store = Store(spark, output)
     start = partial(scored.start_detector_with_recorded_silences, rule=rule)
-    _play_scores(store, folder, pieces, start)
+    _play_scores(store, folder, pieces, start, rule)
     alerting.check_quiet_products(store, "end-of-log", END_OF_TIME, rule)
     return store[alerting.ALERT_LOG].read().select(*ALERT_COLUMNS, "raised_by")
 
@@ -132,10 +136,10 @@ def drop_detection_job(
     rule: DropRule = DropRule(),
 ) -> DataFrame:
     """Watch the scored stream for drops, summarise each and keep the newest alert per product."""
-    store, scorings = Store(spark, output), load(spark, folder, "scored_reviews")
+    store = Store(spark, output)
     summariser = RecordedSummaries(load(spark, folder, "summary_replies"))
     start = partial(scored.start_detector, rule=rule, summariser=summariser)
-    _play(store, "scored_reviews", scorings, "seq", pieces, start)
+    _play(store, folder, "scored_reviews", pieces, start, rule)
     return store[PRODUCT_ALERTS].read()
 
 
@@ -143,8 +147,8 @@ def upsert_alerts(
     spark: SparkSession, folder: str, output: str | None = None, pieces: int = PIECES
 ) -> DataFrame:
     """Keep the newest alert per product from the alert stream, and when it was first detected."""
-    store, events = Store(spark, output), load(spark, folder, "alert_events")
-    _play(store, "alert_events", events, "event_seq", pieces, scored.start_alert_table)
+    store = Store(spark, output)
+    _play(store, folder, "alert_events", pieces, scored.start_alert_table)
     return store[PRODUCT_ALERTS].read()
 
 
@@ -158,42 +162,54 @@ def live_idle_timers(
     """Run the detector with wall-clock idle timers, until the last timer has had its turn.
 
     Which idle checks happen depends on how fast the replay runs, as it does on live traffic.
-    Spark's keyed state is used only if every product's reviews fit a task.
     """
-    store, scores = Store(spark, output), _scores(spark, folder)
-    is_skewed = has_busy_product(scores)
-    start = timers.start_clocked_detector if is_skewed else timers.start_timed_detector
-    feed = Feed.in_order(store, "scores", scores, "seq", pieces)
+    store = Store(spark, output)
+    feed = _score_feed(store, folder, pieces, rule)
     feed.release(0)
-    query = start(store, feed.stream, rule)
+    query = scored.start_clocked_detector(store, feed.stream, rule)
     try:
-        timers.await_batch(query)
+        runner.await_batch(query)
         for piece in range(1, pieces):
             feed.release(piece)
-            timers.await_batch(query, datetime.now(UTC))
-        timers.await_batch(query, datetime.now(UTC) + timedelta(seconds=rule.idle_seconds))
+            runner.await_batch(query, datetime.now(UTC))
+        runner.await_batch(query, datetime.now(UTC) + timedelta(seconds=rule.idle_seconds))
     finally:
         query.stop()
     return store[alerting.ALERT_LOG].read().select(*ALERT_COLUMNS, "raised_by")
 
 
-def _scores(spark: SparkSession, folder: str) -> DataFrame:
+def _feed(
+    store: Store, folder: str, table: str, rows: DataFrame, pieces: int, *settings: object
+) -> Feed:
+    """Rows of an archived table, staged in the order of their first column."""
+    label = label_of(store.spark, folder, [table], pieces, *settings)
+    name = table if rows.columns == ARCHIVE_TABLES[table].names else f"narrow_{table}"
+    return Feed.in_order(store, name, label, rows, rows.columns[0], pieces)
+
+
+def _score_feed(store: Store, folder: str, pieces: int, rule: DropRule) -> Feed:
     """The scored log without its texts, which need not be copied for a job that reads none."""
-    return load_scored_log(spark, folder).drop("body")
+    scores = load_scored_log(store.spark, folder).drop("body")
+    return _feed(store, folder, "scored_reviews", scores, pieces, rule)
 
 
-def _play(store: Store, name: str, rows: DataFrame, order: str, pieces: int, start: Start) -> None:
-    feed = Feed.in_order(store, name, rows, order, pieces)
+def _play(
+    store: Store, folder: str, table: str, pieces: int, start: Start, *settings: object
+) -> None:
+    feed = _feed(store, folder, table, load(store.spark, folder, table), pieces, *settings)
     play([feed], pieces, lambda: start(store, feed.stream))
 
 
-def _play_scores(store: Store, folder: str, pieces: int, start: Start) -> None:
-    _play(store, "scores", _scores(store.spark, folder), "seq", pieces, start)
+def _play_scores(
+    store: Store, folder: str, pieces: int, start: Start, rule: DropRule = DropRule()
+) -> None:
+    feed = _score_feed(store, folder, pieces, rule)
+    play([feed], pieces, lambda: start(store, feed.stream))
 
 
 def _play_messages(store: Store, folder: str, pieces: int, start: Start) -> None:
-    raw = load(store.spark, folder, "review_messages")
-    _play(store, "review_messages", raw, "msg_offset", pieces, start)
+    catalogue = label_of(store.spark, folder, ["products"])
+    _play(store, folder, "review_messages", pieces, start, catalogue)
 
 
 def _play_reviews(store: Store, folder: str, pieces: int, start: Start) -> None:

@@ -61,15 +61,46 @@ class DropRule:
         return round(self.idle_seconds * 1_000_000)
 
 
+@dataclass(frozen=True)
+class Flushing:
+    """Seconds between the scoring batches and between each table's writes; 0 means at once."""
+
+    scoring_seconds: float = 30.0
+    reviews_seconds: float = 20.0
+    analysis_seconds: float = 20.0
+    ranking_seconds: float = 20.0
+    alerts_seconds: float = 0.0
+
+
+@dataclass(frozen=True)
+class WritingBrief:
+    """The styles in which a model writes labelled reviews, and what caused a planted drop."""
+
+    styles: tuple[str, ...] = (
+        "a one-line verdict",
+        "a list of pros and cons",
+        "a diary of the first evening",
+        "advice on buying it as a gift",
+    )
+    cause: str = "servers that have been unreachable all week"
+
+
 @dataclass(frozen=True)
 class CallLimits:
-    """Limits on calls to a language model; ``concurrency`` counts open calls per task."""
+    """Limits on calls to a language model.
+
+    ``concurrency`` counts open calls per task. A job stores its replies after about every
+    ``calls_per_save`` calls, so a failure of the whole job wastes at most that many.
+    """
 
     timeout_seconds: float = 300.0
     max_tokens: int = 8_000
     attempts: int = 3
     backoff_seconds: float = 1.0
     concurrency: int = 4
+    calls_per_save: int = 100_000
 
     def __post_init__(self) -> None:
-        _require_positive(self, "timeout_seconds", "max_tokens", "attempts", "concurrency")
+        _require_positive(
+            self, "timeout_seconds", "max_tokens", "attempts", "concurrency", "calls_per_save"
+        )

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit import schemas
+from plaudit.folders import Folder
 
 ARCHIVE_TABLES = {
     "review_messages": schemas.REVIEW_MESSAGES,
@@ -27,3 +31,13 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def load_scored_log(spark: SparkSession, folder: str) -> DataFrame:
     """The scored reviews that count: those that have a product, a text and a time."""
     return load(spark, folder, "scored_reviews").dropna()
+
+
+def label_of(spark: SparkSession, folder: str, tables: Sequence[str], *settings: object) -> str:
+    """A label for a load that is made from these tables under these settings.
+
+    It stays the same for as long as their files do, so a store takes the same input only once and
+    never mistakes another for it.
+    """
+    versions = [Folder(spark, folder).version_of(f"{table}.parquet") for table in tables]
+    return f"archive-{hashlib.sha256(repr((versions, settings)).encode()).hexdigest()[:24]}"

@@ -53,7 +53,8 @@ DIALECTS = {
 class Database:
     """Tables behind a JDBC URL; a table without a key is matched on its first column.
 
-    ``batch_size`` rows go into one insert, and at most ``connections`` tasks connect at once.
+    ``batch_size`` rows go into one insert, or as many as ``batch_sizes`` gives for the table's
+    name. At most ``connections`` tasks connect at once.
     """
 
     def __init__(
@@ -64,11 +65,13 @@ class Database:
         batch_size: int = 1_000,
         connections: int = 8,
         dialect: Dialect | None = None,
+        batch_sizes: Mapping[str, int] | None = None,
     ) -> None:
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.batch_size = batch_size
+        self.batch_sizes = dict(batch_sizes or {})
         self.connections = connections
         self.dialect = dialect or _dialect_of(url)
 
@@ -108,7 +111,8 @@ class Database:
         )
         # Unlike Spark's uuid(), this gives other values when a task is run again.
         copy_id = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
-        limits = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections)}
+        batch_size = self.batch_sizes.get(spec.name, self.batch_size)
+        limits = {"batchsize": str(batch_size), "numPartitions": str(self.connections)}
         staged.withColumn(_COPY_ID, copy_id).write.jdbc(
             self.url, _quoted(staging), "append", {**self.properties, **limits}
         )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from plaudit import schemas
 from plaudit.folders import Folder
@@ -15,15 +17,19 @@ from plaudit.plans.shared_storage import scratch_folder
 from plaudit.sources.database import Database
 from plaudit.sources.tables import ParquetTable, TableSpec
 
-REVIEWS = TableSpec("reviews", schemas.REVIEWS, key="review_id")
+# The offset of the message that wrote a review keeps a replayed older message from replacing it.
+REVIEWS = TableSpec(
+    "reviews", schemas.REVIEWS, key="review_id", hidden=(StructField("msg_offset", schemas.LONG),)
+)
 REVIEW_ANALYSIS = TableSpec("review_analysis", schemas.REVIEW_ANALYSIS, key="review_id")
-PRODUCT_RANKING = TableSpec("product_ranking", schemas.PRODUCT_RANKING)
+PRODUCT_RANKING = TableSpec("product_ranking", schemas.PRODUCT_RANKING, dated_by="reviewed_at")
 PRODUCT_ALERTS = TableSpec(
     "product_alerts", schemas.PRODUCT_ALERTS, key="product", insert_only=("first_detected",)
 )
 RESULT_TABLES = (REVIEWS, REVIEW_ANALYSIS, PRODUCT_RANKING, PRODUCT_ALERTS)
 
 _BEGUN, _FINISHED = "loads/begun", "loads/finished"
+_MARKED_LOADS = 4
 
 
 class Store:
@@ -38,24 +44,35 @@ class Store:
         self.spark = spark
         self.folder = str(folder or scratch_folder(spark).path).rstrip("/")
         self.database = database
-        self._tables: dict[str, ParquetTable] = {}
+        self._resets = Folder(spark, f"{self.folder}/resets")
+        self._tables: dict[tuple[str, str], ParquetTable] = {}
+        self._mirrored: dict[ParquetTable, str] = {}
+        self._marked: deque[str] = deque()
 
     def __getitem__(self, spec: TableSpec) -> ParquetTable:
-        if spec.name not in self._tables:
-            self._tables[spec.name] = ParquetTable(self.spark, self.folder, spec)
-        return self._tables[spec.name]
+        home = self.home
+        if (home, spec.name) not in self._tables:
+            self._tables[home, spec.name] = ParquetTable(self.spark, home, spec)
+        return self._tables[home, spec.name]
+
+    @property
+    def home(self) -> str:
+        """Where the tables are: in the store's folder, or in the subfolder of its latest reset."""
+        resets = self._resets.names()
+        return self._resets.child(resets[-1]) if resets else self.folder
 
     def checkpoint_of(self, job: str) -> str:
-        return f"{self.folder}/checkpoints/{job}"
+        return f"{self.home}/checkpoints/{job}"
 
     def set_up(self, reset: bool = False) -> None:
-        """Create the result tables that are absent; with ``reset``, empty all four.
+        """Create the result tables that are absent; with ``reset``, start from nothing.
 
-        A reset clears what the dashboards show. Running totals, baselines and stream positions
-        stay, so jobs carry on from them; to start from nothing, use a new folder.
+        A reset leaves all tables, running totals, baselines and stream positions behind at once,
+        by moving on to a new subfolder. It deletes no file.
         """
-        tables = [self[spec] for spec in RESULT_TABLES]
-        concurrently(self.spark, [table.reset if reset else table.create for table in tables])
+        if reset:
+            self._resets.mark(f"{max(map(int, self._resets.names()), default=0) + 1:06d}")
+        concurrently(self.spark, [self[spec].create for spec in RESULT_TABLES])
         if self.database is not None:
             for spec in RESULT_TABLES:
                 self.database.create(spec)
@@ -65,39 +82,49 @@ class Store:
     @contextmanager
     def loading(self, label: str) -> Iterator[None]:
         """Keep a load that writes several tables out of ``results`` until all are written."""
-        Folder(self.spark, f"{self.folder}/{_BEGUN}/{label}").create()
+        begun, finished = self._markers()
+        begun.mark(label)
         yield
-        Folder(self.spark, f"{self.folder}/{_FINISHED}/{label}").create()
-
-    def results(self) -> list[DataFrame]:
-        """The ``RESULT_TABLES`` at one point between loads, even while another process writes."""
+        finished.mark(label)
+        if label not in self._marked:
+            self._marked.append(label)
+        if len(self._marked) > _MARKED_LOADS and begun.remove_own(old := self._marked.popleft()):
+            finished.remove_own(old)
+
+    def results(self, specs: Sequence[TableSpec] = RESULT_TABLES) -> list[DataFrame]:
+        """The tables at one point between loads, even while another process writes."""
+        return [self[spec].read_as_of(labels) for spec, labels in zip(specs, self.settled(specs))]
+
+    def settled(self, specs: Sequence[TableSpec]) -> list[set[str]]:
+        """Each table's labels up to the load in progress."""
+        begun, finished = self._markers()
         # In this order, a load that ends between two of the listings still counts as unfinished.
-        finished = self._marked(_FINISHED)
-        listings = [self[spec].labels() for spec in RESULT_TABLES]
-        begun = self._marked(_BEGUN)
-        return [
-            self[spec].read_as_of(_before_unfinished(labels, begun, finished))
-            for spec, labels in zip(RESULT_TABLES, listings)
-        ]
-
-    def mirror(self, label: str) -> None:
-        """Copy what one load changed in the result tables to the database, if there is one.
-
-        An old load that is run again is not copied over the newer ones.
+        ended = set(finished.names())
+        listings = [self[spec].labels() for spec in specs]
+        started = set(begun.names())
+        return [_before_unfinished(labels, started, ended) for labels in listings]
+
+    def require(self, specs: Sequence[TableSpec] = RESULT_TABLES) -> Store:
+        """The store itself, after making sure that it has these tables."""
+        if missing := [spec.name for spec in specs if not self[spec].exists()]:
+            raise FileNotFoundError(f"{self.folder} has no table {', '.join(missing)}")
+        return self
+
+    def mirror(self, *specs: TableSpec) -> None:
+        """Copy the newest load of these result tables to the database, if there is one.
+
+        An old load that is run again is thus never copied over the newer ones.
         """
-        if self.database is not None:
-            for spec in RESULT_TABLES:
-                if self[spec].last_change() == label:
-                    self.database.upsert(spec, self[spec].read_load(label))
+        for table in (self[spec] for spec in specs if self.database is not None):
+            if (label := table.last_label()) != self._mirrored.get(table):
+                self.database.upsert(table.spec, table.read_load(label))
+                self._mirrored[table] = label
 
-    def _marked(self, stage: str) -> set[str]:
-        return set(Folder(self.spark, f"{self.folder}/{stage}").names())
+    def _markers(self) -> list[Folder]:
+        return [Folder(self.spark, f"{self.home}/{stage}") for stage in (_BEGUN, _FINISHED)]
 
 
 def _before_unfinished(labels: list[str], begun: set[str], finished: set[str]) -> set[str]:
-    """A table's labels up to the load in progress.
-
-    A load that was given up stops holding readers back once a later one has finished.
-    """
+    """A load that was given up stops holding readers back once a later one has finished."""
     settled = max((at + 1 for at, label in enumerate(labels) if label in finished), default=0)
     return {*labels[:settled], *takewhile(lambda label: label not in begun, labels[settled:])}

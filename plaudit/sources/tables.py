@@ -1,47 +1,66 @@
 """Parquet tables that are written load by load and can be written again after any failure.
 
 Each load is one ordinary Spark write into a new numbered subfolder, and counts once Spark has put
-its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a failed load leaves the table
-as it was and a running reader never loses its files. A load carries a label, such as a micro-batch
-id, and a label that the table already has is not written twice. A keyed table is read as the
-newest row per key. A table has one writer at a time.
+its ``_SUCCESS`` marker there, so a failed load leaves the table as it was. A load carries a label,
+such as a micro-batch id, and a label that the table already has is not written twice. A keyed
+table is read as the newest row per key. A table has one writer at a time.
+
+Small loads are merged as they pile up, so an old table has about as few to read as a new one. What
+a merge replaces is removed an hour later if this process wrote it, and is otherwise only reported.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Container, Sequence
 from dataclasses import dataclass
-from functools import cache
+from datetime import date
+from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from plaudit import schemas
 from plaudit.folders import Folder
+from plaudit.functions.times import utc_date
 from plaudit.plans.shapes import latest_per_key
+from plaudit.plans.shared_storage import as_stored
 
 COMPACTION_CHECK_LOADS = 16
+READER_GRACE_SECONDS = 3_600
+
+# How a stream's labels start. It repeats only its last load, so merges forget its older labels.
+BATCH_LABEL, IDLE_LABEL = "batch-", "idle-"
+REMEMBERED_STREAM_LABELS = 10_000
 
-_CHANGES, _SNAPSHOT, _EMPTY = "changes", "snapshot", "empty"
-_LOAD_NAME = re.compile(rf"(\d{{10}})\.({_CHANGES}|{_SNAPSHOT}|{_EMPTY})\.([\w-]+)")
-_LOAD_NO = "_load_no"
-_NUMBER = schemas.record(**{_LOAD_NO: schemas.LONG})
+_CHANGES, _SNAPSHOT, _EMPTY, _MERGED = "changes", "snapshot", "empty", "merged"
+_LOAD_NAME = re.compile(rf"(\d{{10}})\.({_CHANGES}|{_SNAPSHOT}|{_EMPTY}|{_MERGED})\.([\w-]+)")
+_LOAD_NO, _DAY, _LABELS = "_load_no", "day", "_LABELS"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's layout. An upsert never changes the ``insert_only`` columns of a stored row."""
+    """A table's layout. An upsert never changes the ``insert_only`` columns of a stored row.
+
+    ``hidden`` columns are stored if a load has them, and read only on request. Merged loads are
+    partitioned by the UTC date of the column ``dated_by``.
+    """
 
     name: str
     schema: StructType
     key: str | None = None
     insert_only: tuple[str, ...] = ()
+    hidden: tuple[StructField, ...] = ()
+    dated_by: str | None = None
 
 
 class _Load(NamedTuple):
+    """A subfolder. A merged one stands for the loads from ``first`` to ``number``."""
+
     number: int
     kind: str
     label: str
@@ -50,6 +69,10 @@ class _Load(NamedTuple):
     def name(self) -> str:
         return f"{self.number:010d}.{self.kind}.{self.label}"
 
+    @property
+    def first(self) -> int:
+        return int(self.label.partition("-")[0]) if self.kind == _MERGED else self.number
+
 
 def new_label() -> str:
     return uuid.uuid4().hex
@@ -62,17 +85,18 @@ class ParquetTable:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, f"{folder}/{spec.name}")
+        self._stored = StructType([*spec.schema, *spec.hidden, StructField(_LOAD_NO, schemas.LONG)])
         self._finished: set[_Load] = set()
-        self._bytes_in = cache(self._folder.bytes_in)
+        self._obsolete_since: dict[_Load, float] = {}
+        self._numbers_in = lru_cache(self._read_numbers)
+
+    def exists(self) -> bool:
+        return bool(self._loads())
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        if not self._loads():
-            self.reset()
-
-    def reset(self) -> None:
-        """Empty the table and forget its labels."""
-        self._write(schemas.empty(self.spark, self.spec.schema), _EMPTY, new_label())
+        if not self.exists():
+            self._write(schemas.empty(self.spark, self.spec.schema), _EMPTY, new_label())
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows to a table without a key. Returns the load as stored."""
@@ -89,101 +113,145 @@ class ParquetTable:
             raise ValueError(f"{self.spec.name} has no key; append to it")
         if order is not None:
             rows = latest_per_key(rows, [self.spec.key], order, self.spec.insert_only)
-        stored = self._write(rows, _CHANGES, label)
-        if self._compaction_pays():
-            self.compact()
-        return stored
+        return self._write(rows, _CHANGES, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the whole content of the table. Returns them as stored."""
         return self._write(rows, _SNAPSHOT, label or new_label())
 
-    def compact(self) -> None:
-        """Store the content as one load, so that reads have nothing left to merge."""
-        self.replace(self.read())
-
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self, before: str | None = None, hidden: bool = False) -> DataFrame:
         """The table's rows as of now; later loads do not show in the returned DataFrame.
 
         ``before`` leaves out the load with that label and all later ones, so that a load that is
-        being repeated starts from the same state as the first time.
+        being repeated starts from the same state as the first time. A merged load has no such past.
         """
         loads = self._loads()
         labels = [load.label for load in loads]
-        return self._content(loads[: labels.index(before)] if before in labels else loads)
+        rows = self._content(loads[: labels.index(before)] if before in labels else loads)
+        return rows.select(self._stored.names[:-1] if hidden else self.spec.schema.names)
 
     def read_as_of(self, labels: Container[str]) -> DataFrame:
         """The table's rows when it had just these ``labels``, whatever has been written since."""
-        return self._content([load for load in self._loads() if load.label in labels])
+        return self._content(self._loads(labels)).select(self.spec.schema.names)
+
+    def read_load(self, *labels: str) -> DataFrame:
+        """The rows that were written under these labels, unless a merge has replaced them since."""
+        holders = [load for load in self._loads() if self._numbers_in(load).keys() & labels]
+        rows = self._scan(holders)
+        if any(load.kind == _MERGED for load in holders):
+            rows = rows.where(F.col(_LOAD_NO).isin(*map(self.numbers().get, labels)))
+        return as_stored(rows.select(self.spec.schema.names))
+
+    def read_range(self, after: int, through: int) -> DataFrame:
+        """The rows that were appended by the loads with ``numbers`` in this range."""
+        holders = [load for load in self._loads() if load.number > after and load.first <= through]
+        rows = self._scan(holders).where(F.col(_LOAD_NO).between(after + 1, through))
+        return as_stored(rows.select(self.spec.schema.names))
+
+    def read_day(self, day: date) -> DataFrame:
+        """One UTC day of a dated log. Of merged loads, no other day's files are opened."""
+        names = [
+            f"{load.name}/{_DAY}={day}" if load.kind == _MERGED else load.name
+            for load in _in_effect(self._loads())
+        ]
+        rows = self._files(list(filter(self._folder.holds, names)))
+        return rows.where(utc_date(self.spec.dated_by) == day).select(self.spec.schema.names)
+
+    def numbers(self) -> dict[str, int]:
+        """The number of each label's load, oldest first."""
+        return dict(pair for load in self._loads() for pair in self._numbers_in(load).items())
 
-    def read_load(self, label: str) -> DataFrame:
-        """The rows that were written under one label."""
-        return self._scan([load for load in self._loads() if load.label == label])
+    def labels(self) -> list[str]:
+        return list(self.numbers())
 
-    def last_change(self) -> str | None:
-        """The label of the newest append or upsert."""
-        return next((load.label for load in self._loads()[::-1] if load.kind == _CHANGES), None)
+    def last_label(self) -> str | None:
+        return next(reversed(self.numbers()), None)
 
-    def labels(self) -> list[str]:
-        """The labels of the loads since the last reset, oldest first."""
-        return [load.label for load in self._loads() if load.kind != _EMPTY]
+    def compact(self) -> None:
+        """Merge all loads into one, without the rows that have been replaced."""
+        loads = [load for load in self._loads() if load.kind != _EMPTY]
+        if [load.kind for load in loads] not in ([], [_MERGED]):
+            self._merge(loads)
+
+    def free(self, grace_seconds: float = 0) -> None:
+        """Remove the loads that this process wrote and that have been obsolete for so long."""
+        now, known = time.monotonic(), self._obsolete_since
+        self._obsolete_since = {load: known.get(load, now) for load in self._obsolete()}
+        for load, since in self._obsolete_since.items():
+            if now - since >= grace_seconds and self._folder.remove_own(load.name):
+                self._finished.discard(load)
 
     def obsolete_paths(self) -> list[str]:
-        """Failed and superseded loads, which a retention job may delete while no job is running.
-
-        What the newest load started from is not listed: repeating that load would need it.
-        """
-        loads = self._loads()
-        needed = {*_in_effect(loads[:-2]), *loads[-2:]}
-        return [self._folder.child(load.name) for load in self._attempts() if load not in needed]
+        """Failed and merged loads, which a retention job may delete while no job is running."""
+        return [self._folder.child(load.name) for load in self._obsolete()]
 
     def _attempts(self) -> list[_Load]:
+        """All subfolders, each after those that it stands for."""
         matches = filter(None, map(_LOAD_NAME.fullmatch, self._folder.names()))
-        return [_Load(int(match[1]), match[2], match[3]) for match in matches]
+        attempts = (_Load(int(match[1]), match[2], match[3]) for match in matches)
+        return sorted(attempts, key=lambda load: (load.number, load.kind == _MERGED, -load.first))
 
-    def _loads(self, attempts: Sequence[_Load] | None = None) -> list[_Load]:
-        """The finished loads from the last reset on, oldest first."""
+    def _loads(self, labels: Container[str] | None = None) -> list[_Load]:
+        """The finished loads that no merged one stands for, oldest first."""
         loads: list[_Load] = []
-        for load in self._attempts() if attempts is None else attempts:
-            if load in self._finished or self._folder.is_finished(load.name):
-                self._finished.add(load)
-                if load.kind == _EMPTY:
-                    loads.clear()
+        for load in reversed(self._attempts()):
+            if (loads and load.number >= loads[-1].first) or not self._is_finished(load):
+                continue
+            if labels is None or all(label in labels for label in self._numbers_in(load)):
                 loads.append(load)
-        return loads
+                if load.kind == _EMPTY:
+                    break
+        return loads[::-1]
+
+    def _obsolete(self) -> list[_Load]:
+        return sorted(set(self._attempts()) - set(self._loads()))
+
+    def _is_finished(self, load: _Load) -> bool:
+        if load not in self._finished and self._folder.is_finished(load.name):
+            if load.kind != _MERGED or self._folder.holds(f"{load.name}/{_LABELS}"):
+                self._finished.add(load)
+        return load in self._finished
+
+    def _read_numbers(self, load: _Load) -> dict[str, int]:
+        if load.kind != _MERGED:
+            return {} if load.kind == _EMPTY else {load.label: load.number}
+        lines = self._folder.read_text(f"{load.name}/{_LABELS}").splitlines()
+        return {label: int(number) for label, number in map(str.split, lines)}
 
     def _content(self, loads: Sequence[_Load]) -> DataFrame:
         loads, key = _in_effect(loads), self.spec.key
         if key is None or len(loads) <= 1:
             return self._scan(loads)
         if self.spec.insert_only:
-            return self._merged(loads)
+            return self._newest(loads)
         # The first load is usually far the largest, and need not be shuffled if changes are few.
-        untouched = self._scan(loads[:1]).join(self._scan(loads[1:]), key, "left_anti")
-        return self._merged(loads[1:]).unionByName(untouched)
+        changes = self._scan(loads[1:])
+        untouched = self._scan(loads[:1]).join(changes, key, "left_anti")
+        return (changes if len(loads) == 2 else self._newest(loads[1:])).unionByName(untouched)
 
-    def _scan(self, loads: Sequence[_Load], numbered: bool = False) -> DataFrame:
-        schema = schemas.extended(self.spec.schema, _NUMBER) if numbered else self.spec.schema
-        if not loads:
-            return schemas.empty(self.spark, schema)
-        paths = [self._folder.child(load.name) for load in loads]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _newest(self, loads: Sequence[_Load]) -> DataFrame:
+        return latest_per_key(self._scan(loads), [self.spec.key], _LOAD_NO, self.spec.insert_only)
 
-    def _merged(self, loads: Sequence[_Load]) -> DataFrame:
-        rows = self._scan(loads, numbered=True)
-        return latest_per_key(rows, [self.spec.key], _LOAD_NO, self.spec.insert_only).drop(_LOAD_NO)
+    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
+        return self._files([load.name for load in loads])
+
+    def _files(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return schemas.empty(self.spark, self._stored)
+        reader = self.spark.read.schema(self._stored).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._folder.child, names))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        attempts = self._attempts()
-        load = next((old for old in self._loads(attempts) if old.label == label), None)
-        if load is None:
-            load = _Load(1 + max((old.number for old in attempts), default=0), kind, label)
+        if not any(label in self._numbers_in(load) for load in self._loads()):
+            load = _Load(1 + max((old.number for old in self._attempts()), default=0), kind, label)
             if not _LOAD_NAME.fullmatch(load.name):
                 raise ValueError(f"a label consists of letters, digits, '_' and '-', got {label!r}")
-            columns = map(self._checked, self.spec.schema)
+            self._merge_small_loads()
+            given = [column for column in self.spec.hidden if column.name in rows.columns]
+            columns = map(self._checked, [*self.spec.schema, *given])
             numbered = rows.selectExpr(*columns, f"{load.number}L AS {_LOAD_NO}")
-            self._folder.write(load.name, numbered.write.format("parquet"))
-        return self._scan([load])
+            self._folder.write(load.name, _as_parquet(numbered))
+        return self.read_load(label)
 
     def _checked(self, column: StructField) -> str:
         value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
@@ -191,13 +259,36 @@ class ParquetTable:
             value = f"coalesce({value}, raise_error('{self.spec.name}.{column.name} is required'))"
         return f"{value} AS `{column.name}`"
 
-    def _compaction_pays(self) -> bool:
-        """Compact when the changes outweigh what they change, which keeps the cost per row flat."""
-        loads = _in_effect(self._loads())
-        if len(loads) % COMPACTION_CHECK_LOADS:
-            return False
-        base, *changes = (self._bytes_in(load.name) for load in loads)
-        return sum(changes) >= base
+    def _merge_small_loads(self) -> None:
+        """Merged rows are merged again only with at least as many newer bytes, and so rarely.
+
+        The newest load stays apart, since it may still have to be repeated.
+        """
+        loads = [load for load in self._loads()[:-1] if load.kind != _EMPTY]
+        kinds = [load.kind for load in loads]
+        if len(loads) - kinds.count(_MERGED) < COMPACTION_CHECK_LOADS:
+            return
+        sizes, start = [self._folder.bytes_in(load.name) for load in loads], 0
+        while kinds[start] == _MERGED and sizes[start] > sum(sizes[start + 1 :]):
+            start += 1
+        self._merge(loads if _SNAPSHOT in kinds else loads[start:])
+        self.free(READER_GRACE_SECONDS)
+
+    def _merge(self, loads: Sequence[_Load]) -> None:
+        merged = _Load(loads[-1].number, _MERGED, f"{loads[0].first}-{new_label()}")
+        day = {_DAY: utc_date(self.spec.dated_by)} if self.spec.dated_by else {}
+        rows = self._content(loads).withColumns(day).hint("rebalance", *day)
+        self._folder.write(merged.name, _as_parquet(rows).partitionBy(*day))
+
+        pairs = [pair for load in loads for pair in self._numbers_in(load).items()]
+        old, recent = pairs[:-REMEMBERED_STREAM_LABELS], pairs[-REMEMBERED_STREAM_LABELS:]
+        lasting = [pair for pair in old if not pair[0].startswith((BATCH_LABEL, IDLE_LABEL))]
+        lines = (f"{label} {number}\n" for label, number in lasting + recent)
+        self._folder.write_text(f"{merged.name}/{_LABELS}", "".join(lines))
+
+
+def _as_parquet(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").option("compression", "zstd")
 
 
 def _in_effect(loads: Sequence[_Load]) -> list[_Load]:

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plaudit.folders import Folder
+from plaudit.plans.ordered import in_order, running_count
 
 DEFAULT_TOPIC = "reviews"
-MAX_KAFKA_PARTITIONS = 4_096
+MAX_BYTES_PER_BATCH = 8 << 30
+
+_KAFKA_POSITION = ("partition", "offset")
 
 
 def kafka_stream(
@@ -34,23 +37,49 @@ def kafka_stream(
 
 
 def messages_from_kafka(records: DataFrame) -> DataFrame:
-    """Give each Kafka record an offset that is unique in the topic and ordered in its partition."""
+    """Kafka records as messages, which ``in_arrival_order`` finishes micro-batch by micro-batch.
+
+    Until then, ``msg_offset`` is the micro-batch's time in nanoseconds, which Spark checkpoints.
+    """
     return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_offset"),
+        (F.unix_micros(F.current_timestamp()) * 1_000).alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
+        *_KAFKA_POSITION,
     )
 
 
+def in_arrival_order(batch: DataFrame) -> DataFrame:
+    """Number a micro-batch from Kafka by arrival time, partition and offset; leave others alone.
+
+    Kafka's offsets say nothing across partitions, and an edit can land in any of them.
+    """
+    if not set(_KAFKA_POSITION) <= set(batch.columns):
+        return batch
+    placed = in_order(batch, [], ["received_at", *_KAFKA_POSITION], place=running_count())
+    offset = F.col("msg_offset") + F.col("place")
+    return placed.withColumn("msg_offset", offset).drop("place", *_KAFKA_POSITION)
+
+
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str = DEFAULT_TOPIC) -> None:
     """Send the ``message`` column as records without keys, each at least once."""
     writer = messages.select(F.col("message").alias("value")).write.format("kafka")
     writer.options(**{"kafka.bootstrap.servers": servers}, topic=topic).save()
 
 
-def folder_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under the folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def folder_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH,
+) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere under the folder.
+
+    A backlog is taken oldest first, in micro-batches of whole files.
+    """
+    bound = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **bound)
+    return reader.parquet(folder)
 
 
 def publish_to_folder(messages: DataFrame, folder: str, label: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from plaudit import schemas
 from plaudit.jobs import ingest
 from plaudit.jobs.consumer import Consumer
 from plaudit.sources.store import REVIEWS, REVIEW_ANALYSIS, Store
+from plaudit.sources.topics import in_arrival_order
 from plaudit.streaming import runner
 
 
@@ -20,7 +23,10 @@ def start_consumer(
     interval_seconds: float | None = None,
     idle_checks: bool = False,
 ) -> StreamingQuery:
-    """Keep all four result tables up to date; ``replies`` is a stream of recorded scoring replies.
+    """Keep all four result tables in step; ``replies`` is a stream of recorded scoring replies.
+
+    Readers see a micro-batch in all tables or in none, so a slow model holds up all of them; see
+    ``sinks`` for the other choice. A store must always be resumed with the same one.
 
     With ``idle_checks``, a product that stays quiet for the rule's idle time ends its cooldown at
     the next micro-batch. A ticking source keeps micro-batches coming while the topic is silent.
@@ -32,10 +38,13 @@ def start_consumer(
         raw, recorded = _apart(batch)
         consumer.process(raw, label, recorded, now_micros)
 
+    def pass_time(_: str, now_micros: int) -> None:
+        consumer.flush_alerts(now_micros)
+
     store, stream = consumer.store, _together(messages, replies)
     if idle_checks:
         return runner.start_with_clock(
-            stream, store, "consumer", process, consumer.pass_time, interval_seconds
+            stream, store, "consumer", process, pass_time, interval_seconds
         )
     return runner.start(stream, store, "consumer", process, interval_seconds)
 
@@ -47,11 +56,33 @@ def start_ingest(
     store[REVIEWS].create()
 
     def process(batch: DataFrame, label: str) -> None:
-        ingest.store_reviews(store, ingest.screen_messages(store, batch, catalogue, label), label)
+        ingest.store_messages(store, ingest.decoded_once(in_arrival_order(batch), catalogue), label)
 
     return runner.start(messages, store, "ingest", process, interval_seconds)
 
 
+def start_scoring(
+    consumer: Consumer,
+    messages: DataFrame,
+    replies: DataFrame | None = None,
+    interval_seconds: float | None = None,
+    await_model: Callable[[], object] = lambda: None,
+) -> StreamingQuery:
+    """Keep only the scored log up to date.
+
+    ``await_model`` is called before each batch is scored, and may block while the model is away.
+    """
+
+    def process(batch: DataFrame, label: str) -> None:
+        raw, recorded = _apart(batch)
+        decoded = consumer.receive(raw, label)
+        await_model()
+        consumer.score(decoded, label, recorded)
+
+    stream = _together(messages, replies)
+    return runner.start(stream, consumer.store, "scoring", process, interval_seconds)
+
+
 def start_analysis(
     consumer: Consumer,
     messages: DataFrame,
@@ -64,8 +95,10 @@ def start_analysis(
 
     def process(batch: DataFrame, label: str) -> None:
         raw, recorded = _apart(batch)
-        reviews = ingest.screen_messages(store, raw, consumer.catalogue, label)
-        consumer.analyse(reviews, label, recorded)
+        decoded = consumer.receive(raw, label)
+        ingest.quarantine_messages(store, decoded, label)
+        consumer.score(decoded, label, recorded)
+        consumer.flush_analysis()
 
     return runner.start(_together(messages, replies), store, "analysis", process, interval_seconds)
 
@@ -76,7 +109,8 @@ def _together(stream: DataFrame, other: DataFrame | None) -> DataFrame:
 
 
 def _apart(batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    raw = batch.where(F.isnotnull("msg_offset")).select(*schemas.REVIEW_MESSAGES.names)
+    raw = in_arrival_order(batch.where(F.isnotnull("msg_offset")))
+    raw = raw.select(*schemas.REVIEW_MESSAGES.names)
     if "call_id" not in batch.columns:
         return raw, None
     return raw, batch.where(F.isnotnull("call_id")).select(*schemas.SCORING_REPLIES.names)

@@ -1,36 +1,36 @@
-"""Live counts that Spark's own streaming state can keep without a busy key stalling a task."""
+"""Live counts, kept without a busy key stalling a task and without any Python on executors."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
 
 from plaudit import schemas
-from plaudit.functions.numbers import floor_div
 from plaudit.operators import messages, ranking, reports
+from plaudit.plans.shapes import broadcast_if_small
 from plaudit.plans.shared_storage import checkpointed
 from plaudit.schemas import LONG, STRING, TIMESTAMP
 from plaudit.settings import Batching
 from plaudit.sources.store import Store
 from plaudit.sources.tables import TableSpec
+from plaudit.sources.topics import in_arrival_order
 from plaudit.streaming import runner
 
-IDS_PER_STATE_ROW = 1_024
-
 LIVE_TOTALS = TableSpec(
     "live_totals",
     schemas.record(product=STRING, **dict.fromkeys(ranking.TOTALS, LONG), newest=TIMESTAMP),
     key="product",
 )
+REVIEW_LABELS = TableSpec(
+    "review_labels",
+    schemas.record(review_id=LONG, product=STRING, sentiment=STRING),
+    key="review_id",
+)
 LABEL_COUNTS = TableSpec(
-    "label_counts", schemas.record(product=STRING, sentiment=STRING, reviews=LONG)
+    "label_counts",
+    schemas.record(product=STRING, **{label.lower(): LONG for label in schemas.SENTIMENTS}),
+    key="product",
 )
 BATCH_TALLIES = TableSpec(
     "batch_tallies",
@@ -44,10 +44,7 @@ BATCH_TALLIES = TableSpec(
     ),
 )
 
-_LABELS_BY_ID = schemas.record(
-    review_id=ArrayType(LONG), product=ArrayType(STRING), sentiment=ArrayType(STRING)
-)
-_LABEL = ["product", "sentiment"]
+_COUNTS = LABEL_COUNTS.schema.names[1:]
 
 
 def start_leaderboard(
@@ -74,28 +71,26 @@ def start_label_counts(
 ) -> StreamingQuery:
     """Keep label counts per product in a table; an edited review moves to its new count.
 
-    State remembers every review's current product and label, a short run of ids per row, and emits
-    only the changes to the counts, so a micro-batch costs the same however many came before it.
+    A keyed table remembers every review's current product and label. A micro-batch adds 1 for
+    each of its reviews, takes 1 off where they counted before, and saves the products it touched.
     """
-    labels = reviews.select("msg_offset", "review_id", *_LABEL)
-    # Thinning each batch before the shuffle keeps an id that is sent again and again cheap.
-    thinned = labels.mapInPandas(lambda batches: map(_last_per_id, batches), labels.schema)
-    runs = thinned.withColumn("id_run", floor_div(F.col("review_id"), IDS_PER_STATE_ROW))
-    changes = runs.groupBy("id_run").applyInPandasWithState(
-        _count_changes, LABEL_COUNTS.schema, _LABELS_BY_ID, "append", GroupStateTimeout.NoTimeout
-    )
 
-    def apply_changes(batch: DataFrame, label: str) -> None:
-        counts = store[LABEL_COUNTS].read(before=label).unionByName(checkpointed(batch))
-        counts = counts.groupBy(*_LABEL).agg(F.sum("reviews").alias("reviews"))
-        store[LABEL_COUNTS].replace(counts.where(F.col("reviews") > 0), label)
+    def count(batch: DataFrame, label: str) -> None:
+        now = store[REVIEW_LABELS].upsert(in_arrival_order(batch), label, order="msg_offset")
+        before = store[REVIEW_LABELS].read(before=label)
+        before = before.join(broadcast_if_small(now), "review_id", "left_semi")
+        moves = now.withColumn("step", F.lit(1)).unionByName(before.withColumn("step", F.lit(-1)))
+        changes = moves.groupBy("product").agg(*reports.label_counts(F.col("step")))
+        saved = store[LABEL_COUNTS].read(before=label)
+        sums = [(changes[name] + F.zeroifnull(saved[name])).alias(name) for name in _COUNTS]
+        counts = changes.join(saved, "product", "left").select("product", *sums)
+        store[LABEL_COUNTS].upsert(counts, label)
 
-    return runner.start(changes, store, "label_counts", apply_changes, interval_seconds)
+    return runner.start(reviews.drop("body"), store, "label_counts", count, interval_seconds)
 
 
 def label_counts(store: Store) -> DataFrame:
-    counts = store[LABEL_COUNTS].read()
-    return counts.groupBy("product").agg(*reports.label_counts(F.col("reviews")))
+    return store[LABEL_COUNTS].read().where(F.greatest(*_COUNTS) > 0)
 
 
 def start_batch_sizes(
@@ -111,38 +106,11 @@ def start_batch_sizes(
     """
 
     def tally(batch: DataFrame, label: str) -> None:
-        store[BATCH_TALLIES].append(messages.tally_by_review(batch), label)
+        store[BATCH_TALLIES].append(messages.tally_by_review(in_arrival_order(batch)), label)
 
     batched = messages.in_windows(reviews, batching)
-    narrowed = batched.select("window_start", "review_id", "msg_offset", "body")
-    return runner.start(narrowed, store, "batch_sizes", tally, interval_seconds)
+    return runner.start(batched, store, "batch_sizes", tally, interval_seconds)
 
 
 def batch_sizes(store: Store) -> DataFrame:
     return messages.window_sizes(store[BATCH_TALLIES].read())
-
-
-def _last_per_id(labels: pd.DataFrame) -> pd.DataFrame:
-    return labels.sort_values("msg_offset").drop_duplicates("review_id", keep="last")
-
-
-def _count_changes(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    arrived = {}
-    for chunk in chunks:
-        columns = (chunk[name].tolist() for name in ("msg_offset", "review_id", *_LABEL))
-        for offset, review_id, *label in zip(*columns):
-            if review_id not in arrived or offset > arrived[review_id][0]:
-                arrived[review_id] = offset, tuple(label)
-
-    ids, *saved = state.get if state.exists else ([], [], [])
-    labels, changes = dict(zip(ids, zip(*saved))), Counter()
-    for review_id, (_, label) in arrived.items():
-        if review_id in labels:
-            changes[labels[review_id]] -= 1
-        changes[label] += 1
-        labels[review_id] = label
-    state.update((list(labels), *map(list, zip(*labels.values()))))
-    rows = [(*label, change) for label, change in changes.items()]
-    yield pd.DataFrame(rows, columns=LABEL_COUNTS.schema.names)

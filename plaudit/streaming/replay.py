@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,24 +27,38 @@ _PIECE, _STAGED, _RELEASED = "piece", "staged", "released"
 
 
 class Feed:
-    """A table staged for replay in a store. Staging it there again resumes the same replay."""
+    """A table staged for replay in a store. Staging it there again resumes the same replay.
+
+    The ``label`` identifies the input, its pieces and the job's settings. A job's state follows
+    one ordered input, so a store that has replayed another one under this name refuses the feed.
+    """
 
     def __init__(
-        self, store: Store, name: str, rows: DataFrame, piece: Callable[[], Column]
+        self, store: Store, name: str, label: str, rows: DataFrame, piece: Callable[[], Column]
     ) -> None:
-        self._folder = Folder(store.spark, f"{store.folder}/replay/{name}")
-        attempt = Folder(store.spark, self._folder.child(_STAGED)).write_once(
-            lambda: rows.withColumn(_PIECE, piece()).write.partitionBy(_PIECE).format("parquet")
-        )
+        replays = Folder(store.spark, f"{store.home}/replay/{name}")
+        if replays.names() not in ([], [label]):
+            raise ValueError(f"{store.folder} has replayed other {name}; reset it or use a new one")
+        self._folder = Folder(store.spark, replays.child(label))
+
+        def staging() -> DataFrameWriter:
+            writer = rows.withColumn(_PIECE, piece()).write.partitionBy(_PIECE)
+            return writer.format("parquet").option("compression", "zstd")
+
+        attempt = Folder(store.spark, self._folder.child(_STAGED)).write_once(staging)
         self._staged = f"{_STAGED}/{attempt}"
         released = Folder(store.spark, self._folder.child(_RELEASED))
         released.create()
-        self.stream = folder_stream(store.spark, released.path, rows.schema)
+        self.stream = folder_stream(store.spark, released.path, rows.schema, None)
 
     @classmethod
-    def in_order(cls, store: Store, name: str, rows: DataFrame, order: str, pieces: int) -> Feed:
+    def in_order(
+        cls, store: Store, name: str, label: str, rows: DataFrame, order: str, pieces: int
+    ) -> Feed:
         """A feed of so many pieces of similar size."""
-        return cls(store, name, rows, lambda: piece_number(order, range_ends(rows, order, pieces)))
+        return cls(
+            store, name, label, rows, lambda: piece_number(order, range_ends(rows, order, pieces))
+        )
 
     def waiting(self) -> DataFrame:
         """The rows that have not been released yet, each with its ``piece``."""
@@ -70,14 +84,19 @@ def piece_number(order: str, ends: Sequence[int], first: int = 0) -> Column:
 
 
 def consumer_feeds(
-    store: Store, messages: DataFrame, replies: DataFrame, pieces: int, batching: Batching
+    store: Store,
+    label: str,
+    messages: DataFrame,
+    replies: DataFrame,
+    pieces: int,
+    batching: Batching,
 ) -> tuple[Feed, Feed]:
     """Feeds of messages and recorded replies in which no reply overtakes a message of its window.
 
     That is how a live model behaves. It is worked out from the offsets and windows themselves, so
     it holds even where arrival times are out of order.
     """
-    message_feed = Feed.in_order(store, "review_messages", messages, "msg_offset", pieces)
+    message_feed = Feed.in_order(store, "review_messages", label, messages, "msg_offset", pieces)
 
     def reply_piece() -> Column:
         window = window_start("received_at", batching.window_seconds).alias("window_start")
@@ -86,7 +105,7 @@ def consumer_feeds(
         waits = [F.when(F.col("call_id") >= call, piece) for piece, call in first_calls.collect()]
         return F.array_max(F.array(F.lit(0), *waits))
 
-    return message_feed, Feed(store, "scoring_replies", replies, reply_piece)
+    return message_feed, Feed(store, "scoring_replies", label, replies, reply_piece)
 
 
 def play(feeds: Sequence[Feed], pieces: int, start_query: Callable[[], StreamingQuery]) -> None:

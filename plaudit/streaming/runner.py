@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit import schemas
 from plaudit.plans.shared_storage import scratch_scope
 from plaudit.sources.store import Store
+from plaudit.sources.tables import BATCH_LABEL
 
 Job = Callable[[DataFrame, str], object]
 
+_POLL_SECONDS = 0.1
+
 
 def start(
     stream: DataFrame,
@@ -38,7 +42,7 @@ def start(
         # store's has adaptive execution, compiled code and running Python workers.
         rows = schemas.empty(store.spark, batch.schema).union(batch)
         with scratch_scope(store.spark):
-            job(rows, f"{query_id}-{batch_id}")
+            job(rows, f"{BATCH_LABEL}{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_job)
     if interval_seconds is None:
@@ -70,8 +74,33 @@ def start_with_clock(
         elif tick := batch.select("now_micros").first():
             pass_time(label, tick.now_micros)
 
-    seconds = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    ticks = seconds.select(F.col("value").alias("tick"))
-    ticking = stream.unionByName(ticks, allowMissingColumns=True)
+    ticking = stream.unionByName(_ticks(stream.sparkSession), allowMissingColumns=True)
     timed = ticking.withColumn("now_micros", F.unix_micros(F.current_timestamp()))
     return start(timed, store, name, run_job_or_pass_time, interval_seconds)
+
+
+def start_ticking(
+    store: Store, name: str, action: Callable[[], object], interval_seconds: float
+) -> StreamingQuery:
+    """Start a query that calls the action at the interval, though at most once a second."""
+    return start(_ticks(store.spark), store, name, lambda *_: action(), interval_seconds)
+
+
+def await_batch(query: StreamingQuery, since: datetime | None = None) -> None:
+    """Wait until a micro-batch has finished that did not start before the given moment.
+
+    A ticking query never runs out of work, so ``processAllAvailable`` might not return.
+    """
+
+    def has_run(progress: dict) -> bool:
+        is_late_enough = since is None or datetime.fromisoformat(progress["timestamp"]) >= since
+        return is_late_enough and "addBatch" in progress["durationMs"]
+
+    while not query.awaitTermination(_POLL_SECONDS):
+        if (progress := query.lastProgress) and has_run(progress):
+            return
+
+
+def _ticks(spark: SparkSession) -> DataFrame:
+    seconds = spark.readStream.format("rate").option("numPartitions", 1).load()
+    return seconds.select(F.col("value").alias("tick"))

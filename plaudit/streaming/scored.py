@@ -54,6 +54,23 @@ def start_detector(
     return runner.start(scorings.dropna(), store, "detector", job, interval_seconds)
 
 
+def start_clocked_detector(
+    store: Store, scorings: DataFrame, rule: DropRule = DropRule(), interval_seconds: float = 0.5
+) -> StreamingQuery:
+    """Like ``start_detector``, with a wall-clock idle timer per product and without summaries.
+
+    Timers fire between micro-batches, so keep the interval well below the idle time.
+    """
+
+    def watch(batch: DataFrame, label: str, now_micros: int) -> None:
+        alerting.watch_for_drops(store, batch, label, rule, now_micros=now_micros)
+
+    pass_time = partial(alerting.check_quiet_products, store, rule=rule)
+    return runner.start_with_clock(
+        scorings.dropna(), store, "clocked_detector", watch, pass_time, interval_seconds
+    )
+
+
 def start_detector_with_recorded_silences(
     store: Store,
     scorings: DataFrame,

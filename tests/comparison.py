@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Collection
 from pathlib import Path
 
@@ -49,7 +50,8 @@ def assert_same_rows(
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type)) for field in table.schema]
+    """Names and types, without the name and nullability of list elements."""
+    return [(it.name, re.sub(r"\w+: | not null", "", str(it.type))) for it in table.schema]
 
 
 def _without_zones(table: pa.Table) -> pa.Table:

@@ -29,6 +29,11 @@ def test_an_option_that_a_query_would_ignore_is_refused():
         main(["run", "total_reviews", "archive", "--product", "SKY"])
 
 
+def test_a_stand_in_model_is_never_chosen_silently():
+    with pytest.raises(SystemExit, match="needs --model"):
+        main(["run", "hosted_model_scoring", "archive"])
+
+
 def test_a_store_is_filled_from_a_topic_reported_on_and_reset(spark, store, tmp_path, capsys):
     archive = write_archive(tmp_path / "archive", products=[{"product": "SKY", "title": "Sky"}])
     bodies = ["sky is great fun", "sky has bugs", "names no product"]
@@ -47,9 +52,14 @@ def test_a_store_is_filled_from_a_topic_reported_on_and_reset(spark, store, tmp_
     main(["consume", *consumer, "--folder", str(topic), "--once"])
     main(["retry", *consumer, "--label", "nightly"])
     assert capsys.readouterr().out == "0 reviews scored\n"
-    assert values(analysis.retry_queue(store), "review_id", "reason") == [(2, "omitted")]
+    assert values(analysis.retry_queue(store), "review_id", "reason") == [(2, "rejected")]
     assert "bugs" in store[PRODUCT_ALERTS].read().first().summary
 
+    main(["replay", store.folder, "--catalogue", f"{archive}/products.parquet"])
+    main(["compact", store.folder])
+    main(["report", store.folder, "worst_reviews", "--product", "SKY", "--rows", "1"])
+    assert "sky has bugs" in capsys.readouterr().out
+
     main(["refresh", store.folder])
     assert values(dashboards.read_report(store, "total_reviews")) == [(3,)]
     assert values(dashboards.read_report(store, "product_leaderboard"), "reviews") == [1, 2]

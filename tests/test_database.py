@@ -69,7 +69,7 @@ def test_repeating_an_old_load_does_not_turn_the_mirror_back(spark, database):
     store = Store(spark, database=database)
     for label in ("old", "new", "old"):
         store[REVIEWS].upsert(frame(spark, schemas.REVIEWS, [review(1, label)]), label)
-        store.mirror(label)
+        store.mirror(REVIEWS)
     assert values(database.read(REVIEWS), "body") == ["new"]
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from plaudit import schemas
 from plaudit.jobs import datasets as jobs
-from plaudit.models import offline, prompts
+from plaudit.models import offline
 from plaudit.models.inference import Model
 from plaudit.operators import datasets
 from plaudit.queries import datasets as queries
+from plaudit.settings import WritingBrief
 from plaudit.sources.archive import load
 from plaudit.sources.store import Store
 from tests.builders import catalogue, dicts, frame, session_conf, values
@@ -106,15 +107,23 @@ def test_every_ordered_id_gets_a_text_with_its_product_and_label(spark, awkward)
     assert texts.where("product = 'MINE' AND lower(body) NOT LIKE '%deep mine%'").isEmpty()
 
 
-def test_only_the_dropped_products_negative_texts_blame_an_update(spark, store):
+def test_only_the_dropped_products_negative_texts_blame_the_cause(spark, store):
     mixes = ("SKY", 50, 0, 50), ("MINE", 10, 0, 90)
     rows = [plan(1, 20, *mixes), plan(2, 20, *mixes, stage=datasets.DROP_STAGE)]
     plans = frame(spark, schemas.DATASET_PLANS, rows)
     texts = jobs.commission_texts(store, plans, catalogue(spark), offline.WRITING_MODEL, "run")
-    blaming = texts.where(F.col("body").contains(prompts.DROP_CAUSE))
+    blaming = texts.where(F.col("body").contains(WritingBrief().cause))
     assert values(blaming, "plan_id", "product", "sentiment") == [(2, "MINE", "NEGATIVE")] * 9
 
 
+def test_the_prompt_carries_the_callers_styles_and_cause(spark):
+    rows = [plan(1, 5, ("SKY", 0, 0, 100), stage=datasets.DROP_STAGE)]
+    plans, brief = frame(spark, schemas.DATASET_PLANS, rows), WritingBrief(("ode", "fax"), "price")
+    ranges = datasets.id_ranges(datasets.label_quotas(plans))
+    (prompt,) = values(datasets.writing_prompts(ranges, plans, catalogue(spark), brief), "prompt")
+    assert "styles: ode; fax." in prompt and '"cause":"price"' in prompt
+
+
 def test_a_few_small_prompts_are_still_shared_among_tasks(spark, store):
     def client(request):
         task = str(TaskContext.get().partitionId())

@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaudit import schemas
+from plaudit.folders import Folder
 from plaudit.jobs.model_scoring import score_reviews
 from plaudit.models import offline, prompts
 from plaudit.models.inference import Caller, Model, infer, validate
+from plaudit.operators.dictionary import resolve_products
+from plaudit.queries.consumer import live_model_stream
 from plaudit.queries.scoring import hosted_model_scoring, model_inference
 from plaudit.settings import Batching, CallLimits
 from plaudit.sources.archive import load
+from tests import awkward_archive
 from tests.builders import catalogue, frame, review, values, write_archive
+from tests.comparison import assert_same_rows
 
 QUICK = CallLimits(timeout_seconds=0.2, backoff_seconds=0, attempts=2)
 
@@ -67,19 +72,24 @@ def test_calls_overlap_up_to_the_limit():
     "entry",
     [
         {"id": True, "product": "SKY", "sentimentScore": 1},
-        {"id": 1, "product": "MINE", "sentimentScore": 1},
+        {"id": 1, "product": 7, "sentimentScore": 1},
         {"id": 1, "product": "SKY"},
         {"id": 1, "product": "SKY", "sentimentScore": 1, "note": ""},
         None,
     ],
 )
 def test_replies_that_break_the_schema_are_refused(entry):
-    schema = prompts.scoring_reply(["SKY"])
+    schema = prompts.SCORING_REPLY
     validate([{"id": 1, "product": "SKY", "sentimentScore": 1}], schema)
     with pytest.raises(ValueError, match=r"reply\[0\]"):
         validate([entry], schema)
 
 
+def test_a_value_outside_an_enumeration_is_refused():
+    with pytest.raises(ValueError, match="not an allowed value"):
+        validate([{"id": 1, "product": "", "sentiment": "FINE", "body": ""}], prompts.WRITING_REPLY)
+
+
 def test_a_table_of_bare_prompts_gets_one_reply_per_row(spark):
     rows = spark.range(3).select(F.repeat(F.lit("x"), F.col("id").cast("int") * 7).alias("prompt"))
     replies = infer(rows, offline.FLAKY_MODEL, prompts.LENGTH_REPLY)
@@ -101,6 +111,59 @@ def test_stored_replies_are_paid_for_once(spark, store, tmp_path):
     assert len(list(calls.iterdir())) == 5
 
 
+def test_a_crash_repeats_only_the_unfinished_buckets_calls(spark, store, tmp_path, monkeypatch):
+    calls, write = tmp_path / "calls", Folder.write
+    calls.mkdir()
+
+    def client(request):
+        (calls / uuid.uuid4().hex).touch()
+        return offline.envelope({"length": 1})
+
+    def dying_write(folder, name, writer):
+        if name.endswith("-2-of-4"):
+            writer.save(str(tmp_path / "lost"))
+            raise OSError("injected crash")
+        write(folder, name, writer)
+
+    archive = write_archive(tmp_path / "archive", reviews=[review(n) for n in range(40)])
+    model = Model(lambda: client, CallLimits(calls_per_save=10))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "write", dying_write)
+        model_inference(spark, archive, store.folder, model)
+    replies = model_inference(spark, archive, store.folder, model)
+    assert sorted(values(replies, "review_id")) == list(range(40))
+    assert len(list(calls.iterdir())) == 40 + spark.read.parquet(str(tmp_path / "lost")).count()
+
+
+def test_a_products_name_is_resolved_by_code_then_title_then_spelling(spark):
+    products = [
+        {"product": "A", "title": "Sky Racer", "spellings": ["sky racer 2", "b 2"]},
+        {"product": "B_2", "title": "Sky Racer 2"},
+        {"product": "B-2", "title": "Été"},
+    ]
+    answers = {"B_2": "B_2", "b 2": "B-2", "SKY-RACER 2!": "B_2", "the sky racer": "A"}
+    answers |= {"ÉTÉ": "B-2", "Unlisted": "Unlisted", None: None}
+    entries = spark.createDataFrame([(it, it) for it in answers], "said STRING, product STRING")
+    resolved = resolve_products(entries, frame(spark, schemas.PRODUCTS, products))
+    assert dict(values(resolved)) == answers
+
+
+@pytest.mark.parametrize("query", [hosted_model_scoring, live_model_stream])
+def test_unused_products_change_no_score(spark, awkward, tmp_path, side_by_side, query):
+    tables = awkward_archive.tables(seed=1)
+    tables["products"] = tables["products"] + [
+        {"product": f"UNUSED_{n}", "title": f"Unused {n}"} for n in range(50_000)
+    ]
+    larger = write_archive(tmp_path, **tables)
+
+    def check(query):
+        expected = query(spark, awkward)
+        assert not expected.dropna().isEmpty()
+        assert_same_rows(query(spark, larger), expected)
+
+    side_by_side(check)
+
+
 def test_scoring_survives_a_model_that_omits_invents_repeats_and_fails(spark, store):
     def client(request):
         ids = [review["id"] for review in json.loads(request.prompt)]

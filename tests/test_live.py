@@ -2,6 +2,10 @@
 
 import json
 import time
+from concurrent.futures import Future
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from threading import Event
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -19,11 +23,14 @@ from plaudit.operators.ranking import ranking_history
 from plaudit.queries import drops, streams
 from plaudit.queries.common_sql import DECODED, REVIEW_COLUMNS, statement
 from plaudit.queries.consumer import live_model_stream
-from plaudit.settings import DropRule
+from plaudit.settings import DropRule, Flushing
 from plaudit.sources.database import in_process_database
 from plaudit.sources.store import PRODUCT_RANKING, REVIEWS, REVIEW_ANALYSIS, Store
 from plaudit.sources.topics import folder_stream
+from plaudit.streaming import sinks
 from plaudit.streaming.consumer import start_consumer
+from plaudit.streaming.runner import await_batch
+from plaudit.streaming.scored import start_clocked_detector
 from tests import builders
 from tests.builders import at, catalogue, message, scored_log, scoring, values, write_archive
 from tests.comparison import assert_same_rows, run_sql
@@ -57,7 +64,7 @@ def test_a_timer_fires_once_after_the_idle_time_and_before_newer_reviews(spark,
     assert load(130, [20], first_seq=7) == [(7, "review", 29.41)]
 
 
-def test_keyed_state_timers_equal_a_replay_with_one_silence_at_the_end(spark, tmp_path):
+def test_timers_equal_a_replay_with_one_silence_at_the_end(spark, tmp_path):
     rule = DropRule(baseline_size=3, window_size=2, idle_seconds=8)
     histories = {"FALLS": [80, 80, 80, 40, 40], "RALLIES": [80, 80, 80, 40, 40, 100], "NEW": [9]}
     rows = [
@@ -71,7 +78,7 @@ def test_keyed_state_timers_equal_a_replay_with_one_silence_at_the_end(spark, tm
     assert values(alerts.where("raised_by = 'idle'"), "product") == ["FALLS"]
 
 
-def test_timers_split_a_product_that_is_too_busy_for_keyed_state(spark, store, tmp_path):
+def test_timers_split_a_product_that_is_too_busy_for_one_task(spark, store, tmp_path):
     rule = DropRule(baseline_size=3, window_size=2, idle_seconds=2)
     scores = [80] * 9 + [20] * 7
     rows = [scoring(seq, score, scored_at=at(0)) for seq, score in enumerate(scores)]
@@ -83,6 +90,19 @@ def test_timers_split_a_product_that_is_too_busy_for_keyed_state(spark, store, t
     assert values(store[alerting.DETECTOR_STATES].read(), "product") == ["SKY"]
 
 
+def test_a_silence_that_ends_with_a_new_review_still_forces_its_check(spark, store, tmp_path):
+    rule, topic = DropRule(baseline_size=3, window_size=2, idle_seconds=1), tmp_path / "topic"
+    for first_seq, scores in [(1, [80, 80, 80, 40, 40]), (6, [40])]:
+        scored_log(spark, scores, first_seq).write.parquet(str(topic / str(first_seq)))
+        stream = folder_stream(spark, str(topic), schemas.SCORED_REVIEWS)
+        query = start_clocked_detector(store, stream, rule, interval_seconds=10**6)
+        await_batch(query)
+        query.stop()
+        time.sleep(rule.idle_seconds)
+    events = store[alerting.ALERT_LOG].read().orderBy("alert_seq")
+    assert values(events, "seq", "raised_by") == [(5, "review"), (5, "idle")]
+
+
 def test_a_recorded_silence_between_two_loads_is_checked_once(spark, store):
     rule = DropRule(baseline_size=3, window_size=2)
 
@@ -97,12 +117,64 @@ def test_a_recorded_silence_between_two_loads_is_checked_once(spark, store):
     assert load([40, 40], first_seq=24) == [(25, "review")]
 
 
-def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spark, tmp_path):
+def scoring_by_length():
     def scorer(request):
         reviews = json.loads(request.prompt.rpartition("\n")[2])
         scores = ({"id": it["id"], "sentimentScore": len(it["body"])} for it in reviews)
         return offline.envelope([{**score, "product": "SKY"} for score in scores])
 
+    return Model(lambda: scorer)
+
+
+def test_an_edit_within_a_window_is_matched_alike_wherever_loads_are_cut(spark):
+    arrived = [message(1, id=1, body="first"), message(2, second=9, id=1, body="the edit")]
+    for loads in ([arrived], [arrived[:1], arrived[1:]]):
+        consumer = Consumer(Store(spark), catalogue(spark, "SKY"), scoring_by_length())
+        for number, rows in enumerate(loads):
+            consumer.process(builders.frame(spark, schemas.REVIEW_MESSAGES, rows), str(number))
+        analysed = consumer.store[REVIEW_ANALYSIS].read()
+        assert values(analysed, "body", "sentiment_score") == [("first", 8)]
+
+
+def test_reviews_and_idle_checks_go_on_while_the_model_hangs(spark, store, tmp_path):
+    rule, topic = DropRule(baseline_size=3, window_size=2, idle_seconds=3), tmp_path / "topic"
+    consumer = Consumer(store, catalogue(spark, "SKY"), scoring_by_length(), rule=rule)
+    outage, hanging = Future(), Event()
+
+    def publish(first, *lengths):
+        rows = [message(n, id=n, body="x" * size) for n, size in enumerate(lengths, first)]
+        pq.write_table(builders.arrow_table(schemas.REVIEW_MESSAGES, rows), tmp_path / "next")
+        (tmp_path / "next").rename(topic / str(first))
+
+    def await_model():
+        if store[analysis.SCORED_LOG].labels():
+            hanging.set()
+            outage.result()
+
+    topic.mkdir()
+    publish(1, 80, 80, 80, 40, 40)
+    stream = folder_stream(spark, str(topic), schemas.REVIEW_MESSAGES)
+    running = partial(sinks.running, consumer, stream, flushing=Flushing(0, 0, 0, 0, 0))
+    with running(await_model=await_model) as queries:
+        try:
+            queries.catch_up()
+            quiet_enough = datetime.now(UTC) + timedelta(seconds=rule.idle_seconds)
+            publish(6, 90)
+            assert hanging.wait(120)
+            queries.reviews.processAllAvailable()
+            await_batch(queries.alerts, quiet_enough)
+        finally:
+            outage.cancel()
+    assert [table.count() for table in Tables.of(store)] == [6, 5, 5, 1]
+    assert sorted(values(store[alerting.ALERT_LOG].read(), "raised_by")) == ["idle", "review"]
+
+    with running() as queries:
+        queries.catch_up()
+    sums = values(store[PRODUCT_RANKING].read().orderBy("seq"), "sum_score")
+    assert sums == [80, 160, 240, 280, 320, 410]
+
+
+def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spark, tmp_path):
     bodies = ["x" * 80] * 3 + ["bugs".ljust(40)] * 2
     arrived = [message(n, id=n, body=body) for n, body in enumerate(bodies)]
     (tmp_path / "topic").mkdir()
@@ -113,7 +185,7 @@ def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spar
         consumer = Consumer(
             store,
             catalogue(spark, "SKY"),
-            model=Model(lambda: scorer),
+            model=scoring_by_length(),
             summariser=ModelSummaries(offline.SUMMARY_MODEL),
             rule=DropRule(baseline_size=3, window_size=2, idle_seconds=1),
         )

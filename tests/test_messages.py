@@ -67,15 +67,25 @@ def test_publishing_again_doubles_nothing(spark, awkward, tmp_path):
     assert len({json.loads(line)["id"] for line in lines}) == len(lines) == first
 
 
-def test_kafka_records_get_unique_offsets_that_keep_partition_order(spark):
+def test_kafka_records_get_unique_offsets_in_order_of_arrival_across_partitions(spark):
     records = spark.sql(
-        """SELECT *, current_timestamp() AS timestamp
-        FROM VALUES (0, 5L, X'61'), (1, 5L, X'FF'), (0, 6L, NULL)
-            AS kafka(partition, offset, value)"""
+        """SELECT partition, offset, value, timestamp_millis(millis) AS timestamp
+        FROM VALUES (0, 900L, X'61', 1), (1, 5L, X'FF', 2), (0, 901L, NULL, 2), (1, 6L, X'62', 2)
+            AS kafka(partition, offset, value, millis)"""
     )
-    converted = topics.messages_from_kafka(records).orderBy("msg_offset")
+    converted = topics.in_arrival_order(topics.messages_from_kafka(records)).orderBy("msg_offset")
     assert converted.columns == schemas.REVIEW_MESSAGES.names
-    assert values(converted, "payload") == ["a", "�", None]
+    assert values(converted, "payload") == ["a", None, "�", "b"]
+    assert len(set(values(converted, "msg_offset"))) == 4
+
+
+def test_a_repeated_key_costs_no_entry_in_any_session(spark):
+    # A made-up reply with repeated keys.
+    text = json.dumps('[{"id":1},{"id":2,"x":1,"x":2}]')
+    reply = {"call_id": 1, "envelope": f'{{"content":[{{"text":{text}}},{{"a":1,"a":2}}]}}'}
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    replies = frame(spark, schemas.SCORING_REPLIES, [reply])
+    assert values(scoring.entries(scoring.unwrap(replies)), "review_id") == [1, 2]
 
 
 def test_weights_follow_verification_and_reputation(spark):

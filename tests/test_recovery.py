@@ -90,8 +90,8 @@ def test_a_stream_resumes_after_a_crash(spark, awkward, crash, side_by_side, que
 
 
 def test_the_consumer_resumes_after_crashes_in_every_stage(spark, sample, store, crash):
-    for table, number in [(REVIEW_ANALYSIS, 3), (ALERT_LOG, 1), (history.RANKING_TOTALS, 1)]:
-        with crash(store, table.name, number):
+    for table in (analysis.SCORED_LOG, REVIEW_ANALYSIS, ALERT_LOG, history.RANKING_TOTALS):
+        with crash(store, table.name, 1):
             consumer.end_to_end_stream(spark, sample, store.folder, pieces=3)
     overview = consumer.end_to_end_stream(spark, sample, store.folder, pieces=3)
 

@@ -51,4 +51,5 @@ def test_every_lost_review_is_accounted_for(spark, sample, store):
 
     rescored = outcomes.where("rescored").select("review_id")
     assert rescored.count() > lost.num_rows / 4
-    assert_same_rows(rescored, store[analysis.SCORED_LOG].read_load("retry").select("review_id"))
+    log = store[analysis.SCORED_LOG]
+    assert_same_rows(rescored, log.read_load(log.last_label()).select("review_id"))

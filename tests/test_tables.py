@@ -1,10 +1,12 @@
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from plaudit import schemas
 from plaudit.jobs import ingest
+from plaudit.jobs.schedule import unseen_loads
 from plaudit.queries.messages import upsert_analysis, upsert_reviews
 from plaudit.sources import tables
 from plaudit.sources.archive import load, load_scored_log
@@ -71,6 +73,33 @@ def test_compaction_keeps_content_and_frees_old_loads(store, pairs, monkeypatch)
     assert (content(table), content(table, before="load-5")) == (expected, before_last)
 
 
+def test_an_old_log_has_few_folders_and_remembers_its_loads(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_CHECK_LOADS", 2)
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    for number in range(24):
+        store[LOG].append(pairs((number, "a")), f"load-{number}")
+    assert len(list(Path(store.folder, LOG.name).iterdir())) <= 8
+
+    reopened = Store(spark, store.folder)[LOG]
+    assert values(reopened.append(pairs((3, "again")), "load-3")) == [(3, "a")]
+    assert content(reopened) == [(number, "a") for number in range(24)]
+    assert sorted(values(reopened.read_range(after=5, through=23), "key")) == list(range(5, 23))
+
+
+def test_a_job_that_lags_or_died_half_way_gets_each_row_of_a_log_once(store, pairs):
+    ahead, behind = store[TableSpec("ahead", PAIR)], store[TableSpec("behind", PAIR)]
+    for number, label in enumerate("abcde"):
+        store[LOG].append(pairs((number, label)), label)
+    ahead.append(pairs(), "c")
+    behind.append(pairs(), "a")
+    store[LOG].compact()
+    due = unseen_loads(store[LOG], [ahead, behind])
+    assert [(sorted(values(rows, "value")), label) for rows, label in due] == [
+        (["b", "c"], "c"),
+        (["d", "e"], "e"),
+    ]
+
+
 def test_misuse_is_refused(store, pairs):
     with pytest.raises(ValueError, match="has a key"):
         store[KEYED].append(pairs(), "label")
