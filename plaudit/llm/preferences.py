@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.corpus import valid_text
-from plaudit.plans.shapes import computed_once
+from plaudit.plans.shapes import broadcast_if_small, computed_once
 
 PART_TURNS = 1_024
 SIDES = ("chosen", "rejected")
@@ -82,43 +82,48 @@ def format_preferences(
     follow in the order of role and text. Equal sides have empty completions. A side that is missing
     gives an empty prompt and an empty completion.
     """
-    parts = _parts(chosen, rejected, template, part_turns)
+    turns = _placed(chosen, "chosen", template, part_turns).unionByName(
+        _placed(rejected, "rejected", template, part_turns), allowMissingColumns=True
+    )
+    first_parts = _parts(turns.where(F.col("part") == 0))
+    return _rendered(first_parts.unionByName(_later_parts(turns)), template)
 
-    # Only a later part can follow a difference, so nearly all rows pass by this join.
-    differs = F.col("agreeing") < F.greatest(*map(F.size, SIDES))
-    forks = parts.where(differs).groupBy("conv_id").agg(F.min("part").alias("fork"))
-    # Under a new name the ids get a shuffle of their own, which lets Spark split a skewed join.
-    forks = computed_once(forks, forked=F.col("conv_id")).drop("conv_id")
-    agreeing = F.when(F.col("fork") < F.col("part"), None).otherwise(F.col("agreeing"))
-    later = parts.where(F.col("part") > 0).join(forks, F.col("conv_id") == F.col("forked"), "left")
-    later = later.withColumn("agreeing", agreeing).drop(*forks.columns)
-    return _rendered(parts.where(F.col("part") == 0).unionByName(later), template)
 
+def _placed(turns: DataFrame, side: str, template: ChatTemplate, part_turns: int) -> DataFrame:
+    number = F.col("turn").cast("long")
+    role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
+    return turns.dropna(subset=["conv_id", "turn"]).select(
+        "conv_id",
+        F.greatest(F.floor(number / part_turns), F.lit(0)).alias("part"),
+        F.struct(number.alias("turn"), role.alias("role"), valid_text()).alias(side),
+    )
 
-def _parts(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, part_turns: int
-) -> DataFrame:
-    """Per part: the turns of either side in order, and how many of the first are ``agreeing``."""
 
-    def placed(turns: DataFrame, side: str) -> DataFrame:
-        number = F.col("turn").cast("long")
-        role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
-        return turns.dropna(subset=["conv_id", "turn"]).select(
-            "conv_id",
-            F.greatest(F.floor(number / part_turns), F.lit(0)).alias("part"),
-            F.struct(number.alias("turn"), role.alias("role"), valid_text()).alias(side),
-        )
+def _parts(turns: DataFrame) -> DataFrame:
+    """Per part: the turns of either side in order, and how many of the first are ``agreeing``."""
 
     def same(first: Column, second: Column) -> Column:
         return first["role"].eqNullSafe(second["role"]) & first["text"].eqNullSafe(second["text"])
 
-    turns = placed(chosen, "chosen").unionByName(placed(rejected, "rejected"), True)
     sides = (F.sort_array(F.collect_set(side)).alias(side) for side in SIDES)
     agreeing = F.array_position(F.array_append(F.zip_with(*SIDES, same), False), False) - 1
     parts = turns.groupBy("conv_id", "part").agg(*sides)
     return computed_once(parts, agreeing=agreeing.cast("int"))
 
 
+def _later_parts(turns: DataFrame) -> DataFrame:
+    """These may follow a difference in an earlier part. Few conversations have any."""
+    long_ids = turns.where(F.col("part") > 0).select("conv_id").distinct()
+    parts = _parts(turns.join(broadcast_if_small(long_ids), "conv_id", "left_semi"))
+    differs = F.col("agreeing") < F.greatest(*map(F.size, SIDES))
+    forks = parts.where(differs).groupBy("conv_id").agg(F.min("part").alias("fork"))
+    # Under a new name the ids get a shuffle of their own, which lets Spark split a skewed join.
+    forks = computed_once(forks, forked=F.col("conv_id")).drop("conv_id")
+    agreeing = F.when(F.col("fork") < F.col("part"), None).otherwise(F.col("agreeing"))
+    later = parts.where(F.col("part") > 0).join(forks, F.col("conv_id") == F.col("forked"), "left")
+    return later.withColumn("agreeing", agreeing).drop(*forks.columns)
+
+
 def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     """``agreeing`` is null in a part that lies wholly after the prompt."""
     shared, role = F.zeroifnull("agreeing"), F.lit(template.trained_role)
