@@ -18,10 +18,21 @@ SLICE_BYTES = 2 << 20
 _ROW_BYTES = 1024
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker serves task after task. Arrow's allocator and the one that NumPy uses would each
+    hold on to the most that any of them has ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of ``text``, plus one document."""
+    release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
         for start, end in stretches((np.cumsum(sizes) - sizes) // max_bytes):

@@ -76,10 +76,8 @@ class SegmentCache:
         first = len(self._segments)
         calls = batched(segments.to_pylist(), _SEGMENTS_PER_CALL)
         ids = [pa.array(self._encode(list(some)), _IDS) for some in calls]
-        self._segments, self._ids = (
-            pa.concat_arrays([self._segments, segments]),
-            pa.concat_arrays([self._ids, *ids]),
-        )
+        self._segments = pa.concat_arrays([self._segments, segments])
+        self._ids = pa.concat_arrays([self._ids, *ids])
         return pa.array(range(first, len(self._segments)), pa.int32())
 
     def _clear(self) -> None:

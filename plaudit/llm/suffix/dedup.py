@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.llm.batches import bundles, changes
+from plaudit.llm.batches import changes
 from plaudit.llm.corpus import identified, shard_count, texts_of, valid_text
 from plaudit.llm.suffix.anchors import (
     Suffixes,
@@ -120,12 +121,23 @@ def _sort_runs(
     length: int, run_size: int, routing: Routing, level: Exchange, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     routed = map(routing.routed, anchored_suffixes(batches, length))
-    runs = bundles(routed, lambda part: len(part[0]), run_size)
-    for sender, run in enumerate(runs, TaskContext.get().partitionId()):
-        suffixes = Suffixes.joined([part for part, _ in run])
-        bucket = np.concatenate([buckets for _, buckets in run])
-        run.clear()
-        yield from level.parcels(suffixes, bucket, NO_SPANS, sender)
+    for sender, first in enumerate(routed, TaskContext.get().partitionId()):
+        yield from level.parcels(*_run(chain([first], routed), length, run_size), NO_SPANS, sender)
+
+
+def _run(
+    routed: Iterator[tuple[Suffixes, np.ndarray]], length: int, size: int
+) -> tuple[Suffixes, np.ndarray]:
+    """About ``size`` suffixes with their buckets. Their bytes grow in place, never held twice."""
+    context, numbers = bytearray(), []
+    for part, bucket in routed:
+        context += part.context.tobytes()
+        numbers.append(np.stack([part.doc_id, part.position, bucket]))
+        if (size := size - len(part)) <= 0:
+            break
+    doc_id, position, bucket = np.hstack(numbers)
+    rows = np.frombuffer(context, np.uint8).reshape(len(doc_id), -1)
+    return Suffixes(length, rows, doc_id, position), bucket
 
 
 def _merge_and_pass_on(

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from plaudit.llm.batches import changes, mixed, stretches
+from plaudit.llm.batches import changes, mixed, release_memory, stretches
 from plaudit.llm.suffix.anchors import (
     Suffixes,
     anchor_span,
@@ -26,6 +26,7 @@ PARCELS = "task INT, tails BINARY, behind BINARY, numbers BINARY, spans BINARY"
 _CONTENTS = ("tails", "behind", "numbers", "spans")
 _PARCEL = pa.schema({"task": pa.int32(), **dict.fromkeys(_CONTENTS, pa.binary())})
 _PARCELS_PER_BATCH = 16
+_COMPARED_ROWS = 4_096
 
 NO_SPANS = np.empty((0, 3), np.int64)
 
@@ -52,7 +53,10 @@ class Exchange:
         task = self.task_of(bucket, sender)
         contexts = as_strings(suffixes.context)
         order = np.lexsort((suffixes.position, suffixes.doc_id, contexts, task))
-        distinct = changes(contexts[order])
+        distinct = np.ones(len(order), bool)
+        for start in range(1, len(order), _COMPARED_ROWS):
+            neighbours = contexts[order[start - 1 : start + _COMPARED_ROWS]]
+            distinct[start : start + _COMPARED_ROWS] = neighbours[1:] != neighbours[:-1]
         elsewhere = changes(suffixes.doc_id[order]) | changes(suffixes.position[order])
         spans = united(np.vstack([spans, suffixes[order[~distinct & elsewhere]].covered()]))
         order = order[distinct]
@@ -82,6 +86,7 @@ class Merged:
 
     @classmethod
     def of(cls, batches: Iterable[pa.RecordBatch], length: int) -> Merged:
+        release_memory()
         span = anchor_span(length)
         runs, spans = [], [NO_SPANS]
         behind, numbers = [as_matrix([], span)], [np.empty((0, 4), np.int64)]
@@ -93,11 +98,13 @@ class Merged:
             behind.append(as_matrix(_strings(parcel["behind"]), span))
             runs.append(zip(numbers[-1][:, 0].tolist(), _strings(parcel["tails"])))
 
+        behind = np.vstack(behind)
         ahead, shared, origins = merge_runs(runs)
+        runs.clear()
         order = np.empty(len(ahead), np.int64)
         order[np.argsort(np.array(origins, np.int32), kind="stable")] = np.arange(len(ahead))
         _, doc_id, position, bucket = np.vstack(numbers)[order].T
-        behind = np.vstack(behind)[order]
+        behind = behind[order]
         shared = np.array(shared, np.int64)
         return cls(ahead, shared, behind, doc_id, position, bucket, np.vstack(spans))
 
