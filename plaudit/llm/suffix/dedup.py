@@ -39,6 +39,7 @@ BUCKET_SUFFIXES = 250_000
 FAN_OUT = 1_024
 
 _SPAN_LIST = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+_LONGEST_CHARACTER, _CONTINUATION_BYTES = 4, (b"\x80", b"\xbf")
 
 
 def repeated_spans(
@@ -92,7 +93,7 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, **tuning: int) ->
     """
     content = docs.select(F.col("doc_id").cast("long"), valid_text().cast("binary").alias("bytes"))
     rows, spans = _with_spans(content, repeated_spans(docs, min_length, **tuning))
-    kept = F.array_join(_kept_parts(F.col("bytes"), spans).cast("ARRAY<STRING>"), "")
+    kept = _kept(F.col("bytes"), spans, whole_characters=False)
     return rows.select(
         content["doc_id"],
         F.length("bytes").cast("long").alias("n_bytes"),
@@ -106,14 +107,10 @@ def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, **tuning: int
 
     A character that lies partly in a repeat goes as a whole.
     """
-
-    @F.arrow_udf("string")
-    def whole_characters(parts: pa.Array) -> pa.Array:
-        texts = ("".join(part.decode(errors="ignore") for part in row.as_py()) for row in parts)
-        return pa.array(texts, pa.string(), size=len(parts))
-
     rows, spans = _with_spans(docs, repeated_spans(docs, min_length, **tuning))
-    text = whole_characters(_kept_parts(valid_text().cast("binary"), spans))
+    # Bound to a variable, the text is converted once and not again for every span.
+    content = F.array(valid_text().cast("binary"))
+    text = F.transform(content, lambda data: _kept(data, spans, whole_characters=True))[0]
     return rows.select([text.alias(it) if it == "text" else docs[it] for it in docs.columns])
 
 
@@ -208,7 +205,21 @@ def _with_spans(rows: DataFrame, spans: DataFrame) -> tuple[DataFrame, Column]:
     return joined, F.coalesce(lists["spans"], F.array().cast(_SPAN_LIST))
 
 
-def _kept_parts(content: Column, spans: Column) -> Column:
+def _kept(content: Column, spans: Column, whole_characters: bool) -> Column:
+    """What lies between the spans, end to end."""
+
+    def starts_character(at: Column) -> Column:
+        return ~F.substring(content, at + 1, 1).between(*_CONTINUATION_BYTES)
+
+    def boundary(at: Column, step: int) -> Column:
+        places = (at + step * distance for distance in range(_LONGEST_CHARACTER))
+        found = (F.when(starts_character(place), place) for place in places)
+        return F.coalesce(*found) if whole_characters else at
+
+    def part(start: Column, end: Column) -> Column:
+        start, end = boundary(start, 1), boundary(end, -1)
+        return F.substring(content, start + 1, end - start).cast("string")
+
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start"], F.length(content).cast("long"))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start))
+    return F.array_join(F.zip_with(starts, ends, part), "")

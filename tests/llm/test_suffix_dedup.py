@@ -105,11 +105,12 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_stay_whole(spark)
 def test_cleaned_text_has_whole_characters_and_keeps_other_columns(spark):
     passage = prose(1, 40)
     rows = [(1, f"é{passage}é"), (2, f"a©{passage}èz"), (3, None)]
+    rows += [(4, f"🙂{prose(2, 40)}🙂"), (5, f"東ق{prose(2, 40)}🙃�")]
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = without_repeats(docs)
     assert cleaned.columns == docs.columns
     found = by_id(cleaned)
-    assert [found[doc_id].text for doc_id in (1, 2, 3)] == [rows[0][1], "az", ""]
+    assert [found[doc_id].text for doc_id in (1, 2, 3, 5)] == [rows[0][1], "az", "", "東�"]
     assert found[2].spans == "other"
 
 
