@@ -132,9 +132,7 @@ def _links_beside_hubs(
     """Links between a hub's *strays*, which are not linked to it, and its other neighbours."""
     unsettled = checkpointed(_unsettled(spokes))
     texts = checkpointed(texts.join(unsettled, "doc_id", "left_semi"))
-    hopeful = texts.join(_too_singular(texts, similarity), "doc_id", "left_anti")
-    weights = hopeful.select("doc_id", (F.octet_length("text") + _ROW_BYTES).alias("weight"))
-    members = checkpointed(unsettled.join(weights, "doc_id"))
+    members = _hopeful(unsettled.join(_sharing(texts, similarity), "doc_id"), similarity)
 
     stray = ~F.col("linked")
     blocks = members.groupBy("hub").agg(
@@ -165,34 +163,41 @@ def _unsettled(spokes: DataFrame) -> DataFrame:
     return salted_join(spokes, hubs, ["hub"], "left_semi")
 
 
-def _too_singular(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Documents with so many shingles that no other text here has that they can have no link.
-
-    These are most of a bucket that only a common passage holds together.
-    """
+def _sharing(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``weight``, its set's ``size``, and how much is ``shared`` with any other."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [similarity.shingle_hashes(text) for text in as_bytes(batch["text"])]
-            sizes = [len(shingles) for shingles in sets]
-            yield pa.record_batch(
-                {
-                    "shingle": np.concatenate(sets).view(np.int64),
-                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-                    "size": np.repeat(sizes, sizes),
-                }
-            )
+            sets = [similarity.shingle_hashes(it).view(np.int64) for it in as_bytes(batch["text"])]
+            yield batch.select(["doc_id", "weight"]).append_column("shingles", pa.array(sets))
 
+    weighed = texts.withColumn("weight", F.octet_length("text").cast("long") + _ROW_BYTES)
+    columns = "doc_id BIGINT, weight BIGINT, shingles ARRAY<BIGINT>"
+    sets = materialised(weighed.mapInArrow(hashes, columns))
     unshared = (
-        texts.mapInArrow(hashes, "shingle BIGINT, doc_id BIGINT, size BIGINT")
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("texts"), *(F.min(name).alias(name) for name in ("doc_id", "size")))
+        .agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
         .where(F.col("texts") == 1)
-        .groupBy("doc_id", "size")
+        .groupBy("doc_id")
         .count()
     )
-    shared = F.col("size") - F.col("count")
-    return unshared.where(~similarity.holds(shared, F.col("size"), shared)).select("doc_id")
+    sizes = sets.select("doc_id", "weight", F.size("shingles").cast("long").alias("size"))
+    shared = F.col("size") - F.zeroifnull("count")
+    return sizes.join(unshared, "doc_id", "left").select(*sizes.columns, shared.alias("shared"))
+
+
+def _hopeful(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough to be linked with the best partner that their hub could offer.
+
+    This rules out most of a bucket that only a common passage holds together, and the copies in a
+    crowd that have too many edits of their own.
+    """
+    size, shared = F.col("size"), F.col("shared")
+    members = checkpointed(members.where(similarity.holds(shared, size, shared)))
+    smallest = members.groupBy("hub").agg(F.min("size").alias("smallest"))
+    may_link = similarity.holds(shared, size, F.greatest("smallest", shared))
+    return checkpointed(salted_join(members, smallest, ["hub"]).where(may_link))
 
 
 def _spanning_forest(similarity: Similarity, tile: pa.Table) -> pa.Table:
