@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from plaudit.drops.blocks import BLOCK_ROWS_CONF
+from plaudit.folders import Folder
 from plaudit.plans.shapes import SLICE_ROWS_CONF
 from plaudit.session import build_session
 from plaudit.sources.store import Store
@@ -44,6 +47,12 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_archive.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def other(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A second awkward archive, with other rows."""
+    return write_archive(tmp_path_factory.mktemp("other"), **awkward_archive.tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
@@ -61,6 +70,33 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="session")
+def crash() -> Iterator[Callable]:
+    """Expects a crash in the n-th write to a table, after its files but before its marker."""
+    write, writes_left = Folder.write, {}
+
+    def dying_write(folder, name, writer):
+        path = f"{folder.child(name)}/"
+        for root, table_name in list(writes_left):
+            if path.startswith(root) and f"/{table_name}/" in path:
+                writes_left[root, table_name] -= 1
+                if writes_left[root, table_name] == 0:
+                    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+                    writer.option(marker, False).save(path)
+                    raise OSError("injected crash")
+        write(folder, name, writer)
+
+    @contextmanager
+    def in_write(store, table_name, number):
+        writes_left[store.folder, table_name] = number
+        with pytest.raises(Exception, match="injected crash"):
+            yield
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(Folder, "write", dying_write)
+        yield in_write
+
+
 @pytest.fixture
 def side_by_side(request: pytest.FixtureRequest) -> Callable:
     """Call a check with this test's parameters, and with those of its other cases meanwhile.
@@ -78,3 +114,34 @@ def side_by_side(request: pytest.FixtureRequest) -> Callable:
         return request.node.stash[_OUTCOME].result()
 
     return outcome_of
+
+
+@pytest.fixture(autouse=True)
+def run_marked_tests_together(request: pytest.FixtureRequest) -> None:
+    """The first test marked ``together`` runs all that are, in threads, to keep the cores busy."""
+    if not request.node.get_closest_marker("together") or _OUTCOME in request.node.stash:
+        return
+
+    def argument(name: str, case: pytest.Function) -> object:
+        if name == "tmp_path":
+            return request.getfixturevalue("tmp_path_factory").mktemp("together")
+        if name == "store":
+            return Store(argument("spark", case), str(argument("tmp_path", case) / "store"))
+        given = case.callspec.params if hasattr(case, "callspec") else {}
+        return given[name] if name in given else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(6) as pool:
+        for case in request.session.items:
+            if case.get_closest_marker("together"):
+                names = inspect.signature(case.function).parameters
+                arguments = [argument(name, case) for name in names]
+                case.stash[_OUTCOME] = pool.submit(case.function, *arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Give a test marked ``together`` the outcome that it has already had."""
+    if not pyfuncitem.get_closest_marker("together"):
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

@@ -24,6 +24,7 @@ def plan(plan_id, count, *mixes, stage="BASELINE"):
     return {"plan_id": plan_id, "stage": stage, "review_count": count, "mixes": shares}
 
 
+@pytest.mark.together
 def test_variation_is_uniform_bounded_and_independent_of_partitioning(spark):
     rows = [plan(n, 62, ("SKY", 65, 25, 10)) for n in range(2_000)]
     plans = frame(spark, schemas.DATASET_PLANS, rows)
@@ -58,6 +59,7 @@ def test_a_huge_order_is_cut_into_requests_without_gaps(spark):
     assert all((first + 9) // 10 == (last + 9) // 10 == number for first, last, number in spans)
 
 
+@pytest.mark.together
 def test_a_dataset_holds_the_valid_texts_of_each_plans_first_readable_reply(spark, awkward, store):
     ordered = set(values(queries.quota_id_ranges(spark, awkward), "plan_id"))
     codes = values(load(spark, awkward, "products"), "product")
@@ -97,6 +99,7 @@ def test_the_numbering_depends_on_the_seed_alone(spark, awkward, request):
     assert_same_rows(jobs.assemble_dataset(Store(spark), *split, seed=3), first)
 
 
+@pytest.mark.together
 def test_every_ordered_id_gets_a_text_with_its_product_and_label(spark, awkward):
     texts = queries.generate_labelled_text(spark, awkward)
     text_id = F.explode(F.sequence("first_id", "last_id")).alias("text_id")
@@ -107,6 +110,7 @@ def test_every_ordered_id_gets_a_text_with_its_product_and_label(spark, awkward)
     assert texts.where("product = 'MINE' AND lower(body) NOT LIKE '%deep mine%'").isEmpty()
 
 
+@pytest.mark.together
 def test_only_the_dropped_products_negative_texts_blame_the_cause(spark, store):
     mixes = ("SKY", 50, 0, 50), ("MINE", 10, 0, 90)
     rows = [plan(1, 20, *mixes), plan(2, 20, *mixes, stage=datasets.DROP_STAGE)]
@@ -136,6 +140,7 @@ def test_a_few_small_prompts_are_still_shared_among_tasks(spark, store):
     assert len(set(values(texts, "body"))) == cores
 
 
+@pytest.mark.together
 def test_texts_with_another_label_count_as_undelivered(spark, store):
     def client(request):
         labels = enumerate(["POSITIVE", "NEGATIVE"], 1)
@@ -151,5 +156,6 @@ def test_texts_with_another_label_count_as_undelivered(spark, store):
 @pytest.mark.parametrize(
     "query", [queries.label_quotas, queries.labelled_dataset_job, queries.generate_labelled_text]
 )
+@pytest.mark.together
 def test_no_plans_give_no_rows(spark, empty, query):
     assert query(spark, empty).isEmpty()

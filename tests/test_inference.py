@@ -96,6 +96,7 @@ def test_a_table_of_bare_prompts_gets_one_reply_per_row(spark):
     assert values(replies, "attempts") == [3, 2, 2]
 
 
+@pytest.mark.together
 def test_stored_replies_are_paid_for_once(spark, store, tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()
@@ -164,6 +165,7 @@ def test_unused_products_change_no_score(spark, awkward, tmp_path, side_by_side,
     side_by_side(check)
 
 
+@pytest.mark.together
 def test_scoring_survives_a_model_that_omits_invents_repeats_and_fails(spark, store):
     def client(request):
         ids = [review["id"] for review in json.loads(request.prompt)]
@@ -186,6 +188,7 @@ def test_scoring_survives_a_model_that_omits_invents_repeats_and_fails(spark, st
     ]
 
 
+@pytest.mark.together
 def test_the_stand_in_scorer_tracks_labels_and_products_that_it_never_saw(spark, sample):
     reviews = load(spark, sample, "reviews").withColumnRenamed("product", "submitted")
     scored = hosted_model_scoring(spark, sample).join(reviews, "review_id")

@@ -19,6 +19,7 @@ def held_out_mean(predictions, expression):
     return predictions.where("held_out").agg(F.avg(F.expr(expression).cast("double"))).first()[0]
 
 
+@pytest.mark.together
 def test_labels_are_mostly_right_on_held_out_reviews(spark, sample):
     predictions = learning.learned_sentiment_label(spark, sample)
     reviews = load(spark, sample, "reviews")
@@ -26,6 +27,7 @@ def test_labels_are_mostly_right_on_held_out_reviews(spark, sample):
     assert held_out_mean(predictions, "predicted = sentiment") >= 0.85
 
 
+@pytest.mark.together
 def test_scores_beat_the_training_mean_on_held_out_reviews(spark, sample):
     predictions = learning.learned_sentiment_score(spark, sample)
     assert predictions.where("predicted_score BETWEEN 1 AND 100").count() == predictions.count()
@@ -35,6 +37,7 @@ def test_scores_beat_the_training_mean_on_held_out_reviews(spark, sample):
     assert error <= 0.6 * held_out_mean(judged, f"abs({mean} - sentiment_score)")
 
 
+@pytest.mark.together
 def test_products_are_mostly_right_on_held_out_reviews(spark, sample):
     predictions = learning.learned_product_attribution(spark, sample)
     assert predictions.count() == load(spark, sample, "reviews").count()
@@ -49,6 +52,7 @@ def test_products_are_mostly_right_on_held_out_reviews(spark, sample):
         (learning.learned_product_attribution, "predicted"),
     ],
 )
+@pytest.mark.together
 def test_predictions_depend_on_the_text_and_training_rows_alone(spark, tmp_path, query, column):
     kinds = [("sky is fun", "SKY", "POSITIVE", 90), ("mine is dull", "MINE", "NEGATIVE", 10)]
     kinds.append(("", "SKY", "MIXED", 500))
@@ -68,6 +72,7 @@ def test_predictions_depend_on_the_text_and_training_rows_alone(spark, tmp_path,
     assert honest[0] != honest[1]
 
 
+@pytest.mark.together
 def test_topics_are_tight_in_the_space_of_exact_word_weights(spark, sample, store):
     topics = learning.complaint_topics(spark, sample, store.folder)
     bodies = complaints(load_analysis(spark, sample)).select("review_id", "body")
@@ -95,6 +100,7 @@ def test_topics_are_tight_in_the_space_of_exact_word_weights(spark, sample, stor
     assert all(len(row["telling_words"]) == 10 for row in described)
 
 
+@pytest.mark.together
 def test_topics_are_tight_whatever_the_size_of_the_vocabulary(spark):
     # Made-up words: a few of a theme, and many rare ones.
     chance = np.random.default_rng(1)
@@ -116,6 +122,7 @@ def test_topics_are_tight_whatever_the_size_of_the_vocabulary(spark):
     assert (nearest == assigned).mean() >= 0.9
 
 
+@pytest.mark.together
 def test_a_text_of_words_that_all_texts_share_has_no_topic(spark):
     bodies = ["the game", "The game lags", "game, the: LAGS", "the game crashes"]
     reviews = frame(spark, schemas.REVIEWS, [review(n, body) for n, body in enumerate(bodies)])
@@ -133,5 +140,6 @@ def test_a_text_of_words_that_all_texts_share_has_no_topic(spark):
         learning.complaint_topics,
     ],
 )
+@pytest.mark.together
 def test_no_reviews_give_no_rows(spark, empty, query):
     assert query(spark, empty).isEmpty()

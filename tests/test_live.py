@@ -8,6 +8,7 @@ from functools import partial
 from threading import Event
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from plaudit import schemas
@@ -47,6 +48,7 @@ def await_batches(query, count):
         assert not query.awaitTermination(0.2) and time.monotonic() < deadline
 
 
+@pytest.mark.together
 def test_a_timer_fires_once_after_the_idle_time_and_before_newer_reviews(spark, store):
     rule = DropRule(baseline_size=3, window_size=2)
 
@@ -90,6 +92,7 @@ def test_timers_split_a_product_that_is_too_busy_for_one_task(spark, store, tmp_
     assert values(store[alerting.DETECTOR_STATES].read(), "product") == ["SKY"]
 
 
+@pytest.mark.together
 def test_a_silence_that_ends_with_a_new_review_still_forces_its_check(spark, store, tmp_path):
     rule, topic = DropRule(baseline_size=3, window_size=2, idle_seconds=1), tmp_path / "topic"
     for first_seq, scores in [(1, [80, 80, 80, 40, 40]), (6, [40])]:
@@ -103,6 +106,7 @@ def test_a_silence_that_ends_with_a_new_review_still_forces_its_check(spark, sto
     assert values(events, "seq", "raised_by") == [(5, "review"), (5, "idle")]
 
 
+@pytest.mark.together
 def test_a_recorded_silence_between_two_loads_is_checked_once(spark, store):
     rule = DropRule(baseline_size=3, window_size=2)
 
@@ -126,6 +130,7 @@ def scoring_by_length():
     return Model(lambda: scorer)
 
 
+@pytest.mark.together
 def test_an_edit_within_a_window_is_matched_alike_wherever_loads_are_cut(spark):
     arrived = [message(1, id=1, body="first"), message(2, second=9, id=1, body="the edit")]
     for loads in ([arrived], [arrived[:1], arrived[1:]]):
@@ -136,6 +141,7 @@ def test_an_edit_within_a_window_is_matched_alike_wherever_loads_are_cut(spark):
         assert values(analysed, "body", "sentiment_score") == [("first", 8)]
 
 
+@pytest.mark.together
 def test_reviews_and_idle_checks_go_on_while_the_model_hangs(spark, store, tmp_path):
     rule, topic = DropRule(baseline_size=3, window_size=2, idle_seconds=3), tmp_path / "topic"
     consumer = Consumer(store, catalogue(spark, "SKY"), scoring_by_length(), rule=rule)
@@ -208,6 +214,7 @@ def test_a_live_consumer_calls_models_runs_timers_and_mirrors_to_a_database(spar
             assert_same_rows(mirrored, stored)
 
 
+@pytest.mark.together
 def test_with_a_live_model_each_review_is_scored_or_queued(spark, sample, store):
     overview = live_model_stream(spark, sample, store.folder)
     stored = run_sql(sample, statement(DECODED, f"SELECT {REVIEW_COLUMNS} FROM last_valid"))

@@ -90,6 +90,7 @@ def test_an_unfinished_load_is_not_compacted(store, log):
         maintenance.compact(store)
 
 
+@pytest.mark.together
 def test_a_report_is_served_in_order_from_only_its_own_table(spark, awkward, empty, tmp_path):
     store = store_with_results(spark, awkward)
     feed = dashboards.report(store, "review_feed", ["MINE"])

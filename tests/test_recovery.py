@@ -1,10 +1,7 @@
 """Jobs that die between two of their writes, and are run again, lose and double nothing."""
 
-from contextlib import contextmanager
-
 import pytest
 
-from plaudit.folders import Folder
 from plaudit.jobs import analysis, dashboards, history, ingest
 from plaudit.jobs.alerting import ALERT_LOG, DETECTOR_STATES
 from plaudit.queries import (
@@ -35,32 +32,6 @@ def unscored(store):
     return analysis.retry_queue(store).drop("weight", "reviewed_at")
 
 
-@pytest.fixture
-def crash(monkeypatch):
-    """Expects a crash in the n-th write to a table, after its files but before its marker."""
-    write, writes_left = Folder.write, {}
-
-    def dying_write(folder, name, writer):
-        path = f"{folder.child(name)}/"
-        for root, table_name in list(writes_left):
-            if path.startswith(root) and f"/{table_name}/" in path:
-                writes_left[root, table_name] -= 1
-                if writes_left[root, table_name] == 0:
-                    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-                    writer.option(marker, False).save(path)
-                    raise OSError("injected crash")
-        write(folder, name, writer)
-
-    @contextmanager
-    def in_write(store, table_name, number):
-        writes_left[store.folder, table_name] = number
-        with pytest.raises(Exception, match="injected crash"):
-            yield
-
-    monkeypatch.setattr(Folder, "write", dying_write)
-    return in_write
-
-
 @pytest.mark.parametrize(
     ("query", "table"),
     [
@@ -89,6 +60,7 @@ def test_a_stream_resumes_after_a_crash(spark, awkward, crash, side_by_side, que
     side_by_side(check)
 
 
+@pytest.mark.together
 def test_the_consumer_resumes_after_crashes_in_every_stage(spark, sample, store, crash):
     for table in (analysis.SCORED_LOG, REVIEW_ANALYSIS, ALERT_LOG, history.RANKING_TOTALS):
         with crash(store, table.name, 1):
@@ -102,6 +74,7 @@ def test_the_consumer_resumes_after_crashes_in_every_stage(spark, sample, store,
     assert_same_rows(rejected, run_sql(sample, messages_sql.REJECTED_MESSAGES))
 
 
+@pytest.mark.together
 def test_a_backfill_completes_after_a_crash_and_equals_the_stream(spark, awkward, store, crash):
     with crash(store, history.RANKING_TOTALS.name, 1):
         consumer.end_to_end_backfill(spark, awkward, store.folder)
@@ -120,6 +93,7 @@ def test_a_backfill_completes_after_a_crash_and_equals_the_stream(spark, awkward
     assert_same_rows(unscored(streamed), run_sql(awkward, scoring_sql.UNSCORED_REVIEWS))
 
 
+@pytest.mark.together
 def test_a_scheduled_run_completes_the_one_that_died_before_it(spark, awkward, store, crash):
     log = load_scored_log(spark, awkward)
     history.extend_ranking_through(store, log, -100)
@@ -130,6 +104,7 @@ def test_a_scheduled_run_completes_the_one_that_died_before_it(spark, awkward, s
     assert_same_rows(store[PRODUCT_RANKING].read(), run_sql(awkward, rankings_sql.RUNNING_RANKING))
 
 
+@pytest.mark.together
 def test_dashboards_switch_to_a_refresh_only_once_it_is_complete(spark, awkward, store, crash):
     def shown(report):
         return set(values(dashboards.read_report(store, report), "product"))

@@ -17,6 +17,7 @@ from tests.builders import catalogue, frame, message, scoring_reply, values
 from tests.comparison import assert_same_rows, run_sql
 
 
+@pytest.mark.together
 def test_lost_reviews_join_the_ranking_once_and_edited_ones_are_left_alone(spark, store):
     def scorer(request):
         reviews = json.loads(request.prompt.rpartition("\n")[2])
@@ -44,6 +45,7 @@ def test_lost_reviews_join_the_ranking_once_and_edited_ones_are_left_alone(spark
         assert values(analysis.retry_queue(store), "body") == ["draft"]
 
 
+@pytest.mark.together
 def test_every_lost_review_is_accounted_for(spark, sample, store):
     outcomes = rescore_unscored(spark, sample, store.folder)
     lost = run_sql(sample, scoring_sql.UNSCORED_REVIEWS).drop_columns("body")

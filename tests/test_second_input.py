@@ -6,16 +6,9 @@ from plaudit.jobs.consumer import CONSUMER_TABLES
 from plaudit.queries import consumer, datasets, messages, scoring, streams
 from plaudit.settings import DropRule
 from plaudit.sources.store import RESULT_TABLES, Store
-from tests import awkward_archive
-from tests.builders import write_archive
 from tests.comparison import assert_same_rows
 
 
-@pytest.fixture(scope="module")
-def other(tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("other"), **awkward_archive.tables(seed=2))
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -46,6 +39,7 @@ def test_another_archive_is_applied_once(spark, awkward, other, tmp_path, side_b
     side_by_side(check)
 
 
+@pytest.mark.together
 def test_a_replay_refuses_other_input_or_settings_until_a_reset(spark, awkward, other, store):
     streams.stream_drop_alerts(spark, awkward, store.folder, pieces=1)
     for archive, rule in [(other, DropRule()), (awkward, DropRule(threshold_pct=5))]:

@@ -41,6 +41,7 @@ CHAINED = [
 
 
 @pytest.mark.parametrize("alerts_per_wave", [1, 100])
+@pytest.mark.together
 def test_each_summary_builds_on_the_last_one_that_succeeded(spark, alerts_per_wave):
     log = scored_log(spark, FOUR_ALERTS)
     summarise = chaining_summariser(alerts_per_wave=alerts_per_wave)
@@ -49,6 +50,7 @@ def test_each_summary_builds_on_the_last_one_that_succeeded(spark, alerts_per_wa
     assert values(summarised, "prompt")[2] == 'None, text 5|["text 10","text 11"]'
 
 
+@pytest.mark.together
 def test_summaries_and_window_texts_carry_over_from_load_to_load(spark, store):
     log = scored_log(spark, FOUR_ALERTS)
     for first, last in [(1, 7), (8, 10), (11, 14)]:
@@ -59,6 +61,7 @@ def test_summaries_and_window_texts_carry_over_from_load_to_load(spark, store):
     assert values(table, "summary", "first_detected", "alerted_at") == [(CHAINED[3], at(5), at(14))]
 
 
+@pytest.mark.together
 def test_requests_hold_the_window_and_the_last_recorded_answer(spark, awkward):
     expected = statement(
         LOG,
@@ -82,6 +85,7 @@ def test_requests_hold_the_window_and_the_last_recorded_answer(spark, awkward):
         assert row["prompt"] == f"{wanted['previous']} after {wanted['bodies']}"
 
 
+@pytest.mark.together
 def test_the_stand_in_summarises_every_alert_in_a_chain(spark, sample):
     summarised = drops.complaint_summary(spark, sample)
     key = ["product", "alert_seq"]

@@ -160,6 +160,7 @@ def test_results_leave_out_a_load_that_runs_while_they_are_listed(store, monkeyp
     assert shown_reviews(store) == [1]
 
 
+@pytest.mark.together
 def test_merging_the_same_messages_again_changes_nothing(spark, awkward, store):
     first = upsert_reviews(spark, awkward, store.folder).toArrow()
     table = store[REVIEWS].read().toArrow()
@@ -167,6 +168,7 @@ def test_merging_the_same_messages_again_changes_nothing(spark, awkward, store):
     assert_same_rows(store[REVIEWS].read(), table)
 
 
+@pytest.mark.together
 def test_scorings_with_a_null_are_quarantined_wherever_loads_are_cut(spark, awkward, store):
     at_once = upsert_analysis(spark, awkward, loads=1)
     for loads in (5, 2):
