@@ -113,12 +113,16 @@ def apply_replies(
     label: str,
     replies: DataFrame,
     by_name: bool = False,
+    is_retry: bool = False,
 ) -> None:
     """Check the replies against the reviews of their windows, sent in this load or earlier.
 
     Accepted answers go to the scored log, unreadable replies and rejected entries to quarantine,
     and reviews that are still unscored to the retry queue. An answer's product must be a code of
     the catalogue, unless it is to be looked up ``by_name``.
+
+    In a retry, only a review's first usable answer counts, and queued reviews that were not sent
+    again keep their reason.
     """
     unwrapped = checkpointed(scoring.unwrap(replies))
     answered = scoring.answered_windows(unwrapped)
@@ -129,6 +133,10 @@ def apply_replies(
     if by_name:
         entries = resolve_products(entries, catalogue)
     answers = materialised(scoring.match_answers(entries, candidates, catalogue).drop("body"))
+    queued = retry_queue(store, before=label)
+    if is_retry:
+        answers = materialised(_first_answers_only(answers))
+        queued = queued.join(candidates, "msg_offset", "left_semi")
 
     is_accepted = F.col("status") == scoring.ACCEPTED
     accepted = answers.where(is_accepted).withColumnRenamed("replied_at", "scored_at")
@@ -141,7 +149,7 @@ def apply_replies(
             lambda: store[SCORED_LOG].append(scored, label),
             lambda: store[REJECTED_ENTRIES].append(rejected, label),
             lambda: store[UNREADABLE_REPLIES].append(scoring.unreadable(unwrapped), label),
-            lambda: _update_retry_queue(store, new, answers, answered, label),
+            lambda: _update_retry_queue(store, queued, new, answers, answered, label),
         ],
     )
 
@@ -162,11 +170,25 @@ def _numbered_entries(unwrapped: DataFrame, last_seq: int) -> DataFrame:
     return entries.withColumn("seq", F.col("seq") + F.col("entry_no"))
 
 
+def _first_answers_only(answers: DataFrame) -> DataFrame:
+    """Give the status ``repeated`` to all accepted answers of a review but the first."""
+    is_accepted = F.col("status") == scoring.ACCEPTED
+    firsts = answers.where(is_accepted).groupBy("msg_offset").agg(F.min("seq").alias("seq"))
+    marked = answers.join(firsts.select("seq", F.lit(True).alias("is_first")), "seq", "left")
+    status = F.when(is_accepted & F.isnull("is_first"), "repeated").otherwise(F.col("status"))
+    return marked.withColumn("status", status).drop("is_first")
+
+
 def _update_retry_queue(
-    store: Store, sent: DataFrame, answers: DataFrame, answered: DataFrame, label: str
+    store: Store,
+    queued: DataFrame,
+    sent: DataFrame,
+    answers: DataFrame,
+    answered: DataFrame,
+    label: str,
 ) -> None:
     """Queue new losses and revisit those queued for answered windows; a null reason dequeues."""
-    revisited = retry_queue(store, before=label).join(answered, "window_start", "left_semi")
+    revisited = queued.join(answered, "window_start", "left_semi")
     candidates = revisited.withColumnRenamed("reason", "earlier").unionByName(
         sent, allowMissingColumns=True
     )

@@ -89,20 +89,21 @@ class Consumer:
         self.store.set_up(reset=is_used and not is_repeated)
         self.process(raw, label, replies)
 
-    def retry(self, label: str) -> DataFrame:
-        """Send the retry queue to the model as a load of its own; return what is scored now.
+    def retry(self, label: str, replies: DataFrame | None = None) -> DataFrame:
+        """Score the retry queue as a load of its own; return what is scored now.
 
         A review that has been edited since it was queued is not sent, so that its old text cannot
-        replace the analysis of the new one.
+        replace the analysis of the new one. Each review that is sent takes its first usable answer.
+        Recorded ``replies`` name the windows in which their reviews first arrived.
         """
-        if self.model is None:
-            raise ValueError("scoring the retry queue needs a model")
+        if (self.model is None) == (replies is None):
+            raise ValueError("scoring the retry queue needs a model or recorded replies, not both")
         queue = analysis.retry_queue(self.store, before=label)
         unedited = ["review_id", "body", "reviewed_at"]
         due = queue.join(self.store[REVIEWS].read(), unedited, "left_semi")
         due = materialised(due.select(*analysis.SENT_REVIEW.names))
         with self.store.loading(label):
-            self._score(asked=due, new=due.limit(0), earlier=due, label=label, replies=None)
+            self._score(due, due, label, replies, is_retry=True)
             self.flush()
         return self.store[analysis.SCORED_LOG].read_load(label)
 
@@ -118,7 +119,7 @@ class Consumer:
             raise ValueError("give the consumer either a model or recorded replies")
         sent = analysis.sent_reviews(decoded)
         earlier = analysis.sent_reviews(self.store[analysis.DECODED_MESSAGES].read(before=label))
-        self._score(sent, sent, earlier, label, replies)
+        self._score(sent, earlier, label, replies)
 
     def flush(self, now_micros: int | None = None) -> None:
         """Bring analysis, ranking and alerts up to date with the scored log."""
@@ -158,14 +159,16 @@ class Consumer:
     def _score(
         self,
         asked: DataFrame,
-        new: DataFrame,
         earlier: DataFrame,
         label: str,
         replies: DataFrame | None,
+        is_retry: bool = False,
     ) -> None:
-        store = self.store
+        store, new = self.store, asked.limit(0) if is_retry else asked
         record_requests = partial(analysis.record_requests, store, asked, label, self.batching)
-        apply = partial(analysis.apply_replies, store, new, earlier, self.catalogue, label)
+        apply = partial(
+            analysis.apply_replies, store, new, earlier, self.catalogue, label, is_retry=is_retry
+        )
         if replies is None:
             answers = analysis.call_model(store, record_requests(), asked, self.model, label)
             apply(answers, by_name=True)

@@ -138,10 +138,12 @@ merged AS (
     UNION ALL SELECT {REVIEW_COLUMNS} FROM reviews ANTI JOIN last_valid USING (review_id)
 )"""
 
-ENTRIES = f"""
+
+def entries_of(replies: str) -> str:
+    return f"""
 readable AS (
     SELECT *, json_extract(doc, '$[*]') AS items
-    FROM (SELECT *, {REPLY_JSON} AS doc FROM scoring_replies) WHERE json_type(doc) = 'ARRAY'
+    FROM (SELECT *, {REPLY_JSON} AS doc FROM {replies}) WHERE json_type(doc) = 'ARRAY'
 ),
 entries AS (
     SELECT call_id, entry_no::INTEGER AS entry_no, window_start,
@@ -155,6 +157,9 @@ entries AS (
     )
 )"""
 
+
+ENTRIES = entries_of("scoring_replies")
+
 ANSWERS = """
 first_valid AS (
     SELECT * FROM valid

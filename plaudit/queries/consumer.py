@@ -146,6 +146,23 @@ def rescore_unscored(
     return outcomes.select("msg_offset", "window_start", "review_id", "reason", "rescored")
 
 
+def recovered_standings(
+    spark: SparkSession, folder: str, output: str | None = None, **settings: Any
+) -> DataFrame:
+    """After a backfill, score the lost reviews from the recorded replies to a second attempt.
+
+    They enter analysis, ranking and alerts after all others, in the order of those replies.
+    Returns the standings of ``end_to_end_backfill`` with each product's ``recovered`` reviews.
+    """
+    consumer = _recorded_consumer(spark, folder, output, **settings)
+    _backfill(consumer, folder)
+    label = _label(consumer, folder, [*_RECORDED, "retry_replies"])
+    scored = consumer.retry(label, load(spark, folder, "retry_replies"))
+    recovered = scored.groupBy("product").agg(F.count("*").alias("recovered"))
+    standings = overview.standings(consumer.store)
+    return standings.join(recovered, "product", "left").fillna(0, "recovered")
+
+
 def _recorded_consumer(
     spark: SparkSession, folder: str, output: str | None, **settings: Any
 ) -> Consumer:

@@ -10,6 +10,7 @@ from plaudit.queries.common_sql import (
     NUMBERED,
     SUMMARISED,
     checks,
+    entries_of,
     figures,
     place,
     statement,
@@ -34,15 +35,46 @@ END_TO_END_STREAM = statement(
     FULL JOIN last_alerts USING (product)""",
 )
 
-END_TO_END_BACKFILL = statement(
-    *_CONSUMER,
+_STANDINGS = f"""
+    SELECT totals.*, coalesce(raised, 0) AS alerts, {place("smart_weighted_score")} AS place
+    FROM totals
+    LEFT JOIN (SELECT product, count(*) AS raised FROM alerts GROUP BY product) USING (product)"""
+
+END_TO_END_BACKFILL = statement(*_CONSUMER, _TOTALS, NUMBERED, checks(), _STANDINGS)
+
+RECOVERED_STANDINGS = statement(
+    DECODED,
+    ENTRIES,
+    ANSWERS,
+    f"""
+    accepted AS (FROM answers WHERE status = 'accepted'),
+    due AS (
+        FROM first_valid
+        ANTI JOIN accepted USING (window_start, review_id)
+        SEMI JOIN last_valid USING (review_id, body, reviewed_at)
+    ),
+    retried AS (
+        SELECT e.*, weight, reviewed_at
+        FROM ({statement(entries_of("retry_replies"), "FROM entries")}) e
+        JOIN due USING (window_start, review_id)
+        WHERE e.product IN (SELECT product FROM products) AND sentiment_score BETWEEN 1 AND 100
+        QUALIFY row_number() OVER (PARTITION BY msg_offset ORDER BY call_id, entry_no) = 1
+    ),
+    log AS (
+        SELECT *, row_number() OVER (ORDER BY attempt, call_id, entry_no) AS seq,
+            round(weight * 100)::BIGINT AS cents, sentiment_score * cents AS points
+        FROM (
+            SELECT 1 AS attempt, * FROM accepted
+            UNION ALL BY NAME SELECT 2 AS attempt, * FROM retried
+        )
+    )""",
     _TOTALS,
     NUMBERED,
     checks(),
     f"""
-    SELECT totals.*, coalesce(raised, 0) AS alerts, {place("smart_weighted_score")} AS place
-    FROM totals
-    LEFT JOIN (SELECT product, count(*) AS raised FROM alerts GROUP BY product) USING (product)""",
+    FROM ({_STANDINGS})
+    JOIN (SELECT product, count(*) FILTER (attempt = 2) AS recovered FROM log GROUP BY product)
+        USING (product)""",
 )
 
 STREAM_ANALYSIS = statement(*_CONSUMER, f"SELECT {ANALYSIS_COLUMNS} FROM analysis")

@@ -13,6 +13,7 @@ from plaudit.folders import Folder
 ARCHIVE_TABLES = {
     "review_messages": schemas.REVIEW_MESSAGES,
     "scoring_replies": schemas.SCORING_REPLIES,
+    "retry_replies": schemas.SCORING_REPLIES,
     "reviews": schemas.REVIEWS,
     "scored_reviews": schemas.SCORED_REVIEWS,
     "summary_replies": schemas.SUMMARY_REPLIES,

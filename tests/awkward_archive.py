@@ -76,6 +76,7 @@ def tables(seed: int) -> dict[str, list[Row]]:
         "alert_events": _alert_events(rng),
         "dataset_plans": plans,
         "dataset_replies": _dataset_replies(rng, plans),
+        "retry_replies": _scoring_replies(random.Random(f"retry {seed}"), messages),
     }
     for rows in made.values():
         rng.shuffle(rows)

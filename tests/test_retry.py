@@ -45,6 +45,34 @@ def test_lost_reviews_join_the_ranking_once_and_edited_ones_are_left_alone(spark
         assert values(analysis.retry_queue(store), "body") == ["draft"]
 
 
+@pytest.mark.together
+def test_a_recorded_retry_takes_the_first_usable_answer_of_what_was_asked(spark, store):
+    def replies(*rows):
+        return frame(spark, schemas.SCORING_REPLIES, rows)
+
+    arrived = [
+        message(1, id=1, body="lost"),
+        message(2, id=2, body="draft"),
+        message(3, second=30, id=2, body="edited"),
+    ]
+    consumer = Consumer(store, catalogue(spark, "SKY"))
+    raw = frame(spark, schemas.REVIEW_MESSAGES, arrived)
+    consumer.backfill(raw, replies(scoring_reply(1, 30, (2, "SKY", 90))))
+    second_attempt = replies(
+        scoring_reply(1, 0, (1, "SKY", 101), (2, "SKY", 5), (1, "SKY", 20)),
+        scoring_reply(2, 0, (1, "SKY", 30)),
+        scoring_reply(3, 30, (2, "SKY", 7)),
+    )
+
+    for _ in range(2):
+        scored = consumer.retry("retry", second_attempt)
+        assert values(scored, "body", "sentiment_score") == [("lost", 20)]
+        assert values(store[PRODUCT_RANKING].read().orderBy("seq"), "sum_score") == [90, 110]
+        assert values(analysis.retry_queue(store), "body", "reason") == [("draft", "no_reply")]
+    rejected = store[analysis.REJECTED_ENTRIES].read().orderBy("call_id", "entry_no")
+    assert values(rejected, "reason") == ["bad_score", "unknown_id", "repeated", "unknown_id"]
+
+
 @pytest.mark.together
 def test_every_lost_review_is_accounted_for(spark, sample, store):
     outcomes = rescore_unscored(spark, sample, store.folder)
