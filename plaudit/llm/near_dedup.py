@@ -1,9 +1,10 @@
 """Groups of near copies: similarity sketches, banding, and exact checks on whole shingle sets.
 
 No bucket is ever expanded into pairs. Documents with the same set count once. Each bucket's members
-are checked against its *hub*, which settles a group of any size in linear work. Only members that
-fail this check are then compared with the hub's other neighbours, in tiles of bounded size that
-return a spanning forest. No bucket is capped, so every candidate pair is accounted for.
+are checked against its *hub*, which settles a group of any size in linear work. Two members are
+then compared only if they are not connected yet and their distances to the hub allow a link, in
+tiles of bounded size that return a spanning forest. No bucket is capped, so every candidate pair
+is accounted for.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.llm.batches import as_bytes, as_lists, slices
@@ -55,8 +56,10 @@ def near_duplicates(
         spokes = materialised(_spokes(distinct_sets))
         texts = materialised(_candidate_texts(docs, spokes))
         spokes = materialised(_checked(spokes, texts, similarity))
-    others = _links_beside_hubs(spokes, texts, similarity, block_bytes)
-    components = connected_components(spokes.where("linked").select("hub", "doc_id").union(others))
+    around_hubs = connected_components(spokes.where("linked").select("hub", "doc_id"))
+    unsettled = checkpointed(_unsettled(spokes, around_hubs, similarity))
+    others = _links_beside_hubs(unsettled, texts, similarity, block_bytes)
+    components = connected_components(around_hubs.union(others))
 
     originals = distinct_sets.join(components.toDF("original", "smallest"), "original", "left")
     component_id = F.coalesce("smallest", "original", "doc_id")
@@ -112,37 +115,69 @@ def _candidate_texts(docs: DataFrame, spokes: DataFrame) -> DataFrame:
 
 
 def _checked(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The spokes, and whether each is ``linked`` by the words of its two texts."""
+    """The spokes, whether each is ``linked`` by the words of its two texts, and its ``ring``.
+
+    The ring is the Jaccard distance from the hub in percent, rounded down.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub_shingles = lru_cache(1)(similarity.shingles)
         for batch in slices(batches):
             hubs = (hub_shingles(text.as_buffer().to_pybytes()) for text in batch["hub_text"])
             pairs = zip(hubs, map(similarity.shingles, as_bytes(batch["text"])))
-            linked = [similarity.holds(len(hub & own), len(hub), len(own)) for hub, own in pairs]
-            yield batch.select(["hub", "doc_id"]).append_column("linked", pa.array(linked))
+            counts = [(len(hub & own), len(hub), len(own)) for hub, own in pairs]
+            common, *sizes = np.array(counts).T
+            union = sum(sizes) - common
+            yield pa.record_batch(
+                {
+                    "hub": batch["hub"],
+                    "doc_id": batch["doc_id"],
+                    "linked": similarity.holds(common, *sizes),
+                    "ring": 100 * (union - common) // union,
+                }
+            )
 
     pairs = salted_join(spokes.join(texts, "doc_id"), texts.toDF("hub", "hub_text"), ["hub"])
-    return pairs.mapInArrow(check, "hub BIGINT, doc_id BIGINT, linked BOOLEAN")
+    return pairs.mapInArrow(check, "hub BIGINT, doc_id BIGINT, linked BOOLEAN, ring BIGINT")
+
+
+def _unsettled(spokes: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The spokes, each with its ``component`` so far, that have another component within reach.
+
+    Jaccard distance obeys the triangle inequality, so the rings of two linked members differ by no
+    more than a link may span. Two crowds that are alike, but not enough, thus never meet.
+    """
+    known = spokes.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    component = F.coalesce("component", "doc_id").alias("component")
+    members = checkpointed(known.select("hub", "ring", "doc_id", component))
+    rings = members.groupBy("hub", "ring").agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    )
+    span = 100 - similarity.threshold_pct
+    reach = Window.partitionBy("hub").orderBy("ring").rangeBetween(-span, span)
+    is_mixed = F.min("lowest").over(reach) != F.max("highest").over(reach)
+    mixed = rings.select("hub", "ring", is_mixed.alias("mixed")).where("mixed")
+    return salted_join(members, mixed, ["hub", "ring"], "left_semi")
 
 
 def _links_beside_hubs(
-    spokes: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
+    unsettled: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
-    """Links between a hub's *strays*, which are not linked to it, and its other neighbours."""
-    unsettled = checkpointed(_unsettled(spokes))
+    """Links between a hub's neighbours. Those of its largest component meet only the *strays*."""
     texts = checkpointed(texts.join(unsettled, "doc_id", "left_semi"))
     members = _hopeful(unsettled.join(_sharing(texts, similarity), "doc_id"), similarity)
 
-    stray = ~F.col("linked")
-    blocks = members.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(stray, F.col("weight"))) / block_bytes).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(~stray, F.col("weight"))) / block_bytes).alias("linked_blocks"),
+    weights = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
+    blocks = weights.groupBy("hub").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("stray_blocks"),
+        F.ceil(F.max("weight") / block_bytes).alias("linked_blocks"),
     )
+    stray = F.col("component") != F.col("largest")
     strays, ticket = F.col("stray_blocks"), F.xxhash64("doc_id")
     linked_block = strays + F.pmod(ticket, "linked_blocks")
     block = F.when(stray, F.pmod(ticket, strays)).otherwise(linked_block)
-    partners = F.when(stray, strays + F.zeroifnull("linked_blocks")).otherwise(strays)
+    partners = F.when(stray, strays + F.col("linked_blocks")).otherwise(strays)
     seats = salted_join(members, blocks.where(strays > 0), ["hub"]).select(
         "hub", "doc_id", block.alias("block"), partners.alias("partners")
     )
@@ -156,13 +191,6 @@ def _links_beside_hubs(
     )
 
 
-def _unsettled(spokes: DataFrame) -> DataFrame:
-    """The spokes of hubs that have a stray and some other neighbour."""
-    is_open = (F.count("*") > 1) & ~F.every("linked")
-    hubs = spokes.groupBy("hub").agg(is_open.alias("open")).where("open")
-    return salted_join(spokes, hubs, ["hub"], "left_semi")
-
-
 def _sharing(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's ``weight``, its set's ``size``, and how much is ``shared`` with any other."""
 

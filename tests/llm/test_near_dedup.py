@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from plaudit.llm import near_dedup
 from plaudit.llm.components import connected_components
 from plaudit.llm.near_dedup import near_duplicates
 from plaudit.llm.sketches import Similarity, sketch
@@ -60,6 +61,17 @@ def test_groups_equal_those_from_all_pairs(spark, side_by_side, similarity, bloc
     side_by_side(check)
 
 
+def test_two_crowds_that_are_not_alike_enough_are_never_compared(spark, monkeypatch):
+    def refuse(similarity, tile):
+        raise AssertionError("members were compared with each other")
+
+    monkeypatch.setattr(near_dedup, "_spanning_forest", refuse)
+    templates = [f"{prose(1, 250)} {prose(seed, 60)}" for seed in (2, 3)]
+    rows = [(number, f"{templates[number % 2]} copy{number}") for number in range(400)]
+    found = near_duplicates(documents(spark, rows)).collect()
+    assert {row.doc_id: row.component_id for row in found} == {it: it % 2 for it in range(400)}
+
+
 @pytest.mark.together
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     words, long = [f"w{number}" for number in range(24)], prose(1, 50_000)
