@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.plans.shapes import broadcast_if_small, spread
+from plaudit.llm.joins import with_ids, without_ids
+from plaudit.plans.shapes import spread
 from plaudit.plans.shared_storage import checkpointed, materialised
 
 CORPUS_TABLES = {
@@ -57,20 +58,14 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     if repeated.isEmpty():
         return docs
-    repeated, row = broadcast_if_small(repeated), F.struct("*")
-    rivals = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+    rivals, row = with_ids(docs, repeated).groupBy("doc_id"), F.struct("*")
     winners = rivals.agg(F.max_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
-    return _without(docs, repeated).unionByName(winners)
+    return without_ids(docs, repeated).unionByName(winners)
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, unchanged, without those whose verdict is not ``kept``."""
-    return _without(docs, broadcast_if_small(verdicts.where(~F.col("kept")).select("doc_id")))
-
-
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    pairs = F.col("docs.doc_id") == F.col("unwanted.doc_id")
-    return docs.alias("docs").join(ids.alias("unwanted"), pairs, "left_anti")
+    return without_ids(docs, verdicts.where(~F.col("kept")))
 
 
 def lottery(seed: int) -> Column:

@@ -51,6 +51,17 @@ def with_ids(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
     Up to a counted number of ids, no text is shuffled for this. Beyond it, none is sorted.
     """
+    return _by_id(docs, rows, "left_semi")
+
+
+def without_ids(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents that ``with_ids`` leaves out, at the same cost."""
+    return _by_id(docs, rows, "left_anti")
+
+
+def _by_id(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     ids = checkpointed(rows.select("doc_id"))
     strategy = "broadcast" if ids.count() <= BROADCAST_ROWS else "shuffle_hash"
-    return docs.join(ids.hint(strategy), "doc_id", "left_semi")
+    # Unlike a join on the column's name, this keeps the columns in their order.
+    is_listed = F.col("docs.doc_id") == F.col("listed.doc_id")
+    return docs.alias("docs").join(ids.hint(strategy).alias("listed"), is_listed, how)

@@ -22,6 +22,18 @@ def test_a_salted_join_gives_the_same_rows_and_spreads_a_hot_key(spark, how):
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 800
 
 
+@pytest.mark.parametrize(("most", "join"), [(3, "BroadcastHashJoin"), (2, "ShuffledHashJoin")])
+def test_dropping_ids_sorts_nothing_and_keeps_the_columns(spark, monkeypatch, capsys, most, join):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", most)
+    docs = spark.range(1, 6).selectExpr("'other' AS listed", "id AS doc_id", "0 AS docs")
+    rest = joins.without_ids(docs, spark.range(3).toDF("doc_id"))
+    rest.explain()
+    plan = capsys.readouterr().out
+    assert join in plan and "Sort" not in plan
+    assert rest.columns == docs.columns
+    assert sorted(values(rest, "doc_id")) == [3, 4, 5]
+
+
 @pytest.mark.parametrize(("most", "join"), [(3, "BroadcastHashJoin"), (2, "ShuffledHashJoin")])
 def test_ids_are_broadcast_only_up_to_a_count(spark, monkeypatch, capsys, most, join):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", most)
