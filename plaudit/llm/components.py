@@ -23,6 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "smallest")
 
 
+def merged_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``connected_components`` after further links, given between the components' smallest nodes.
+
+    Only those links are iterated over. The other nodes follow their smallest in one join.
+    """
+    roots = connected_components(links)
+    moved = salted_join(components, roots.toDF("smallest", "root"), ["smallest"], "left", by="node")
+    return moved.select("node", F.coalesce("root", "smallest").alias("smallest")).union(roots)
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

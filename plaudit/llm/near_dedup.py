@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.llm.batches import as_bytes, as_lists, slices
-from plaudit.llm.components import connected_components
+from plaudit.llm.components import connected_components, merged_components
 from plaudit.llm.corpus import identified, texts_of, valid_text
 from plaudit.llm.joins import salted_join, with_ids
 from plaudit.llm.sketches import Similarity
@@ -59,7 +59,7 @@ def near_duplicates(
     around_hubs = connected_components(spokes.where("linked").select("hub", "doc_id"))
     unsettled = checkpointed(_unsettled(spokes, around_hubs, similarity))
     others = _links_beside_hubs(unsettled, texts, similarity, block_bytes)
-    components = connected_components(around_hubs.union(others))
+    components = merged_components(around_hubs, others)
 
     originals = distinct_sets.join(components.toDF("original", "smallest"), "original", "left")
     component_id = F.coalesce("smallest", "original", "doc_id")
@@ -163,7 +163,7 @@ def _unsettled(spokes: DataFrame, components: DataFrame, similarity: Similarity)
 def _links_beside_hubs(
     unsettled: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
-    """Links between a hub's neighbours. Those of its largest component meet only the *strays*."""
+    """Links between the components around a hub. Members of the largest meet only the *strays*."""
     texts = checkpointed(texts.join(unsettled, "doc_id", "left_semi"))
     members = _hopeful(unsettled.join(_sharing(texts, similarity), "doc_id"), similarity)
 
@@ -179,12 +179,12 @@ def _links_beside_hubs(
     block = F.when(stray, F.pmod(ticket, strays)).otherwise(linked_block)
     partners = F.when(stray, strays + F.col("linked_blocks")).otherwise(strays)
     seats = salted_join(members, blocks.where(strays > 0), ["hub"]).select(
-        "hub", "doc_id", block.alias("block"), partners.alias("partners")
+        "hub", "doc_id", "component", block.alias("block"), partners.alias("partners")
     )
     tiles = (
         seats.join(texts, "doc_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .select("hub", F.array_sort(F.array("block", "partner")).alias("tile"), "doc_id", "text")
+        .select("hub", F.array_sort(F.array("block", "partner")).alias("tile"), "component", "text")
     )
     return tiles.groupBy("hub", "tile").applyInArrow(
         lambda tile: _spanning_forest(similarity, tile), "a BIGINT, b BIGINT"
@@ -229,7 +229,7 @@ def _hopeful(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _spanning_forest(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """At most one link per document that together connect all that is linked in the tile."""
+    """Links between components, at most one per document, that connect all that the tile links."""
     numbers: dict[tuple[bytes, ...], int] = {}
     sets = [
         [numbers.setdefault(shingle, len(numbers)) for shingle in similarity.shingles(text)]
@@ -242,7 +242,7 @@ def _spanning_forest(similarity: Similarity, tile: pa.Table) -> pa.Table:
     root, previous = np.arange(len(sets)), None
     while not np.array_equal(root, previous):
         previous, root = root, np.where(linked, root[root], len(sets)).min(axis=1)
-    ids = tile["doc_id"].to_numpy()
+    ids = tile["component"].to_numpy()
     branches = ids != ids[root]
     return pa.table({"a": ids[branches], "b": ids[root][branches]})
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from plaudit.llm import near_dedup
-from plaudit.llm.components import connected_components
+from plaudit.llm.components import connected_components, merged_components
 from plaudit.llm.near_dedup import near_duplicates
 from plaudit.llm.sketches import Similarity, sketch
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -96,3 +96,17 @@ def test_a_long_path_is_one_component(spark):
     found = by_id(connected_components(links).withColumnRenamed("node", "doc_id"))
     expected = {**dict.fromkeys(range(1, 300), 0), 501: 500}
     assert {node: row.smallest for node, row in found.items()} == expected
+
+
+@pytest.mark.together
+@pytest.mark.parametrize(
+    ("links", "expected"),
+    [
+        ([], [(2, 1), (6, 5), (7, 5), (9, 8)]),
+        ([(5, 3), (3, 1), (1, 3)], [(2, 1), (3, 1), (5, 1), (6, 1), (7, 1), (9, 8)]),
+    ],
+)
+def test_nodes_follow_their_smallest_into_a_merged_component(spark, links, expected):
+    known = spark.createDataFrame([(2, 1), (6, 5), (7, 5), (9, 8)], "node BIGINT, smallest BIGINT")
+    merged = merged_components(known, spark.createDataFrame(links, "a BIGINT, b BIGINT"))
+    assert sorted(map(tuple, merged.collect())) == expected
