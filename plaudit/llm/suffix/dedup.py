@@ -31,7 +31,7 @@ from plaudit.llm.suffix.anchors import (
     common_prefixes,
 )
 from plaudit.llm.suffix.routing import Routing, plan_routing
-from plaudit.llm.suffix.runs import NO_SPANS, PARCELS, Exchange, Merged, united
+from plaudit.llm.suffix.runs import NO_SPANS, PARCELS, Exchange, Merged, Received, united
 from plaudit.plans.shared_storage import materialised, shuffles_released
 
 MIN_LENGTH = 100
@@ -118,8 +118,10 @@ def _sort_runs(
     length: int, run_size: int, routing: Routing, level: Exchange, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     routed = map(routing.routed, anchored_suffixes(batches, length))
-    for sender, first in enumerate(routed, TaskContext.get().partitionId()):
-        yield from level.parcels(*_run(chain([first], routed), length, run_size), NO_SPANS, sender)
+    sender = TaskContext.get().partitionId()
+    for run, first in enumerate(routed):
+        rest = chain([first], routed)
+        yield from level.parcels(*_run(rest, length, run_size), NO_SPANS, sender, run)
 
 
 def _run(
@@ -140,14 +142,15 @@ def _run(
 def _merge_and_pass_on(
     length: int, level: Exchange, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    merged, sender = Merged.of(batches, length), TaskContext.get().partitionId()
-    yield from level.parcels(merged.suffixes(length), merged.bucket, merged.spans, sender)
+    sender = TaskContext.get().partitionId()
+    for merged in Received(batches, length).merged():
+        yield from level.parcels(merged.suffixes(length), merged.bucket, merged.spans, sender)
 
 
 def _merge_and_scan(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged = Merged.of(batches, length)
-    spans = united(np.vstack([merged.spans, _repeats(merged, length)]))
-    yield pa.record_batch(list(spans.T.copy()), ["doc_id", "start", "end"])
+    for merged in Received(batches, length).merged():
+        spans = united(np.vstack([merged.spans, _repeats(merged, length)]))
+        yield pa.record_batch(list(spans.T.copy()), ["doc_id", "start", "end"])
 
 
 def _repeats(merged: Merged, length: int) -> np.ndarray:

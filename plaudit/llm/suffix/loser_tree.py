@@ -9,13 +9,19 @@ from collections.abc import Iterator, Sequence
 
 _EXHAUSTED = (-1, b"")
 
+Run = Iterator[tuple[int, bytes]]
+Merge = tuple[list[bytes], list[int], list[int]]
 
-def merge_runs(
-    runs: Sequence[Iterator[tuple[int, bytes]]],
-) -> tuple[list[bytes], list[int], list[int]]:
+
+def merge_runs(runs: Sequence[Run]) -> Merge:
+    """All of ``merge_in_steps`` at once."""
+    return next(merge_in_steps(runs, step=None))
+
+
+def merge_in_steps(runs: Sequence[Run], step: int | None) -> Iterator[Merge]:
     """Merge sorted runs of (bytes shared with the string before, remaining bytes).
 
-    Returns the strings in order, how many bytes each shares with the one before, and its run.
+    Yields ``step`` strings at a time, how many bytes each shares with the one before, and its run.
     Strings hold no zero byte, and are returned with one at the end.
 
     Each node remembers how much its loser shares with the string that beat it. On the path of the
@@ -35,6 +41,9 @@ def merge_runs(
         if entrants:
             run, shared = entrants.pop()
         else:
+            if len(strings) == step:
+                yield strings, prefixes, origins
+                strings, prefixes, origins = [], [], []
             strings.append(heads[run])
             prefixes.append(shared)
             origins.append(run)
@@ -57,4 +66,4 @@ def merge_runs(
                 known[node] = at
                 if byte > other[at]:
                     losers[node], run = run, rival
-    return strings, prefixes, origins
+    yield strings, prefixes, origins

@@ -9,8 +9,9 @@ from itertools import batched, chain
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 
-from plaudit.llm.batches import changes, mixed, release_memory, stretches
+from plaudit.llm.batches import changes, mixed, offsets_of, release_memory, stretches
 from plaudit.llm.suffix.anchors import (
     Suffixes,
     anchor_span,
@@ -19,7 +20,7 @@ from plaudit.llm.suffix.anchors import (
     common_prefixes,
     leading,
 )
-from plaudit.llm.suffix.loser_tree import merge_runs
+from plaudit.llm.suffix.loser_tree import merge_in_steps
 
 # A parcel holds a run, or spans already known to be repeats, for the task with the given number.
 PARCELS = "task INT, tails BINARY, behind BINARY, numbers BINARY, spans BINARY"
@@ -27,6 +28,9 @@ _CONTENTS = ("tails", "behind", "numbers", "spans")
 _PARCEL = pa.schema({"task": pa.int32(), **dict.fromkeys(_CONTENTS, pa.binary())})
 _PARCELS_PER_BATCH = 16
 _COMPARED_ROWS = 4_096
+_MERGED_ROWS = 16_384
+_SPLIT_BYTES = 1_024
+_GOLDEN_RATIO = (5**0.5 - 1) / 2
 
 NO_SPANS = np.empty((0, 3), np.int64)
 
@@ -38,19 +42,21 @@ class Exchange:
     buckets: int
     width: int
 
-    def task_of(self, bucket: np.ndarray, sender: int) -> np.ndarray:
+    def task_of(self, bucket: np.ndarray, sender: int, run: int = 0) -> np.ndarray:
+        """Neighbouring senders get neighbouring tasks, and a sender's runs lie evenly far apart."""
         first = bucket // self.width * self.width
-        return first + sender % np.minimum(self.width, self.buckets - first)
+        tasks = np.minimum(self.width, self.buckets - first)
+        return first + (sender + (run * _GOLDEN_RATIO * tasks).astype(np.int64)) % tasks
 
     def parcels(
-        self, suffixes: Suffixes, bucket: np.ndarray, spans: np.ndarray, sender: int
+        self, suffixes: Suffixes, bucket: np.ndarray, spans: np.ndarray, sender: int, run: int = 0
     ) -> Iterator[pa.RecordBatch]:
         """Sort suffixes and cut them into one run per receiving task.
 
         Of anchors with the same context only the earliest travels. The windows of the others are
         repeats already and go on as spans, so a task gets a hot passage once from each run.
         """
-        task = self.task_of(bucket, sender)
+        task = self.task_of(bucket, sender, run)
         contexts = as_strings(suffixes.context)
         order = np.lexsort((suffixes.position, suffixes.doc_id, contexts, task))
         distinct = np.ones(len(order), bool)
@@ -74,7 +80,7 @@ class Exchange:
 
 @dataclass(frozen=True)
 class Merged:
-    """All that a task received: a stretch of the suffix array with its common prefix lengths."""
+    """A stretch of the suffix array with its common prefix lengths, and spans found before."""
 
     ahead: list[bytes]
     shared: np.ndarray
@@ -84,33 +90,70 @@ class Merged:
     bucket: np.ndarray
     spans: np.ndarray
 
-    @classmethod
-    def of(cls, batches: Iterable[pa.RecordBatch], length: int) -> Merged:
+    def suffixes(self, length: int) -> Suffixes:
+        context = np.hstack([as_matrix(self.ahead, length + 1), self.behind])
+        return Suffixes(length, context, self.doc_id, self.position)
+
+
+class Received:
+    """All that a task received. It stays front-coded, and is unpacked a stretch at a time."""
+
+    def __init__(self, batches: Iterable[pa.RecordBatch], length: int) -> None:
         release_memory()
-        span = anchor_span(length)
-        runs, spans = [], [NO_SPANS]
-        behind, numbers = [as_matrix([], span)], [np.empty((0, 4), np.int64)]
+        self._length, self._runs, self._spans = length, [], [NO_SPANS]
+        behind, numbers, sizes = bytearray(), bytearray(), []
         for parcel in chain.from_iterable(batch.to_pylist() for batch in batches):
             if parcel["spans"] is not None:
-                spans.append(_unpacked(parcel["spans"], 3))
+                self._spans.append(_unpacked(parcel["spans"], 3))
                 continue
-            numbers.append(_unpacked(parcel["numbers"], 4))
-            behind.append(as_matrix(_strings(parcel["behind"]), span))
-            runs.append(zip(numbers[-1][:, 0].tolist(), _strings(parcel["tails"])))
-
-        behind = np.vstack(behind)
-        ahead, shared, origins = merge_runs(runs)
-        runs.clear()
-        order = np.empty(len(ahead), np.int64)
-        order[np.argsort(np.array(origins, np.int32), kind="stable")] = np.arange(len(ahead))
-        _, doc_id, position, bucket = np.vstack(numbers)[order].T
-        behind = behind[order]
-        shared = np.array(shared, np.int64)
-        return cls(ahead, shared, behind, doc_id, position, bucket, np.vstack(spans))
-
-    def suffixes(self, length: int) -> Suffixes:
-        context = np.hstack([as_matrix(self.ahead, length + 1), self.behind])
-        return Suffixes(length, context, self.doc_id, self.position)
+            columns = _unpacked(parcel["numbers"], 4)
+            shared = memoryview(columns[:, 0].astype(np.int32))
+            self._runs.append(zip(shared, _strings(zstandard.decompress(parcel["tails"]))))
+            behind += zstandard.decompress(parcel["behind"])
+            numbers += columns[:, 1:].tobytes()
+            sizes.append(len(columns))
+
+        self._next_row = offsets_of(sizes)[:-1]
+        self._numbers = np.frombuffer(numbers, "<i8").reshape(-1, 3)
+        self._starts = np.append(0, np.flatnonzero(np.frombuffer(behind, np.uint8) == 0) + 1)
+        behind += bytes(anchor_span(length))
+        self._behind = sliding_window_view(np.frombuffer(behind, np.uint8), anchor_span(length))
+
+    def merged(self, step: int = _MERGED_ROWS) -> Iterator[Merged]:
+        """Stretches of about ``step`` suffixes, cut only where no equal windows lie on both sides.
+
+        The windows of a suffix with ``lead`` bytes before its anchor can equal only those of
+        suffixes that share at least ``length - lead`` bytes with it.
+        """
+        ahead, shared, rows = [], np.empty(0, np.int64), np.empty(0, np.int64)
+        for strings, prefixes, origins in merge_in_steps(self._runs, step):
+            lead = np.maximum.accumulate(self._leads(rows))
+            for cut in np.flatnonzero(shared[1:] < self._length - lead[:-1])[-1:] + 1:
+                yield self._stretch(ahead[:cut], shared[:cut], rows[:cut], NO_SPANS)
+                ahead, shared, rows = ahead[cut:], np.append(0, shared[cut + 1 :]), rows[cut:]
+            ahead += strings
+            shared = np.append(shared, np.array(prefixes, np.int64))
+            rows = np.append(rows, self._take_rows(np.array(origins, np.int64)))
+        yield self._stretch(ahead, shared, rows, np.vstack(self._spans))
+
+    def _take_rows(self, origins: np.ndarray) -> np.ndarray:
+        """For each mention of a run, its next row."""
+        counts = np.bincount(origins, minlength=len(self._runs))
+        shifts = np.repeat(self._next_row - offsets_of(counts)[:-1], counts)
+        rows = np.empty_like(origins)
+        rows[np.argsort(origins, kind="stable")] = np.arange(len(origins)) + shifts
+        self._next_row += counts
+        return rows
+
+    def _leads(self, rows: np.ndarray) -> np.ndarray:
+        return self._starts[rows + 1] - self._starts[rows] - 1
+
+    def _stretch(
+        self, ahead: list[bytes], shared: np.ndarray, rows: np.ndarray, spans: np.ndarray
+    ) -> Merged:
+        behind = self._behind[self._starts[rows]]
+        behind *= leading(self._leads(rows), behind.shape[1])
+        return Merged(ahead, shared, behind, *self._numbers[rows].T, spans)
 
 
 def united(spans: np.ndarray) -> np.ndarray:
@@ -139,8 +182,13 @@ def _terminated(matrix: np.ndarray, skipped: np.ndarray) -> bytes:
     return zstandard.compress(matrix[wanted].tobytes(), 1)
 
 
-def _strings(data: bytes) -> list[bytes]:
-    return zstandard.decompress(data).split(b"\0")[:-1]
+def _strings(data: bytes) -> Iterator[bytes]:
+    """The zero-terminated strings, of which only a few exist at a time."""
+    start = 0
+    while start < len(data):
+        end = data.index(0, min(start + _SPLIT_BYTES, len(data) - 1))
+        yield from data[start:end].split(b"\0")
+        start = end + 1
 
 
 def _packed(numbers: np.ndarray) -> bytes:

@@ -3,7 +3,9 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from plaudit.llm.suffix import routing
+from plaudit.llm.suffix import dedup, routing
 from plaudit.llm.suffix.anchors import anchored_suffixes
 from plaudit.llm.suffix.dedup import cut_repeats, without_repeats
 from plaudit.llm.suffix.loser_tree import merge_runs
+from plaudit.llm.suffix.runs import NO_SPANS, Exchange, Received, united
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
@@ -118,6 +121,58 @@ def test_cleaned_text_has_whole_characters_and_keeps_other_columns(spark):
     assert found[2].spans == "other"
 
 
+def as_batches(rows):
+    return [pa.RecordBatch.from_pylist([{"doc_id": n, "text": text or ""} for n, text in rows])]
+
+
+def parcels_for_one_task(rows, length, runs):
+    return [
+        parcel
+        for run in range(runs)
+        for suffixes in anchored_suffixes(as_batches(rows[run::runs]), length)
+        for parcel in Exchange(1, 1).parcels(suffixes, np.zeros(len(suffixes), int), NO_SPANS, run)
+    ]
+
+
+@pytest.mark.parametrize(("length", "step"), [(100, 50), (23, 200), (2, 5)])
+def test_no_repeat_is_lost_between_the_stretches_of_a_bucket(length, step):
+    rows = corpus_with_repeats()
+    stretches = list(Received(parcels_for_one_task(rows, length, 7), length).merged(step))
+    spans = [part for it in stretches for part in (it.spans, dedup._repeats(it, length))]
+    expected = brute_force(rows, length)
+    assert len(stretches) > 10
+    assert united(np.vstack(spans)).tolist() == [
+        [doc_id, *span] for doc_id, (removed, _) in expected.items() for span in removed
+    ]
+
+
+def test_a_bucket_full_of_near_copies_is_never_unpacked_whole():
+    # Made-up texts: random digits, and a copy with every 90th one changed.
+    texts = [random.Random(seed).randbytes(9_000).hex() for seed in range(120)]
+    texts += [re.sub("(.{89}).", r"\1_", text) for text in texts]
+    parcels = parcels_for_one_task(list(enumerate(texts)), 100, len(texts))
+    tracemalloc.start()
+    try:
+        found = sum(len(batch) for batch in dedup._merge_and_scan(100, iter(parcels)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == 0
+    assert peak < 9 * sum(map(len, texts))
+
+
+def test_few_senders_with_many_runs_load_a_middle_level_evenly(monkeypatch):
+    plan, level, load = routing.plan_routing(None, 0, 100, 1), Exchange(256, 128), Counter()
+    suffixes = next(anchored_suffixes(as_batches([(1, prose(1, 40))]), 100))
+    monkeypatch.setattr(dedup, "anchored_suffixes", lambda *_: [suffixes] * 16)
+    for sender in range(8):
+        task = SimpleNamespace(partitionId=lambda sender=sender: sender)
+        monkeypatch.setattr(dedup.TaskContext, "get", lambda task=task: task)
+        for batch in dedup._sort_runs(100, 1, plan, level, iter([])):
+            load.update(batch["task"].to_pylist())
+    assert load.total() == 128 and max(load.values()) <= 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cut_repeats(with_clashing_columns(documents(spark, []))).collect() == []
 
