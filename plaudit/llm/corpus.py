@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.llm.joins import with_ids, without_ids
-from plaudit.plans.shapes import spread
+from plaudit.plans.shapes import spread, use_small_batches
 from plaudit.plans.shared_storage import checkpointed, materialised
 
 CORPUS_TABLES = {
@@ -17,9 +17,6 @@ CORPUS_TABLES = {
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
-ARROW_BATCH_BYTES = 4 << 20
-_ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(CORPUS_TABLES[table]).parquet(f"{folder}/{table}.parquet")
@@ -30,15 +27,6 @@ def valid_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
-
-    Each batch is held several times over, outside the heap, in the executor and in its worker.
-    """
-    if spark.conf.get(_ARROW_BATCH_CONF, None) is None:
-        spark.conf.set(_ARROW_BATCH_CONF, ARROW_BATCH_BYTES)
-
-
 def texts_of(docs: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
     """``doc_id`` and valid ``text`` of every row, shared out if the input has too few splits."""
     use_small_batches(docs.sparkSession)

@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.llm.batches import slices
-from plaudit.llm.corpus import identified, shard_count, use_small_batches, valid_text
+from plaudit.llm.corpus import identified, shard_count, valid_text
 from plaudit.llm.fuse_filter import FuseFilter
 from plaudit.llm.joins import salted_join, with_ids
+from plaudit.plans.shapes import use_small_batches
 from plaudit.plans.shared_storage import materialised, shuffles_released
 
 SHARD_KEYS = 1_000_000

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from plaudit import schemas
 from plaudit.models.prompts import JsonSchema
+from plaudit.plans.shapes import use_small_batches
 from plaudit.schemas import INT, STRING
 from plaudit.settings import CallLimits
 
@@ -87,8 +88,9 @@ def infer(
     """Send each row's ``prompt`` to the model and replace it by the ``REPLY`` columns.
 
     A reply that breaks ``reply_schema``, or the looser schema ``accept`` if one is given, counts
-    as a failed attempt.
+    as a failed attempt. A task holds a few megabytes of prompts, and their replies, at a time.
     """
+    use_small_batches(prompts.sparkSession)
     kept = StructType([column for column in prompts.schema if column.name != "prompt"])
 
     def call_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,10 @@
 import asyncio
 import json
 import time
+import tracemalloc
 import uuid
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from plaudit import schemas
 from plaudit.folders import Folder
 from plaudit.jobs.model_scoring import score_reviews
 from plaudit.models import offline, prompts
-from plaudit.models.inference import Caller, Model, infer, validate
+from plaudit.models.inference import Caller, Model, answer_field, infer, validate
 from plaudit.operators.dictionary import resolve_products
 from plaudit.queries.consumer import live_model_stream
 from plaudit.queries.scoring import hosted_model_scoring, model_inference
@@ -96,6 +98,30 @@ def test_a_table_of_bare_prompts_gets_one_reply_per_row(spark):
     assert values(replies, "attempts") == [3, 2, 2]
 
 
+def most_bytes_held(spark, ask):
+    """How much memory a task gains while it answers 60 MB of prompts with as many of replies."""
+
+    async def echo(request):
+        # Arrow loads further modules at its first array, and those are not to be counted.
+        pa.array([0])
+        tracemalloc.start()
+        held, _ = tracemalloc.get_traced_memory()
+        if request.prompt.startswith("599 "):
+            tracemalloc.stop()
+        return offline.envelope({"held": held, "echo": request.prompt})
+
+    numbers = spark.newSession().range(600, numPartitions=1)
+    rows = numbers.select(F.rpad(F.col("id").cast("string"), 100_000, " ").alias("prompt"))
+    held = ask(rows, Model(lambda: echo)).select(answer_field("held").cast("long").alias("held"))
+    answered, most = held.agg(F.count("held"), F.max("held")).first()
+    assert answered == 600
+    return most
+
+
+def test_a_task_holds_only_a_few_long_prompts_and_replies_at_a_time(spark):
+    assert most_bytes_held(spark, lambda rows, model: infer(rows, model, {})) < 40e6
+
+
 @pytest.mark.together
 def test_stored_replies_are_paid_for_once(spark, store, tmp_path):
     calls = tmp_path / "calls"
