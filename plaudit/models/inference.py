@@ -121,6 +121,7 @@ def converse(
     schema: StructType,
 ) -> DataFrame:
     """Run a dialogue per row: several calls, each of which may depend on the earlier replies."""
+    use_small_batches(rows.sparkSession)
 
     def call_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with Caller(model, reply_schema) as caller:

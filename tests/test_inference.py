@@ -12,7 +12,7 @@ from plaudit import schemas
 from plaudit.folders import Folder
 from plaudit.jobs.model_scoring import score_reviews
 from plaudit.models import offline, prompts
-from plaudit.models.inference import Caller, Model, answer_field, infer, validate
+from plaudit.models.inference import REPLY, Caller, Model, answer_field, converse, infer, validate
 from plaudit.operators.dictionary import resolve_products
 from plaudit.queries.consumer import live_model_stream
 from plaudit.queries.scoring import hosted_model_scoring, model_inference
@@ -122,6 +122,16 @@ def test_a_task_holds_only_a_few_long_prompts_and_replies_at_a_time(spark):
     assert most_bytes_held(spark, lambda rows, model: infer(rows, model, {})) < 40e6
 
 
+def test_a_task_holds_only_a_few_long_dialogues_at_a_time(spark):
+    async def dialogue(caller, row):
+        return [(await caller.ask(row["prompt"]))._asdict()]
+
+    def ask(rows, model):
+        return converse(rows, model, {}, dialogue, REPLY)
+
+    assert most_bytes_held(spark, ask) < 40e6
+
+
 @pytest.mark.together
 def test_stored_replies_are_paid_for_once(spark, store, tmp_path):
     calls = tmp_path / "calls"
