@@ -1,20 +1,43 @@
 """Grouping reviews into topics by spherical k-means on their words.
 
-Every distinct word has its own weight. Vectors and centres are tables with a row per word, so each
-step is a join and an aggregate, and the vocabulary may be of any size.
+Every distinct word has its own weight. A vector is one row that lists its common words by number,
+and tasks compare it with their copy of the centres' common part, so a step shuffles only sums. The
+rarer words are a table with a row per use and are joined in, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.text import words
-from plaudit.plans.shapes import as_lookup
+from plaudit.plans.shapes import as_lookup, use_small_batches
 from plaudit.plans.shared_storage import materialised
 
+COMMON_WORDS = 200_000
+
+# A word's slot is its place among the common words. ``square`` sums their squared weights.
+_CODED = "vector BIGINT, slots ARRAY<INT>, square DOUBLE, rare ARRAY<STRING>"
+_COMPARED = (
+    "vector BIGINT, copies BIGINT, slots ARRAY<INT>, has_rare BOOLEAN, length DOUBLE, "
+    "topic INT, nearest INT"
+)
+
+
+class _Vocabulary(NamedTuple):
+    """The ``common`` words with their slots, their weights by slot, and each use of another."""
+
+    common: DataFrame
+    weights: np.ndarray
+    rare_uses: DataFrame
+
 
 class Topics(NamedTuple):
     assignments: DataFrame
@@ -28,75 +51,152 @@ def find_topics(
     iterations: int = 30,
     misplaced_share: float = 0.03,
     seed: int = 0,
+    common_words: int = COMMON_WORDS,
 ) -> Topics:
     """Replace each review's ``body`` by a ``topic`` from 1 to ``count``, and describe the topics.
 
     A word weighs ``ln(reviews / reviews that use it)``. A review has no topic if it has no word
     of any weight: if it is blank, or uses only words that every review uses. The search ends once
     at most ``misplaced_share`` of the reviews are nearer to another topic's centre than their own.
+    ``common_words`` bounds what the tasks get a copy of, and has no bearing on the result.
     """
     kept = [name for name in reviews.columns if name != "body"]
     texts = reviews.select(*kept, F.sort_array(F.array_distinct(words("body"))).alias("words"))
     texts = materialised(texts.withColumn("vector", F.xxhash64("words", F.lit(seed))))
     total = texts.count()
-    distinct = texts.groupBy("vector", "words").agg(F.count("*").alias("copies"))
-    uses = materialised(distinct.select("vector", "copies", F.explode("words").alias("word")))
-    usage = materialised(uses.groupBy("word").agg(F.sum("copies").alias("used")))
-    vectors = _unit_vectors(uses, usage, total)
+    uses = texts.select(F.explode("words").alias("word"))
+    usage = materialised(uses.groupBy("word").agg(F.count("*").alias("used")))
+    weights = usage.select("word", F.log(total / F.col("used")).alias("weight"))
+    vectors, vocabulary = _vectors(texts, weights, common_words)
 
-    topics = _nearest(vectors, _seeds(vectors, count), count)
+    topics = _moved(_compared(_seeded(vectors, count), vocabulary, count))
     for _ in range(iterations):
-        nearest = _nearest(vectors, topics, count)
-        if _share_moved(topics, nearest) <= misplaced_share:
+        compared = _compared(topics, vocabulary, count)
+        if _share_misplaced(compared) <= misplaced_share:
             break
-        topics = nearest
-    assigned = texts.join(as_lookup(topics), "vector", "left").select(*kept, "topic")
-    return Topics(assigned, _describe(topics, uses, usage, total, telling_words))
-
-
-def _unit_vectors(uses: DataFrame, usage: DataFrame, total: int) -> DataFrame:
-    weighed = uses.join(as_lookup(usage), "word").where(F.col("used") < total)
-    weighed = weighed.withColumn("weight", F.log(total / F.col("used"))).drop("used")
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("vector")))
-    return materialised(weighed.withColumn("weight", F.col("weight") / length))
-
-
-def _seeds(vectors: DataFrame, count: int) -> DataFrame:
-    """One vector per topic. Vectors are named by a seeded hash, so the first are random ones."""
-    first = vectors.select("vector").distinct().orderBy("vector").limit(count)
-    return materialised(first.withColumn("topic", F.row_number().over(Window.orderBy("vector"))))
-
-
-def _nearest(vectors: DataFrame, topics: DataFrame, count: int) -> DataFrame:
-    """Each vector's ``copies`` and the ``topic`` whose centre is most like it."""
-    names, mass = [f"topic_{at + 1}" for at in range(count)], F.col("weight") * F.col("copies")
-    members = vectors.join(as_lookup(topics.select("vector", "topic")), "vector")
-    sums = (F.sum(F.when(F.col("topic") == at + 1, mass)).alias(it) for at, it in enumerate(names))
-    centres = materialised(members.groupBy("word").agg(*sums))
-    lengths = centres.agg(*(F.sqrt(F.sum(F.col(name) ** 2)) for name in names)).first()
-
-    products = (F.sum(F.col("weight") * F.col(name)) for name in names)
-    cosines = F.array(*(product / F.lit(length) for product, length in zip(products, lengths)))
-    compared = vectors.join(as_lookup(centres), "word", "left").groupBy("vector", "copies")
-    # At the start, a vector may share no word with any centre.
-    anywhere = F.pmod("vector", F.lit(count)) + 1
-    topic = F.coalesce(F.array_position(cosines, F.array_max(cosines)), anywhere)
-    return materialised(compared.agg(topic.cast("int").alias("topic")))
-
-
-def _share_moved(before: DataFrame, after: DataFrame) -> float:
-    both = before.join(after.select("vector", F.col("topic").alias("nearest")), "vector")
-    moved = F.sum(F.when(F.col("topic") != F.col("nearest"), F.col("copies")))
-    return both.agg(moved / F.sum("copies")).first()[0] or 0.0
+        topics = _moved(compared)
+    assigned = texts.join(as_lookup(topics.select("vector", "topic")), "vector", "left")
+    descriptions = _describe(topics, vocabulary, usage, total, telling_words)
+    return Topics(assigned.select(*kept, "topic"), descriptions)
+
+
+def _vectors(
+    texts: DataFrame, weights: DataFrame, common_words: int
+) -> tuple[DataFrame, _Vocabulary]:
+    """A row for each distinct vector that is not zero, with its ``copies`` and ``length``."""
+    use_small_batches(texts.sparkSession)
+    slot = F.row_number().over(Window.orderBy("weight", "word")) - 1
+    lightest = weights.orderBy("weight", "word").limit(common_words)
+    common = materialised(lightest.withColumn("slot", slot))
+    listed = common.toArrow().sort_by("slot")
+    spellings, by_slot = listed["word"].combine_chunks(), listed["weight"].to_numpy()
+
+    coded = texts.select("vector", "words").mapInArrow(partial(_code, spellings, by_slot), _CODED)
+    distinct = coded.groupBy(*coded.columns).agg(F.count("*").alias("copies"))
+    distinct = materialised(distinct.withColumn("has_rare", F.size("rare") > 0))
+    rare_uses = distinct.select("vector", F.explode("rare").alias("word"))
+    rare_uses = materialised(rare_uses.join(as_lookup(weights), "word"))
+
+    rest = rare_uses.groupBy("vector").agg(F.sum(F.col("weight") ** 2).alias("rest"))
+    length = F.sqrt(F.col("square") + F.zeroifnull("rest")).alias("length")
+    vectors = _with_rare(distinct, rest).select("vector", "copies", "slots", "has_rare", length)
+    vectors = materialised(vectors.where(F.col("length") > 0))
+    return vectors, _Vocabulary(common, by_slot, rare_uses)
+
+
+def _code(
+    common: pa.Array, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        used, owners = batch["words"].flatten(), pc.list_parent_indices(batch["words"]).to_numpy()
+        slots = pc.index_in(used, common).fill_null(-1).to_numpy()
+        known, rare, rows = slots >= 0, slots < 0, np.arange(len(batch) + 1)
+        squares = np.bincount(owners[known], weights[slots[known]] ** 2, len(batch))
+        columns = {
+            "vector": batch["vector"],
+            "slots": pa.ListArray.from_arrays(owners[known].searchsorted(rows), slots[known]),
+            "square": squares.astype(float),
+            "rare": pa.ListArray.from_arrays(owners[rare].searchsorted(rows), used.filter(rare)),
+        }
+        yield pa.record_batch(columns)
+
+
+def _with_rare(vectors: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add figures of the rare words. The vectors that have none are not shuffled for it."""
+    joined = vectors.where("has_rare").join(figures, "vector", "left")
+    return vectors.where(~F.col("has_rare")).unionByName(joined, allowMissingColumns=True)
+
+
+def _seeded(vectors: DataFrame, count: int) -> DataFrame:
+    """One vector per ``topic``. Vectors are named by a seeded hash, so the first are random."""
+    first = vectors.select("vector").orderBy("vector").limit(count)
+    seeds = first.withColumn("topic", F.row_number().over(Window.orderBy("vector")))
+    return vectors.join(F.broadcast(materialised(seeds)), "vector", "left")
+
+
+def _members(topics: DataFrame, vocabulary: _Vocabulary) -> tuple[DataFrame, DataFrame]:
+    """The vectors that have a topic: once per common word's ``slot``, and once per rare word."""
+    members = topics.where(F.isnotnull("topic"))
+    rare = members.where("has_rare").join(vocabulary.rare_uses, "vector")
+    return members.withColumn("slot", F.explode("slots")), rare
+
+
+def _compared(topics: DataFrame, vocabulary: _Vocabulary, count: int) -> DataFrame:
+    """Add to each vector the ``nearest`` topic: the one whose centre is most like it."""
+    (common, rare), share = _members(topics, vocabulary), F.col("copies") / F.col("length")
+    sums = common.groupBy("topic", "slot").agg(F.sum(share)).toArrow()
+    topic, slot, shares = (column.to_numpy() for column in sums.columns)
+    centres = np.zeros((count, len(vocabulary.weights)))
+    centres[topic - 1, slot] = shares * vocabulary.weights[slot]
+
+    mass = F.sum(share * F.col("weight")).alias("mass")
+    rare_centres = materialised(rare.groupBy("topic", "word").agg(mass))
+    squares = (centres**2).sum(axis=1)
+    for number, square in rare_centres.groupBy("topic").agg(F.sum(F.col("mass") ** 2)).collect():
+        squares[number - 1] += square
+
+    product = F.col("weight") * F.col("mass")
+    parts = (F.when(F.col("topic") == at + 1, product).otherwise(0.0) for at in range(count))
+    shared = vocabulary.rare_uses.join(as_lookup(rare_centres), "word").groupBy("vector")
+    rows = _with_rare(topics, shared.agg(F.array(*map(F.sum, parts)).alias("products")))
+    lengths = np.sqrt(np.where(squares > 0, squares, 1))
+    choose = partial(_choose_nearest, centres * vocabulary.weights, lengths)
+    return materialised(rows.mapInArrow(choose, _COMPARED))
+
+
+def _choose_nearest(
+    word_products: np.ndarray, lengths: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slots, rare = batch["slots"].flatten().to_numpy(), batch["products"]
+        owners = pc.list_parent_indices(batch["slots"]).to_numpy()
+        products = np.zeros((len(batch), len(lengths)))
+        products[np.array(rare.is_valid())] = rare.flatten().to_numpy().reshape(-1, len(lengths))
+        for at, by_slot in enumerate(word_products):
+            products[:, at] += np.bincount(owners, by_slot[slots], len(batch))
+        # At the start, a vector may share no word with any centre.
+        anywhere = batch["vector"].to_numpy() % len(lengths)
+        nearest = np.where(products.any(axis=1), (products / lengths).argmax(axis=1), anywhere) + 1
+        yield batch.drop_columns("products").append_column("nearest", pa.array(nearest, pa.int32()))
+
+
+def _moved(compared: DataFrame) -> DataFrame:
+    return compared.drop("topic").withColumnRenamed("nearest", "topic")
+
+
+def _share_misplaced(compared: DataFrame) -> float:
+    misplaced = F.sum(F.when(F.col("topic") != F.col("nearest"), F.col("copies")))
+    return compared.agg(misplaced / F.sum("copies")).first()[0] or 0.0
 
 
 def _describe(
-    topics: DataFrame, uses: DataFrame, usage: DataFrame, total: int, telling_words: int
+    topics: DataFrame, vocabulary: _Vocabulary, usage: DataFrame, total: int, telling_words: int
 ) -> DataFrame:
     """Each topic's size, and the words that are both common in it and rare outside it."""
     sizes = topics.groupBy("topic").agg(F.sum("copies").alias("reviews"))
-    members = uses.join(topics.drop("copies"), "vector")
-    counts = members.groupBy("topic", "word").agg(F.sum("copies").alias("count"))
+    (common, rare), uses = _members(topics, vocabulary), F.sum("copies").alias("count")
+    named = common.groupBy("topic", "slot").agg(uses).join(vocabulary.common, "slot")
+    counts = named.select("topic", "word", "count").union(rare.groupBy("topic", "word").agg(uses))
     share = F.col("count") / F.col("reviews")
     scored = counts.join(F.broadcast(sizes), "topic").join(usage, "word")
     scored = scored.withColumn("telling", share * F.log(share * total / F.col("used")))

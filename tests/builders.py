@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -66,6 +67,21 @@ def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's own figures for each stage that the action has run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(figures.lastStageAttempt, sorted({it for job in jobs for it in job.stageIds}))
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 def catalogue(spark: SparkSession, *codes: str) -> DataFrame:
     return frame(spark, schemas.PRODUCTS, [{"product": code, "title": code} for code in codes])
 
