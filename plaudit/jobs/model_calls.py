@@ -15,6 +15,7 @@ from plaudit.sources.tables import ParquetTable
 MAX_BUCKETS = 1_000
 
 _BUCKET = "call_bucket"
+_BUCKETS_DEALT_TOGETHER = 32
 
 
 def saved_replies(
@@ -36,10 +37,19 @@ def saved_replies(
 
     labels, saved = [f"{label}-{bucket}-of-{buckets}" for bucket in range(buckets)], table.numbers()
     if missing := [bucket for bucket in range(buckets) if labels[bucket] not in saved]:
-        dealt = requests.withColumn(_BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)))
-        waiting = materialised(dealt.where(F.col(_BUCKET).isin(missing)), partition_by=_BUCKET)
-        tasks = table.spark.sparkContext.defaultParallelism
+        waiting = _dealt(requests, key, buckets, missing)
         for bucket in missing:
             due = waiting.where(F.col(_BUCKET) == bucket).drop(_BUCKET)
-            table.append(ask(due.repartition(tasks)), labels[bucket])
+            table.append(ask(due), labels[bucket])
     return table.read_load(*labels)
+
+
+def _dealt(requests: DataFrame, key: Sequence[str], buckets: int, wanted: list[int]) -> DataFrame:
+    """Store the wanted buckets, each as a file per core, so that asking needs no more shuffles."""
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    dealt = requests.withColumn(_BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    group = F.floor(F.col(_BUCKET) / _BUCKETS_DEALT_TOGETHER)
+    writer = (group * cores + F.pmod(F.hash(*key), F.lit(cores))).cast("int")
+    writers = math.ceil(buckets / _BUCKETS_DEALT_TOGETHER) * cores
+    shared_out = dealt.where(F.col(_BUCKET).isin(wanted)).repartitionById(writers, writer)
+    return materialised(shared_out, partition_by=_BUCKET)

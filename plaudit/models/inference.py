@@ -34,15 +34,16 @@ from plaudit.settings import CallLimits
 
 REPLY = schemas.record(attempts=INT, envelope=STRING, error=STRING, optional={"envelope", "error"})
 
-_PYTHON_TYPES = {
-    "object": (dict,),
-    "array": (list,),
-    "string": (str,),
-    "integer": (int,),
-    "number": (int, float),
-    "boolean": (bool,),
-    "null": (type(None),),
+_JSON_TYPES = {
+    dict: {"object"},
+    list: {"array"},
+    str: {"string"},
+    int: {"integer", "number"},
+    float: {"number"},
+    bool: {"boolean"},
+    type(None): {"null"},
 }
+_ANY_TYPE = ("object", "array", "string", "integer", "number", "boolean", "null")
 
 
 class Request(NamedTuple):
@@ -170,14 +171,16 @@ class Caller:
     async def ask(self, prompt: str) -> Reply:
         limits, envelope, error = self._limits, None, None
         for attempt in range(1, limits.attempts + 1):
-            if attempt > 1:
+            if attempt > 1 and limits.backoff_seconds:
                 await asyncio.sleep(limits.backoff_seconds * 2 ** (attempt - 2))
             request = Request(
                 prompt, self._reply_schema, limits.max_tokens, limits.timeout_seconds, attempt
             )
             try:
-                async with asyncio.timeout(limits.timeout_seconds):
-                    envelope = _storable(await self._send(request))
+                call = self._send(request)
+                if not call.done():
+                    await asyncio.wait_for(call, limits.timeout_seconds)
+                envelope = _storable(call.result())
                 value = json.loads(json.loads(envelope)["content"][0]["text"])
                 validate(value, self._accept)
             except Exception as failure:
@@ -186,17 +189,21 @@ class Caller:
                 return Reply(attempt, envelope, None, value)
         return Reply(limits.attempts, envelope, error)
 
-    def _send(self, request: Request) -> Awaitable[str]:
+    def _send(self, request: Request) -> asyncio.Future[str]:
+        """Start a call. One that ends without waiting costs no timer and no turn of the loop."""
         if self._is_async:
-            return self._client(request)
+            return asyncio.Task(self._awaited(request), loop=self._loop, eager_start=True)
         return self._loop.run_in_executor(self._threads, self._client, request)
 
+    async def _awaited(self, request: Request) -> str:
+        return await self._client(request)
+
 
 def validate(value: Any, schema: JsonSchema, path: str = "reply") -> None:
     """Check the JSON Schema keywords that structured model output uses; raise ``ValueError``."""
-    kinds = schema.get("type", list(_PYTHON_TYPES))
+    kinds = schema.get("type", _ANY_TYPE)
     kinds = [kinds] if isinstance(kinds, str) else kinds
-    if not any(type(value) in _PYTHON_TYPES[kind] for kind in kinds):
+    if type(value) not in _JSON_TYPES or _JSON_TYPES[type(value)].isdisjoint(kinds):
         raise ValueError(f"{path} is not of type {' or '.join(kinds)}")
     if "enum" in schema and value not in schema["enum"]:
         raise ValueError(f"{path} is not an allowed value")

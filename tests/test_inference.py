@@ -19,7 +19,7 @@ from plaudit.queries.scoring import hosted_model_scoring, model_inference
 from plaudit.settings import Batching, CallLimits
 from plaudit.sources.archive import load
 from tests import awkward_archive
-from tests.builders import catalogue, frame, review, values, write_archive
+from tests.builders import catalogue, frame, review, stages_of, values, write_archive
 from tests.comparison import assert_same_rows
 
 QUICK = CallLimits(timeout_seconds=0.2, backoff_seconds=0, attempts=2)
@@ -172,6 +172,34 @@ def test_a_crash_repeats_only_the_unfinished_buckets_calls(spark, store, tmp_pat
     assert len(list(calls.iterdir())) == 40 + spark.read.parquet(str(tmp_path / "lost")).count()
 
 
+def test_prompts_are_shuffled_once_however_often_replies_are_saved(spark, tmp_path):
+    archive = write_archive(tmp_path, reviews=[review(n) for n in range(800)])
+    model = Model(lambda: offline.flaky_length, CallLimits(calls_per_save=200))
+    stages = stages_of(spark, lambda: model_inference(spark, archive, model=model))
+    saves = stages[-4:]
+    assert sum(stage.outputRecords() for stage in saves) == 800
+    assert {stage.numTasks() for stage in saves} == {spark.sparkContext.defaultParallelism}
+    assert sum(stage.shuffleWriteRecords() > 100 for stage in stages) == 1
+
+
+def test_only_a_call_that_waits_gets_a_timer(monkeypatch):
+    timers, call_at = [], asyncio.BaseEventLoop.call_at
+
+    def counted(*arguments, **options):
+        timers.append(call_at(*arguments, **options))
+        return timers[-1]
+
+    async def client(request):
+        if request.prompt == "hangs":
+            await asyncio.Event().wait()
+        return offline.envelope({"length": 1})
+
+    monkeypatch.setattr(asyncio.BaseEventLoop, "call_at", counted)
+    replies = ask_all(client, ["hangs", *["fine"] * 10])
+    assert [reply.error for reply in replies] == ["TimeoutError: ", *[None] * 10]
+    assert len(timers) == QUICK.attempts
+
+
 def test_a_products_name_is_resolved_by_code_then_title_then_spelling(spark):
     products = [
         {"product": "A", "title": "Sky Racer", "spellings": ["sky racer 2", "b 2"]},
