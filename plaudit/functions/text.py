@@ -21,7 +21,11 @@ def normalised(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The words of ``normalised`` as an array, empty for a text without any."""
-    return F.array_remove(F.split(normalised(text), " "), "")
+    return split_words(normalised(text))
+
+
+def split_words(normalised_text: Column | str) -> Column:
+    return F.array_remove(F.split(normalised_text, " "), "")
 
 
 def phrase_at(word_array: Column | str, index: Column, length: Column | int) -> Column:

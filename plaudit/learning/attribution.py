@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit import schemas
-from plaudit.functions.text import phrase_at, words
-from plaudit.plans.shapes import as_lookup, broadcast_if_small
+from plaudit.functions.text import normalised, phrase_at, split_words, words
+from plaudit.plans.shapes import LOOKUP_BYTES, broadcast_if_small, in_bounded_tasks, source_bytes
 from plaudit.plans.shared_storage import materialised
 from plaudit.schemas import DOUBLE, STRING
 
@@ -29,22 +29,45 @@ def train_attributor(reviews: DataFrame, path: str) -> None:
     """Learn the phrases from each review's ``body`` and ``product``, and save them as Parquet.
 
     Only phrases that open with a word tied to some product are counted, which leaves out nearly
-    all of a review's phrases before anything is shuffled.
+    all of a review's phrases before anything is shuffled. A review lies in one task, which drops
+    its repeats of a phrase, so only counts are shuffled of the rest.
     """
-    texts = materialised(reviews.select("review_id", "product", words("body").alias("words")))
-    found = _phrases(texts, _name_words(texts), ["review_id", "product"]).dropna().distinct()
-    rules = _top_product(found, ["first_word", "phrase"])
-    reliability = F.col("agreeing") / (F.col("reviews") + DOUBT)
-    rules.withColumn("reliability", reliability).select(*_RULE.names).write.parquet(path)
+    texts = materialised(reviews.select("review_id", "product", normalised("body").alias("body")))
+    name_words = _name_words(texts.withColumn("words", split_words("body")))
+    together = in_bounded_tasks(texts.dropna(), "body", "review_id")
+    uses = together.withColumn("words", split_words("body"))
+    found = _phrases(uses, name_words, ["review_id", "product"]).dropna().distinct()
+    figures = {
+        "first_word": F.substring_index("phrase", " ", 1),
+        "reliability": F.col("agreeing") / (F.col("reviews") + DOUBT),
+    }
+    _top_product(found, ["phrase"]).withColumns(figures).select(*_RULE.names).write.parquet(path)
+
+
+def predict_products(reviews: DataFrame, path: str, lookup_bytes: int = LOOKUP_BYTES) -> DataFrame:
+    """Replace ``body`` by ``predicted``: the product of its most reliable phrase, or null.
+
+    About ``lookup_bytes`` of the most reliable rules are broadcast. No other rule can beat these,
+    so only the phrases of reviews that match none of them are shuffled to meet the rest.
+    """
+    rules = reviews.sparkSession.read.schema(_RULE).parquet(path)
+    share = lookup_bytes / max(1, source_bytes(rules))
+    cuts = rules.approxQuantile("reliability", [1 - share], share / 10) if share < 1 else []
+    if not cuts:
+        return _most_reliable(reviews, rules, broadcast=True)
 
+    is_strong, kept = F.col("reliability") > cuts[0], reviews.drop("body").columns
+    settled = _most_reliable(reviews, rules.where(is_strong), broadcast=True)
+    settled = materialised(settled.where(F.isnotnull("predicted")))
+    rest = reviews.join(settled, [reviews[it].eqNullSafe(settled[it]) for it in kept], "left_anti")
+    return settled.unionByName(_most_reliable(rest, rules.where(~is_strong), broadcast=False))
 
-def predict_products(reviews: DataFrame, path: str) -> DataFrame:
-    """Replace ``body`` by ``predicted``: the product of its most reliable phrase, or null."""
-    rules = reviews.sparkSession.read.schema(_RULE).parquet(path)
+
+def _most_reliable(reviews: DataFrame, rules: DataFrame, broadcast: bool) -> DataFrame:
     kept = [name for name in reviews.columns if name != "body"]
     texts = reviews.withColumn("words", words("body"))
     found = _phrases(texts, rules.select("first_word").distinct(), kept)
-    matched = found.join(as_lookup(rules), ["first_word", "phrase"], "left")
+    matched = found.join(F.broadcast(rules) if broadcast else rules, "phrase", "left")
     best = F.max(F.struct("reliability", "predicted"))["predicted"]
     return matched.groupBy(*kept).agg(best.alias("predicted"))
 
@@ -80,5 +103,5 @@ def _phrases(texts: DataFrame, name_words: DataFrame, kept: list[str]) -> DataFr
     opened = opened.where(F.col("opens") | (F.coalesce("start", F.lit(0)) == 0))
     lengths = F.when(F.col("opens"), F.sequence(F.lit(1), F.size("words")))
     return opened.withColumn("length", F.explode_outer(lengths)).select(
-        *kept, "first_word", phrase_at("words", F.lit(0), F.col("length")).alias("phrase")
+        *kept, phrase_at("words", F.lit(0), F.col("length")).alias("phrase")
     )

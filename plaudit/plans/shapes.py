@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -18,6 +19,10 @@ Result = TypeVar("Result")
 SLICE_ROWS_CONF = "spark.plaudit.sliceRows"
 DEFAULT_SLICE_ROWS = 150_000
 
+# How much text a task may get where it keeps something for every word.
+TASK_TEXT_BYTES_CONF = "spark.plaudit.taskTextBytes"
+DEFAULT_TASK_TEXT_BYTES = 16 << 20
+
 BROADCAST_ROWS = 1_000_000
 LOOKUP_BYTES = 16 << 20
 CONCURRENT_ACTIONS = 8
@@ -61,6 +66,19 @@ def spread(scan: DataFrame, bytes_per_task: int = _BYTES_WORTH_A_TASK) -> DataFr
     return scan.repartition(tasks) if tasks >= 2 * splits else scan
 
 
+def in_bounded_tasks(rows: DataFrame, text: str, *keys: str) -> DataFrame:
+    """Deal the rows out, by the keys if any, to more tasks the more text they hold.
+
+    Spark sizes tasks by compressed bytes, which says little once every word has become a row or
+    a feature. The rows are read twice.
+    """
+    spark, size = rows.sparkSession, F.zeroifnull(F.octet_length(text)) + _STORED_BYTES_PER_ROW
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    most = int(spark.conf.get(TASK_TEXT_BYTES_CONF, str(DEFAULT_TASK_TEXT_BYTES)))
+    busy_cores = min(spark.sparkContext.defaultParallelism, total // _BYTES_WORTH_A_TASK)
+    return rows.repartition(max(1, busy_cores, math.ceil(total / most)), *keys)
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
 
