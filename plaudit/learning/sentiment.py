@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.text import words
 from plaudit.operators.scoring import HIGHEST_SCORE, LOWEST_SCORE, clamped_score
-from plaudit.plans.shapes import computed_once
+from plaudit.plans.shapes import computed_once, in_bounded_tasks
+from plaudit.plans.shared_storage import checkpointed
 from plaudit.schemas import SENTIMENTS
 
 FEATURES = 2**16
@@ -24,7 +25,7 @@ FEATURES = 2**16
 def with_features(reviews: DataFrame, size: int = FEATURES) -> DataFrame:
     """Replace ``body`` by the ``size`` hashed ``features`` that the other functions here read.
 
-    This is the costly step, and training reads its input several times, so checkpoint the result.
+    This is the costly step, and training reads its input several times; see ``stored_features``.
     """
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda first, second: F.concat_ws(" ", first, second))
@@ -34,6 +35,11 @@ def with_features(reviews: DataFrame, size: int = FEATURES) -> DataFrame:
     return hashed.drop("body", "words", "terms")
 
 
+def stored_features(reviews: DataFrame, size: int = FEATURES) -> DataFrame:
+    """``with_features``, computed once and kept in parts that do not grow with the reviews."""
+    return checkpointed(with_features(in_bounded_tasks(reviews, "body"), size))
+
+
 def train_labeller(reviews: DataFrame, path: str) -> None:
     """Fit naive Bayes, in one pass, to the reviews with a known ``sentiment`` and save it."""
     known = reviews.where(F.col("sentiment").isin(*SENTIMENTS))

@@ -13,8 +13,7 @@ from pyspark.sql.types import ArrayType
 from plaudit import schemas
 from plaudit.learning import attribution, sentiment, topics
 from plaudit.operators import audits
-from plaudit.plans.shapes import spread
-from plaudit.plans.shared_storage import checkpointed
+from plaudit.plans.shapes import reusable, spread
 from plaudit.queries.inputs import load_analysis
 from plaudit.schemas import INT, LONG, STRING
 from plaudit.sources.archive import load
@@ -32,8 +31,8 @@ def learned_sentiment_label(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Train a classifier on the submitted labels, and label every review from its text."""
-    texts = _with_held_out(spread(load(spark, folder, "reviews")), "sentiment")
-    reviews = checkpointed(sentiment.with_features(texts))
+    texts = _with_held_out(load(spark, folder, "reviews"), "sentiment")
+    reviews = sentiment.stored_features(texts)
     path = _new_model_path(spark, output, "labeller")
     sentiment.train_labeller(_training_rows(reviews), path)
     return sentiment.predict_labels(reviews, path)
@@ -44,7 +43,7 @@ def learned_sentiment_score(
 ) -> DataFrame:
     """Train a cheap scorer that imitates the hosted model, and score every analysed review."""
     texts = _with_held_out(load_analysis(spark, folder), "sentiment_score")
-    reviews = checkpointed(sentiment.with_features(texts))
+    reviews = sentiment.stored_features(reusable(texts))
     path = _new_model_path(spark, output, "scorer")
     sentiment.train_scorer(_training_rows(reviews), path)
     return sentiment.predict_scores(reviews, path)

@@ -10,10 +10,20 @@ from plaudit import schemas
 from plaudit.learning.attribution import predict_products, train_attributor
 from plaudit.learning.topics import find_topics
 from plaudit.operators.audits import complaints
+from plaudit.plans.shapes import TASK_TEXT_BYTES_CONF
 from plaudit.queries import learning
 from plaudit.queries.inputs import load_analysis
 from plaudit.sources.archive import load
-from tests.builders import dicts, frame, review, scoring, stages_of, values, write_archive
+from tests.builders import (
+    dicts,
+    frame,
+    review,
+    scoring,
+    session_conf,
+    stages_of,
+    values,
+    write_archive,
+)
 
 
 def held_out_mean(predictions, expression):
@@ -73,6 +83,20 @@ def test_predictions_depend_on_the_text_and_training_rows_alone(spark, tmp_path,
     assert honest[0] != honest[1]
 
 
+@pytest.mark.parametrize(
+    "query", [learning.learned_sentiment_label, learning.learned_sentiment_score]
+)
+def test_a_task_gets_the_features_of_a_bounded_amount_of_text(spark, tmp_path, query):
+    body = "sky is fun " * 100
+    reviews = [review(n, body) for n in range(100)]
+    log = [scoring(n, 80, body=body) for n in range(100)]
+    archive = write_archive(tmp_path, reviews=reviews, scored_reviews=log)
+    with session_conf(spark, {TASK_TEXT_BYTES_CONF: str(10 * len(body))}):
+        tasks = query(spark, archive).groupBy(F.spark_partition_id()).count()
+    sizes = values(tasks, "count")
+    assert sum(sizes) == 100 and max(sizes) <= 10
+
+
 @pytest.mark.together
 def test_topics_are_tight_in_the_space_of_exact_word_weights(spark, sample, store):
     topics = learning.complaint_topics(spark, sample, store.folder)
