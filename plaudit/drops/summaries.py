@@ -89,8 +89,9 @@ class RecordedSummaries:
         strict_json.allow_repeated_keys(alerts.sparkSession)
         asked = spread(self.replies).withColumnRenamed("request_no", "alert_seq")
         asked = asked.join(alerts, ALERT_KEY, "left_semi")
-        reply = strict_json.parse_object(strict_json.reply_text(F.col("envelope")), ["summary"])
-        readable = computed_once(asked, reply=reply).where(F.isnotnull("reply"))
+        texts = computed_once(asked, text=strict_json.reply_text(F.col("envelope")))
+        reply = strict_json.parse_object(F.col("text"), ["summary"])
+        readable = computed_once(texts, reply=reply).where(F.isnotnull("reply"))
         answer = F.coalesce(strict_json.typed(F.col("reply.summary"), "string"), F.lit(""))
         answers = readable.select(*ALERT_KEY, "reply_id", answer.alias("answer"))
 

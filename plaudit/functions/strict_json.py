@@ -20,6 +20,10 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = "_seal"
+
+# How a value of another JSON type looks as a string. A number beyond the doubles gets quotes.
+_OTHER_TYPE_STARTS, _OTHER_TYPE_WORDS = '-0123456789[{"', ("true", "false")
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -39,6 +43,7 @@ def parse_record(text: Column, types: Mapping[str, str]) -> Column:
     """A struct with the given fields and SQL types, the first of which must be bigint or string.
 
     It is null unless the text is one JSON object whose fields are absent, null or of their type.
+    VARIANT is costly, so only a text that a plain reading leaves in doubt is read again with it.
     """
     # The parser itself refuses a mistyped number or boolean, but would make a string of anything.
     strings = [name for name, sql_type in types.items() if sql_type == "string"]
@@ -49,7 +54,15 @@ def parse_record(text: Column, types: Mapping[str, str]) -> Column:
         unusable = reduce(operator.or_, mistyped, record.isNull())
         return F.when(unusable, None).otherwise(F.struct(*values))
 
-    return _let(_parse_fields(text, {**types, **dict.fromkeys(strings, "variant")}), checked)
+    strict = _let(_parse_fields(text, {**types, **dict.fromkeys(strings, "variant")}), checked)
+
+    def plain_if_certain(record: Column) -> Column:
+        is_whole = record["corrupt"].isNull() & (record[_SEAL] == F.xxhash64(text))
+        is_certain = reduce(operator.and_, (_was_string(record[it]) for it in strings), is_whole)
+        values = F.struct(*(record[name].alias(name) for name in types))
+        return F.when(is_certain, values).otherwise(strict)
+
+    return _let(_parse_plainly(text, types), plain_if_certain)
 
 
 def parse_array(text: Column) -> Column:
@@ -83,6 +96,24 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _parse_plainly(text: Column, types: Mapping[str, str]) -> Column:
+    """Parse an object with the text's own hash added as a last field, before the final brace.
+
+    The parser gets to that field only if the object does not end earlier.
+    """
+    opened = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    sealed = F.concat(opened, F.lit(f',"{_SEAL}":'), F.xxhash64(text), F.lit("}"))
+    fields = {**types, _SEAL: "bigint", "corrupt": "string"}
+    schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in fields.items())
+    return F.from_json(F.when(text.endswith("}"), sealed), schema, _STANDARD_JSON)
+
+
+def _was_string(value: Column) -> Column:
+    """Whether a plainly read string is null or cannot have been made from another JSON type."""
+    has_other_start = F.ascii(value).isin(*map(ord, _OTHER_TYPE_STARTS))
+    return value.isNull() | ~(has_other_start | value.isin(*_OTHER_TYPE_WORDS))
+
+
 def _parse_fields(text: Column, types: Mapping[str, str]) -> Column:
     fields = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in types.items())
     first = next(iter(types))

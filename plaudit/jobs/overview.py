@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.jobs.alerting import ALERT_LOG
@@ -14,11 +14,14 @@ from plaudit.operators import ranking
 from plaudit.sources.store import Store
 
 
-def per_product(tables: Tables) -> DataFrame:
-    """Each product's row counts in the result tables, its latest score and its current alert."""
+def per_product(tables: Tables, *review_figures: Column) -> DataFrame:
+    """Each product's row counts in the result tables, its latest score and its current alert.
+
+    ``review_figures`` are further aggregates of its stored reviews, taken in the same pass.
+    """
     rows, last_score = F.count("*"), F.max_by("smart_weighted_score", "seq")
     parts = [
-        tables.reviews.groupBy("product").agg(rows.alias("stored_reviews")),
+        tables.reviews.groupBy("product").agg(rows.alias("stored_reviews"), *review_figures),
         tables.analysis.groupBy("product").agg(rows.alias("analysed_reviews")),
         tables.history.groupBy("product").agg(
             rows.alias("snapshots"), last_score.alias("smart_weighted_score")
@@ -31,11 +34,11 @@ def per_product(tables: Tables) -> DataFrame:
 
 def backlog(tables: Tables) -> DataFrame:
     """Each product's counts and figures, and how many of its stored reviews have no analysis."""
-    waiting = tables.reviews.join(tables.analysis, "review_id", "left_anti").groupBy("product")
-    both = per_product(tables).join(waiting.count(), "product", "left")
-    return both.select(
+    analysed = tables.analysis.select("review_id", F.lit(True).alias("analysed"))
+    marked = tables._replace(reviews=tables.reviews.join(analysed, "review_id", "left"))
+    return per_product(marked, F.count_if(F.isnull("analysed")).alias("waiting")).select(
         *("product", "stored_reviews", "analysed_reviews", "snapshots"),
-        F.zeroifnull("count").alias("unanalysed"),
+        F.zeroifnull("waiting").alias("unanalysed"),
         *("smart_weighted_score", "drop_percentage"),
     )
 

@@ -39,7 +39,7 @@ REMEMBERED_STREAM_LABELS = 10_000
 
 _CHANGES, _SNAPSHOT, _EMPTY, _MERGED = "changes", "snapshot", "empty", "merged"
 _LOAD_NAME = re.compile(rf"(\d{{10}})\.({_CHANGES}|{_SNAPSHOT}|{_EMPTY}|{_MERGED})\.([\w-]+)")
-_LOAD_NO, _DAY, _LABELS = "_load_no", "day", "_LABELS"
+_LOAD_NO, _DAY, _LABELS, _PACKED = "_load_no", "day", "_LABELS", "_packed"
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ class ParquetTable:
         if self.spec.key is None:
             raise ValueError(f"{self.spec.name} has no key; append to it")
         if order is not None:
-            rows = latest_per_key(rows, [self.spec.key], order, self.spec.insert_only)
+            rows = self._winners(rows, order)
         return self._write(rows, _CHANGES, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -232,6 +232,14 @@ class ParquetTable:
     def _newest(self, loads: Sequence[_Load]) -> DataFrame:
         return latest_per_key(self._scan(loads), [self.spec.key], _LOAD_NO, self.spec.insert_only)
 
+    def _winners(self, rows: DataFrame, order: str) -> DataFrame:
+        """Each key's last row. All columns are written, so they are picked as one value."""
+        apart = list(dict.fromkeys([self.spec.key, order, *self.spec.insert_only]))
+        rest = [column.name for column in self._written(rows) if column.name not in apart]
+        packed = rows.select(*apart, F.struct(*rest).alias(_PACKED))
+        latest = latest_per_key(packed, [self.spec.key], order, self.spec.insert_only)
+        return latest.select(*apart, f"{_PACKED}.*")
+
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         return self._files([load.name for load in loads])
 
@@ -247,12 +255,15 @@ class ParquetTable:
             if not _LOAD_NAME.fullmatch(load.name):
                 raise ValueError(f"a label consists of letters, digits, '_' and '-', got {label!r}")
             self._merge_small_loads()
-            given = [column for column in self.spec.hidden if column.name in rows.columns]
-            columns = map(self._checked, [*self.spec.schema, *given])
+            columns = map(self._checked, self._written(rows))
             numbered = rows.selectExpr(*columns, f"{load.number}L AS {_LOAD_NO}")
             self._folder.write(load.name, _as_parquet(numbered))
         return self.read_load(label)
 
+    def _written(self, rows: DataFrame) -> list[StructField]:
+        given = [column for column in self.spec.hidden if column.name in rows.columns]
+        return [*self.spec.schema, *given]
+
     def _checked(self, column: StructField) -> str:
         value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
         if not column.nullable:

@@ -23,6 +23,9 @@ from plaudit.sources.topics import folder_stream
 # By default a replay stops and resumes once.
 PIECES = 2
 
+# A piece lies in only some of the writing tasks' files, and tasks share a file by whole row groups.
+ROW_GROUP_BYTES = 4 << 20
+
 _PIECE, _STAGED, _RELEASED = "piece", "staged", "released"
 
 
@@ -43,6 +46,7 @@ class Feed:
 
         def staging() -> DataFrameWriter:
             writer = rows.withColumn(_PIECE, piece()).write.partitionBy(_PIECE)
+            writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
             return writer.format("parquet").option("compression", "zstd")
 
         attempt = Folder(store.spark, self._folder.child(_STAGED)).write_once(staging)

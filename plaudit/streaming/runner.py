@@ -18,6 +18,9 @@ Job = Callable[[DataFrame, str], object]
 
 _POLL_SECONDS = 0.1
 
+# Without a pause, an idle query lists its source every 10 ms and takes CPU time from the busy ones.
+_AT_ONCE_MILLIS = 200
+
 
 def start(
     stream: DataFrame,
@@ -32,7 +35,7 @@ def start(
     The job gets each micro-batch and a label, which is the same when Spark repeats a micro-batch
     after a failure. If the stream has stateful operators, the job must read all of the micro-batch
     exactly once, so it should checkpoint it first. Without an interval, the query takes what is
-    there and ends.
+    there and ends. With an interval of 0, it looks for new rows five times a second while idle.
     """
 
     def run_job(batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +51,8 @@ def start(
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
+        millis = round(interval_seconds * 1000) or _AT_ONCE_MILLIS
+        writer = writer.trigger(processingTime=f"{millis} milliseconds")
     return writer.option("checkpointLocation", store.checkpoint_of(name)).start()
 
 

@@ -78,7 +78,9 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = map(figures.lastStageAttempt, sorted({it for job in jobs for it in job.stageIds}))
+    # Once its history is full, Spark forgets skipped stages first, however new they are.
+    known = filter(tracker.getStageInfo, sorted({it for job in jobs for it in job.stageIds}))
+    stages = map(figures.lastStageAttempt, known)
     return [stage for stage in stages if stage.numCompleteTasks()]
 
 

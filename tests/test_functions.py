@@ -91,3 +91,27 @@ def test_one_mistyped_field_spoils_a_record(evaluate):
     assert parsed('{"s":null}') == [(None,) * 4]
     mistyped = ['"n":1.0', '"n":""', '"n":1e2', '"small":2147483648', '"flag":"true"', '"s":7']
     assert parsed(*(f"{{{field}}}" for field in mistyped)) == [None] * len(mistyped)
+
+
+def test_a_string_is_told_from_the_value_that_it_spells(evaluate):
+    def parsed(texts):
+        documents = F.lit([f'{{"s":{text}}}' for text in texts])
+        parse = partial(strict_json.parse_record, types={"s": "string"})
+        return evaluate(F.transform(documents, lambda text: parse(text)))[0]
+
+    others = ["7", "-1", "0.5", "1e999", "-1e999", "true", "false", "[]", "{}"]
+    assert parsed(others) == [None] * len(others)
+    assert parsed(f'"{text}"' for text in others) == [(text,) for text in others]
+
+
+def test_a_record_must_make_up_the_whole_text(evaluate):
+    def parsed(documents):
+        parse = partial(strict_json.parse_record, types={"n": "bigint"})
+        return evaluate(F.transform(F.lit(documents), lambda text: parse(text)))[0]
+
+    # Made-up corrupt documents.
+    broken = ['{"n":1}}', '{"n":1}{"n":2}', '{"n":1,}', '{"n":1]', '{"n":1,"x":{"y":2}', "}"]
+    broken += ['{"n":1,"_seal":1}{"n":2}', '[{"n":1}', '{"n":1,"x":"}']
+    assert parsed(broken) == [None] * len(broken)
+    whole = [' {"n":1}\n', '{"_seal":"x","n":1}', '{"corrupt":"é","n":1}', "{}"]
+    assert parsed(whole) == [(1,), (1,), (1,), (None,)]
